@@ -2,11 +2,11 @@
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +15,8 @@ from stayline.errors import ValidationError
 from stayline.functions.values import add_up, as_rows, record
 from stayline.models import trees
 from stayline.models.encoding import TREE_NULL_VALUE, VECTOR, DesignEncoder, TreeEncoder
-from stayline.models.linear import LinearModel
+from stayline.models.linear import LinearModel, probability
+from stayline.models.stages import FittedStage, learned
 from stayline.models.terms import INTERCEPT, ROW_KEY, Term, feature_columns
 from stayline.operators.balancing import class_sizes
 from stayline.operators.bounded import collect_bounded
@@ -93,6 +94,22 @@ class TrainingSet:
         return F.when(F.col(LABEL) == 0, weights[0]).otherwise(weights[1])
 
 
+class LogisticModel(FittedStage):
+    """Adds MLlib's `probability` vector from weighted terms, as column arithmetic on the original features."""
+
+    terms = learned("terms", "the intercept, then every term with its scaling and coefficient")
+    penalty = learned("penalty", "weight of half the squared coefficients against the mean loss")
+    iterations = learned("iterations", "how many steps the optimiser took")
+
+    def linear_model(self) -> LinearModel:
+        """The log-odds behind the probability."""
+        return LinearModel([Term(**fields) for fields in self.getOrDefault(self.terms)])
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        scored = dataset.withColumn("probability", probability(self.linear_model().margin()))
+        return scored.withColumn("probability", array_to_vector(F.array(1 - F.col("probability"), "probability")))
+
+
 def fit_logistic(train: TrainingSet, balance_classes: bool = False, scale_indicators: bool = False) -> PipelineModel:
     """Minimise the summed logistic loss plus half the squared coefficients; the intercept is free."""
     train.require_both_labels()
@@ -108,7 +125,11 @@ def fit_logistic(train: TrainingSet, balance_classes: bool = False, scale_indica
         tol=LOGISTIC_TOLERANCE,
     )
     weight = train.class_weight() if balance_classes else F.lit(1.0)
-    return PipelineModel([design, learner.fit(design.transform(train.rows).withColumn("weight", weight))])
+    fitted = learner.fit(design.transform(train.rows).withColumn("weight", weight))
+    terms = [Term(INTERCEPT, INTERCEPT, weight=fitted.intercept)]
+    terms += [replace(term, weight=w) for term, w in zip(design.terms(), fitted.coefficients.toArray().tolist())]
+    state = {"penalty": learner.getRegParam(), "iterations": fitted.summary.totalIterations}
+    return PipelineModel([LogisticModel(terms=[asdict(term) for term in terms], **state)])
 
 
 def fit_boosted(train: TrainingSet, settings: BoostingSettings, seed: int = SEED) -> PipelineModel:
@@ -149,9 +170,7 @@ def score(
 
 def as_linear_model(model: PipelineModel) -> LinearModel:
     """The terms and coefficients of a model from `fit_logistic`, the intercept first."""
-    design, fitted = model.stages
-    terms = [replace(term, weight=float(weight)) for term, weight in zip(design.terms(), fitted.coefficients.toArray())]
-    return LinearModel([Term(INTERCEPT, INTERCEPT, weight=fitted.intercept), *terms])
+    return model.stages[-1].linear_model()
 
 
 def as_tree_model(spark: SparkSession, model: PipelineModel) -> trees.TreeModel:

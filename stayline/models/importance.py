@@ -12,6 +12,7 @@ from stayline.functions.draws import uniform_draw
 from stayline.models.classifiers import TrainingSet, as_linear_model, fit_logistic
 from stayline.models.encoding import VECTOR, DesignEncoder
 from stayline.operators.bounded import literal_frame
+from stayline.sources.scratch import scratch_folder
 
 FOREST_TREES = 300
 FOREST_DEPTH = 10
@@ -45,7 +46,11 @@ def forest_importance(
         learner = RandomForestClassifier(
             featuresCol=VECTOR, labelCol=LABEL, weightCol="weight", numTrees=n_trees, maxDepth=FOREST_DEPTH, seed=seed
         )
-        forest = learner.fit(design.transform(train.rows).withColumn("weight", train.class_weight()))
+        # A fresh forest carries its training summary and with it the session, which cannot always be
+        # sent to executors. One that is loaded from storage does not.
+        path = f"{scratch_folder(train.rows.sparkSession, 'forest')}/model"
+        learner.fit(design.transform(train.rows).withColumn("weight", train.class_weight())).save(path)
+        forest = RandomForestClassificationModel.load(path)
         impurity = forest.featureImportances.toArray().tolist()
         values = train.rows.select(ID, LABEL, design.values().alias("values"))
         used = [position for position, share in enumerate(impurity) if share > 0]

@@ -46,11 +46,14 @@ class LinearModel:
             if not all(value is not None and math.isfinite(value) for value in (term.center, term.spread, term.weight)):
                 raise ModelError(f"Term {term.term!r} holds a number that is not finite")
 
+    def margin(self) -> Column:
+        """A row's log-odds."""
+        return add_up(term.value() * term.weight for term in self.terms).cast("double")
+
     def margins(self, rows: DataFrame) -> DataFrame:
         """The log-odds of every row."""
         self.check(rows)
-        margin = add_up(term.value() * term.weight for term in self.terms)
-        return rows.select(ID, margin.cast("double").alias("margin"))
+        return rows.select(ID, self.margin().alias("margin"))
 
     def attributions(self, rows: DataFrame, background: DataFrame, keep: Sequence[str] = (ID,)) -> DataFrame:
         """How far each feature moves a row's log-odds from their mean over the background rows.

@@ -77,17 +77,19 @@ def approx_ranking_metrics(scores: DataFrame) -> DataFrame:
     bins = labelled(scores).groupBy("model", bin_no.alias("bin")).agg(*_class_counts(), is_mixed)
     bins = bins.withColumns({f"{name}_running": F.sum(name).over(so_far) for name in ("pos", "neg")})
 
-    # Within a mixed bin, precision is highest if its positives lead and lowest for the first of them if they trail.
+    # A positive in a mixed bin has the highest precision if it is the last of leading positives, and the
+    # lowest if it is the first of trailing ones. The estimate lies halfway between.
     tp, fp = F.col("pos_running"), F.col("neg_running")
-    precision_range = F.try_divide(tp, tp + fp - neg) - (tp - pos + 1) / (tp - pos + 1 + fp)
+    highest, lowest = F.try_divide(tp, tp + fp - neg), (tp - pos + 1) / (tp - pos + 1 + fp)
+    precision = F.when(F.col("is_mixed") == 1, (highest + lowest) / 2).otherwise(_precision_so_far())
     roc_error = F.try_divide(F.sum(F.col("is_mixed") * pos * neg), F.sum(pos) * 2.0 * F.sum(neg))
-    pr_error = F.try_divide(F.sum(F.col("is_mixed") * pos * precision_range), F.sum(pos))
+    pr_error = F.try_divide(F.sum(F.col("is_mixed") * pos * (highest - lowest) / 2), F.sum(pos))
     estimates = checkpoint(
         bins.groupBy("model").agg(
             F.sum(pos + neg).alias("n_rows"),
             F.sum(pos).alias("n_positive"),
             _roc_area().alias("est_roc_auc"),
-            F.try_divide(F.sum(pos * _precision_so_far()), F.sum(pos)).alias("est_pr_auc"),
+            F.try_divide(F.sum(pos * precision), F.sum(pos)).alias("est_pr_auc"),
             F.coalesce((roc_error > ROC_TOLERANCE) | (pr_error > PR_TOLERANCE), F.lit(False)).alias("is_crowded"),
         )
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stayline.domain import MISSING_LEVEL, OUTCOME, TENURE_CLASS, TENURE_CLASSES, TEXT_FEATURES
 from stayline.functions.values import aggregate_to_rows, as_rows, record, rounded_percent
-from stayline.operators.bounded import join_lookup
+from stayline.operators.bounded import join_lookup, literal_frame
 from stayline.operators.ordering import top_ranked
 from stayline.sources.scratch import checkpoint
 
@@ -80,4 +80,6 @@ def cramers_v(subscribers: DataFrame, features: Sequence[str] = CATEGORICAL_ATTR
         .agg(F.sum(F.when(n_levels > 1, contribution)).alias("chi2"))
         .select("feature", "n_levels", "chi2", F.sqrt(F.col("chi2") / n).alias("cramers_v"))
     )
-    return top_ranked(strengths, [], [F.desc_nulls_last("cramers_v"), "feature"], len(features))
+    listed = literal_frame(subscribers.sparkSession, zip(features), "feature string")
+    complete = listed.join(strengths, "feature", "left").fillna({"n_levels": 0})
+    return top_ranked(complete, [], [F.desc_nulls_last("cramers_v"), "feature"], len(features))

@@ -2,8 +2,9 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayline.domain import ID, OUTCOME, PANEL_KEY, PERIOD, SUBSCRIBER_KEY
@@ -13,6 +14,7 @@ from stayline.operators.merging import EXTRA, MAIN
 from stayline.plans.figures import report
 from stayline.session import concurrently
 from stayline.sources.delivery import read_delivery
+from stayline.sources.schemas import SCHEMAS
 from stayline.sources.scratch import checkpoint
 from stayline.sources.workspace import Workspace
 
@@ -51,34 +53,38 @@ def run_merge(input_dir: str, workspace: Workspace, strict: bool = False, multil
     job instead. Nothing in the workspace changes until both tables have passed validation.
     """
     spark, tables = workspace.spark, (SUBSCRIBERS, PANEL)
-    raw, staging = read_delivery(spark, input_dir, multiline), Workspace.temporary(spark, "cleaned")
-    counts = dict(zip(raw, concurrently(spark, lambda source: _clean(source, raw[source], staging), raw)))
+    delivered, staging = read_delivery(spark, input_dir, multiline), Workspace.temporary(spark, "parsed")
+    sources = dict(zip(delivered, concurrently(spark, lambda name: _clean(name, delivered[name], staging), delivered)))
 
     def validate(table: MergedTable) -> DataFrame:
-        matched = checkpoint(merging.match_keys(*map(staging.read, table.sources.values()), table.key))
+        matched = checkpoint(merging.match_keys(*[sources[name].rows for name in table.sources.values()], table.key))
         if strict:
             merging.refuse_repeated_keys(matched, table.key)
         merging.require_unique_key(merging.kept_rows(matched), table.key, table.name, table.required)
         return matched
 
     validated = list(zip(tables, concurrently(spark, validate, tables)))
-    accounts = concurrently(spark, lambda pair: _publish(*pair, staging, counts, workspace), validated)
-    workspace.write_note("merge/cleaning_counts.json", counts)
+    accounts = concurrently(spark, lambda pair: _publish(*pair, sources, workspace), validated)
+    workspace.write_note("merge/cleaning_counts.json", {name: source.counts for name, source in sources.items()})
     return workspace.write("merge/accounts", literal_frame(spark, sum(accounts, []), ACCOUNT_SCHEMA))
 
 
-def _clean(source: str, raw: DataFrame, staging: Workspace) -> dict[str, int]:
-    """Parse a source's CSV once into a cleaned table, counting rows and changed values on the way."""
-    before, after = Observation(), Observation()
-    observed = raw.observe(before, F.count("*").alias("n_read"), *cleaning.change_counts(source))
-    staging.write(source, CLEANERS[source](observed).observe(after, F.count("*").alias("n_cleaned")))
-    counts = before.get | after.get
-    report(source, counts)
-    return counts
+class _CleanedSource(NamedTuple):
+    rows: DataFrame
+    counts: Mapping[str, int]
+
+
+def _clean(name: str, delivered: DataFrame, staging: Workspace) -> _CleanedSource:
+    """Parse a source's CSV once, into Parquet, then clean it and count its rows and changed values."""
+    raw = staging.write(name, delivered.select(SCHEMAS[name].names))
+    rows = CLEANERS[name](raw)
+    counts = raw.agg(F.count("*").alias("n_read"), *cleaning.change_counts(name)).first().asDict()
+    report(name, counts)
+    return _CleanedSource(rows, {**counts, "n_cleaned": rows.count()})
 
 
 def _publish(
-    table: MergedTable, matched: DataFrame, staging: Workspace, counts: Mapping[str, Mapping], workspace: Workspace
+    table: MergedTable, matched: DataFrame, sources: Mapping[str, _CleanedSource], workspace: Workspace
 ) -> list[tuple]:
     """Write one table and the quarantine of both its sources, and account for their rows."""
     stored = workspace.write(table.name, merging.kept_rows(matched), table.partition_by)
@@ -89,9 +95,10 @@ def _publish(
 
     accounts = []
     for (side, source), n in zip(table.sources.items(), n_kept):
-        conflicts = merging.conflicting_rows(staging.read(source), matched, table.key, side)
+        rows, counts = sources[source]
+        conflicts = merging.conflicting_rows(rows, matched, table.key, side)
         n_conflicting = workspace.write(f"quarantine/{source}", conflicts).count()
-        n_read, n_cleaned = counts[source]["n_read"], counts[source]["n_cleaned"]
+        n_read, n_cleaned = counts["n_read"], counts["n_cleaned"]
         n_copies = n_cleaned - n - n_conflicting
         accounts.append((source, n_read, n_read - n_cleaned, n_copies, n_conflicting, n, n - n_paired, table.name, *size))
     return accounts

@@ -1,7 +1,10 @@
 """Building small tables and comparing results."""
 
+import contextlib
+import io
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -61,3 +64,21 @@ def _is_close(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=2e-9) or (math.isnan(left) and math.isnan(right))
     return left == right
+
+
+def assert_scalable_plan(frame: DataFrame) -> None:
+    """No join without keys and no row-at-a-time Python."""
+    plan = physical_plan(frame)
+    assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if node in plan]
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """What `explain` prints."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def file_times(folder: str) -> dict[str, int]:
+    """When each file under a local folder was last written."""
+    return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
