@@ -1,6 +1,5 @@
 """The classifiers: a regularised logistic baseline and two presets of MLlib's boosted trees."""
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 
@@ -20,6 +19,7 @@ from stayline.models.stages import FittedStage, learned
 from stayline.models.terms import INTERCEPT, ROW_KEY, Term, feature_columns
 from stayline.operators.balancing import class_sizes
 from stayline.operators.bounded import collect_bounded
+from stayline.session import task_count
 from stayline.sources.scratch import checkpoint, scratch_folder
 
 LOGISTIC_MAX_ITERATIONS = 2_000
@@ -67,8 +67,7 @@ class TrainingSet:
     def of(cls, train: DataFrame) -> "TrainingSet":
         """Lay out real rows, identified by their id, or balanced rows, identified by their row key."""
         sizes = class_sizes(train)
-        n_rows, cores = sum(sizes.values()), train.sparkSession.sparkContext.defaultParallelism
-        n_tasks = max(min(cores, n_rows // MIN_TASK_ROWS), math.ceil(n_rows / MAX_TASK_ROWS), 1)
+        n_tasks = task_count(train.sparkSession, sum(sizes.values()), MIN_TASK_ROWS, MAX_TASK_ROWS)
         key = ID if ID in train.columns else ROW_KEY
         rows = train.select(key, *feature_columns(train), LABEL)
         return cls(checkpoint(rows.repartition(n_tasks, key).sortWithinPartitions(key)), sizes)

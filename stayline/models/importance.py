@@ -69,7 +69,7 @@ def _accuracy_falls(
 
     For every repeat the rows are dealt into random blocks and ordered at random. Each row borrows from
     the next one, the last from the first, which is a random permutation that needs only one shuffle for
-    all terms. The variants are made and scored after that shuffle.
+    all terms. The variants are made after that shuffle, and only those that differ from their row are scored.
     """
     spark = values.sparkSession
     before = forest.transform(values.withColumn(VECTOR, array_to_vector("values")))
@@ -84,6 +84,7 @@ def _accuracy_falls(
     ring = Window.partitionBy("repeat", "block").orderBy(uniform_draw(seed, "ring", ID, "repeat"), ID)
     lent = dealt.withColumn("lent", F.coalesce(F.lead("values").over(ring), F.first("values").over(ring)))
     swapped = F.expr("concat(slice(values, 1, at), slice(lent, at + 1, 1), slice(values, at + 2, size(values)))")
-    variants = lent.withColumn("at", F.explode(F.lit(used).cast("array<int>"))).withColumn(VECTOR, array_to_vector(swapped))
+    changed = lent.withColumn("at", F.explode(F.lit(used).cast("array<int>"))).where("values[at] != lent[at]")
+    variants = changed.withColumn(VECTOR, array_to_vector(swapped))
     fall = F.col("was_right") - (F.col("prediction") == F.col(LABEL)).cast("int")
-    return dict(forest.transform(variants).groupBy("at").agg(F.sum(fall) / F.count("*")).collect())
+    return dict(forest.transform(variants).groupBy("at").agg(F.sum(fall) / (n_rows * n_repeats)).collect())

@@ -1,7 +1,6 @@
 """Boosted trees stored as node tables: scoring and exact Shapley attributions of every row.
 
-The checked, size-limited model travels to the tasks. Rows stay where they are and pass through it in
-Arrow batches, so neither job shuffles.
+The checked, size-limited model travels to the tasks, and rows pass through it in Arrow batches.
 """
 
 import math
@@ -21,11 +20,15 @@ from stayline.errors import ModelError
 from stayline.functions.batches import matrix_as_lists
 from stayline.models.terms import numeric_features, text_features
 from stayline.operators.bounded import collect_bounded
+from stayline.session import task_count
 
 LEAF, NUMERIC, CATEGORICAL = "leaf", "numeric", "categorical"
 MAX_NODES = 1_000_000
 MAX_DEPTH = 200
 
+# How many visits of a row to a node one attribution task makes.
+MIN_TASK_VISITS, MAX_TASK_VISITS = 10**7, 2 * 10**9
+
 
 class Node(NamedTuple):
     """A row of a node table. Numbers up to `threshold` and the `left_levels` go left."""
@@ -108,7 +111,7 @@ class TreeModel:
             raise ModelError("Attributions need a positive cover on every node")
         names = list(dict.fromkeys([*features, *self.features]))
         base_value = math.fsum(self._expected_value(root) for root in self.roots)
-        values = self._apply(rows, keep, lambda model, batch: _shapley_values(model, batch, names))
+        values = self._apply(self._spread(rows), keep, lambda model, batch: _shapley_values(model, batch, names))
         pairs = F.arrays_zip(F.lit(names).cast("array<string>").alias("feature"), F.col("result").alias("shap_value"))
         return values.select(*keep, F.inline(pairs), F.lit(base_value).alias("base_value"))
 
@@ -122,6 +125,11 @@ class TreeModel:
             return node.leaf_value
         return sum(share * self._expected_value(child) for child, share in self.branches(node))
 
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        """Size tasks by their work, which is rows times nodes and has little to do with the rows' bytes."""
+        n_tasks = task_count(rows.sparkSession, rows.count() * len(self.nodes), MIN_TASK_VISITS, MAX_TASK_VISITS)
+        return rows.repartition(n_tasks, ID)
+
     def _apply(
         self, rows: DataFrame, keep: Sequence[str], kernel: Callable[[Self, pa.RecordBatch], np.ndarray]
     ) -> DataFrame:

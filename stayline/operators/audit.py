@@ -72,24 +72,25 @@ def value_profile(sources: Sources) -> DataFrame:
 
     Gives the rows, nulls and exact distinct values, the total length of text and the sum of doubles.
     """
+    keys, slots, copies = ["source", "column_name"], ("bigint", "double", "string"), F.col("count")
 
-    def cells(source: str, table: DataFrame) -> DataFrame:
-        def cell(name: str, data_type: str) -> Column:
-            slot = data_type if data_type in ("bigint", "double") else "string"
-            slots = [f"{kind}({quoted(name) if kind == slot else 'null'}) as_{kind}" for kind in ("bigint", "double", "string")]
-            return F.expr(f"struct({', '.join(slots)})").withField("column_name", F.lit(name))
+    def cell(name: str, data_type: str) -> Column:
+        used = data_type if data_type in slots else "string"
+        value = {slot: F.expr(f"{slot}({quoted(name) if slot == used else 'null'})") for slot in slots}
+        return record(column_name=name, **value)
 
-        return table.select(F.lit(source).alias("source"), as_rows(cell(*column) for column in table.dtypes))
-
-    keys, slots, copies = ["source", "column_name"], ["as_bigint", "as_double", "as_string"], F.col("count")
-    values = union_all(cells(source, table) for source, table in sources.items()).groupBy(*keys, *slots).count()
-    is_null = F.expr(" and ".join(f"{slot} is null" for slot in slots))
+    cells = union_all(
+        table.select(F.lit(source).alias("source"), as_rows(cell(*column) for column in table.dtypes))
+        for source, table in sources.items()
+    )
+    values = cells.groupBy(*keys, *slots).count()
+    is_null = F.isnull("bigint") & F.isnull("double") & F.isnull("string")
     totals = values.groupBy(*keys).agg(
         F.sum(copies).alias("n_rows"),
         F.sum(F.when(is_null, copies)).alias("n_null"),
         F.count_if(~is_null).alias("n_distinct"),
-        F.sum(F.length("as_string") * copies).alias("n_chars"),
-        F.sum(F.col("as_double") * copies).alias("total"),
+        F.sum(F.length("string") * copies).alias("n_chars"),
+        F.sum(F.col("double") * copies).alias("total"),
     )
     declared = [(source, *column) for source, table in sources.items() for column in table.dtypes]
     columns = literal_frame(totals.sparkSession, declared, "source string, column_name string, data_type string")
@@ -301,23 +302,23 @@ def _is_period(name: str) -> bool:
 
 
 def _date_candidates(table: DataFrame, *carry: Column) -> DataFrame:
-    """One row per value of every column that might hold dates: whether it is filled, and what it parses to."""
+    """One row per value of every column that might hold dates: its text, and what that parses to."""
     candidates = [
         record(
             column_name=field.name,
             kind="period" if _is_period(field.name) else "timestamp",
-            is_filled=missing_to_null(field).isNotNull(),
-            parsed=midnight(parse_period(field.name)) if _is_period(field.name) else parse_timestamp(field.name),
+            text=missing_to_null(field).cast("string"),
         )
         for field in table.schema
         if _is_period(field.name) or isinstance(field.dataType, StringType)
     ]
-    fields = "column_name string, kind string, is_filled boolean, parsed timestamp_ntz"
-    return table.select(*carry, as_rows(candidates, fields))
+    values = table.select(*carry, as_rows(candidates, "column_name string, kind string, text string"))
+    as_period = F.when(F.col("kind") == "period", midnight(parse_period("text")))
+    return values.withColumn("parsed", as_period.otherwise(parse_timestamp("text")))
 
 
 def _mostly_parses() -> Column:
-    return F.count("parsed") * 100 > F.count_if("is_filled") * MIN_PARSED_PERCENT
+    return F.count("parsed") * 100 > F.count("text") * MIN_PARSED_PERCENT
 
 
 def _tenure_values(sources: Sources, kind: type, value_type: str) -> DataFrame:

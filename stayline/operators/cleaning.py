@@ -1,5 +1,7 @@
 """Row-by-row cleaning of the four raw sources. Nothing here shuffles, so it also works on streams."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -98,35 +100,36 @@ def exceeds_limit(measure: str) -> Column:
     return finite_or_null(F.col(measure)) > USAGE_LIMITS[measure]
 
 
-def change_counts(source: str) -> list[Column]:
-    """Aggregates over a raw source that count the values which its cleaning nulls or recodes."""
-    has_id = F.col(ID).isNotNull()
+def count_changes(source: str, raw: DataFrame) -> dict[str, int]:
+    """How many rows of a raw source its cleaning keeps, and how many values it nulls or recodes in them."""
     if source == "sociodemo":
-        age = F.col("age")
+        age, raw = F.col("age"), raw.dropna(subset=ID)
         changes = {
-            "age_nulled": has_id & ~F.isnan(age) & ~age.between(MIN_AGE, MAX_AGE),
-            "customer_language_recoded": has_id & (F.col("customer_language") == MISSPELT_LANGUAGE),
+            "age_nulled": ~F.isnan(age) & ~age.between(MIN_AGE, MAX_AGE),
+            "customer_language_recoded": F.col("customer_language") == MISSPELT_LANGUAGE,
         }
     elif source == "churn_status":
-        changes = {f"{name}_unparsed": has_id & _fails(name, parse_timestamp(name)) for name in LIFECYCLE_DATES}
-        is_dated = parse_timestamp("churn_date").isNotNull()
-        changes["churn_date_cleared"] = has_id & ~has_churned(F.col("churn")) & is_dated
+        raw = raw.dropna(subset=ID)
+        changes = {f"{name}_unparsed": _fails(name, parse_timestamp) for name in LIFECYCLE_DATES}
+        changes["churn_date_unparsed"] &= has_churned(F.col("churn"))
+        changes["churn_date_cleared"] = ~has_churned(F.col("churn")) & (F.col("churn_date") != "")
     elif source == "monthly_agg":
         changes = {f"{name}_above_limit": exceeds_limit(name) for name in USAGE_LIMITS}
-        changes["period_id_unparsed"] = _fails("period_id", parse_period("period_id"))
+        changes["period_id_unparsed"] = _fails("period_id", parse_period)
     elif source == "data_bundle":
-        changes = {"periode_unparsed": _fails("periode", parse_period("periode"))}
+        changes = {"periode_unparsed": _fails("periode", parse_period)}
     else:
         raise ValueError(f"Unknown source {source!r}")
-    return [F.count_if(changed).alias(name) for name, changed in changes.items()]
+    counts = [F.count_if(changed).alias(name) for name, changed in changes.items()]
+    return raw.agg(F.count("*").alias("n_cleaned"), *counts).first().asDict()
 
 
 def _text(name: str) -> Column:
     return empty_to_null(F.col(name)).alias(name)
 
 
-def _fails(name: str, parsed: Column) -> Column:
-    return (F.col(name) != "") & parsed.isNull()
+def _fails(name: str, parse: Callable[[str], Column]) -> Column:
+    return (F.col(name) != "") & parse(name).isNull()
 
 
 def _clean_measure(name: str) -> Column:

@@ -8,7 +8,6 @@
    visitors is served by several tasks.
 """
 
-import math
 import statistics
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -26,6 +25,7 @@ from stayline.functions.space import TIE_DECIMALS, Cells, Points, nearest_pairs,
 from stayline.models.terms import numeric_features, text_features
 from stayline.operators.bounded import join_lookup
 from stayline.operators.ordering import top_ranked
+from stayline.session import task_count
 from stayline.sources.scratch import checkpoint
 
 N_NEIGHBOURS = 5
@@ -124,8 +124,8 @@ class _Space:
 
 def _sample_cells(points: DataFrame, space: _Space, seed: int, cell_rows: int | None) -> Cells:
     """Cell borders from a sample. They only balance the work; an exact search does not depend on them."""
-    per_core = space.n_rows // points.sparkSession.sparkContext.defaultParallelism
-    n_cells = min(math.ceil(space.n_rows / (cell_rows or min(max(per_core, MIN_CELL_ROWS), MAX_CELL_ROWS))), MAX_CELLS)
+    least, most = cell_rows or MIN_CELL_ROWS, cell_rows or MAX_CELL_ROWS
+    n_cells = min(task_count(points.sparkSession, space.n_rows, least, most), MAX_CELLS)
     if n_cells < 2 or not space.numeric:
         return Cells(root=0, count=1)
     is_drawn = uniform_draw(seed, "cells", f"row.{ID}") < n_cells * SAMPLE_ROWS_PER_CELL / space.n_rows

@@ -77,10 +77,9 @@ class _CleanedSource(NamedTuple):
 def _clean(name: str, delivered: DataFrame, staging: Workspace) -> _CleanedSource:
     """Parse a source's CSV once, into Parquet, then clean it and count its rows and changed values."""
     raw = staging.write(name, delivered.select(SCHEMAS[name].names))
-    rows = CLEANERS[name](raw)
-    counts = raw.agg(F.count("*").alias("n_read"), *cleaning.change_counts(name)).first().asDict()
+    counts = {"n_read": raw.count(), **cleaning.count_changes(name, raw)}
     report(name, counts)
-    return _CleanedSource(rows, {**counts, "n_cleaned": rows.count()})
+    return _CleanedSource(CLEANERS[name](raw), counts)
 
 
 def _publish(

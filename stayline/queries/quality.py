@@ -123,7 +123,7 @@ def repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _clean_and_report(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     raw = read_table(spark, data_dir, source)
-    report(source, raw.agg(*cleaning.change_counts(source)).first().asDict())
+    report(source, cleaning.count_changes(source, raw))
     return CLEANERS[source](raw)
 
 

@@ -17,15 +17,23 @@ def names() -> list[str]:
 
 
 def statement(name: str) -> str:
-    """One self-contained statement, with everything that it uses as common table expressions."""
-    texts: dict[str, str] = {}
+    """The named statement, made self-contained."""
+    return self_contained(_text(name))
 
-    def add(part: str) -> None:
-        text = (_FOLDER / f"{part}.sql").read_text(encoding="utf-8")
+
+def self_contained(sql: str) -> str:
+    """A statement with everything that it uses put in front as common table expressions."""
+    parts: dict[str, str] = {}
+
+    def add(name: str, text: str) -> None:
         for line in re.findall(r"^-- uses: (.+)$", text, flags=re.MULTILINE):
             for used in line.split(", "):
-                add(used)
-        texts.setdefault(part, text)
+                add(used, _text(used))
+        parts.setdefault(name, f"{name} AS (\n{text}\n)")
+
+    add("result", sql)
+    return "WITH " + ",\n".join(parts.values()) + "\nSELECT * FROM result"
+
 
-    add(name)
-    return "WITH " + ",\n".join(f"{part} AS (\n{text})" for part, text in texts.items()) + f"\nSELECT * FROM {name}"
+def _text(name: str) -> str:
+    return (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")

@@ -1,5 +1,6 @@
-"""Spark session defaults, and running independent Spark actions side by side."""
+"""Spark session defaults, task sizing, and running independent Spark actions side by side."""
 
+import math
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
@@ -29,6 +30,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def task_count(spark: SparkSession, work: int, least: int, most: int) -> int:
+    """Tasks for `work` units: enough to use every core if each gets `least`, and so many that none gets over `most`."""
+    return max(min(spark.sparkContext.defaultParallelism, work // least), math.ceil(work / most), 1)
+
+
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Call `action` on every item from several threads and return the results in order.
 

@@ -19,7 +19,7 @@ def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "3g",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

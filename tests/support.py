@@ -30,11 +30,15 @@ def by_key(frame: DataFrame, *key: str) -> dict:
 
 def sql_result(name: str, data_dir: str) -> pa.Table:
     """The result of one of the library's SQL statements over a folder of tables."""
+    return run_sql(statements.statement(name), data_dir)
+
+
+def run_sql(sql: str, data_dir: str) -> pa.Table:
+    """The result of a DuckDB statement over a folder of tables."""
     with duckdb.connect() as connection:
         for source in SCHEMAS:
-            path = f"{data_dir}/{source}.parquet"
-            connection.read_parquet(path).create_view(source)
-        return pa.table(connection.sql(statements.statement(name)))
+            connection.read_parquet(f"{data_dir}/{source}.parquet").create_view(source)
+        return pa.table(connection.sql(sql))
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | Iterable[Sequence]) -> None:

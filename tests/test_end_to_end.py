@@ -37,7 +37,7 @@ def finished(spark, settings, tmp_path_factory) -> Workspace:
 
 def test_stored_tables_match_their_statements(finished, data_dir):
     stated = {"subscriber_static": "subscriber_static", "monthly_usage": "monthly_usage", "snapshot": "build_snapshot"}
-    for name, statement in {**stated, "merge/accounts": "merge_sources"}.items():
+    for name, statement in {**stated, "merge/accounts": "merge_accounts"}.items():
         assert_same_rows(finished.read(name), sql_result(statement, data_dir))
     assert not {"subscriber_id", "snapshot_date"} & set(finished.read("train_balanced").columns)
 

@@ -36,7 +36,7 @@ def test_awkward_text_and_numbers_survive_csv(spark, tmp_path):
 
 def test_a_delivery_reads_back_with_the_same_control_totals(spark, each_data_dir, tmp_path):
     write_delivery(spark, read_raw_tables(spark, each_data_dir), str(tmp_path))
-    assert_same_rows(value_profile(read_delivery(spark, str(tmp_path))), sql_result("load_csv_sources", each_data_dir))
+    assert_same_rows(value_profile(read_delivery(spark, str(tmp_path))), sql_result("value_profile", each_data_dir))
 
 
 @pytest.mark.parametrize("multiline", [True, False])
