@@ -17,11 +17,11 @@ from stayline.operators.cleaning import clean_bundles
 from stayline.operators.features import SnapshotSpec
 from stayline.operators.neighbours import APPROXIMATE_REACH
 from stayline.operators.sampling import N_FOLDS, SAMPLE_SIZE, TEST_SHARE
-from stayline.plans import audit, datasets, end_to_end, merge, panel_refresh, reports, scores, studies, training
+from stayline.plans import audit, datasets, end_to_end, merge, panel_refresh, reports, scores, studies, training, tuning
 from stayline.plans.figures import logger
 from stayline.session import build_session
 from stayline.sources import files
-from stayline.sources.delivery import read_csv, read_delivery
+from stayline.sources.delivery import read_csv
 from stayline.sources.schemas import SCHEMAS
 from stayline.sources.tables import read_raw_tables, read_table
 from stayline.sources.workspace import Workspace
@@ -38,7 +38,6 @@ OPTIONS = {
     "--parquet": {"action": "store_true", "help": "the raw sources are <name>.parquet instead"},
     "--wording": {"required": True, "help": "folder with feature_catalogue.parquet and phrase_book.parquet"},
     "--strict": {"action": "store_true", "help": "stop on any repeated key instead of quarantining conflicts"},
-    "--single-line": {"action": "store_true", "help": "no value holds a line break, so large files may be split"},
     "--load-name": {"required": True, "help": "a name that always stands for the same rows"},
     "--date": {"type": date.fromisoformat, "default": SnapshotSpec.day, "help": "snapshot date"},
     "--dates": {"type": date.fromisoformat, "nargs": "+", "required": True, "help": "snapshot dates"},
@@ -118,19 +117,21 @@ def _run(workspace: Workspace, args: Args) -> DataFrame:
 @_command("audit", "--delivery", "--parquet")
 def _audit(workspace: Workspace, args: Args) -> DataFrame:
     """Check the quality of the raw sources."""
-    return audit.run_audit(args.delivery, workspace, read_raw_tables if args.parquet else read_delivery)
+    return audit.run_audit(args.delivery, workspace, read_raw_tables if args.parquet else merge.parse_delivery)
 
 
-@_command("merge", "--delivery", "--strict", "--single-line")
+@_command("merge", "--delivery", "--strict")
 def _merge(workspace: Workspace, args: Args) -> DataFrame:
     """Clean and join the raw sources into the subscriber table and the usage panel."""
-    return merge.run_merge(args.delivery, workspace, args.strict, multiline=not args.single_line)
+    return merge.run_merge(args.delivery, workspace, args.strict)
 
 
 @_command("refresh-panel", "--delivery", "--load-name")
 def _refresh_panel(workspace: Workspace, args: Args) -> DataFrame:
     """Merge one incremental load of the two monthly sources into the usage panel."""
-    load = [read_csv(workspace.spark, f"{args.delivery}/{name}.csv", SCHEMAS[name]) for name in merge.PANEL.sources.values()]
+    load = [
+        read_csv(workspace.spark, f"{args.delivery}/{name}.csv", SCHEMAS[name]) for name in merge.PANEL.sources.values()
+    ]
     panel_refresh.merge_load(workspace, args.load_name, *load)
     return panel_refresh.panel_by_month(workspace)
 
@@ -156,7 +157,9 @@ def _snapshot(workspace: Workspace, args: Args) -> DataFrame:
 @_command("backfill", "--dates", "--window-days", "--horizon-days")
 def _backfill(workspace: Workspace, args: Args) -> DataFrame:
     """Build or replace the snapshots of several dates in one table."""
-    return datasets.run_backfill(workspace, [SnapshotSpec(day, args.window_days, args.horizon_days) for day in args.dates])
+    return datasets.run_backfill(
+        workspace, [SnapshotSpec(day, args.window_days, args.horizon_days) for day in args.dates]
+    )
 
 
 @_command("split", "--test-share")
@@ -174,7 +177,9 @@ def _select(workspace: Workspace, args: Args) -> DataFrame:
 @_command("balance", "--side-reports", "--approximate")
 def _balance(workspace: Workspace, args: Args) -> DataFrame:
     """Oversample the rarer class of the train rows."""
-    return datasets.run_balancing(workspace, args.side_reports, reach_share=APPROXIMATE_REACH if args.approximate else 1.0)
+    return datasets.run_balancing(
+        workspace, args.side_reports, reach_share=APPROXIMATE_REACH if args.approximate else 1.0
+    )
 
 
 @_command("tune", "--draws", "--folds", "--grid")
@@ -183,7 +188,7 @@ def _tune(workspace: Workspace, args: Args) -> DataFrame:
     grids = files.read_note(workspace.spark, args.grid) if args.grid else SEARCH_GRIDS
     if not grids:
         raise StaylineError(f"{args.grid} holds no grid")
-    return training.run_tuning(workspace, args.draws, args.folds, grids)
+    return tuning.run_tuning(workspace, args.draws, args.folds, grids)
 
 
 @_command("train", "--trees")
@@ -245,7 +250,8 @@ def _stream_features(workspace: Workspace, args: Args) -> DataFrame:
 @_command("stream-tiers", "--inbox", "--interval")
 def _stream_tiers(workspace: Workspace, args: Args) -> DataFrame:
     """Keep the counts per risk tier current from arriving score files."""
-    risk_tiers.start_risk_tiers(Inbox(args.inbox, interval=args.interval), scores.score_table(workspace)).awaitTermination()
+    inbox = Inbox(args.inbox, interval=args.interval)
+    risk_tiers.start_risk_tiers(inbox, scores.score_table(workspace)).awaitTermination()
     return risk_tiers.tier_counts(workspace)
 
 

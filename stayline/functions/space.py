@@ -94,7 +94,9 @@ def nearest_pairs(
             visitors = members[(home[members] == leaf) == at_home]
             for start in range(0, len(visitors), BLOCK_QUERIES):
                 block = visitors[start : start + BLOCK_QUERIES]
-                rows, columns, reach[block] = _close_pairs(queries[block], residents[tenants[leaf]], reach[block], k, penalty)
+                rows, columns, reach[block] = _close_pairs(
+                    queries[block], residents[tenants[leaf]], reach[block], k, penalty
+                )
                 found.append(np.stack([block[rows], tenants[leaf][columns]]))
 
     query, resident = np.concatenate(found, axis=1)

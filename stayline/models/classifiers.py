@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
+from typing import Self
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
@@ -17,7 +18,7 @@ from stayline.models.encoding import TREE_NULL_VALUE, VECTOR, DesignEncoder, Tre
 from stayline.models.linear import LinearModel, probability
 from stayline.models.stages import FittedStage, learned
 from stayline.models.terms import INTERCEPT, ROW_KEY, Term, feature_columns
-from stayline.operators.balancing import class_sizes
+from stayline.operators.balancing import class_sizes, oversample, without_origin
 from stayline.operators.bounded import collect_bounded
 from stayline.session import task_count
 from stayline.sources.scratch import checkpoint, scratch_folder
@@ -64,7 +65,7 @@ class TrainingSet:
     sizes: Mapping[int, int]
 
     @classmethod
-    def of(cls, train: DataFrame) -> "TrainingSet":
+    def of(cls, train: DataFrame) -> Self:
         """Lay out real rows, identified by their id, or balanced rows, identified by their row key."""
         sizes = class_sizes(train)
         n_tasks = task_count(train.sparkSession, sum(sizes.values()), MIN_TASK_ROWS, MAX_TASK_ROWS)
@@ -72,6 +73,11 @@ class TrainingSet:
         rows = train.select(key, *feature_columns(train), LABEL)
         return cls(checkpoint(rows.repartition(n_tasks, key).sortWithinPartitions(key)), sizes)
 
+    @classmethod
+    def oversampled(cls, train: DataFrame, seed: int = SEED) -> Self:
+        """Lay out real rows together with the synthetic ones that balance them."""
+        return cls.of(checkpoint(without_origin(oversample(train, seed=seed))))
+
     @property
     def n_rows(self) -> int:
         """The number of rows."""
@@ -186,9 +192,13 @@ def as_tree_model(spark: SparkSession, model: PipelineModel) -> trees.TreeModel:
 
     nodes = []
     for tree, data in collect_bounded(saved, trees.MAX_NODES, "tree nodes"):
-        node_id, left_id, right_id = (tree * trees.MAX_NODES + local for local in (data.id, data.leftChild, data.rightChild))
+        node_id, left_id, right_id = (
+            tree * trees.MAX_NODES + local for local in (data.id, data.leftChild, data.rightChild)
+        )
         leaf_value = 2 * tree_weights[tree] * data.prediction
-        node = trees.Node(node_id, data.id == 0, trees.LEAF, "", 0.0, (), False, node_id, node_id, data.rawCount, leaf_value)
+        node = trees.Node(
+            node_id, data.id == 0, trees.LEAF, "", 0.0, (), False, node_id, node_id, data.rawCount, leaf_value
+        )
         if data.leftChild >= 0:
             feature, test = features[data.split.featureIndex], data.split.leftCategoriesOrThreshold
             node = node._replace(feature=feature, left_id=left_id, right_id=right_id, leaf_value=0.0)

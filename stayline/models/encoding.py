@@ -31,7 +31,9 @@ class DesignEncoder(Estimator):
     def _fit(self, dataset: DataFrame) -> "DesignModel":
         terms = unscaled_terms(feature_columns(dataset), vocabularies(dataset, text_features(dataset)))
         scaled = [at for at, term in enumerate(terms) if term.kind == NUMERIC or self.scale_indicators]
-        inputs = [F.col(terms[at].feature).cast("double") if terms[at].kind == NUMERIC else terms[at].value() for at in scaled]
+        inputs = [
+            F.col(terms[at].feature).cast("double") if terms[at].kind == NUMERIC else terms[at].value() for at in scaled
+        ]
         values = dataset.select(F.posexplode(F.array(*inputs).cast("array<double>")).alias("position", "x"))
         spread = F.when(F.min("x") < F.max("x"), F.stddev_pop("x"))
         for position, center, deviation in values.groupBy("position").agg(F.avg("x"), spread).collect():

@@ -182,7 +182,9 @@ class _PartialLikelihood:
             if term.kind == INDICATOR:
                 events_per_level.setdefault(term.feature, []).append(events)
         # The hazard of a level without events, the baseline level included, can fall forever.
-        self.has_eventless_level = any(0 in counts or sum(counts) == self.n_events for counts in events_per_level.values())
+        self.has_eventless_level = any(
+            0 in counts or sum(counts) == self.n_events for counts in events_per_level.values()
+        )
 
         self._names = [f"x{position}" for position in range(len(terms))]
         inputs = [term.value().alias(name) for term, name in zip(self.terms, self._names)]

@@ -29,7 +29,9 @@ def coefficient_importance(train: TrainingSet) -> DataFrame:
         terms = as_linear_model(fit_logistic(train, balance_classes=True, scale_indicators=True)).terms[1:]
     ranked = sorted(terms, key=lambda term: (-abs(term.weight), term.term))
     rows = [(term.term, term.weight, abs(term.weight), rank) for rank, term in enumerate(ranked, start=1)]
-    return literal_frame(train.rows.sparkSession, rows, "term string, coefficient double, abs_coefficient double, rank int")
+    return literal_frame(
+        train.rows.sparkSession, rows, "term string, coefficient double, abs_coefficient double, rank int"
+    )
 
 
 def forest_importance(

@@ -82,7 +82,9 @@ class Selection(Estimator):
     Pairs are visited in column order, and a dropped feature drops no other. Text features always stay.
     """
 
-    def __init__(self, threshold: float = REDUNDANT_CORRELATION, always_dropped: Sequence[str] = ALWAYS_DROPPED) -> None:
+    def __init__(
+        self, threshold: float = REDUNDANT_CORRELATION, always_dropped: Sequence[str] = ALWAYS_DROPPED
+    ) -> None:
         super().__init__()
         self.threshold, self.always_dropped = threshold, always_dropped
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from stayline.domain import GBT_DEEP, GBT_SHALLOW, LABEL, SEED
 from stayline.functions.values import union_all
 from stayline.models.classifiers import UNLIMITED_DEPTH, BoostingSettings, TrainingSet, fit_logistic, score
-from stayline.operators.balancing import oversample, without_origin
 from stayline.operators.evaluation import METRICS, classification_metrics, score_steps
 from stayline.operators.sampling import N_FOLDS, stratified_folds
 from stayline.session import concurrently
@@ -65,7 +64,7 @@ def cross_validate(
     def training_set(task: tuple[str, int]) -> TrainingSet:
         method, fold = task
         rest = folded.where(F.col("fold") != fold)
-        return TrainingSet.of(checkpoint(without_origin(oversample(rest, seed=seed))) if method == SMOTE_NC else rest)
+        return TrainingSet.oversampled(rest, seed) if method == SMOTE_NC else TrainingSet.of(rest)
 
     tasks = list(itertools.product(methods, range(n_folds)))
     training_sets = dict(zip(tasks, concurrently(spark, training_set, tasks)))
@@ -75,7 +74,9 @@ def cross_validate(
         (method, learner), held_out = candidates[name], folded.where(F.col("fold") == fold)
         rest = training_sets[method, fold]
         if not rest.has_both_labels:
-            return held_out.select("fold", LABEL, F.lit(name).alias("model"), F.lit(float(rest.sizes[1] > 0)).alias("p"))
+            return held_out.select(
+                "fold", LABEL, F.lit(name).alias("model"), F.lit(float(rest.sizes[1] > 0)).alias("p")
+            )
         return checkpoint(score({name: learner(rest)}, held_out, keep=["fold", LABEL]))
 
     scores = union_all(concurrently(spark, held_out_scores, itertools.product(candidates, range(n_folds))))

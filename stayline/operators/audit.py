@@ -72,30 +72,34 @@ def value_profile(sources: Sources) -> DataFrame:
 
     Gives the rows, nulls and exact distinct values, the total length of text and the sum of doubles.
     """
-    keys, slots, copies = ["source", "column_name"], ("bigint", "double", "string"), F.col("count")
+    declared = [(source, name, data_type) for source, table in sources.items() for name, data_type in table.dtypes]
+    slots, copies = ("bigint", "double", "string"), F.col("count")
 
-    def cell(name: str, data_type: str) -> Column:
+    def cell(source: str, name: str, data_type: str) -> Column:
         used = data_type if data_type in slots else "string"
         value = {slot: F.expr(f"{slot}({quoted(name) if slot == used else 'null'})") for slot in slots}
-        return record(column_name=name, **value)
+        return record(column_no=declared.index((source, name, data_type)), **value)
 
     cells = union_all(
-        table.select(F.lit(source).alias("source"), as_rows(cell(*column) for column in table.dtypes))
-        for source, table in sources.items()
+        table.select(as_rows(cell(source, *column) for column in table.dtypes)) for source, table in sources.items()
     )
-    values = cells.groupBy(*keys, *slots).count()
+    values = cells.groupBy("column_no", *slots).count()
     is_null = F.isnull("bigint") & F.isnull("double") & F.isnull("string")
-    totals = values.groupBy(*keys).agg(
+    totals = values.groupBy("column_no").agg(
         F.sum(copies).alias("n_rows"),
         F.sum(F.when(is_null, copies)).alias("n_null"),
         F.count_if(~is_null).alias("n_distinct"),
         F.sum(F.length("string") * copies).alias("n_chars"),
         F.sum(F.col("double") * copies).alias("total"),
     )
-    declared = [(source, *column) for source, table in sources.items() for column in table.dtypes]
-    columns = literal_frame(totals.sparkSession, declared, "source string, column_name string, data_type string")
-    profile = columns.join(totals, keys, "left").fillna(0, ["n_rows", "n_null", "n_distinct", "n_chars"])
-    return profile.withColumn("n_chars", F.when(F.col("data_type") == "string", F.col("n_chars"))).drop("data_type")
+    numbered = [(number, *column) for number, column in enumerate(declared)]
+    schema = "column_no int, source string, column_name string, data_type string"
+    profile = literal_frame(totals.sparkSession, numbered, schema).join(totals, "column_no", "left")
+    return (
+        profile.fillna(0, ["n_rows", "n_null", "n_distinct", "n_chars"])
+        .withColumn("n_chars", F.when(F.col("data_type") == "string", F.col("n_chars")))
+        .drop("column_no", "data_type")
+    )
 
 
 def date_column_profile(sources: Sources) -> DataFrame:
@@ -108,7 +112,9 @@ def date_column_profile(sources: Sources) -> DataFrame:
         F.max("parsed").alias("latest"),
         _mostly_parses().alias("mostly_parses"),
     )
-    named = [(source, name, "period") for source, table in sources.items() for name in table.columns if _is_period(name)]
+    named = [
+        (source, name, "period") for source, table in sources.items() for name in table.columns if _is_period(name)
+    ]
     periods = literal_frame(found.sparkSession, named, "source string, column_name string, kind string")
     columns = found.join(periods, periods.columns, "full")
     return columns.where("kind = 'period' or mostly_parses").drop("mostly_parses").fillna({"n_parsed": 0})
@@ -258,7 +264,9 @@ def key_overlap(sources: Sources, base: str = LIFECYCLE_SOURCE) -> DataFrame:
 def approx_key_overlap(sources: Sources, base: str = LIFECYCLE_SOURCE) -> DataFrame:
     """`key_overlap` from HyperLogLog sketches: one scan per source, and no id is ever shuffled."""
     sketches = union_all(
-        table.agg(F.lit(source).alias("source"), F.count("*").alias("n"), F.hll_sketch_agg(ID, SKETCH_BITS).alias("ids"))
+        table.agg(
+            F.lit(source).alias("source"), F.count("*").alias("n"), F.hll_sketch_agg(ID, SKETCH_BITS).alias("ids")
+        )
         for source, table in sources.items()
     )
     side_by_side = sketches.agg(

@@ -131,8 +131,9 @@ def roc_curve(steps: SlicedOrder) -> DataFrame:
 
 def pr_curve(steps: SlicedOrder) -> DataFrame:
     """The exact precision-recall curve from recall 0 and precision 1, with one point per distinct score."""
-    counted = steps.transform(lambda rows: rows.withColumn("point", F.lit(1))).with_running_totals("pos", "neg", "point")
-    points = counted.result().withColumnsRenamed({"point_running": "point_no", "point_total": "n_points"})
+    marked = steps.transform(lambda rows: rows.withColumn("point", F.lit(1)))
+    counted = marked.with_running_totals("pos", "neg", "point").result()
+    points = counted.withColumnsRenamed({"point_running": "point_no", "point_total": "n_points"})
     at_origin = F.col("point_no") == 0
     return _from_origin(points).select(
         "model",
@@ -159,8 +160,12 @@ def thin_curve(curve: DataFrame, n_points: int = CURVE_POINTS) -> DataFrame:
 
 def thinned_curves(steps: SlicedOrder, n_points: int = CURVE_POINTS) -> DataFrame:
     """Both curves of every model, thinned for reports, as (curve, point_no, x, y)."""
-    roc = thin_curve(roc_curve(steps), n_points).selectExpr("model", "'roc' as curve", "point_no", "fpr as x", "tpr as y")
-    return roc.union(thin_curve(pr_curve(steps), n_points).selectExpr("model", "'pr'", "point_no", "recall", "precision"))
+    roc = thin_curve(roc_curve(steps), n_points).selectExpr(
+        "model", "'roc' as curve", "point_no", "fpr as x", "tpr as y"
+    )
+    return roc.union(
+        thin_curve(pr_curve(steps), n_points).selectExpr("model", "'pr'", "point_no", "recall", "precision")
+    )
 
 
 def calibration(scores: DataFrame, n_bins: int = CALIBRATION_BINS) -> DataFrame:
@@ -170,7 +175,12 @@ def calibration(scores: DataFrame, n_bins: int = CALIBRATION_BINS) -> DataFrame:
     return (
         labelled(scores)
         .groupBy("model", bin_no.alias("bin_no"))
-        .agg(F.count("*").alias("n_rows"), F.avg("p").alias("mean_p"), F.avg(LABEL).alias("observed_rate"), _squared_error())
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.avg("p").alias("mean_p"),
+            F.avg(LABEL).alias("observed_rate"),
+            _squared_error(),
+        )
         .withColumn("brier", F.sum("squared_error").over(per_model) / F.sum("n_rows").over(per_model))
         .drop("squared_error")
     )
@@ -205,7 +215,9 @@ def cheapest_thresholds(sweep: DataFrame, miss_costs: Sequence[int] = MISS_COSTS
     )
 
 
-def confusion_at(scores: DataFrame, threshold: float, miss_cost: int = WORKING_MISS_COST, contact_cost: int = 1) -> DataFrame:
+def confusion_at(
+    scores: DataFrame, threshold: float, miss_cost: int = WORKING_MISS_COST, contact_cost: int = 1
+) -> DataFrame:
     """Each model's confusion counts and total cost when it flags the scores from `threshold` upwards."""
     counts = labelled(scores).groupBy("model").agg(*_confusion(F.col("p") >= threshold, F.col(LABEL), 1 - F.col(LABEL)))
     total_cost = miss_cost * F.col("fn") + contact_cost * F.col("fp")

@@ -93,8 +93,8 @@ def conflicting_rows(cleaned: DataFrame, matched: DataFrame, key: Sequence[str],
     # Unlike separate columns, structs compare equal where both hold a null.
     whole_key = F.struct(*key).alias("_key")
     conflicts = repeated_keys(matched, key, side).where("is_conflict").select(whole_key)
-    rows = cleaned.select(whole_key, *key, *payload(cleaned, key))
-    return join_lookup(rows, conflicts, ["_key"], "left_semi").drop("_key").distinct()
+    rows = cleaned.select(whole_key, *key, *payload(cleaned, key)).distinct()
+    return join_lookup(rows, conflicts, ["_key"], "left_semi").drop("_key")
 
 
 def require_unique_key(table: DataFrame, key: Sequence[str], name: str, required: Sequence[str] = ()) -> None:

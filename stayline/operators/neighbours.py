@@ -79,7 +79,9 @@ def nearest_neighbours(
     pairs = (
         guests.groupBy("cell", "shard")
         .cogroup(hosts.groupBy("cell", "shard"))
-        .applyInArrow(lambda left, right: _search(left, right, space), f"{ID} long, squared double, neighbour {row_type}")
+        .applyInArrow(
+            lambda left, right: _search(left, right, space), f"{ID} long, squared double, neighbour {row_type}"
+        )
     )
     ranked = top_ranked(pairs, [ID], [F.bround("squared", TIE_DECIMALS), f"neighbour.{ID}"], k)
     found = ranked.select(ID, "rank", F.sqrt("squared").alias("distance"), "neighbour")

@@ -82,7 +82,8 @@ def outreach_lists(scores: DataFrame, presets: Mapping[str, float] = OUTREACH_PR
     )
     ranked = SlicedOrder.by_range(listed, ["model"], [F.desc("p"), ID]).with_running_totals("_row", *sizes.values())
     memberships = as_rows(
-        record(preset=name, is_listed=F.col(size) == 1, n_flagged=F.col(f"{size}_total")) for name, size in sizes.items()
+        record(preset=name, is_listed=F.col(size) == 1, n_flagged=F.col(f"{size}_total"))
+        for name, size in sizes.items()
     )
     lists = ranked.result().select(*scores.columns, F.col("_row_running").alias("rank"), memberships)
     return lists.where("is_listed").drop("is_listed")

@@ -54,7 +54,9 @@ def censoring_summary(all_lifetimes: DataFrame) -> DataFrame:
     """One row with the censoring date and the numbers of usable and dropped lifetimes."""
     n_usable = F.count_if(F.col("duration") >= 0)
     return all_lifetimes.agg(
-        F.max("censor_date").alias("censor_date"), n_usable.alias("n_kept"), (F.count("*") - n_usable).alias("n_dropped")
+        F.max("censor_date").alias("censor_date"),
+        n_usable.alias("n_kept"),
+        (F.count("*") - n_usable).alias("n_dropped"),
     )
 
 
@@ -119,12 +121,13 @@ def median_survival(survival: DataFrame, band_years: int = AGE_BAND_YEARS) -> Da
     start = F.floor(F.col("age") / band_years) * band_years
     band = F.concat(start.cast("string"), F.lit("-"), (start + band_years).cast("string"))
     curves = kaplan_meier_by_group(survival, {EVERYONE: F.lit(EVERYONE), "age_band": band})
-    return curves.groupBy(*GROUP).agg(
+    medians = curves.groupBy(*GROUP).agg(
         F.sum(F.col("n_events") + F.col("n_censored")).alias("n_subscribers"),
         F.sum("n_events").alias("n_events"),
         F.min(F.when(F.col("survival") <= 0.5 + 1e-9, F.col("duration"))).alias("median_days"),
         F.min("survival").alias("final_survival"),
-    ).drop("segment").withColumnRenamed("level", "age_band")
+    )
+    return medians.drop("segment").withColumnRenamed("level", "age_band")
 
 
 def logrank_tests(survival: DataFrame, segments: Mapping[str, Column]) -> DataFrame:

@@ -17,7 +17,7 @@ SourceReader = Callable[[SparkSession, str], audit.Sources]
 def run_audit(input_dir: str, workspace: Workspace, read_sources: SourceReader = read_raw_tables) -> DataFrame:
     """Write every check and a few example rows under `audit/`, and return the long report of their figures.
 
-    Findings never stop the job. Pass `read_delivery` to audit CSV files instead of Parquet tables.
+    Findings never stop the job. Pass `merge.parse_delivery` to audit CSV files instead of Parquet tables.
     """
     sources = read_sources(workspace.spark, input_dir)
     lifecycle = sources[audit.LIFECYCLE_SOURCE]

@@ -40,7 +40,9 @@ def generate_texts(
     keyed = prompts.withColumn("prompt_key", F.sha2("prompt", 256))
 
     def answered() -> DataFrame:
-        return workspace.read(ANSWERS).dropna(subset="answer").groupBy("prompt_key").agg(F.min("answer").alias("answer"))
+        return workspace.read(ANSWERS).dropna(subset="answer").groupBy("prompt_key").agg(
+            F.min("answer").alias("answer")
+        )
 
     def ask_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         complete, failures = connect(), 0

@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayline.domain import ID, OUTCOME, PANEL_KEY, PERIOD, SUBSCRIBER_KEY
@@ -14,7 +14,6 @@ from stayline.operators.merging import EXTRA, MAIN
 from stayline.plans.figures import report
 from stayline.session import concurrently
 from stayline.sources.delivery import read_delivery
-from stayline.sources.schemas import SCHEMAS
 from stayline.sources.scratch import checkpoint
 from stayline.sources.workspace import Workspace
 
@@ -42,19 +41,21 @@ class MergedTable:
     partition_by: Sequence[str] = ()
 
 
-SUBSCRIBERS = MergedTable("subscriber_static", {MAIN: "churn_status", EXTRA: "sociodemo"}, SUBSCRIBER_KEY, (ID, OUTCOME))
+SUBSCRIBERS = MergedTable(
+    "subscriber_static", {MAIN: "churn_status", EXTRA: "sociodemo"}, SUBSCRIBER_KEY, (ID, OUTCOME)
+)
 PANEL = MergedTable("monthly_usage", {MAIN: "monthly_agg", EXTRA: "data_bundle"}, PANEL_KEY, partition_by=(PERIOD,))
 
 
-def run_merge(input_dir: str, workspace: Workspace, strict: bool = False, multiline: bool = True) -> DataFrame:
+def run_merge(input_dir: str, workspace: Workspace, strict: bool = False) -> DataFrame:
     """Clean, validate and join the four sources, and return an account of every source's rows.
 
     Rows whose key has differing versions go to `quarantine/`. With `strict`, any repeated key stops the
     job instead. Nothing in the workspace changes until both tables have passed validation.
     """
     spark, tables = workspace.spark, (SUBSCRIBERS, PANEL)
-    delivered, staging = read_delivery(spark, input_dir, multiline), Workspace.temporary(spark, "parsed")
-    sources = dict(zip(delivered, concurrently(spark, lambda name: _clean(name, delivered[name], staging), delivered)))
+    raw = parse_delivery(spark, input_dir)
+    sources = dict(zip(raw, concurrently(spark, lambda name: _clean(name, raw[name]), raw)))
 
     def validate(table: MergedTable) -> DataFrame:
         matched = checkpoint(merging.match_keys(*[sources[name].rows for name in table.sources.values()], table.key))
@@ -69,14 +70,18 @@ def run_merge(input_dir: str, workspace: Workspace, strict: bool = False, multil
     return workspace.write("merge/accounts", literal_frame(spark, sum(accounts, []), ACCOUNT_SCHEMA))
 
 
+def parse_delivery(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
+    """The four CSV sources, parsed once into temporary Parquet tables for jobs that scan them repeatedly."""
+    delivered, staging = read_delivery(spark, input_dir), Workspace.temporary(spark, "parsed")
+    return dict(zip(delivered, concurrently(spark, lambda name: staging.write(name, delivered[name]), delivered)))
+
+
 class _CleanedSource(NamedTuple):
     rows: DataFrame
     counts: Mapping[str, int]
 
 
-def _clean(name: str, delivered: DataFrame, staging: Workspace) -> _CleanedSource:
-    """Parse a source's CSV once, into Parquet, then clean it and count its rows and changed values."""
-    raw = staging.write(name, delivered.select(SCHEMAS[name].names))
+def _clean(name: str, raw: DataFrame) -> _CleanedSource:
     counts = {"n_read": raw.count(), **cleaning.count_changes(name, raw)}
     report(name, counts)
     return _CleanedSource(CLEANERS[name](raw), counts)
@@ -99,5 +104,7 @@ def _publish(
         n_conflicting = workspace.write(f"quarantine/{source}", conflicts).count()
         n_read, n_cleaned = counts["n_read"], counts["n_cleaned"]
         n_copies = n_cleaned - n - n_conflicting
-        accounts.append((source, n_read, n_read - n_cleaned, n_copies, n_conflicting, n, n - n_paired, table.name, *size))
+        accounts.append(
+            (source, n_read, n_read - n_cleaned, n_copies, n_conflicting, n, n - n_paired, table.name, *size)
+        )
     return accounts

@@ -18,7 +18,7 @@ from stayline.models.trees import tree_models
 from stayline.operators.bounded import literal_frame
 from stayline.operators.ordering import top_ranked
 from stayline.operators.sampling import SAMPLE_SIZE
-from stayline.plans import datasets, reports, training
+from stayline.plans import datasets, reports, training, tuning
 from stayline.queries.inputs import Inputs
 from stayline.sources.workspace import Workspace
 
@@ -57,7 +57,7 @@ def tune_boosted_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """A small random search over both boosted models, with the best settings refitted and tested."""
     data = Inputs(spark, data_dir)
     workspace = data.workspace("tuning", {"train_selected": data.train_selected, "test_selected": data.test_selected})
-    return training.run_tuning(workspace, QUICK_DRAWS, QUICK_FOLDS, QUICK_GRIDS)
+    return tuning.run_tuning(workspace, QUICK_DRAWS, QUICK_FOLDS, QUICK_GRIDS)
 
 
 def train_and_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,9 @@ def batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the retention team's report and return its customer records as read back."""
     data = Inputs(spark, data_dir)
-    sections = reports.run_risk_report(_training_workspace(data), data.catalogue, data.table("phrase_book"), QUICK_PRESETS)
+    sections = reports.run_risk_report(
+        _training_workspace(data), data.catalogue, data.table("phrase_book"), QUICK_PRESETS
+    )
     return top_ranked(sections["customers"], [], [F.desc("p"), ID], SAMPLE_SIZE).select(
         ID,
         "rank",
@@ -112,7 +114,10 @@ def export_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every active subscriber's score under the imported linear and tree models."""
     data = Inputs(spark, data_dir)
-    models = {STORED_LINEAR: LinearModel.from_table(data.table("linear_terms")), **tree_models(data.table("tree_nodes"))}
+    models = {
+        STORED_LINEAR: LinearModel.from_table(data.table("linear_terms")),
+        **tree_models(data.table("tree_nodes")),
+    }
     margins = union_all(model.margins(data.snapshot).withColumn("model", F.lit(name)) for name, model in models.items())
     return margins.select(ID, "model", "margin", probability(F.col("margin")).alias("p"))
 

@@ -8,5 +8,6 @@ FROM (
         WHEN 'flag' THEN ['absent', 'present'][1 + (value_num >= 0.5)::INT]
         WHEN 'categorical' THEN value_str END AS wanted
     FROM top_factors LEFT JOIN feature_catalogue USING (feature)
-    JOIN (SELECT model, feature, median(value_num) AS middle FROM grouped_attributions GROUP BY ALL) USING (model, feature)
+    JOIN (SELECT model, feature, median(value_num) AS middle FROM grouped_attributions GROUP BY ALL)
+        USING (model, feature)
 )

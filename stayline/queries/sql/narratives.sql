@@ -3,7 +3,8 @@ WITH facts AS (
     SELECT subscriber_id, p, action_text, abs(subscriber_id % 2) AS v,
         (list(clause ORDER BY rank) FILTER (direction = 'increases_risk'))[1:3] AS up,
         arg_min(clause, rank) FILTER (direction = 'decreases_risk') AS down
-    FROM current_scores JOIN factor_descriptions USING (subscriber_id, model) JOIN retention_action USING (subscriber_id)
+    FROM current_scores JOIN factor_descriptions USING (subscriber_id, model)
+    JOIN retention_action USING (subscriber_id)
     WHERE model = 'gbt_deep' AND rank <= 4
     GROUP BY ALL
 )

@@ -3,7 +3,8 @@
 WITH snapshots(snapshot_date, window_days) AS (
     VALUES (DATE '2024-12-01', 90), (DATE '2024-10-01', 180), (DATE '2024-11-01', 180), (DATE '2024-12-01', 180)
 ), observed AS (
-    SELECT *, dense_rank() OVER (PARTITION BY snapshot_date, window_days ORDER BY period_date DESC NULLS LAST) AS recency,
+    SELECT *,
+        dense_rank() OVER (PARTITION BY snapshot_date, window_days ORDER BY period_date DESC NULLS LAST) AS recency,
         if(count(DISTINCT period_date) OVER (PARTITION BY snapshot_date, window_days) < 2, 0,
             CASE recency WHEN 1 THEN 1 WHEN 2 THEN -1 ELSE 0 END) AS sign
     FROM subscriber_static
@@ -22,7 +23,8 @@ SELECT subscriber_id,
     coalesce(avg(revenu_furfait_data_dinar), 0) AS revenu_furfait_data_dinar_mean,
     count(DISTINCT period_date) AS n_periods_observed,
     least(window_days + 1, CASE WHEN last_call_date < snapshot_date
-        THEN (epoch_us(snapshot_date::TIMESTAMP) - epoch_us(last_call_date)) // 86400000000 END) AS days_since_last_call,
+        THEN (epoch_us(snapshot_date::TIMESTAMP) - epoch_us(last_call_date)) // 86400000000 END
+    ) AS days_since_last_call,
     (epoch_us(snapshot_date::TIMESTAMP) - epoch_us(date_activation)) // 86400000000 AS tenure_days,
     age, gender, marital_status, customer_language,
     sum(sign * ln(1 + greatest(0, COLUMNS(

@@ -3,7 +3,8 @@
 WITH members AS (
     UNPIVOT (
         SELECT duration, event, 'all' AS everyone, gender, marital_status, listed.classe_anciennete,
-            CASE WHEN age <= 18 THEN 'Under 18' WHEN age <= 50 THEN '18-50' WHEN age > 50 THEN 'Over 50' END AS age_group,
+            CASE WHEN age <= 18 THEN 'Under 18' WHEN age <= 50 THEN '18-50' WHEN age > 50 THEN 'Over 50' END
+                AS age_group,
             (floor(age / 20)::INT * 20) || '-' || (floor(age / 20)::INT * 20 + 20) AS age_band
         FROM survival_table JOIN subscriber_static USING (subscriber_id)
         LEFT JOIN tenure_classes listed USING (classe_anciennete)

@@ -47,7 +47,9 @@ def leak_free_recency(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the merged tables, build and store the snapshot from them, and return it."""
     data = Inputs(spark, data_dir)
-    return datasets.run_snapshot(data.workspace("snapshot", {SUBSCRIBERS.name: data.subscribers, PANEL.name: data.panel}))
+    return datasets.run_snapshot(
+        data.workspace("snapshot", {SUBSCRIBERS.name: data.subscribers, PANEL.name: data.panel})
+    )
 
 
 def snapshot_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +94,9 @@ def select_features(spark: SparkSession, data_dir: str, forest_trees: int = QUIC
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standardised and one-hot encoded inputs of the linear models, one row per subscriber and term."""
     data = Inputs(spark, data_dir)
-    return DesignEncoder().fit(data.train_selected).long_form(data.selected, ID, SPLIT).select(ID, "term", SPLIT, "value")
+    return DesignEncoder().fit(data.train_selected).long_form(data.selected, ID, SPLIT).select(
+        ID, "term", SPLIT, "value"
+    )
 
 
 def minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from stayline.errors import SourceError
@@ -27,22 +28,15 @@ def write_csv(frame: DataFrame, path: str) -> None:
     frame.write.mode("overwrite").options(**CSV_DIALECT, lineSep="\n").csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV under a declared schema; empty text and NaN become null.
 
     Columns are matched by header name in any order or case, and undeclared ones follow as text. A
-    missing path or column stops the read, as does a value that does not fit its type. Quoted line
-    breaks keep a file from being split between tasks: pass `multiline=False` for huge single files
-    that have none.
+    missing path or column stops the read, as does a value that does not fit its type.
     """
     if not files.exists(spark, path):
         raise SourceError(f"No source at {path}")
-    options = {**CSV_DIALECT, "multiLine": multiline, "mode": "FAILFAST", "enforceSchema": False}
-    # Naming the line end keeps carriage returns inside quotes intact. Files that end their lines with
-    # one are left to Spark's own detection.
-    first_line = spark.read.text(path, lineSep="\n").first()
-    if first_line is not None and "\r" not in first_line.value:
-        options["lineSep"] = "\n"
+    options = {**CSV_DIALECT, **_line_options(spark, path), "mode": "FAILFAST", "enforceSchema": False}
     header = spark.read.options(**options).csv(path).columns
 
     declared = {field.name.lower(): field for field in schema}
@@ -55,11 +49,11 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool
     return rows.select(*[missing_to_null(field).alias(field.name) for field in (*schema, *undeclared)])
 
 
-def read_delivery(spark: SparkSession, folder: str, multiline: bool = True) -> dict[str, DataFrame]:
+def read_delivery(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The four raw sources of a delivery folder, by name."""
 
     def read(name: str) -> DataFrame:
-        return read_csv(spark, f"{folder}/{name}.csv", SCHEMAS[name], multiline)
+        return read_csv(spark, f"{folder}/{name}.csv", SCHEMAS[name])
 
     return dict(zip(RAW_SOURCES, concurrently(spark, read, RAW_SOURCES)))
 
@@ -67,3 +61,16 @@ def read_delivery(spark: SparkSession, folder: str, multiline: bool = True) -> d
 def write_delivery(spark: SparkSession, sources: Mapping[str, DataFrame], folder: str) -> None:
     """Export tables as a delivery folder that `read_delivery` reads back unchanged."""
     concurrently(spark, lambda name: write_csv(sources[name], f"{folder}/{name}.csv"), sources)
+
+
+def _line_options(spark: SparkSession, path: str) -> dict[str, object]:
+    """How the files end their lines, and whether a value spans several.
+
+    Only a quoted line break, which leaves a line with an odd number of quotes, keeps Spark from splitting
+    a large file between tasks. Naming the line end keeps carriage returns inside quotes intact; files that
+    end their lines with one are left to Spark's own detection.
+    """
+    first_line = spark.read.text(path, lineSep="\n").first()
+    line_end = {"lineSep": "\n"} if first_line is not None and "\r" not in first_line.value else {}
+    quoting = spark.read.options(**line_end).text(path).where(F.col("value").contains('"'))
+    return {**line_end, "multiLine": not quoting.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()}

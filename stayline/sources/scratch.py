@@ -19,13 +19,15 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may leave the setting out, in which case a temporary folder stands in.
     """
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
     with _setup:
-        if context.getCheckpointDir() is None:
-            configured = spark.conf.get(CHECKPOINT_SETTING, None)
-            if not configured and context.master.partition("[")[0] != "local":
+        current = context.getCheckpointDir()
+        if configured and not (current or "").startswith(files.qualified(spark, configured)):
+            context.setCheckpointDir(configured)
+        elif current is None:
+            if context.master.partition("[")[0] != "local":
                 raise StaylineError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="stayline-"))
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="stayline-"))
     return context.getCheckpointDir()
 
 

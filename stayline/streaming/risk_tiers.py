@@ -26,7 +26,11 @@ def start_risk_tiers(inbox: Inbox, scores: KeyedTable) -> StreamingQuery:
         counts = (
             with_risk_tiers(changed)
             .groupBy("model", "risk_tier", BUCKET)
-            .agg(F.count("*").alias("n_subscribers"), F.count_if("is_flagged").alias("n_flagged"), F.sum("p").alias("sum_p"))
+            .agg(
+                F.count("*").alias("n_subscribers"),
+                F.count_if("is_flagged").alias("n_flagged"),
+                F.sum("p").alias("sum_p"),
+            )
         )
         workspace.replace_partitions(COUNTS, counts, [BUCKET])
 

@@ -28,7 +28,9 @@ def start_usage_ingest(inbox: Inbox, workspace: Workspace) -> StreamingQuery:
         "n_minutes_nulled": add_up(indicator(exceeds_limit(name)) for name in CALL_MINUTES),
         "n_volume_nulled": indicator(exceeds_limit(DATA_VOLUME)),
     }
-    cleaned = clean_usage(inbox.read(workspace.spark, "monthly_agg"), *[count.alias(name) for name, count in nulled.items()])
+    cleaned = clean_usage(
+        inbox.read(workspace.spark, "monthly_agg"), *[count.alias(name) for name, count in nulled.items()]
+    )
     reason = F.when(F.col(ID).isNull(), "missing_id").when(F.col(PERIOD).isNull(), "invalid_period")
     is_valid = F.col("reason").isNull()
 
@@ -40,7 +42,11 @@ def start_usage_ingest(inbox: Inbox, workspace: Workspace) -> StreamingQuery:
             F.sum(F.when(is_valid, F.col("recharge_amount"))).alias("recharge_total"),
         )
         rows = batch.drop(*nulled)
-        outputs = {STORED: rows.where(is_valid).drop("reason"), QUARANTINE: rows.where(~is_valid), COUNTS: counts.fillna(0)}
+        outputs = {
+            STORED: rows.where(is_valid).drop("reason"),
+            QUARANTINE: rows.where(~is_valid),
+            COUNTS: counts.fillna(0),
+        }
         stamp = F.lit(batch_no).cast("bigint")
         writes = [
             partial(workspace.write_partition, name, output.withColumn(BATCH, stamp), BATCH, batch_no)

@@ -9,7 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from stayline.domain import BUNDLE_REVENUE, ID, PANEL_KEY, PERIOD, SUBSCRIBER_KEY, USAGE_MEASURES
 from stayline.functions.values import record
 from stayline.operators.cleaning import clean_usage
-from stayline.operators.features import WINDOW_FEATURES, WINDOW_STATISTICS, SnapshotSpec, active_population, window_features
+from stayline.operators.features import (
+    WINDOW_FEATURES,
+    WINDOW_STATISTICS,
+    SnapshotSpec,
+    active_population,
+    window_features,
+)
 from stayline.operators.merging import fingerprint, one_per_key
 from stayline.session import concurrently
 from stayline.sources.keyed import DEFAULT_BUCKETS, KeyedTable
@@ -40,7 +46,9 @@ def start_window_features(
     static = (active_population(subscribers, spec).select(ID), one_per_key(bundles.where(spec.in_window()), PANEL_KEY))
     population, revenue = concurrently(spark, checkpoint, static)
     if not table.exists():
-        zeros = {name: F.lit(0).cast("bigint" if name == "n_periods_observed" else "double") for name in WINDOW_FEATURES}
+        zeros = {
+            name: F.lit(0).cast("bigint" if name == "n_periods_observed" else "double") for name in WINDOW_FEATURES
+        }
         table.upsert(population.withColumns(zeros))
 
     usage = clean_usage(inbox.read(spark, "monthly_agg")).where(spec.in_window() & F.col(ID).isNotNull())

@@ -39,7 +39,11 @@ def test_empty_tables_keep_their_rows(empty_sources):
 
 
 def test_duplicates_treat_nan_and_empty_text_as_null(spark):
-    rows = [{"subscriber_id": 1, "age": float("nan")}, {"subscriber_id": 1, "gender": ""}, {"subscriber_id": 1, "age": 3}]
+    rows = [
+        {"subscriber_id": 1, "age": float("nan")},
+        {"subscriber_id": 1, "gender": ""},
+        {"subscriber_id": 1, "age": 3},
+    ]
     sources = {"sociodemo": table(spark, "sociodemo", [*rows, {"subscriber_id": 2}])}
     assert_same_rows(audit.duplicate_keys(sources, RAW_KEYS), [("sociodemo", 4, 1, 3, 2, 0.75, 2)])
 
@@ -52,7 +56,9 @@ def test_numeric_tenure_columns_are_summarised_per_class(spark):
 
 def test_sketched_overlap_is_close_to_the_exact_one(spark, data_root):
     folder = f"{data_root}/sf0.1"
-    exact, sketched = (by_key(query(spark, folder), "source") for query in (quality.key_overlap, quality.approx_key_overlap))
+    exact, sketched = (
+        by_key(query(spark, folder), "source") for query in (quality.key_overlap, quality.approx_key_overlap)
+    )
     for source, row in sketched.items():
         assert row.est_ids == pytest.approx(exact[source].n_ids, rel=0.02)
         assert row.est_shared == pytest.approx(exact[source].n_shared, rel=0.03)

@@ -108,10 +108,14 @@ def test_synthetic_rows_lie_between_a_base_and_one_of_its_neighbours(data):
 
 
 def test_oversampling_does_not_depend_on_partitioning(data):
-    assert_same_rows(balancing.oversample(data.train_selected.repartition(7)), balancing.oversample(data.train_selected))
+    assert_same_rows(
+        balancing.oversample(data.train_selected.repartition(7)), balancing.oversample(data.train_selected)
+    )
 
 
-@pytest.mark.parametrize(("sizes", "expected"), [((2, 2_500), (2_500, 2_500)), ((5, 4), (5, 5)), ((3, 3), (3, 3)), ((5, 1), (5, 1))])
+@pytest.mark.parametrize(
+    ("sizes", "expected"), [((2, 2_500), (2_500, 2_500)), ((5, 4), (5, 5)), ((3, 3), (3, 3)), ((5, 1), (5, 1))]
+)
 def test_class_sizes_after_oversampling(spark, sizes, expected):
     rows = spark.range(sum(sizes)).selectExpr("id as subscriber_id", "id * 2 as x", f"int(id >= {sizes[0]}) as label")
     balanced = balancing.oversample(rows)

@@ -1,7 +1,7 @@
 """From CSV files to both reports: resuming, tuning, scoring and the command line."""
 
 import json
-from dataclasses import asdict, replace
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -11,7 +11,7 @@ from stayline import cli
 from stayline.errors import SourceError, ValidationError
 from stayline.models.classifiers import BOOSTING_PRESETS
 from stayline.operators import evaluation
-from stayline.plans import datasets, training
+from stayline.plans import datasets, training, tuning
 from stayline.plans.end_to_end import STAGES, RunSettings, run_stages, stored_outputs
 from stayline.sources.delivery import write_delivery
 from stayline.sources.tables import read_raw_tables
@@ -83,7 +83,10 @@ def test_saved_models_reproduce_the_recorded_metrics(finished, data):
     scores = training.run_scoring(finished, data.split)
     assert scores.where("p between 0 and 1").count() == 4 * data.snapshot.count()
     metrics = evaluation.classification_metrics(evaluation.score_steps(scores.where("split = 'test'")))
-    assert_same_rows(metrics.select("model", *evaluation.METRICS), finished.read("model_metrics").select("model", *evaluation.METRICS))
+    assert_same_rows(
+        metrics.select("model", *evaluation.METRICS),
+        finished.read("model_metrics").select("model", *evaluation.METRICS),
+    )
     assert metrics.agg(F.min("roc_auc")).first()[0] > 0.65
 
     members = scores.where("model != 'ensemble'").groupBy("subscriber_id").agg(F.avg("p").alias("p"))
@@ -92,7 +95,9 @@ def test_saved_models_reproduce_the_recorded_metrics(finished, data):
 
 
 def test_the_risk_report(finished, data_dir):
-    overview, customers = finished.read_json("risk_report/overview").first(), finished.read_json("risk_report/customers")
+    overview, customers = finished.read_json("risk_report/overview").first(), finished.read_json(
+        "risk_report/customers"
+    )
     assert overview.total_customers == sum(overview.risk_tiers) == finished.read("test").count()
     assert_same_rows(customers.select("subscriber_id"), sql_result("fixed_sample", data_dir).select(["subscriber_id"]))
     assert finished.read_json("risk_report/drivers").count() == 10
@@ -129,10 +134,10 @@ def test_training_takes_up_the_tuned_settings(finished, workspace):
     for name in ("train_selected", "test_selected", "train_balanced"):
         workspace.write(name, finished.read(name))
     grids = {"gbt_deep": {"n_trees": (2,), "max_depth": (1, 4), "max_leaves": (15,)}}
-    draws = training.run_tuning(workspace, n_draws=5, n_folds=2, grids=grids).collect()
+    draws = tuning.run_tuning(workspace, n_draws=5, n_folds=2, grids=grids).collect()
     best = max(draws, key=lambda row: row.cv_pr_auc)
     assert len(draws) == 2 and all(row.is_best == (row is best) == (row.test_pr_auc is not None) for row in draws)
-    assert asdict(training.current_settings(workspace, SMALL_PRESETS)["gbt_deep"])["max_depth"] == best.max_depth
+    assert training.current_settings(workspace, SMALL_PRESETS)["gbt_deep"].max_depth == best.max_depth
 
     trained = by_key(training.run_training(workspace, SMALL_PRESETS), "model")
     assert (trained["gbt_deep"].n_trees, trained["gbt_shallow"].n_trees, trained["logistic"].n_trees) == (2, 3, None)

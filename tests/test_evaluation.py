@@ -55,7 +55,9 @@ def test_approximate_metrics_hold_for_spread_and_for_crowded_scores(spark):
     spread = random.beta(1, 6, 20_000)
     labels = (random.random(20_000) < spread).astype(int)
     models = {"spread": spread, "crowded": 0.3 + spread * 1e-7, "tiny": spread * 1e-12}
-    scores = spark.createDataFrame(pd.concat(pd.DataFrame({"model": name, "label": labels, "p": p}) for name, p in models.items()))
+    scores = spark.createDataFrame(
+        pd.concat(pd.DataFrame({"model": name, "label": labels, "p": p}) for name, p in models.items())
+    )
     exact = by_key(evaluation.classification_metrics(evaluation.score_steps(scores)), "model")
     estimates = by_key(evaluation.approx_ranking_metrics(scores), "model")
     assert estimates.keys() == exact.keys()
@@ -99,7 +101,9 @@ def test_tied_scores_are_ranked_by_id_across_slices(spark):
     assert_same_rows(lists.select("preset", "subscriber_id", "rank", "n_flagged"), expected)
 
 
-@pytest.mark.parametrize(("search", "n_found", "n_exact"), [(" \t", 120, 0), (" 11\n", 11, 1), ("1%", 0, 0), ("1.", 0, 0)])
+@pytest.mark.parametrize(
+    ("search", "n_found", "n_exact"), [(" \t", 120, 0), (" 11\n", 11, 1), ("1%", 0, 0), ("1.", 0, 0)]
+)
 def test_search_text_is_literal(spark, search, n_found, n_exact):
     found = risk.find_subscribers(scores_of(spark, m=[(0, 0.5)] * 120), search)
     assert (found.count(), found.where("is_exact").count()) == (n_found, n_exact)

@@ -10,7 +10,13 @@ from stayline.plans.generation import ANSWERS, generate_texts
 from stayline.queries import explaining
 from tests.support import assert_same_rows, by_key, sql_result, table
 
-PHRASES = {"intro_1": "Risk:", "raising_1": "Up:", "offset_1": "But", "calm_1": "Calm:", "action_tenure_long": "Thank them."}
+PHRASES = {
+    "intro_1": "Risk:",
+    "raising_1": "Up:",
+    "offset_1": "But",
+    "calm_1": "Calm:",
+    "action_tenure_long": "Thank them.",
+}
 
 
 @pytest.fixture
@@ -21,7 +27,14 @@ def catalogue(spark):
         ("gender", "demographic", "categorical", [("F", "a woman")]),
     ]
     rows = [
-        {"feature": name, "feature_order": at, "short_label": name.upper(), "category": category, "kind": kind, "clauses": clauses}
+        {
+            "feature": name,
+            "feature_order": at,
+            "short_label": name.upper(),
+            "category": category,
+            "kind": kind,
+            "clauses": clauses,
+        }
         for at, (name, category, kind, clauses) in enumerate(entries)
     ]
     return table(spark, "feature_catalogue", rows)
@@ -41,11 +54,15 @@ def grouped(spark):
         (4, "gap", float("inf"), None, 0.1),
     ]
     names = ("subscriber_id", "feature", "value_num", "value_str", "shap_value")
-    return attributions.group_by_parent(table(spark, "backtest_attributions", [dict(zip(names, row), model="m") for row in rows]))
+    return attributions.group_by_parent(
+        table(spark, "backtest_attributions", [dict(zip(names, row), model="m") for row in rows])
+    )
 
 
 def test_ties_follow_the_catalogue_and_unlisted_features_come_last(grouped, catalogue):
-    top = attributions.top_factors(grouped, catalogue).where("subscriber_id = -1").select("rank", "feature", "shap_value")
+    top = attributions.top_factors(grouped, catalogue).where("subscriber_id = -1").select(
+        "rank", "feature", "shap_value"
+    )
     assert_same_rows(top, [(1, "days", 0.9), (2, "gap", -0.5), (3, "gender", 0.5), (4, "age_group", 0.5)])
 
 
@@ -58,13 +75,17 @@ def test_actions_fall_back_where_the_phrase_book_has_none(grouped, catalogue):
 def test_narratives_skip_absent_phrases(spark, grouped, catalogue):
     medians = explanations.feature_medians(grouped, catalogue)
     described = explanations.describe_factors(attributions.top_factors(grouped, catalogue), medians, catalogue)
-    scores = literal_frame(spark, [(-1, "m", 0.7), (3, "m", 0.15), (4, "m", 0.1)], "subscriber_id long, model string, p double")
+    scores = literal_frame(
+        spark, [(-1, "m", 0.7), (3, "m", 0.15), (4, "m", 0.1)], "subscriber_id long, model string, p double"
+    )
     expected = [
         (-1, "Risk: very high. Up: old, a woman, and age_group. But has a gap. Thank them."),
         (3, "Risk: moderate. Calm: new."),
         (4, "low. GAP."),
     ]
-    assert_same_rows(explanations.narratives(scores, described, PHRASES).select("subscriber_id", "explanation"), expected)
+    assert_same_rows(
+        explanations.narratives(scores, described, PHRASES).select("subscriber_id", "explanation"), expected
+    )
 
 
 def test_prompts_match_decimal_formatting(spark, each_data_dir):
@@ -78,7 +99,9 @@ def test_prompts_match_decimal_formatting(spark, each_data_dir):
         if factor["model"] == "gbt_deep":
             lines.setdefault(factor["subscriber_id"], []).append(line(factor))
     scores = {row["subscriber_id"]: row["p"] for row in sql_result("risk_tiers", each_data_dir).to_pylist()}
-    expected = [(key, f"{Decimal(repr(scores[key])):.1%}", "\n".join(lines[key])) for key in lines.keys() & scores.keys()]
+    expected = [
+        (key, f"{Decimal(repr(scores[key])):.1%}", "\n".join(lines[key])) for key in lines.keys() & scores.keys()
+    ]
     prompts = explaining.prompt_table(spark, each_data_dir)
     assert_same_rows(prompts.drop("prompt"), expected)
     assert all(row.probability_text in row.prompt and row.factor_lines in row.prompt for row in prompts.collect())
@@ -94,7 +117,9 @@ def test_equal_prompts_are_sent_once_and_failures_are_tried_again_later(spark, w
 
     assert answers({"same": " first "}) == {1: "first", 2: "first", 3: None}
     assert answers({"same": "again", "hard": "second"}) == {1: "first", 2: "first", 3: "second"}
-    assert_same_rows(workspace.read(ANSWERS).drop("prompt_key"), [("first", None), (None, "KeyError"), ("second", None)])
+    assert_same_rows(
+        workspace.read(ANSWERS).drop("prompt_key"), [("first", None), (None, "KeyError"), ("second", None)]
+    )
 
 
 def test_without_a_generator_the_phrase_book_explains_every_flagged_subscriber(spark, data_dir):

@@ -14,7 +14,9 @@ from tests.support import assert_same_rows, by_key
 
 def test_skewness_is_bias_adjusted_and_guarded(spark):
     rows = [(1.0, 0.1, 1.0), (2.0, 0.1, 2.0), (3.0, 0.1, -1.0), (10.0, 0.1, None)]
-    found = by_key(distributions.log1p_skew(literal_frame(spark, rows, "a double, b double, c double"), "abc"), "measure")
+    found = by_key(
+        distributions.log1p_skew(literal_frame(spark, rows, "a double, b double, c double"), "abc"), "measure"
+    )
     assert found["a"].skew_before == pytest.approx(1.763633, abs=1e-6)
     assert (found["b"].skew_before, found["b"].skew_after) == (0, 0)
     assert (found["c"].n_before, found["c"].n_after, found["c"].skew_after) == (3, 2, None)
@@ -40,7 +42,9 @@ def test_cramers_v_corrects_two_by_two_tables_and_keeps_undefined_rows(spark):
 def test_correlations_use_pairwise_complete_rows(spark):
     random = np.random.default_rng(2)
     base = random.normal(size=45_000)
-    frame = pd.DataFrame({"a": base, "b": 1e6 + base + random.normal(size=45_000) / 2, "c": random.lognormal(0, 3, 45_000)})
+    frame = pd.DataFrame(
+        {"a": base, "b": 1e6 + base + random.normal(size=45_000) / 2, "c": random.lognormal(0, 3, 45_000)}
+    )
     frame = frame.mask(random.random(frame.shape) < 0.2)
     frame["flat_beside_a"] = np.where(frame["a"].isna(), random.normal(size=45_000), 0.1)
     frame["void"] = np.nan
@@ -64,7 +68,9 @@ def test_projection_matches_a_singular_value_decomposition(spark, data):
     for number, axis in enumerate(axes[:2]):
         signed = axis * np.sign(axis[np.abs(axis).argmax()])
         np.testing.assert_allclose(found[f"pc{number + 1}"], standardised @ signed, atol=1e-8)
-        np.testing.assert_allclose(found[f"pc{number + 1}_variance_pct"], 100 * singular[number] ** 2 / (singular**2).sum())
+        np.testing.assert_allclose(
+            found[f"pc{number + 1}_variance_pct"], 100 * singular[number] ** 2 / (singular**2).sum()
+        )
     assert found["is_churn"].isna().any()
 
 

@@ -57,7 +57,9 @@ def test_deltas_compare_the_two_latest_months_of_the_active_population(spark):
 
 @pytest.mark.parametrize("window_days", [10, 90])
 def test_fewer_than_two_months_give_zero_deltas(spark, window_days):
-    subscribers, panel = subscribers_of(spark, [(1, LONG_AGO, None, None)]), panel_of(spark, [(1, 9, 3.0), (1, 11, 9.0)])
+    subscribers, panel = subscribers_of(spark, [(1, LONG_AGO, None, None)]), panel_of(
+        spark, [(1, 9, 3.0), (1, 11, 9.0)]
+    )
     spec = SnapshotSpec(window_days=window_days)
     assert_same_rows(features.period_deltas(subscribers, panel, spec), [(1, *[0.0] * 5)])
 

@@ -49,7 +49,8 @@ def test_malformed_timestamps_are_null(spark):
 
 
 def test_period_spellings(spark):
-    assert set(evaluate(spark, parse_period("x"), ["202407", "2024/07", "2024/7", "20247", "20/24/07"])) == {date(2024, 7, 1)}
+    valid = ["202407", "2024/07", "2024/7", "20247", "20/24/07"]
+    assert set(evaluate(spark, parse_period("x"), valid)) == {date(2024, 7, 1)}
     invalid = ["202413", "202400", "202407.0", "2024-07", " 202407", "202407\n", "2024", "", None]
     assert set(evaluate(spark, parse_period("x"), invalid)) == {None}
     assert evaluate(spark, parse_period("x"), [202412], "int") == [date(2024, 12, 1)]

@@ -74,11 +74,17 @@ def test_the_forest_finds_a_planted_signal_on_any_layout(spark):
     # Once a session has observed metrics, MLlib models that still hold their summary cannot be applied.
     spark.range(1).observe(Observation(), F.count("*")).collect()
     rows = spark.range(2_000).selectExpr(
-        "id as subscriber_id", "pmod(hash(id), 50) as noise", "id % 10 as signal", "1d as flat", "int(id % 10 > 6) as label"
+        "id as subscriber_id",
+        "pmod(hash(id), 50) as noise",
+        "id % 10 as signal",
+        "1d as flat",
+        "int(id % 10 > 6) as label",
     )
     ranked = importance.forest_importance(TrainingSet.of(rows), n_trees=10)
     found = by_key(ranked, "term")
-    assert found["signal"].rank == 1 and found["signal"].permutation_importance == pytest.approx(2 * 0.3 * 0.7, abs=0.02)
+    assert found["signal"].rank == 1 and found["signal"].permutation_importance == pytest.approx(
+        2 * 0.3 * 0.7, abs=0.02
+    )
     assert (found["flat"].rf_importance, found["flat"].permutation_importance) == (0, 0)
     assert sum(row.rf_importance for row in found.values()) == pytest.approx(1)
     assert_same_rows(importance.forest_importance(TrainingSet.of(rows.repartition(5)), n_trees=10), ranked)
@@ -86,7 +92,9 @@ def test_the_forest_finds_a_planted_signal_on_any_layout(spark):
 
 def test_fitted_models_reload_and_their_attributions_add_up(spark, data, tmp_path):
     train = TrainingSet.of(data.train_selected)
-    unknown = F.when(F.col("subscriber_id") % 3 == 0, "unseen").when(F.col("subscriber_id") % 3 == 1, F.col("marital_status"))
+    unknown = F.when(F.col("subscriber_id") % 3 == 0, "unseen").when(
+        F.col("subscriber_id") % 3 == 1, F.col("marital_status")
+    )
     rows = data.test_selected.withColumn("marital_status", unknown)
     models = {
         "linear": classifiers.fit_logistic(train),
@@ -114,11 +122,37 @@ def random_trees(n_trees: int, depth: int) -> list[Node]:
 
     def grow(levels_left: int) -> Node:
         key = next(ids)
-        node = Node(key, levels_left == depth, "leaf", "", 0.0, [], False, key, key, float(random.integers(1, 99)), random.normal())
+        node = Node(
+            key,
+            levels_left == depth,
+            "leaf",
+            "",
+            0.0,
+            [],
+            False,
+            key,
+            key,
+            float(random.integers(1, 99)),
+            random.normal(),
+        )
         if levels_left and random.random() < 0.85:
             left, right, feature = grow(levels_left - 1), grow(levels_left - 1), str(random.choice(list("wxyzg")))
-            test = ("categorical" if feature == "g" else "numeric", feature, float(random.integers(3)), [str(random.choice(["a", "b"]))])
-            node = Node(key, node.is_root, *test, bool(random.integers(2)), left.node_id, right.node_id, left.cover + right.cover, 0.0)
+            test = (
+                "categorical" if feature == "g" else "numeric",
+                feature,
+                float(random.integers(3)),
+                [str(random.choice(["a", "b"]))],
+            )
+            node = Node(
+                key,
+                node.is_root,
+                *test,
+                bool(random.integers(2)),
+                left.node_id,
+                right.node_id,
+                left.cover + right.cover,
+                0.0,
+            )
         nodes.append(node)
         return node
 
@@ -152,7 +186,10 @@ def test_tree_attributions_equal_shapley_values_over_all_coalitions(spark):
         margins.append((row.subscriber_id, worth[tuple("gwxyz")]))
         for name in "gwxyz":
             others = [known for known in coalitions if name not in known]
-            gains = [(worth[tuple(sorted([*known, name]))] - worth[known]) / (5 * math.comb(4, len(known))) for known in others]
+            gains = [
+                (worth[tuple(sorted([*known, name]))] - worth[known]) / (5 * math.comb(4, len(known)))
+                for known in others
+            ]
             expected.append((row.subscriber_id, name, sum(gains), worth[()]))
     assert_same_rows(model.attributions(rows), expected)
     assert_same_rows(model.margins(rows), margins)
@@ -192,9 +229,13 @@ def test_malformed_trees_are_refused(spark, position, damage):
         TreeModel.from_nodes(nodes).attributions(spark.range(1).selectExpr("id as subscriber_id", "1d as x"))
 
 
-@pytest.mark.parametrize("damage", [{"kind": "spline"}, {"feature": "absent"}, {"kind": "indicator"}, {"weight": math.nan}])
+@pytest.mark.parametrize(
+    "damage", [{"kind": "spline"}, {"feature": "absent"}, {"kind": "indicator"}, {"weight": math.nan}]
+)
 def test_malformed_terms_are_refused(spark, damage):
-    rows, term = spark.range(1).selectExpr("id as subscriber_id", "3d as x"), Term("x", "numeric", "x", "", -1.0, 2.0, 5.0)
+    rows, term = spark.range(1).selectExpr("id as subscriber_id", "3d as x"), Term(
+        "x", "numeric", "x", "", -1.0, 2.0, 5.0
+    )
     assert_same_rows(LinearModel([term, replace(term, spread=0.0)]).margins(rows), [(0, 10.0)])
     with pytest.raises(ModelError):
         LinearModel([replace(term, **damage)]).margins(rows)

@@ -33,7 +33,8 @@ def test_a_dropped_feature_drops_no_other(spark):
     selection = Selection().fit(rows)
     assert selection.transform(rows).columns == ["a", "c", "flat", "text"]
     decisions = by_key(selection.decisions(spark), "feature")
-    assert (decisions["b"].status, decisions["b"].dropped_by) == ("correlated", "a") and decisions["b"].correlation < -0.8
+    assert (decisions["b"].status, decisions["b"].dropped_by) == ("correlated", "a")
+    assert decisions["b"].correlation < -0.8
     assert decisions["n_periods_observed"].status == "listed"
 
 
@@ -70,7 +71,9 @@ def test_design_matrix_matches_pandas(spark, data):
     rows = data.selected.toPandas().set_index("subscriber_id").sort_index()
     numbers = rows[numeric_features(data.selected)]
     train = numbers[rows["split"] == "train"]
-    expected = ((numbers - train.mean()) / train.std(ddof=0)).join(pd.get_dummies(rows[list(TEXT_FEATURES)], drop_first=True))
+    expected = ((numbers - train.mean()) / train.std(ddof=0)).join(
+        pd.get_dummies(rows[list(TEXT_FEATURES)], drop_first=True)
+    )
     found = training_data.design_matrix(spark, data.data_dir).toPandas()
     wide = found.pivot(index="subscriber_id", columns="term", values="value")
     assert set(wide) == set(expected)

@@ -20,13 +20,20 @@ from stayline.sources.workspace import Workspace
 from tests.support import assert_same_rows, file_times, sql_result, table
 
 
-def test_awkward_text_and_numbers_survive_csv(spark, tmp_path):
+@pytest.mark.parametrize("line_feed", ["\n", ""])
+def test_awkward_text_and_numbers_survive_csv(spark, tmp_path, line_feed):
     # Phone numbers and deliberately awkward city names, all made up for this test.
     cities = ['a,"b"', "back\\slash\\", '\\"', "two\nlines", "dos\r\nline", "mac\r", " padded\t", " ", '"', '""', "#x"]
-    cities += ["Béja", "Béja", "تونس", "😀", "null", "NaN", "nul\0byte", "﻿mark", "x" * 30_000, "", None]
+    cities += ["Béja", "Be\u0301ja", "تونس", "😀", "null", "NaN", "nul\0byte", "\ufeffmark", "x" * 30_000, "", None]
+    cities = [city and city.replace("\n", line_feed) for city in cities]
     ages = [float("nan"), float("inf"), -float("inf"), -0.0, 5e-324, 0.1 + 0.2, None]
     rows = [
-        {"subscriber_id": 2**63 - 1 - at, "msisdn": "+00216" if at % 2 else "007", "age": ages[at % 7], "contact_city": city}
+        {
+            "subscriber_id": 2**63 - 1 - at,
+            "msisdn": "+00216" if at % 2 else "007",
+            "age": ages[at % 7],
+            "contact_city": city,
+        }
         for at, city in enumerate(cities)
     ]
     original = table(spark, "sociodemo", [*rows, *rows[:3], {}])
@@ -39,14 +46,22 @@ def test_a_delivery_reads_back_with_the_same_control_totals(spark, each_data_dir
     assert_same_rows(value_profile(read_delivery(spark, str(tmp_path))), sql_result("value_profile", each_data_dir))
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-@pytest.mark.parametrize(("start", "line_end"), [("", "\n"), ("﻿", "\r\n")])
-def test_columns_are_matched_by_name(spark, tmp_path, multiline, start, line_end):
-    lines = ["PERIODE,note,revenu_furfait_data_dinar,Subscriber_ID", "2024/07,late,1.5,3", ""]
+@pytest.mark.parametrize("note", ["late", "very\nlate"])
+@pytest.mark.parametrize(("start", "line_end"), [("", "\n"), ("\ufeff", "\r\n")])
+def test_columns_are_matched_by_name(spark, tmp_path, note, start, line_end):
+    lines = ["PERIODE,note,revenu_furfait_data_dinar,Subscriber_ID", f'2024/07,"{note}",1.5,3', ""]
     (tmp_path / "bundles.csv").write_bytes((start + line_end.join(lines)).encode())
-    rows = read_csv(spark, str(tmp_path / "bundles.csv"), SCHEMAS["data_bundle"], multiline)
+    rows = read_csv(spark, str(tmp_path / "bundles.csv"), SCHEMAS["data_bundle"])
     assert rows.columns == [*SCHEMAS["data_bundle"].names, "note"]
-    assert_same_rows(rows, [(3, "2024/07", 1.5, "late")])
+    assert_same_rows(rows, [(3, "2024/07", 1.5, note)])
+
+
+def test_a_large_file_without_quoted_line_breaks_is_read_by_several_tasks(spark, tmp_path):
+    path = tmp_path / "bundles.csv"
+    path.write_text("subscriber_id,periode,revenu_furfait_data_dinar\n" + '4100000001,"2024/07",1.5\n' * 400_000)
+    rows = read_csv(spark, str(path), SCHEMAS["data_bundle"])
+    per_task = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(per_task) > 1 and sum(per_task) == 400_000
 
 
 def test_missing_source_missing_column_and_bad_value_stop_the_read(spark, tmp_path):

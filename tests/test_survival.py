@@ -26,7 +26,8 @@ def survival_rows(spark, rows):
 
 @pytest.fixture(scope="module")
 def sample(data) -> pd.DataFrame:
-    return survival.usable(survival.lifetimes(data.subscribers, ["age", *TEXT_FEATURES, "classe_anciennete"])).toPandas()
+    attributes = ["age", *TEXT_FEATURES, "classe_anciennete"]
+    return survival.usable(survival.lifetimes(data.subscribers, attributes)).toPandas()
 
 
 def test_lifetimes_are_censored_at_the_last_event_of_anyone(spark):
@@ -75,7 +76,9 @@ def test_logrank_matches_a_day_by_day_computation(spark, data_dir, sample):
             n, d, share = at_risk.sum(), left.sum(), at_risk / at_risk.sum()
             excess += left - d * share
             covariance += d * (n - d) / max(n - 1, 1) * (np.diag(share) - np.outer(share, share))
-        assert tests[segment].statistic == pytest.approx(excess @ np.linalg.pinv(covariance, rtol=1e-10) @ excess, rel=1e-9)
+        assert tests[segment].statistic == pytest.approx(
+            excess @ np.linalg.pinv(covariance, rtol=1e-10) @ excess, rel=1e-9
+        )
 
 
 @given(st.integers(1, 5_000), st.floats(1, 1e6))
@@ -128,7 +131,9 @@ def test_hazards_match_an_event_by_event_computation(spark, data_dir, sample):
     np.testing.assert_allclose(np.linalg.solve(information, gradient), 0, atol=1e-9)
     np.testing.assert_allclose(fit["std_error"], np.sqrt(np.linalg.inv(information).diagonal()), rtol=1e-8)
 
-    outlook = lifetimes.individual_survival(spark, data_dir).where("days_ahead = 365").toPandas().sort_values("subscriber_id")
+    outlook = lifetimes.individual_survival(spark, data_dir).where("days_ahead = 365").toPandas().sort_values(
+        "subscriber_id"
+    )
     baseline = (np.array(list(steps)) <= duration[~event, None] + 365) @ np.array(list(steps.values()))
     np.testing.assert_allclose(outlook["relative_hazard"], risk[~event], rtol=1e-9)
     np.testing.assert_allclose(outlook["survival"], np.exp(-baseline * risk[~event]), rtol=1e-9)
