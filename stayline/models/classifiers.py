@@ -24,7 +24,7 @@ from stayline.session import task_count
 from stayline.sources.scratch import checkpoint, scratch_folder
 
 LOGISTIC_MAX_ITERATIONS = 2_000
-LOGISTIC_TOLERANCE = 1e-9
+LOGISTIC_TOLERANCE = 1e-7
 
 UNLIMITED_DEPTH, MLLIB_MAX_DEPTH = -1, 30
 TREE_BINS = 32

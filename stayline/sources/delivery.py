@@ -2,15 +2,15 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegralType, StructField, StructType
 
 from stayline.errors import SourceError
-from stayline.functions.values import missing_to_null
+from stayline.functions.values import quoted, with_plain_nulls
 from stayline.session import concurrently
 from stayline.sources import files
-from stayline.sources.schemas import RAW_SOURCES, SCHEMAS
+from stayline.sources.schemas import RAW_SOURCES, SCHEMAS, TEXT, struct_of
 
 # RFC 4180 quoting. Spark's defaults would treat backslashes as escapes and trim text on writing.
 CSV_DIALECT = {
@@ -39,14 +39,12 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     options = {**CSV_DIALECT, **_line_options(spark, path), "mode": "FAILFAST", "enforceSchema": False}
     header = spark.read.options(**options).csv(path).columns
 
-    declared = {field.name.lower(): field for field in schema}
-    absent = sorted(declared.keys() - {name.lower() for name in header})
-    if absent:
+    spelling = {name.lower(): name for name in header}
+    if absent := [name for name in schema.names if name.lower() not in spelling]:
         raise SourceError(f"{path} lacks the required columns {absent}")
-    in_file_order = [declared.get(name.lower(), StructField(name, StringType())) for name in header]
-    undeclared = [field for field in in_file_order if field.name.lower() not in declared]
-    rows = spark.read.schema(StructType(in_file_order)).options(**options).csv(path)
-    return rows.select(*[missing_to_null(field).alias(field.name) for field in (*schema, *undeclared)])
+    typed = [_as_declared(spelling.pop(field.name.lower()), field) for field in schema]
+    texts = spark.read.schema(struct_of(**dict.fromkeys(header, TEXT))).options(**options).csv(path)
+    return with_plain_nulls(texts.select(*typed, *map(quoted, spelling.values())))
 
 
 def read_delivery(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -63,6 +61,20 @@ def write_delivery(spark: SparkSession, sources: Mapping[str, DataFrame], folder
     concurrently(spark, lambda name: write_csv(sources[name], f"{folder}/{name}.csv"), sources)
 
 
+def _as_declared(name: str, field: StructField) -> Column:
+    """A text column in its declared type.
+
+    Unlike the CSV reader's own conversion, this accepts what other tools write: nan and inf in any case,
+    and whole numbers with a trailing .0.
+    """
+    text = F.col(quoted(name))
+    if field.dataType == TEXT:
+        return text.alias(field.name)
+    plain = F.regexp_replace(text, r"\.0+$", "") if isinstance(field.dataType, IntegralType) else text
+    complaint = F.raise_error(F.concat(F.lit(f"{field.name} must be {field.dataType.simpleString()}, not "), text))
+    return F.when(text != "", F.coalesce(plain.try_cast(field.dataType), complaint)).alias(field.name)
+
+
 def _line_options(spark: SparkSession, path: str) -> dict[str, object]:
     """How the files end their lines, and whether a value spans several.
 

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from stayline.errors import SourceError
@@ -72,10 +73,20 @@ def test_missing_source_missing_column_and_bad_value_stop_the_read(spark, tmp_pa
     with pytest.raises(SourceError, match="revenu_furfait_data_dinar"):
         read_csv(spark, str(path), SCHEMAS["data_bundle"])
     path.write_text("subscriber_id,periode,revenu_furfait_data_dinar\n1,202407,much\n")
+    with pytest.raises(SparkRuntimeException, match="must be double, not much"):
+        read_csv(spark, str(path), SCHEMAS["data_bundle"]).collect()
+    path.write_text("subscriber_id,periode,revenu_furfait_data_dinar\n1,202407,1,5\n")
     with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
         read_csv(spark, str(path), SCHEMAS["data_bundle"]).collect()
 
 
+def test_numbers_as_other_tools_write_them(spark, tmp_path):
+    path = tmp_path / "bundles.csv"
+    path.write_text("subscriber_id,periode,revenu_furfait_data_dinar\n10.0,202407,nan\n,202407.0,-inf\n")
+    expected = [(10, "202407", None), (None, "202407.0", -float("inf"))]
+    assert_same_rows(read_csv(spark, str(path), SCHEMAS["data_bundle"]), expected)
+
+
 def test_partitioned_tables_keep_their_schema_even_when_empty(spark, workspace):
     rows = literal_frame(spark, [(date(2024, 7, 1), 1), (None, 2)], "month date, x int")
     assert_same_rows(workspace.write("t", rows, ["month"]), rows)
