@@ -18,3 +18,10 @@ def matrix_as_lists(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as an Arrow column of arrays."""
     n_rows, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())
+
+
+def lists_by_row(rows: np.ndarray, values: pa.Array, n_rows: int) -> pa.ListArray:
+    """An Arrow column of `n_rows` arrays, in which each value is listed under its row position."""
+    order = np.argsort(rows, kind="stable")
+    offsets = np.searchsorted(rows[order], np.arange(n_rows + 1))
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), values.take(order))

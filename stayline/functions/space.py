@@ -9,8 +9,9 @@ import numpy as np
 # Squared distances that agree to this many decimals are tied.
 TIE_DECIMALS = 6
 
-LEAF_POINTS = 512
-BLOCK_QUERIES = 2_048
+# One matrix product compares at most this many queries with the points of one leaf.
+BLOCK_QUERIES = 512
+LEAF_POINTS = 256
 
 
 @dataclass(frozen=True)
@@ -40,8 +41,8 @@ class Cells:
 
         return cls(split(points), count)
 
-    def within(self, points: np.ndarray, reach: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each cell with the positions of the points that lie in it or at a squared distance under `reach`."""
+    def within(self, points: np.ndarray, reach: np.ndarray, share: float = 1.0) -> Iterator[tuple[int, np.ndarray]]:
+        """Each cell with the positions of the points that lie in it or within a `share` of their squared `reach`."""
         pending = [(self.root, np.arange(len(points)), np.zeros(len(points)), {})]
         while pending:
             node, members, squared, box = pending.pop()
@@ -53,7 +54,7 @@ class Cells:
             low, high = box.get(dimension, (-np.inf, np.inf))
             across = squared - (values - values.clip(low, high)) ** 2 + (values - cut) ** 2
             for child, is_near, sides in ((lower, values <= cut, (low, cut)), (upper, values > cut, (cut, high))):
-                enters = is_near | (across < reach[members])
+                enters = is_near | (across < reach[members] * share**2)
                 if enters.any():
                     distances = np.where(is_near, squared, across)[enters]
                     pending.append((child, members[enters], distances, {**box, dimension: sides}))
@@ -79,18 +80,18 @@ class Points:
 
 
 def nearest_pairs(
-    queries: Points, residents: Points, reach: np.ndarray, k: int, penalty: float
+    queries: Points, residents: Points, reach: np.ndarray, k: int, penalty: float, reach_share: float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each query's `k` nearest other residents within its squared `reach`, nearest and then smallest id first.
 
     Returns the pairs as query positions, resident positions and squared distances. Every query tries the
-    leaf around it first, which tightens its reach, and then only the leaves that the reach touches.
+    leaf around it first, which tightens its reach, and then only the leaves within `reach_share` of it.
     """
     leaves = Cells.around(residents.numbers, LEAF_POINTS)
     tenants = dict(leaves.within(residents.numbers, np.zeros(len(residents.ids))))
     home, reach, found = leaves.locate(queries.numbers), reach.copy(), [np.empty((2, 0), dtype=np.int64)]
     for at_home, search_reach in ((True, np.zeros(len(home))), (False, reach)):
-        for leaf, members in leaves.within(queries.numbers, search_reach):
+        for leaf, members in leaves.within(queries.numbers, search_reach, reach_share):
             visitors = members[(home[members] == leaf) == at_home]
             for start in range(0, len(visitors), BLOCK_QUERIES):
                 block = visitors[start : start + BLOCK_QUERIES]

@@ -8,8 +8,11 @@ from stayline.errors import ValidationError
 from stayline.functions.draws import uniform_draw
 from stayline.functions.values import quoted
 from stayline.models.terms import ROW_KEY, feature_columns, numeric_features
+from stayline.operators.bounded import salted_join
 from stayline.operators.neighbours import N_NEIGHBOURS, nearest_neighbours
 from stayline.operators.sampling import drawn_first
+from stayline.session import together
+from stayline.sources.scratch import checkpoint
 
 # One task makes at most about this many synthetic rows from a single base row.
 COPIES_PER_BLOCK = 1_000
@@ -57,9 +60,15 @@ def oversample(train: DataFrame, k: int = N_NEIGHBOURS, seed: int = SEED, reach_
 
     minority = train.where(F.col(LABEL) == label)
     copies_each, n_with_extra = divmod(sizes[1 - label] - sizes[label], sizes[label])
-    has_extra = drawn_first(minority, lambda _: {label: n_with_extra}, f"{seed}:bases")
-    neighbours = nearest_neighbours(minority, k, reach_share, seed).groupBy(ID)
-    nearby = neighbours.agg(F.sort_array(F.collect_list(F.struct("rank", "neighbour")))["neighbour"].alias("nearby"))
+    has_extra, pairs = together(
+        train.sparkSession,
+        lambda: drawn_first(minority, lambda _: {label: n_with_extra}, f"{seed}:bases"),
+        lambda: checkpoint(nearest_neighbours(minority, k, reach_share, seed)),
+    )
+    # The first few of many equal rows are the neighbours of all the others, so this join has hot keys.
+    partners = minority.select(F.col(ID).alias("neighbour_id"), F.struct(ID, *features).alias("neighbour"))
+    in_rank_order = F.sort_array(F.collect_list(F.struct("rank", "neighbour")))["neighbour"]
+    nearby = salted_join(pairs, partners, ["neighbour_id"]).groupBy(ID).agg(in_rank_order.alias("nearby"))
     bases = minority.join(nearby, ID).withColumns(
         {name: _commonest(F.col("nearby")[name]) for name in features if name not in numeric}
     )

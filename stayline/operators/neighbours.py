@@ -8,18 +8,21 @@
    visitors is served by several tasks.
 """
 
+import math
 import statistics
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from stayline.domain import ID, SEED
-from stayline.functions.batches import columns_as_matrix
+from stayline.errors import ValidationError
+from stayline.functions.batches import columns_as_matrix, lists_by_row
 from stayline.functions.draws import uniform_draw
 from stayline.functions.space import TIE_DECIMALS, Cells, Points, nearest_pairs, widen
 from stayline.models.terms import numeric_features, text_features
@@ -34,11 +37,13 @@ N_NEIGHBOURS = 5
 APPROXIMATE_REACH = 0.5
 
 # Cells hold between these numbers of rows. Beyond MAX_CELLS they grow instead, which bounds the sample.
-MIN_CELL_ROWS, MAX_CELL_ROWS = 1_024, 65_536
+MIN_CELL_ROWS, MAX_CELL_ROWS = 1_024, 32_768
 MAX_CELLS = 16_384
 SAMPLE_ROWS_PER_CELL = 64
 MAX_TASK_VISITS = 200_000
 
+_PAIR = "neighbour_id long, squared double"
+
 
 def nearest_neighbours(
     rows: DataFrame,
@@ -48,80 +53,69 @@ def nearest_neighbours(
     cell_rows: int | None = None,
     task_visits: int = MAX_TASK_VISITS,
 ) -> DataFrame:
-    """The `k` nearest other rows of every row: subscriber_id, rank, distance and the `neighbour` as a struct.
+    """The `k` nearest other rows of every row, as (subscriber_id, rank, neighbour_id, distance).
 
     The squared distance adds the squared differences of the unscaled numeric features and, for each text
     feature that differs, the square of the median of their standard deviations (Chawla et al. 2002). Ties
     go to the smaller id. The result is exact at a `reach_share` of 1; below it, a returned neighbour is at
     most 1 / `reach_share` times as far away as the true one of its rank.
     """
-    space = _Space.of(rows, k)
-    features = [*space.numeric, *space.text]
-    row = F.struct(ID, *numeric_features(rows), *space.text).alias("row")
-    distinct = checkpoint(top_ranked(rows, features, [ID], k + 1, "copy").select(row, "copy"))
-    points = distinct.select("row")
-    row_type = points.schema["row"].dataType.simpleString()
-
+    space = _Space.of(rows, k, reach_share)
+    searched = checkpoint(top_ranked(rows.select(ID, *space.features), space.features, [ID], k + 1, "_copy"))
+    points = searched.drop("_copy")
     cells = _sample_cells(points, space, seed, cell_rows)
-    residents = points.mapInArrow(lambda batches: _settle(batches, space, cells), f"row {row_type}, cell int")
-    visits = checkpoint(
-        residents.groupBy("cell").applyInArrow(
-            lambda home: _plan_visits(home, space, cells, reach_share), f"row {row_type}, cell int, reach double"
-        )
-    )
-
-    # The loads have at most one row per cell, and the number of cells is bounded by the sample.
-    loads = F.broadcast(visits.groupBy("cell").agg(F.ceil(F.count("*") / task_visits).alias("n_shards")))
-    one_shard = F.pmod(F.xxhash64(f"row.{ID}"), F.col("n_shards")).alias("shard")
-    every_shard = F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)).alias("shard")
-    guests = visits.join(loads, "cell").select("cell", one_shard, "row", "reach")
-    hosts = residents.join(loads, "cell").select("cell", every_shard, "row")
-    pairs = (
-        guests.groupBy("cell", "shard")
-        .cogroup(hosts.groupBy("cell", "shard"))
-        .applyInArrow(
-            lambda left, right: _search(left, right, space), f"{ID} long, squared double, neighbour {row_type}"
-        )
-    )
-    ranked = top_ranked(pairs, [ID], [F.bround("squared", TIE_DECIMALS), f"neighbour.{ID}"], k)
-    found = ranked.select(ID, "rank", F.sqrt("squared").alias("distance"), "neighbour")
-
-    stand_ins = distinct.where(F.col("copy") == k + 1).select("row.*")
-    return found if stand_ins.isEmpty() else _with_surplus_copies(checkpoint(found), rows, stand_ins, features)
 
+    settled = points.mapInArrow(lambda batches: _settle(batches, space, cells), f"{points.schema.toDDL()}, _cell int")
+    home_schema = f"{settled.schema.toDDL()}, _found array<struct<{_PAIR}>>, _reach double, _visits array<int>"
+    # A search costs far more than its rows' bytes suggest, so every cell gets a task of its own.
+    by_cell = settled.repartitionById(cells.count, "_cell").groupBy("_cell")
+    at_home = checkpoint(by_cell.applyInArrow(lambda home: _search_home(home, space, cells), home_schema))
+    pairs = at_home.select(ID, F.inline("_found"))
+    if cells.count > 1:
+        pairs = pairs.unionByName(_visit_cells(at_home, space, cells, task_visits))
 
-def neighbour_ids(neighbours: DataFrame) -> DataFrame:
-    """The result of `nearest_neighbours` with only the id of each neighbour."""
-    return neighbours.select(ID, "rank", F.col(f"neighbour.{ID}").alias("neighbour_id"), "distance")
+    ranked = top_ranked(pairs, [ID], [F.rint(F.col("squared") * 10**TIE_DECIMALS), "neighbour_id"], k)
+    found = ranked.select(ID, "rank", "neighbour_id", F.sqrt("squared").alias("distance"))
+    stand_ins = searched.where(F.col("_copy") == k + 1)
+    return found if stand_ins.isEmpty() else _with_surplus_copies(checkpoint(found), rows, stand_ins, space)
 
 
 @dataclass(frozen=True)
 class _Space:
-    """The features that distances are measured in. A numeric feature without any value is left out."""
+    """How distances are measured and searched. A numeric feature without any value is left out."""
 
     numeric: Sequence[str]
     text: Sequence[str]
     penalty: float
     n_rows: int
     k: int
+    reach_share: float
 
     @classmethod
-    def of(cls, rows: DataFrame, k: int) -> "_Space":
+    def of(cls, rows: DataFrame, k: int, reach_share: float) -> Self:
         names = numeric_features(rows)
-        n_rows, *figures = rows.agg(F.count("*"), *map(F.stddev_pop, names)).first()
-        spreads = {name: spread for name, spread in zip(names, figures) if spread is not None}
+        n_rows, *figures = rows.agg(F.count("*"), *[F.struct(F.count(n), F.stddev_pop(n)) for n in names]).first()
+        spreads = {}
+        for name, (n_values, spread) in zip(names, figures):
+            if n_values and (n_values < n_rows or not math.isfinite(spread)):
+                raise ValidationError(f"{name} has missing or infinite values; fill them before measuring distances")
+            if n_values:
+                spreads[name] = spread
         penalty = statistics.median(spreads.values()) ** 2 if spreads else 1.0
-        return cls(list(spreads), text_features(rows), penalty, n_rows, k)
+        return cls(list(spreads), text_features(rows), penalty, n_rows, k, reach_share)
 
-    def numbers(self, rows: pa.Array | pa.ChunkedArray) -> np.ndarray:
-        return columns_as_matrix(pa.Table.from_struct_array(rows), self.numeric)
+    @property
+    def features(self) -> list[str]:
+        return [*self.numeric, *self.text]
 
-    def points(self, rows: pa.ChunkedArray) -> Points:
-        table = pa.Table.from_struct_array(rows)
-        codes = np.empty((table.num_rows, len(self.text)), dtype=np.int32)
+    def points(self, rows: pa.Table) -> Points:
+        codes = np.empty((rows.num_rows, len(self.text)), dtype=np.int32)
         for position, name in enumerate(self.text):
-            codes[:, position] = pc.dictionary_encode(table[name].combine_chunks(), "encode").indices
-        return Points(table[ID].to_numpy(), np.ascontiguousarray(self.numbers(rows)), codes)
+            codes[:, position] = pc.dictionary_encode(rows[name].combine_chunks(), "encode").indices
+        return Points(rows[ID].to_numpy(), np.ascontiguousarray(columns_as_matrix(rows, self.numeric)), codes)
+
+    def nearest(self, queries: Points, residents: Points, reach: np.ndarray) -> tuple[np.ndarray, ...]:
+        return nearest_pairs(queries, residents, reach, self.k, self.penalty, self.reach_share)
 
 
 def _sample_cells(points: DataFrame, space: _Space, seed: int, cell_rows: int | None) -> Cells:
@@ -130,42 +124,66 @@ def _sample_cells(points: DataFrame, space: _Space, seed: int, cell_rows: int |
     n_cells = min(task_count(points.sparkSession, space.n_rows, least, most), MAX_CELLS)
     if n_cells < 2 or not space.numeric:
         return Cells(root=0, count=1)
-    is_drawn = uniform_draw(seed, "cells", f"row.{ID}") < n_cells * SAMPLE_ROWS_PER_CELL / space.n_rows
-    sample = points.where(is_drawn).select("row.*").select(ID, *space.numeric).toArrow().sort_by(ID)
+    is_drawn = uniform_draw(seed, "cells", ID) < n_cells * SAMPLE_ROWS_PER_CELL / space.n_rows
+    sample = points.where(is_drawn).select(ID, *space.numeric).toArrow().sort_by(ID)
     return Cells.around(columns_as_matrix(sample, space.numeric), SAMPLE_ROWS_PER_CELL * 3 // 2)
 
 
 def _settle(batches: Iterator[pa.RecordBatch], space: _Space, cells: Cells) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield batch.append_column("cell", pa.array(cells.locate(space.numbers(batch["row"]))))
+        yield batch.append_column("_cell", pa.array(cells.locate(columns_as_matrix(batch, space.numeric))))
 
 
-def _plan_visits(home: pa.Table, space: _Space, cells: Cells, reach_share: float) -> pa.Table:
-    """For the rows of one cell: their reach, and one copy for every cell within it, their own included."""
-    points = space.points(home["row"])
-    reach = np.full(home.num_rows, np.inf)
-    query, _, squared = nearest_pairs(points, points, reach, space.k, space.penalty)
+def _search_home(home: pa.Table, space: _Space, cells: Cells) -> pa.Table:
+    """Add to the rows of one cell their nearest rows in it, their reach, and the other cells within that."""
+    points, reach = space.points(home), np.full(home.num_rows, np.inf)
+    query, resident, squared = space.nearest(points, points, reach)
     is_kth = np.arange(len(query)) - np.searchsorted(query, query) == space.k - 1
     reach[query[is_kth]] = widen(squared[is_kth])
+    pairs = pa.StructArray.from_arrays([points.ids[resident], squared], ["neighbour_id", "squared"])
+
+    reached = dict(cells.within(points.numbers, reach, space.reach_share))
+    visitor = np.concatenate(list(reached.values()))
+    target = np.repeat(list(reached), [len(members) for members in reached.values()]).astype(np.int32)
+    is_away = target != home["_cell"][0].as_py()
+    return (
+        home.append_column("_found", lists_by_row(query, pairs, home.num_rows))
+        .append_column("_reach", pa.array(reach))
+        .append_column("_visits", lists_by_row(visitor[is_away], pa.array(target[is_away]), home.num_rows))
+    )
+
 
-    visitors = dict(cells.within(points.numbers, reach * reach_share**2))
-    positions = np.concatenate(list(visitors.values()))
-    targets = np.repeat(list(visitors), [len(members) for members in visitors.values()]).astype(np.int32)
-    return pa.table({"row": home["row"].take(positions), "cell": targets, "reach": reach[positions]})
+def _visit_cells(at_home: DataFrame, space: _Space, cells: Cells, task_visits: int) -> DataFrame:
+    """What the rows find in the other cells within their reach. A cell's residents go to each of its shards."""
+    visits = at_home.select(ID, *space.features, "_reach", F.explode("_visits").alias("_cell"))
+    # The loads have at most one row per cell, and the number of cells is bounded by the sample.
+    loads = F.broadcast(visits.groupBy("_cell").agg(F.ceil(F.count("*") / task_visits).alias("_shards")))
+    one_shard = F.pmod(F.xxhash64(ID), F.col("_shards"))
+    every_shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
+
+    def by_shard(rows: DataFrame, shard: Column) -> GroupedData:
+        # Both sides come from one table; naming the columns anew lets the cogroup tell them apart.
+        sharded = rows.join(loads, "_cell").select(*rows.columns, shard).toDF(*rows.columns, "_shard")
+        return sharded.repartition(cells.count, "_cell", "_shard").groupBy("_cell", "_shard")
 
+    def search(guests: pa.Table, hosts: pa.Table) -> pa.Table:
+        points = space.points(pa.concat_tables([side.select([ID, *space.features]) for side in (guests, hosts)]))
+        queries, residents = points[: guests.num_rows], points[guests.num_rows :]
+        query, resident, squared = space.nearest(queries, residents, guests["_reach"].to_numpy())
+        return pa.table({ID: queries.ids[query], "neighbour_id": residents.ids[resident], "squared": squared})
 
-def _search(guests: pa.Table, hosts: pa.Table, space: _Space) -> pa.Table:
-    """The nearest residents of one cell for each of its visitors."""
-    points = space.points(pa.concat_tables([guests.select(["row"]), hosts.select(["row"])])["row"])
-    queries, residents = points[: guests.num_rows], points[guests.num_rows :]
-    query, resident, squared = nearest_pairs(queries, residents, guests["reach"].to_numpy(), space.k, space.penalty)
-    return pa.table({ID: queries.ids[query], "squared": squared, "neighbour": hosts["row"].take(resident)})
+    hosts = by_shard(at_home.select(ID, *space.features, "_cell"), every_shard)
+    return by_shard(visits, one_shard).cogroup(hosts).applyInArrow(search, f"{ID} long, {_PAIR}")
 
 
-def _with_surplus_copies(found: DataFrame, rows: DataFrame, stand_ins: DataFrame, features: Sequence[str]) -> DataFrame:
+def _with_surplus_copies(found: DataFrame, rows: DataFrame, stand_ins: DataFrame, space: _Space) -> DataFrame:
     """Give the rows that stayed out of the search the neighbours of their last searched copy."""
-    point = F.struct(*features).alias("point")
-    results = found.groupBy(ID).agg(F.collect_list(F.struct("rank", "distance", "neighbour")).alias("results"))
-    inherited = stand_ins.select(ID, point).join(results, ID).withColumnRenamed(ID, "stand_in")
+    point, result = F.struct(*space.features).alias("point"), F.struct("rank", "neighbour_id", "distance")
+    inherited = (
+        stand_ins.select(ID, point)
+        .join(found, ID)
+        .groupBy(F.col(ID).alias("stand_in"), "point")
+        .agg(F.collect_list(result).alias("results"))
+    )
     surplus = join_lookup(rows.select(ID, point), inherited, ["point"]).where(F.col(ID) > F.col("stand_in"))
     return found.unionByName(surplus.select(ID, F.inline("results")))

@@ -11,7 +11,7 @@ from stayline.models.preparation import Preparation
 from stayline.models.terms import numeric_features, text_features
 from stayline.operators import features, sampling
 from stayline.operators.balancing import minority_rows
-from stayline.operators.neighbours import APPROXIMATE_REACH, nearest_neighbours, neighbour_ids
+from stayline.operators.neighbours import APPROXIMATE_REACH, nearest_neighbours
 from stayline.plans import datasets
 from stayline.plans.figures import report
 from stayline.plans.merge import PANEL, SUBSCRIBERS
@@ -101,13 +101,13 @@ def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five exact nearest neighbours of every train row with the rarer label."""
-    return neighbour_ids(nearest_neighbours(minority_rows(Inputs(spark, data_dir).train_selected)))
+    return nearest_neighbours(minority_rows(Inputs(spark, data_dir).train_selected))
 
 
 def approx_minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """`minority_neighbours` from a search that skips the cells near the edge of each row's reach."""
     minority = minority_rows(Inputs(spark, data_dir).train_selected)
-    return neighbour_ids(nearest_neighbours(minority, reach_share=APPROXIMATE_REACH))
+    return nearest_neighbours(minority, reach_share=APPROXIMATE_REACH)
 
 
 def balance_training_set(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from stayline.functions.space import Cells
 from stayline.models import validation
 from stayline.operators import balancing
 from stayline.operators.bounded import literal_frame
-from stayline.operators.neighbours import APPROXIMATE_REACH, nearest_neighbours, neighbour_ids
+from stayline.operators.neighbours import APPROXIMATE_REACH, nearest_neighbours
 from stayline.queries import modelling, training_data
 from tests.support import assert_same_rows, by_key
 
@@ -56,8 +56,13 @@ def as_frame(spark, rows: pd.DataFrame):
 @pytest.mark.parametrize(("n_rows", "cell_rows"), [(1, None), (4, None), (3_000, None), (3_000, 100)])
 def test_the_search_is_exact(spark, n_rows, cell_rows):
     rows = awkward_rows(n_rows)
-    found = nearest_neighbours(as_frame(spark, rows), cell_rows=cell_rows, task_visits=cell_rows or 10_000)
-    assert_same_rows(neighbour_ids(found), all_pairs_neighbours(rows))
+    found = nearest_neighbours(as_frame(spark, rows), cell_rows=cell_rows, task_visits=20 if cell_rows else 10_000)
+    assert_same_rows(found, all_pairs_neighbours(rows))
+
+
+def test_a_partly_missing_feature_is_refused(spark):
+    with pytest.raises(ValidationError, match="fill them"):
+        nearest_neighbours(literal_frame(spark, [(1, 1.0), (2, None)], "subscriber_id long, x double"))
 
 
 def test_minority_neighbours_of_the_sample(spark, data):
@@ -68,7 +73,7 @@ def test_minority_neighbours_of_the_sample(spark, data):
 def test_the_approximate_search_misses_little(data):
     rows = data.selected.drop("split")
     exact = pd.DataFrame(all_pairs_neighbours(rows.toPandas()), columns=["subscriber_id", "rank", "other", "best"])
-    found = neighbour_ids(nearest_neighbours(rows, reach_share=APPROXIMATE_REACH, cell_rows=200)).toPandas()
+    found = nearest_neighbours(rows, reach_share=APPROXIMATE_REACH, cell_rows=200).toPandas()
     both = found.merge(exact, on=["subscriber_id", "rank"])
     assert len(both) == len(exact) and not found.duplicated(["subscriber_id", "neighbour_id"]).any()
     assert (both["distance"] <= both.groupby("subscriber_id")["best"].transform("max") + 1e-9).mean() > 0.95
