@@ -31,7 +31,7 @@ def missing_to_null(field: StructField) -> Column:
     if isinstance(field.dataType, StringType):
         return empty_to_null(column)
     if isinstance(field.dataType, (DoubleType, FloatType)):
-        return F.when(~F.isnan(column), column)
+        return F.nanvl(column, F.lit(None))
     return column
 
 

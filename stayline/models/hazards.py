@@ -20,7 +20,7 @@ from stayline.functions.batches import columns_as_matrix
 from stayline.functions.tails import Z_95, normal_two_sided_tail
 from stayline.functions.values import add_up
 from stayline.models.terms import INDICATOR, Term, unscaled_terms, vocabularies
-from stayline.operators.bounded import join_lookup, literal_frame
+from stayline.operators.bounded import literal_frame
 from stayline.operators.ordering import top_ranked
 from stayline.sources.scratch import checkpoint
 
@@ -39,6 +39,22 @@ MAX_TERMS = 2_000
 MAX_RISK_SUMS = 20_000_000
 
 
+@dataclass(frozen=True)
+class DaySteps:
+    """Amounts that fall on some days of tenure, in ascending order of the days."""
+
+    days: np.ndarray
+    amounts: np.ndarray
+
+    def up_to(self, day: np.ndarray) -> np.ndarray:
+        """The total on or before each given day."""
+        return np.concatenate([[0.0], self.amounts.cumsum()])[np.searchsorted(self.days, day, side="right")]
+
+    def latest(self, day: np.ndarray) -> np.ndarray:
+        """The last amount on or before each given day."""
+        return np.concatenate([[0.0], self.amounts])[np.searchsorted(self.days, day, side="right")]
+
+
 @dataclass(frozen=True)
 class HazardsModel:
     """A fitted model. Its terms are centred on their means and weighted by their coefficients."""
@@ -48,7 +64,7 @@ class HazardsModel:
     std_errors: Sequence[float]
     converged: bool
     n_dropped: int
-    baseline: np.ndarray
+    baseline: DaySteps
 
     def coefficients(self) -> DataFrame:
         """Every term's coefficient with its standard error, Wald test and 95% interval."""
@@ -67,16 +83,21 @@ class HazardsModel:
 
     def individual_survival(self, days_ahead: Sequence[int] = DAYS_AHEAD) -> DataFrame:
         """Cumulative hazard and survival of every remaining subscriber, by Breslow's baseline."""
-        spark, last_day = self.rows.sparkSession, len(self.baseline) - 1
-        baseline = spark.createDataFrame(pa.table({"day": np.arange(last_day + 1), "baseline": self.baseline}))
-        remaining = self.rows.where("event = 0").select(ID, "duration", self.relative_hazard().alias("relative_hazard"))
+        steps = self.baseline
+
+        @F.arrow_udf("double")
+        def baseline(days: pa.Array) -> pa.Array:
+            return pa.array(steps.up_to(days.to_numpy()))
+
         outlook = (
-            remaining.withColumn("days_ahead", F.explode(F.lit(list(days_ahead))))
+            self.rows.where("event = 0")
+            .withColumn("relative_hazard", self.relative_hazard())
+            .withColumn("days_ahead", F.explode(F.lit(list(days_ahead))))
             .withColumn("tenure_days", F.col("duration") + F.col("days_ahead"))
-            .withColumn("day", F.least("tenure_days", F.lit(last_day)))
+            .withColumn("baseline", baseline("tenure_days"))
         )
         hazard = F.col("baseline") * F.col("relative_hazard")
-        return join_lookup(outlook, baseline, ["day"]).select(
+        return outlook.select(
             ID,
             "days_ahead",
             "tenure_days",
@@ -106,7 +127,7 @@ def fit_hazards(
     likelihood = _PartialLikelihood(kinds, terms)
     n_dropped = survival.count() - likelihood.n_rows
     if not likelihood.n_events:
-        return HazardsModel(rows, terms, [0.0] * len(terms), False, n_dropped, np.zeros(1))
+        return HazardsModel(rows, terms, [0.0] * len(terms), False, n_dropped, DaySteps(np.empty(0), np.empty(0)))
 
     point, covariance, converged = _maximise(likelihood)
     spreads = np.array([term.spread for term in likelihood.terms])
@@ -151,15 +172,15 @@ def tie_sums(a: np.ndarray, d: np.ndarray, direct: int = 32) -> tuple[np.ndarray
 
 @dataclass(frozen=True)
 class _Point:
-    """The likelihood at `beta`. The last three arrays are indexed by day of tenure."""
+    """The likelihood at `beta`, with what each event day adds to its curvature and to the baseline hazard."""
 
     beta: np.ndarray
     log_likelihood: float
     gradient: np.ndarray
     mean_products: np.ndarray
-    at_risk_weight: np.ndarray
-    event_weight: np.ndarray
-    baseline: np.ndarray
+    at_risk_weight: DaySteps
+    event_weight: DaySteps
+    baseline: DaySteps
 
 
 class _PartialLikelihood:
@@ -207,17 +228,14 @@ class _PartialLikelihood:
         logs, firsts, seconds = tie_sums(d * np.maximum(risk / leaving[:, 0], 1.0), d)
         mixed = (leaver.T * firsts) @ pull
 
-        def by_day(amounts: np.ndarray) -> np.ndarray:
-            return np.bincount(days, amounts, minlength=int(sums[-1, 0]) + 1)
-
         return _Point(
             beta=beta,
             log_likelihood=self._event_totals @ beta - d @ np.log(risk) + logs.sum(),
             gradient=self._event_totals - d @ leaver - firsts @ pull,
             mean_products=(leaver.T * d) @ leaver + mixed + mixed.T + (pull.T * seconds) @ pull,
-            at_risk_weight=by_day(firsts / risk).cumsum(),
-            event_weight=by_day((d - firsts) / leaving[:, 0]),
-            baseline=by_day(d / risk).cumsum()[: days[-1] + 1],
+            at_risk_weight=DaySteps(days, firsts / risk),
+            event_weight=DaySteps(days, (d - firsts) / leaving[:, 0]),
+            baseline=DaySteps(days, d / risk),
         )
 
     def information(self, point: _Point) -> np.ndarray:
@@ -229,8 +247,8 @@ class _PartialLikelihood:
             for batch in batches:
                 x, (n, d) = columns_as_matrix(batch, names), columns_as_matrix(batch, ["n", "d"]).T
                 day = batch.column("duration").to_numpy()
-                weight = np.exp(x @ point.beta) * (n * point.at_risk_weight[day] + d * point.event_weight[day])
-                total += (x.T * weight) @ x
+                exposure = n * point.at_risk_weight.up_to(day) + d * point.event_weight.latest(day)
+                total += (x.T * np.exp(x @ point.beta) * exposure) @ x
             yield pa.RecordBatch.from_pydict({"cell": np.arange(total.size), "product": total.ravel()})
 
         cells = self._design.mapInArrow(cross_products, "cell long, product double").groupBy("cell").sum("product")
@@ -256,8 +274,10 @@ def _maximise(likelihood: _PartialLikelihood) -> tuple[_Point, np.ndarray, bool]
         for _ in range(MAX_HALVINGS):
             candidate = likelihood.at(point.beta + step)
             gain = candidate.log_likelihood - point.log_likelihood
-            if gain > -1e-12 * abs(point.log_likelihood):
+            if gain > -1e-12 * abs(point.log_likelihood) and np.isfinite(candidate.mean_products).all():
                 break
             step /= 2
+        else:
+            break
         point = candidate
     return point, covariance, False

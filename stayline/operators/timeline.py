@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stayline.domain import DATA_VOLUME, ID, OUTCOME, PERIOD
 from stayline.functions.dates import elapsed_days, midnight
-from stayline.functions.values import indicator, record
+from stayline.functions.values import indicator
 from stayline.operators.bounded import join_lookup
 from stayline.operators.ordering import top_ranked
 from stayline.operators.quantiles import percentiles, value_counts
@@ -23,16 +23,8 @@ TOP_CHURN_DATES = 15
 
 def headline_figures(subscribers: DataFrame, panel: DataFrame) -> DataFrame:
     """One row with the overall churn rate and the time span that both merged tables cover."""
-    usage = panel.agg(
-        record(
-            n_usage_rows=F.count("*"),
-            n_usage_subscribers=F.count_distinct(ID),
-            n_periods=F.count_distinct(PERIOD),
-            first_period=F.min(PERIOD),
-            last_period=F.max(PERIOD),
-        )
-    )
-    outcome = subscribers.agg(
+    months = panel.select(PERIOD).distinct()
+    return subscribers.agg(
         F.count("*").alias("n_subscribers"),
         F.count_if(OUTCOME).alias("n_churn"),
         F.count_if(~F.col(OUTCOME)).alias("n_no_churn"),
@@ -41,8 +33,15 @@ def headline_figures(subscribers: DataFrame, panel: DataFrame) -> DataFrame:
         F.max("date_activation").alias("last_activation"),
         F.min("churn_date").alias("first_churn"),
         F.max("churn_date").alias("last_churn"),
+    ).withColumns(
+        {
+            "n_usage_rows": panel.agg(F.count("*")).scalar(),
+            "n_usage_subscribers": panel.agg(F.count_distinct(ID)).scalar(),
+            "n_periods": months.agg(F.count(PERIOD)).scalar(),
+            "first_period": months.agg(F.min(PERIOD)).scalar(),
+            "last_period": months.agg(F.max(PERIOD)).scalar(),
+        }
     )
-    return outcome.withColumn("usage", usage.scalar()).select(*outcome.columns, "usage.*")
 
 
 def inactivity_by_class(subscribers: DataFrame, usage: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Plain SQL statements of what the queries return, in DuckDB's dialect.
 
 They share no code with the Spark jobs and ignore scale, which makes them short enough to read as
-specifications and lets the tests compare the two. A file's `-- uses:` line names the statements whose
-results it reads; all other names are input tables.
+specifications and lets the tests compare the two. They assume that every table and outcome has rows,
+whereas the jobs also list empty groups. A file's `-- uses:` line names the statements whose results it
+reads; all other names are input tables.
 """
 
 import re

@@ -23,9 +23,9 @@ CSV_DIALECT = {
 }
 
 
-def write_csv(frame: DataFrame, path: str) -> None:
+def write_csv(frame: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write rows as UTF-8 CSV files with a header, one file per partition."""
-    frame.write.mode("overwrite").options(**CSV_DIALECT, lineSep="\n").csv(path)
+    frame.write.mode(mode).options(**CSV_DIALECT, lineSep="\n").csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -57,7 +57,7 @@ def read_delivery(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def write_delivery(spark: SparkSession, sources: Mapping[str, DataFrame], folder: str) -> None:
-    """Export tables as a delivery folder that `read_delivery` reads back unchanged."""
+    """Export tables as a delivery folder that `read_delivery` reads back unchanged. Never overwrites."""
     concurrently(spark, lambda name: write_csv(sources[name], f"{folder}/{name}.csv"), sources)
 
 
@@ -71,8 +71,8 @@ def _as_declared(name: str, field: StructField) -> Column:
     if field.dataType == TEXT:
         return text.alias(field.name)
     plain = F.regexp_replace(text, r"\.0+$", "") if isinstance(field.dataType, IntegralType) else text
-    complaint = F.raise_error(F.concat(F.lit(f"{field.name} must be {field.dataType.simpleString()}, not "), text))
-    return F.when(text != "", F.coalesce(plain.try_cast(field.dataType), complaint)).alias(field.name)
+    complaint = F.raise_error(f"A value of {field.name} is not a {field.dataType.simpleString()}")
+    return F.when(text.isNotNull(), F.coalesce(plain.try_cast(field.dataType), complaint)).alias(field.name)
 
 
 def _line_options(spark: SparkSession, path: str) -> dict[str, object]:

@@ -78,7 +78,7 @@ class Workspace:
 
     def write_csv(self, name: str, report: DataFrame) -> None:
         """Write a short report, such as one row per model or term, as a single CSV file with a header."""
-        delivery.write_csv(report.coalesce(1), self.path(name))
+        delivery.write_csv(report.coalesce(1), self.path(name), "overwrite")
         self._note_schema(name, report)
 
     def write_json(self, name: str, frame: DataFrame) -> DataFrame:

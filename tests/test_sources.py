@@ -73,7 +73,7 @@ def test_missing_source_missing_column_and_bad_value_stop_the_read(spark, tmp_pa
     with pytest.raises(SourceError, match="revenu_furfait_data_dinar"):
         read_csv(spark, str(path), SCHEMAS["data_bundle"])
     path.write_text("subscriber_id,periode,revenu_furfait_data_dinar\n1,202407,much\n")
-    with pytest.raises(SparkRuntimeException, match="must be double, not much"):
+    with pytest.raises(SparkRuntimeException, match="revenu_furfait_data_dinar is not a double"):
         read_csv(spark, str(path), SCHEMAS["data_bundle"]).collect()
     path.write_text("subscriber_id,periode,revenu_furfait_data_dinar\n1,202407,1,5\n")
     with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
@@ -82,7 +82,7 @@ def test_missing_source_missing_column_and_bad_value_stop_the_read(spark, tmp_pa
 
 def test_numbers_as_other_tools_write_them(spark, tmp_path):
     path = tmp_path / "bundles.csv"
-    path.write_text("subscriber_id,periode,revenu_furfait_data_dinar\n10.0,202407,nan\n,202407.0,-inf\n")
+    path.write_text("subscriber_id,periode,revenu_furfait_data_dinar\n10.0,202407,nan\n\"\",202407.0,-inf\n")
     expected = [(10, "202407", None), (None, "202407.0", -float("inf"))]
     assert_same_rows(read_csv(spark, str(path), SCHEMAS["data_bundle"]), expected)
 
