@@ -22,6 +22,7 @@ from stayline.plans.figures import logger
 from stayline.session import build_session
 from stayline.sources import files
 from stayline.sources.delivery import read_csv
+from stayline.sources.keyed import DEFAULT_BUCKETS
 from stayline.sources.schemas import SCHEMAS
 from stayline.sources.tables import read_raw_tables, read_table
 from stayline.sources.workspace import Workspace
@@ -54,6 +55,7 @@ OPTIONS = {
     "--table": {"required": True, "help": "name of the workspace table to read"},
     "--log": {"required": True, "help": "Parquet path of one delivery of the score log"},
     "--delivery-no": {"type": int, "required": True, "help": "number of that delivery"},
+    "--buckets": {"type": int, "default": DEFAULT_BUCKETS, "help": "hash partitions of a table that is created"},
     "--stages": {"nargs": "+", "choices": end_to_end.STAGES, "default": end_to_end.STAGES, "help": "stages to run"},
     "--inbox": {"required": True, "help": "folder in which Parquet files arrive"},
     "--interval": {"help": "keep running and look for files this often, such as '5 minutes'"},
@@ -223,11 +225,11 @@ def _comparison_report(workspace: Workspace, args: Args) -> DataFrame:
     return reports.run_comparison_report(workspace, catalogue, _presets(args), args.sample_size)["metrics"]
 
 
-@_command("upsert-scores", "--log", "--delivery-no")
+@_command("upsert-scores", "--log", "--delivery-no", "--buckets")
 def _upsert_scores(workspace: Workspace, args: Args) -> DataFrame:
     """Merge a delivery of the score log into the current scores."""
     log = workspace.spark.read.schema(SCHEMAS["backtest_scores"]).parquet(args.log)
-    return scores.upsert_delivery(scores.score_table(workspace), args.delivery_no, log)
+    return scores.upsert_delivery(scores.score_table(workspace, args.buckets), args.delivery_no, log)
 
 
 @_command("stream-usage", "--inbox", "--interval")
@@ -237,21 +239,22 @@ def _stream_usage(workspace: Workspace, args: Args) -> DataFrame:
     return usage_ingest.monthly_quality(workspace)
 
 
-@_command("stream-features", "--inbox", "--interval", "--delivery", "--date", "--window-days")
+@_command("stream-features", "--inbox", "--interval", "--delivery", "--date", "--window-days", "--buckets")
 def _stream_features(workspace: Workspace, args: Args) -> DataFrame:
     """Keep window features current from arriving usage files and the bundles of a delivery."""
     spec, inbox = SnapshotSpec(args.date, args.window_days), Inbox(args.inbox, interval=args.interval)
     bundles = clean_bundles(read_csv(workspace.spark, f"{args.delivery}/data_bundle.csv", SCHEMAS["data_bundle"]))
-    table, subscribers = window_features.feature_table(workspace, spec), workspace.read(merge.SUBSCRIBERS.name)
+    table = window_features.feature_table(workspace, spec, args.buckets)
+    subscribers = workspace.read(merge.SUBSCRIBERS.name)
     window_features.start_window_features(inbox, table, subscribers, bundles, spec).awaitTermination()
     return table.read()
 
 
-@_command("stream-tiers", "--inbox", "--interval")
+@_command("stream-tiers", "--inbox", "--interval", "--buckets")
 def _stream_tiers(workspace: Workspace, args: Args) -> DataFrame:
     """Keep the counts per risk tier current from arriving score files."""
     inbox = Inbox(args.inbox, interval=args.interval)
-    risk_tiers.start_risk_tiers(inbox, scores.score_table(workspace)).awaitTermination()
+    risk_tiers.start_risk_tiers(inbox, scores.score_table(workspace, args.buckets)).awaitTermination()
     return risk_tiers.tier_counts(workspace)
 
 

@@ -30,6 +30,14 @@ def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | S
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def checked_broadcast(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
+    """The rows, computed once and marked for broadcasting, if they prove few and small enough; else None."""
+    head = frame.limit(max_rows + 1).toArrow()
+    if head.num_rows > max_rows or head.nbytes > MAX_BROADCAST_BYTES:
+        return None
+    return F.broadcast(frame.sparkSession.createDataFrame(head, frame.schema))
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", max_rows: int = MAX_BROADCAST_ROWS
 ) -> DataFrame:
@@ -37,10 +45,8 @@ def join_lookup(
 
     The lookup is broadcast if it proves small. Otherwise the join is salted.
     """
-    head = lookup.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > MAX_BROADCAST_BYTES:
-        return salted_join(rows, lookup, keys, how)
-    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(head, lookup.schema)), list(keys), how)
+    small = checked_broadcast(lookup, max_rows)
+    return salted_join(rows, lookup, keys, how) if small is None else rows.join(small, list(keys), how)
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

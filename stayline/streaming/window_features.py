@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stayline.domain import BUNDLE_REVENUE, ID, PANEL_KEY, PERIOD, SUBSCRIBER_KEY, USAGE_MEASURES
 from stayline.functions.values import record
+from stayline.operators.bounded import checked_broadcast
 from stayline.operators.cleaning import clean_usage
 from stayline.operators.features import (
     WINDOW_FEATURES,
@@ -58,8 +59,11 @@ def start_window_features(
     def store(batch: DataFrame, _: int) -> None:
         changed = checkpoint(batch)
         kept = changed.select(ID, F.inline("months")).where("is_consistent")
-        panel = kept.join(revenue, list(PANEL_KEY), "left").fillna({BUNDLE_REVENUE: 0.0})
-        table.upsert(window_features(population.join(changed, ID, "left_semi"), panel, spec))
+        # For a small batch this narrows the static tables while they are scanned, before any shuffle.
+        ids = checked_broadcast(changed.select(ID)) or changed.select(ID)
+        members, purchases = (rows.join(ids, ID, "left_semi") for rows in (population, revenue))
+        panel = kept.join(purchases, list(PANEL_KEY), "left").fillna({BUNDLE_REVENUE: 0.0})
+        table.upsert(window_features(members, panel, spec))
 
     return inbox.start(state, table.workspace, table.name, store)
 

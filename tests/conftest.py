@@ -15,14 +15,15 @@ pytest.register_assert_rewrite("tests.support")
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    # A zone with daylight saving time shows up any dependence on the session's zone.
+    # A zone with daylight saving time shows up any dependence on the session's zone. Tasks get a second
+    # attempt, as they do on a cluster.
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "3g",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
 from stayline.errors import ValidationError
 from stayline.functions.space import Cells
@@ -118,6 +119,16 @@ def test_oversampling_does_not_depend_on_partitioning(data):
     )
 
 
+def test_oversampling_gives_the_same_rows_when_tasks_fail_halfway(data):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError
+
+    flaky = data.train_selected.mapInArrow(fail_once, data.train_selected.schema)
+    assert_same_rows(balancing.oversample(flaky), balancing.oversample(data.train_selected))
+
+
 @pytest.mark.parametrize(
     ("sizes", "expected"), [((2, 2_500), (2_500, 2_500)), ((5, 4), (5, 5)), ((3, 3), (3, 3)), ((5, 1), (5, 1))]
 )

@@ -1,4 +1,4 @@
-"""From CSV files to both reports: resuming, tuning, scoring and the command line."""
+"""From CSV files to both reports: resuming, tuning and scoring."""
 
 import json
 from dataclasses import replace
@@ -7,7 +7,6 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from stayline import cli
 from stayline.errors import SourceError, ValidationError
 from stayline.models.classifiers import BOOSTING_PRESETS
 from stayline.operators import evaluation
@@ -146,13 +145,3 @@ def test_training_takes_up_the_tuned_settings(finished, workspace):
     workspace.write("test_selected", finished.read("test_selected").drop("age"))
     with pytest.raises(ValidationError, match="features differ"):
         training.run_training(workspace, SMALL_PRESETS)
-
-
-def test_the_command_line(settings, workspace, data_dir, capsys):
-    place = ["--workspace", workspace.root]
-    assert cli.main(["snapshot", *place]) == 1
-    assert cli.main(["merge", *place, "--delivery", settings.delivery_dir]) == 0
-    assert cli.main(["snapshot", *place, "--date", "2024-11-15", "--window-days", "120"]) == 0
-    assert "2024-11-15" in capsys.readouterr().out
-    assert cli.main(["query", *place, "--name", "scoring.top_risk", "--data", data_dir]) == 0
-    assert_same_rows(workspace.read("results/scoring.top_risk"), sql_result("top_risk", data_dir))

@@ -1,6 +1,8 @@
 """Descriptions, actions, narratives, prompts and generated texts."""
 
+import sys
 from decimal import Decimal
+from types import SimpleNamespace
 
 import pytest
 
@@ -127,3 +129,15 @@ def test_without_a_generator_the_phrase_book_explains_every_flagged_subscriber(s
     narrated = [row for row in sql_result("narratives", data_dir).to_pylist() if row["subscriber_id"] in flagged]
     found = explaining.generated_explanations(spark, data_dir).drop("prompt")
     assert_same_rows(found, [(row["subscriber_id"], row["explanation"], "phrase_book") for row in narrated])
+
+
+def test_the_generator_named_in_the_session_writes_the_explanations(spark, data_dir, monkeypatch):
+    # A stand-in for a provider's client, made up for this test: it answers with the prompt in capitals.
+    monkeypatch.setitem(sys.modules, "provider", SimpleNamespace(connect=lambda: str.upper))
+    spark.conf.set(explaining.GENERATOR_SETTING, "provider:connect")
+    try:
+        rows = explaining.generated_explanations(spark, data_dir).collect()
+    finally:
+        spark.conf.unset(explaining.GENERATOR_SETTING)
+    assert rows and all((row.explanation, row.written_by) == (row.prompt.upper(), "language_model") for row in rows)
+    assert not any(str(row.subscriber_id) in row.prompt for row in rows)
