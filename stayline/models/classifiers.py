@@ -30,7 +30,7 @@ UNLIMITED_DEPTH, MLLIB_MAX_DEPTH = -1, 30
 TREE_BINS = 32
 
 # A learner passes over its rows hundreds of times, so tasks should be neither tiny nor huge.
-MIN_TASK_ROWS, MAX_TASK_ROWS = 10_000, 1_000_000
+MIN_TASK_ROWS, MAX_TASK_ROWS = 20_000, 1_000_000
 
 
 @dataclass(frozen=True)

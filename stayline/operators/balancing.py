@@ -41,7 +41,8 @@ def oversample(train: DataFrame, k: int = N_NEIGHBOURS, seed: int = SEED, reach_
 
     A synthetic row lies a random `gap` of the way from a minority row (`base_id`) to one of its nearest
     neighbours, and takes each text feature from the majority of those neighbours. Every minority row is
-    a base equally often, give or take one. With fewer than two minority rows nothing is added.
+    a base equally often, give or take one, and uses its neighbours in turn from a random start. With fewer
+    than two minority rows nothing is added.
     """
     features, numeric = feature_columns(train), numeric_features(train)
     real = train.select(
@@ -73,7 +74,8 @@ def oversample(train: DataFrame, k: int = N_NEIGHBOURS, seed: int = SEED, reach_
         {name: _commonest(F.col("nearby")[name]) for name in features if name not in numeric}
     )
 
-    choice = (uniform_draw(seed, "neighbour", ID, "copy_no") * F.size("nearby")).cast("int")
+    first_choice = (uniform_draw(seed, "neighbour", ID) * F.size("nearby")).cast("int")
+    choice = (first_choice + F.col("copy_no")) % F.size("nearby")
     drawn = _copies(bases, copies_each + has_extra.cast("int"), copies_each + 1).withColumns(
         {"partner": F.get("nearby", choice), "gap": uniform_draw(seed, "gap", ID, "copy_no")}
     )

@@ -95,8 +95,9 @@ def test_no_cell_within_reach_is_missed(seed, reach):
 
 def test_synthetic_rows_lie_between_a_base_and_one_of_its_neighbours(data):
     train = data.train_selected.toPandas().set_index("subscriber_id", drop=False)
-    balanced = balancing.oversample(data.train_selected).toPandas()
-    real, synthetic = balanced[~balanced["is_synthetic"]], balanced[balanced["is_synthetic"]]
+    rows = balancing.oversample(data.train_selected)
+    real, synthetic = rows.where("not is_synthetic").toPandas(), rows.where("is_synthetic").toPandas()
+    balanced = pd.concat([part[["base_id", "copy_no", "label"]] for part in (real, synthetic)])
     numeric = train.drop(columns=["subscriber_id", "label"]).select_dtypes("number").columns
     nearby = pd.DataFrame(all_pairs_neighbours(train[train["label"] == 1])).groupby(0)[2].agg(list)
 
