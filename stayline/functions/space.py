@@ -52,6 +52,7 @@ class Cells:
             dimension, cut, lower, upper = node
             values = points[members, dimension]
             low, high = box.get(dimension, (-np.inf, np.inf))
+            # The squared distance to the far child: this dimension's share of it becomes the gap to the cut.
             across = squared - (values - values.clip(low, high)) ** 2 + (values - cut) ** 2
             for child, is_near, sides in ((lower, values <= cut, (low, cut)), (upper, values > cut, (cut, high))):
                 enters = is_near | (across < reach[members] * share**2)
@@ -90,15 +91,18 @@ def nearest_pairs(
     leaves = Cells.around(residents.numbers, LEAF_POINTS)
     tenants = dict(leaves.within(residents.numbers, np.zeros(len(residents.ids))))
     home, reach, found = leaves.locate(queries.numbers), reach.copy(), [np.empty((2, 0), dtype=np.int64)]
-    for at_home, search_reach in ((True, np.zeros(len(home))), (False, reach)):
-        for leaf, members in leaves.within(queries.numbers, search_reach, reach_share):
-            visitors = members[(home[members] == leaf) == at_home]
-            for start in range(0, len(visitors), BLOCK_QUERIES):
-                block = visitors[start : start + BLOCK_QUERIES]
-                rows, columns, reach[block] = _close_pairs(
-                    queries[block], residents[tenants[leaf]], reach[block], k, penalty
-                )
-                found.append(np.stack([block[rows], tenants[leaf][columns]]))
+
+    def search(leaf: int, visitors: np.ndarray) -> None:
+        candidates = residents[tenants[leaf]]
+        for start in range(0, len(visitors), BLOCK_QUERIES):
+            block = visitors[start : start + BLOCK_QUERIES]
+            rows, columns, reach[block] = _close_pairs(queries[block], candidates, reach[block], k, penalty)
+            found.append(np.stack([block[rows], tenants[leaf][columns]]))
+
+    for leaf, members in leaves.within(queries.numbers, np.zeros(len(home))):
+        search(leaf, members)
+    for leaf, members in leaves.within(queries.numbers, reach, reach_share):
+        search(leaf, members[home[members] != leaf])
 
     query, resident = np.concatenate(found, axis=1)
     mismatches = (queries.codes[query] != residents.codes[resident]).sum(axis=1)

@@ -18,8 +18,9 @@ FOREST_TREES = 300
 FOREST_DEPTH = 10
 PERMUTATION_REPEATS = 5
 
-# Values are shuffled within random blocks of about this many rows.
+# Values are shuffled within random blocks of about this many rows, and a task scores at most this many rows.
 SHUFFLE_BLOCK_ROWS = 1_000
+MAX_TASK_ROWS = 500_000
 
 
 def coefficient_importance(train: TrainingSet) -> DataFrame:
@@ -29,9 +30,8 @@ def coefficient_importance(train: TrainingSet) -> DataFrame:
         terms = as_linear_model(fit_logistic(train, balance_classes=True, scale_indicators=True)).terms[1:]
     ranked = sorted(terms, key=lambda term: (-abs(term.weight), term.term))
     rows = [(term.term, term.weight, abs(term.weight), rank) for rank, term in enumerate(ranked, start=1)]
-    return literal_frame(
-        train.rows.sparkSession, rows, "term string, coefficient double, abs_coefficient double, rank int"
-    )
+    schema = "term string, coefficient double, abs_coefficient double, rank int"
+    return literal_frame(train.rows.sparkSession, rows, schema)
 
 
 def forest_importance(
@@ -73,10 +73,9 @@ def _accuracy_falls(
     the next one, the last from the first, which is a random permutation that needs only one shuffle for
     all terms. The variants are made after that shuffle, and only those that differ from their row are scored.
     """
-    spark = values.sparkSession
     before = forest.transform(values.withColumn(VECTOR, array_to_vector("values")))
     n_blocks = math.ceil(n_rows / SHUFFLE_BLOCK_ROWS)
-    n_tasks = max(spark.sparkContext.defaultParallelism, n_blocks // 100)
+    n_tasks = task_count(values.sparkSession, n_rows * n_repeats, SHUFFLE_BLOCK_ROWS, MAX_TASK_ROWS)
     dealt = (
         before.select(ID, LABEL, "values", (F.col("prediction") == F.col(LABEL)).cast("int").alias("was_right"))
         .withColumn("repeat", F.explode(F.sequence(F.lit(1), F.lit(n_repeats))))

@@ -45,9 +45,11 @@ def run_backfill(workspace: Workspace, specs: Sequence[SnapshotSpec]) -> DataFra
 def run_split(workspace: Workspace, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """Overwrite `train` and `test` from the stored snapshot, and return every subscriber's side."""
     split = stratified_split(workspace.read("snapshot"), test_share, seed)
-    concurrently(
-        workspace.spark, lambda name: report_label_mix(name, workspace.write(name, side(split, name))), (TRAIN, TEST)
-    )
+
+    def store(name: str) -> None:
+        report_label_mix(name, workspace.write(name, side(split, name)))
+
+    concurrently(workspace.spark, store, (TRAIN, TEST))
     return split.select(ID, LABEL, SPLIT)
 
 
