@@ -51,7 +51,7 @@ EQUIVALENT_SPELLINGS = {
 
 # A copyright line, in lower case. It needs a sign, a year or a placeholder for one, so that a
 # sentence wrapped just before the words "copyright notice" is kept.
-COPYRIGHT_LINE = r"^[^\p{L}\p{N}©]*+(?:copyright[\s:]*+(?:\(c\)|©|[0-9]{4}|[\[<{])|©|\(c\)\s*+[0-9]{4})"
+COPYRIGHT_LINE = r"^[^\p{L}\p{N}]*(?:copyright[\s:]*+(?:\(c\)|©|[0-9]{4}|[\[<{])|©|\(c\)\s*+[0-9]{4})"
 
 CLAUSE_NUMBER = r"(?m)^[ \t]*[0-9]{1,2}[.)]\s"
 LINE_BREAK = r"[\n\r]+"
