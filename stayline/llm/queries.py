@@ -15,6 +15,24 @@ URL_RULES = (
     "block net/fr/",
 )
 
+# What `url_verdicts` returns, in DuckDB's dialect: every rule is tried on every page.
+URL_VERDICTS_SQL = f"""
+WITH rules AS (
+    SELECT split_part(line, ' ', 1) AS verdict, split_part(line, ' ', 2) AS rule, split_part(rule, '/', 1) AS domain
+    FROM unnest({list(URL_RULES)}) AS lines(line)
+), urls AS (
+    SELECT page_id,
+        translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+        regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT page_id, host, path, arg_max(rule, length(rule)) AS rule,
+    coalesce(arg_max(verdict, length(rule)), 'allow') AS verdict
+FROM urls LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(domain || path, rule)
+GROUP BY page_id, host, path
+"""
+
 QUERY_STRIDE = 50
 N_NEIGHBOURS = 5
 N_LANGUAGE_FOLDS = 5
@@ -29,7 +47,7 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Archive every page as a WARC response or revisit, and list what the archives hold when read back."""
     folder = scratch_folder(spark, "archives")
     warc.write_warc(warc.page_records(read_corpus_table(spark, sf_dir, "pages")), folder)
-    return warc.page_inventory(warc.read_warc(spark, folder))
+    return warc.page_inventory(warc.read_warc(spark, folder, where=warc.IS_PAGE))
 
 
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -10,24 +10,32 @@ from stayline.sources import files
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "
 UNKNOWN_URL = "about:blank"
+IS_PAGE = "record_type in ('response', 'revisit')"
 
 
 def register(spark: SparkSession) -> None:
-    """Make the format `warc` known to a session, and let Spark push filters into Python sources."""
+    """Make the format `warc` known to a session, and let Spark push filters into Python sources.
+
+    Spark 4.1 keeps one reader per loaded DataFrame, with the filters last pushed into it. Who uses the format
+    directly must therefore load anew for each differently filtered use; `read_warc` has no such limit.
+    """
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
 
 
-def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, where: Column | str | None = None, payloads: bool = True) -> DataFrame:
     """One row per record of a file or of all archives under a folder; a folder without any gives no rows.
 
-    Filters on the header columns reach the reader, which leaves the blocks of other records undecoded. Without
-    `payloads` it decodes none. Absent headers are null. A damaged or truncated archive stops the job.
+    Only records that meet `where` are returned. Its conditions on header columns are pushed into the reader, which
+    leaves the blocks of the other records undecoded. Without `payloads` it decodes none. Absent headers are null.
+    A damaged or truncated archive stops the job.
     """
     register(spark)
     partition_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     reader = spark.read.format("warc").schema(SCHEMA if payloads else HEADERS_SCHEMA)
-    return reader.option("partitionBytes", partition_bytes).load(files.qualified(spark, path))
+    records = reader.option("partitionBytes", partition_bytes).load(files.qualified(spark, path))
+    # Spark moves no filter past a nondeterministic one, so every use of the result shares the same reader.
+    return records.where(F.lit(True) if where is None else where).where(F.spark_partition_id() >= 0)
 
 
 def write_warc(records: DataFrame, path: str, compression: str = "gzip", file_bytes: int = FILE_BYTES) -> None:
@@ -89,7 +97,7 @@ def page_inventory(records: DataFrame) -> DataFrame:
     is_revisit = F.col("record_type") == "revisit"
     stated_size = F.regexp_extract("http_head", r"(?im)^content-length:\s*(\d+)", 1).try_cast("bigint")
     stated_digest = F.substring_index("payload_digest", ":", -1)
-    return records.where(F.col("record_type").isin("response", "revisit")).select(
+    return records.where(IS_PAGE).select(
         page("record_id").alias("page_id"),
         F.when(is_revisit, stated_size).otherwise(F.length("payload")).alias("payload_bytes"),
         F.when(is_revisit, stated_digest).otherwise(sha1_base32("payload")).alias("payload_digest"),
