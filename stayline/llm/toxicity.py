@@ -8,7 +8,6 @@ Spark draws a bounded sample of labelled texts, counts their terms and picks tho
 small models are then fitted on that table. Scoring broadcasts the chain and shuffles nothing.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -34,6 +33,9 @@ CATEGORIES = (*SEED_WORDS, "toxic")
 # A stem is the beginning of a word, written with a hyphen. It lets the inflected forms of a word share evidence.
 STEM_LENGTHS = (3, 4, 5, 6)
 
+# A term is used if its log-likelihood ratio exceeds this, which about 3 in 100,000 unrelated terms do by chance.
+MIN_EVIDENCE = 8.0
+
 MAX_EXAMPLES = 20_000
 MAX_TERMS = 400
 N_FOLDS = 5
@@ -43,7 +45,10 @@ THRESHOLD = 0.5
 
 @dataclass(frozen=True)
 class ToxicityChain:
-    """A category's log-odds are its intercept plus the weights of a text's distinct terms and earlier probabilities."""
+    """A category's log-odds are its intercept plus the weighted terms of a text and earlier probabilities.
+
+    A term enters as log2(1 + n), where n is the number of the text's distinct words that have it.
+    """
 
     categories: tuple[str, ...]
     terms: tuple[str, ...]
@@ -54,12 +59,13 @@ class ToxicityChain:
     def probabilities(self, texts: pa.Array, alphabet: Alphabet) -> np.ndarray:
         """A texts-by-categories matrix."""
         words = alphabet.words(texts)
-        present = np.zeros((len(texts), len(self.terms)))
+        counts = np.zeros((len(texts), len(self.terms)))
         for size in (None, *STEM_LENGTHS):
             wanted = self.terms if size is None else [term[:size] if term[size:] == "-" else "" for term in self.terms]
             place = words.places_among(wanted, size)
-            present[words.row[place >= 0], place[place >= 0]] = 1
-        log_odds = self.intercepts + present @ self.term_weights
+            row, entry = words.distinct_uses(place >= 0)
+            np.add.at(counts, (row, place[entry]), 1)
+        log_odds = self.intercepts + np.log2(1 + counts) @ self.term_weights
         found = np.zeros(log_odds.shape)
         for link in range(len(self.categories)):
             found[:, link] = _sigmoid(log_odds[:, link] + found @ self.earlier_weights[:, link])
@@ -91,24 +97,24 @@ def fit_chain(
     terms = sorted({*_telling_terms(examples, len(categories), max_terms)}.union(*seeds.values()))
 
     known = F.lit(terms).cast("array<string>")
-    places = F.transform(F.array_intersect("terms", known), lambda term: F.array_position(known, term) - 1)
+    places = F.transform(F.filter("terms", lambda term: term.isin(terms)), lambda term: F.array_position(known, term) - 1)
     table = examples.select("draw", "fold", "targets", places.alias("places")).toArrow().sort_by("draw")
     targets, places = (table[name].combine_chunks() for name in ("targets", "places"))
-    present = np.zeros((len(table), len(terms)), np.float32)
-    present[batches.owners_of(places.value_lengths().to_numpy()), places.flatten().to_numpy()] = 1
+    counts = np.zeros((len(table), len(terms)), np.float32)
+    np.add.at(counts, (batches.owners_of(places.value_lengths().to_numpy()), places.flatten().to_numpy()), 1)
 
     # The seed words of a category also share one weight, so that rare ones profit from the examples of the others.
     pools = np.array([[term in seeds[name] for name in categories] for term in terms], np.float32)
     pooling = np.hstack([np.eye(len(terms), dtype=np.float32), pools.reshape(len(terms), len(categories))])
     targets = targets.flatten().to_numpy().reshape(len(table), len(categories))
-    intercepts, weights, earlier_weights = fit_links(present @ pooling, targets, table["fold"].to_numpy())
+    intercepts, weights, earlier_weights = fit_links(np.log2(1 + counts) @ pooling, targets, table["fold"].to_numpy())
     return ToxicityChain(tuple(categories), tuple(terms), intercepts, pooling @ weights, earlier_weights)
 
 
 def score(spark: SparkSession, text: Column | str, chain: ToxicityChain) -> Column:
     """A struct with the probability of every category, from all words of a text. Null counts as empty.
 
-    A term counts once, so neither repeating it nor padding the text with harmless words changes the result.
+    A word counts once, so neither repeating it nor padding the text with harmless words changes the result.
     """
     shared = batches.broadcast(spark, (chain, unicode_alphabet()))
 
@@ -177,7 +183,7 @@ def _distinct_words(text: str) -> Column:
 
     def listed(texts: pa.Array) -> pa.Array:
         words = alphabet.words(texts)
-        row, entry = np.divmod(np.unique(words.row << 32 | words.entry), 2**32)
+        row, entry = words.distinct_uses()
         spellings = pa.array(words.spellings(), pa.string())
         return batches.as_lists(np.searchsorted(row, np.arange(len(texts) + 1)), spellings.take(entry))
 
@@ -187,19 +193,16 @@ def _distinct_words(text: str) -> Column:
 def _terms_of(words: str) -> Column:
     def stems(size: int) -> Column:
         long_enough = F.filter(words, lambda word: F.length(word) >= size)
-        return F.array_distinct(F.transform(long_enough, lambda word: F.concat(F.substring(word, 1, size), F.lit("-"))))
+        return F.transform(long_enough, lambda word: F.concat(F.substring(word, 1, size), F.lit("-")))
 
     return F.concat(words, *map(stems, STEM_LENGTHS))
 
 
 def _telling_terms(examples: DataFrame, n_categories: int, max_terms: int) -> list[str]:
-    """The terms whose texts most clearly show some category more often than others do, by likelihood ratio.
-
-    Among many terms some do so by chance, so a term must beat what the best of all would reach that way.
-    """
+    """The terms whose texts most clearly show some category more often than other texts do."""
     counts = [F.count("*").alias("n"), *[F.sum(F.col("targets")[k]).alias(f"n_{k}") for k in range(n_categories)]]
-    n_texts, *n_positive, n_uses = examples.agg(*counts, F.sum(F.size("words"))).first()
-    if not n_uses:
+    n_texts, *n_positive = examples.agg(*counts).first()
+    if not n_texts:
         return []
 
     def evidence(category: int) -> Column:
@@ -208,9 +211,9 @@ def _telling_terms(examples: DataFrame, n_categories: int, max_terms: int) -> li
         ratio = sum(F.coalesce(seen * F.log(F.try_divide(seen, expected)), F.lit(0)) for seen, expected in cells)
         return F.when(hits > F.col("n") * rate, ratio)
 
-    by_term = examples.select(F.explode("terms").alias("term"), "targets").groupBy("term").agg(*counts)
+    by_term = examples.withColumn("term", F.explode(F.array_distinct("terms"))).groupBy("term").agg(*counts)
     rated = by_term.select("term", F.greatest(F.lit(0), *map(evidence, range(n_categories))).alias("evidence"))
-    best = rated.where(F.col("evidence") > math.log(n_uses)).orderBy(F.desc("evidence"), "term").limit(max_terms)
+    best = rated.where(F.col("evidence") > MIN_EVIDENCE).orderBy(F.desc("evidence"), "term").limit(max_terms)
     return [row.term for row in best.collect()]
 
 

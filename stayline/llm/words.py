@@ -71,10 +71,16 @@ class Words:
         return data.view(np.uint32), offsets // 4
 
     def places_among(self, known: Iterable[str], n_letters: int | None = None) -> np.ndarray:
-        """For every word, its place, or that of its first `n_letters`, in a list of lower-case strings; else -1."""
+        """For each distinct word, its place, or that of its first `n_letters`, in a list of strings; else -1."""
         wanted = pa.array([word.encode(_CODE_UNITS) for word in known], self.vocabulary.type)
         keys = self.vocabulary if n_letters is None else pc.binary_slice(self.vocabulary, 0, 4 * n_letters)
-        return pc.index_in(keys, wanted).fill_null(-1).to_numpy()[self.entry]
+        return pc.index_in(keys, wanted).fill_null(-1).to_numpy()
+
+    def distinct_uses(self, is_wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Rows and entries of all words, or of the wanted distinct ones, with each pair once and in order of rows."""
+        pairs = self.row << 32 | self.entry
+        pairs = np.sort(pairs if is_wanted is None else pairs[is_wanted[self.entry]])
+        return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 2**32)
 
 
 @dataclass(frozen=True)
