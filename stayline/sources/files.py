@@ -1,6 +1,7 @@
 """Small files on any file system that Spark can reach, through Hadoop's client."""
 
 import json
+from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -53,3 +54,12 @@ def read_note(spark: SparkSession, path: str) -> Any:
         return None
     finally:
         stream.close()
+
+
+def listing_digest(spark: SparkSession, paths: Iterable[str]) -> str:
+    """A value that changes with the name, size or time of any file under the paths. No content is read."""
+    present = [path for path in paths if exists(spark, path)]
+    if not present:
+        return ""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(present)
+    return str(listing.selectExpr("sum(cast(xxhash64(path, length, modificationTime) as decimal(38, 0)))").first()[0])

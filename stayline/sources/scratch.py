@@ -1,12 +1,10 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
-import tempfile
 import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayline.errors import StaylineError
 from stayline.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -15,26 +13,28 @@ _setup = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under `spark.checkpoint.dir`.
-
-    Only a local session may leave the setting out, in which case a temporary folder stands in.
-    """
+    """This application's folder under `spark.checkpoint.dir` or, where that is unset, under the warehouse."""
     context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
     with _setup:
         current = context.getCheckpointDir()
         if configured and not (current or "").startswith(files.qualified(spark, configured)):
             context.setCheckpointDir(configured)
         elif current is None:
-            if context.master.partition("[")[0] != "local":
-                raise StaylineError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="stayline-"))
+            context.setCheckpointDir(_new_folder(spark, spark.conf.get("spark.sql.warehouse.dir"), "stayline-scratch"))
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty shared folder that lasts as long as the application."""
-    path = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-    files.make_temporary_folder(spark, path)
+    return _new_folder(spark, shared_folder(spark), purpose)
+
+
+def application_folder(spark: SparkSession, name: str) -> str:
+    """The one shared folder of that name, which lasts as long as the application."""
+    path = f"{shared_folder(spark)}/{name}"
+    with _setup:
+        if not files.exists(spark, path):
+            files.make_temporary_folder(spark, path)
     return path
 
 
@@ -42,3 +42,9 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute the rows once, keep them in the shared folder and cut their lineage."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def _new_folder(spark: SparkSession, parent: str, purpose: str) -> str:
+    path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+    files.make_temporary_folder(spark, path)
+    return path

@@ -11,9 +11,10 @@ from pyspark.sql.types import StructType
 from stayline.errors import SourceError
 from stayline.session import concurrently
 from stayline.sources import delivery, files
-from stayline.sources.scratch import scratch_folder
+from stayline.sources.scratch import application_folder, scratch_folder
 
 SCHEMA_NOTE = "_schema.json"
+SUCCESS_MARKER = "_SUCCESS"
 
 # How Spark names the folder of a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -25,15 +26,21 @@ class Workspace:
 
     A dataset's schema is stored beside its files once they are committed. That marks it as complete,
     keeps column order and types across partitioned writes, and lets an empty dataset be read back.
+    Workspaces with the same `model_root` share their fitted classifiers, which are stored by version.
     """
 
     spark: SparkSession
     root: str
+    model_root: str | None = None
 
     @classmethod
     def temporary(cls, spark: SparkSession, purpose: str) -> Self:
         """A new workspace in the shared scratch space, which lasts as long as the application."""
-        return cls(spark, scratch_folder(spark, purpose))
+        return cls(spark, scratch_folder(spark, purpose), application_folder(spark, "models"))
+
+    def model_store(self) -> Self:
+        """The folder of fitted classifiers."""
+        return type(self)(self.spark, self.model_root or self.path("models"))
 
     def path(self, name: str) -> str:
         """Where a dataset lies."""
@@ -44,12 +51,15 @@ class Workspace:
         return self._schema(name) is not None
 
     def read(self, name: str) -> DataFrame:
-        """A stored Parquet table. One that another tool wrote is read under the schema of its files."""
+        """A complete Parquet table. One that another tool wrote needs Spark's success marker."""
         schema = self._schema(name)
         if schema is not None:
             return self.spark.read.schema(schema).parquet(self.path(name)).to(schema)
         if not files.exists(self.spark, self.path(name)):
             raise SourceError(f"No table at {self.path(name)}; run the job that writes it first.")
+        is_ours, is_marked = (files.exists(self.spark, self.path(f"{name}/{n}")) for n in (SCHEMA_NOTE, SUCCESS_MARKER))
+        if is_ours or not is_marked:
+            raise SourceError(f"The table at {self.path(name)} is unfinished; run the job that writes it again.")
         return self.spark.read.parquet(self.path(name))
 
     def write(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -57,13 +67,20 @@ class Workspace:
         return self._overwrite(name, frame, partition_by, "static")
 
     def replace_partitions(self, name: str, frame: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-        """Overwrite only the partitions for which `frame` has rows, and return the whole table."""
+        """Overwrite only the partitions for which `frame` has rows, and return the whole table.
+
+        Partitions change one by one, so the table counts as unfinished meanwhile.
+        """
+        self.write_note(f"{name}/{SCHEMA_NOTE}", None)
         return self._overwrite(name, frame, partition_by, "dynamic")
 
-    def write_partition(self, name: str, frame: DataFrame, column: str, value: date | int | None) -> None:
+    def write_partition(
+        self, name: str, frame: DataFrame, column: str, value: date | int | None, partition_by: Sequence[str] = ()
+    ) -> None:
         """Overwrite one partition of a table with `frame`, whose rows, if any, all hold `value` in `column`."""
         folder = f"{self.path(name)}/{column}={NULL_PARTITION if value is None else value}"
-        frame.drop(column).write.mode("overwrite").parquet(folder)
+        writer = frame.drop(column).write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(*partition_by).parquet(folder)
         self._note_schema(name, frame)
 
     def append(self, name: str, frame: DataFrame) -> None:
@@ -71,10 +88,15 @@ class Workspace:
         frame.write.mode("append").parquet(self.path(name))
         self._note_schema(name, frame)
 
-    def write_all(self, folder: str, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+    def write_all(
+        self, folder: str, builders: Mapping[str, Callable[[], DataFrame]], partition_by: Sequence[str] = ()
+    ) -> dict[str, DataFrame]:
         """Build and write independent tables side by side, and return them as read back."""
-        tables = concurrently(self.spark, lambda name: self.write(f"{folder}/{name}", builders[name]()), builders)
-        return dict(zip(builders, tables))
+
+        def write(name: str) -> DataFrame:
+            return self.write(f"{folder}/{name}", builders[name](), partition_by)
+
+        return dict(zip(builders, concurrently(self.spark, write, builders)))
 
     def write_csv(self, name: str, report: DataFrame) -> None:
         """Write a short report, such as one row per model or term, as a single CSV file with a header."""
