@@ -20,7 +20,7 @@ from stayline.models.stages import FittedStage, learned
 from stayline.models.terms import INTERCEPT, ROW_KEY, Term, feature_columns
 from stayline.operators.balancing import class_sizes, oversample, without_origin
 from stayline.operators.bounded import collect_bounded
-from stayline.session import task_count
+from stayline.session import part_count
 from stayline.sources.scratch import checkpoint, scratch_folder
 
 LOGISTIC_MAX_ITERATIONS = 2_000
@@ -50,7 +50,8 @@ class BoostingSettings:
     max_leaves: int | None = None
 
 
-BOOSTING_PRESETS = {GBT_SHALLOW: BoostingSettings(), GBT_DEEP: BoostingSettings(max_depth=10, max_leaves=127)}
+# Seven levels give the main model at most 128 leaves, which may then be as small as the data allows.
+BOOSTING_PRESETS = {GBT_SHALLOW: BoostingSettings(), GBT_DEEP: BoostingSettings(max_depth=7, min_leaf_rows=20)}
 
 
 @dataclass(frozen=True)
@@ -68,15 +69,15 @@ class TrainingSet:
     def of(cls, train: DataFrame) -> Self:
         """Lay out real rows, identified by their id, or balanced rows, identified by their row key."""
         sizes = class_sizes(train)
-        n_tasks = task_count(train.sparkSession, sum(sizes.values()), MIN_TASK_ROWS, MAX_TASK_ROWS)
+        n_tasks = part_count(sum(sizes.values()), MIN_TASK_ROWS, MAX_TASK_ROWS)
         key = ID if ID in train.columns else ROW_KEY
         rows = train.select(key, *feature_columns(train), LABEL)
         return cls(checkpoint(rows.repartition(n_tasks, key).sortWithinPartitions(key)), sizes)
 
     @classmethod
-    def oversampled(cls, train: DataFrame, seed: int = SEED) -> Self:
+    def oversampled(cls, train: DataFrame, seed: int = SEED, reach_share: float = 1.0) -> Self:
         """Lay out real rows together with the synthetic ones that balance them."""
-        return cls.of(checkpoint(without_origin(oversample(train, seed=seed))))
+        return cls.of(checkpoint(without_origin(oversample(train, seed=seed, reach_share=reach_share))))
 
     @property
     def n_rows(self) -> int:

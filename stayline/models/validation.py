@@ -48,13 +48,17 @@ def draw_settings(grid: Grid, n_draws: int = N_DRAWS, seed: int = SEED) -> list[
 
 
 def cross_validate(
-    train: DataFrame, candidates: Mapping[str, tuple[str, Learner]], n_folds: int = N_FOLDS, seed: int = SEED
+    train: DataFrame,
+    candidates: Mapping[str, tuple[str, Learner]],
+    n_folds: int = N_FOLDS,
+    seed: int = SEED,
+    reach_share: float = 1.0,
 ) -> DataFrame:
     """Each candidate's metrics, averaged over the stratified folds where they are defined.
 
     A candidate is a balancing method and a learner. Each fold is balanced once per method and shared by
     the learners, and all held-out scores are evaluated together. Training rows with a single label predict
-    that label.
+    that label. `reach_share` is that of the neighbour search in every fold.
     """
     methods = sorted({method for method, _ in candidates.values()})
     if unknown := set(methods) - {NO_BALANCING, SMOTE_NC}:
@@ -64,7 +68,7 @@ def cross_validate(
     def training_set(task: tuple[str, int]) -> TrainingSet:
         method, fold = task
         rest = folded.where(F.col("fold") != fold)
-        return TrainingSet.oversampled(rest, seed) if method == SMOTE_NC else TrainingSet.of(rest)
+        return TrainingSet.oversampled(rest, seed, reach_share) if method == SMOTE_NC else TrainingSet.of(rest)
 
     tasks = list(itertools.product(methods, range(n_folds)))
     training_sets = dict(zip(tasks, concurrently(spark, training_set, tasks)))
@@ -85,7 +89,10 @@ def cross_validate(
     return per_fold.groupBy(F.col("model").alias("candidate")).agg(F.sum("n_rows").alias("n_evaluated"), *means)
 
 
-def balancing_comparison(train: DataFrame, n_folds: int = N_FOLDS, seed: int = SEED) -> DataFrame:
+def balancing_comparison(
+    train: DataFrame, n_folds: int = N_FOLDS, seed: int = SEED, reach_share: float = 1.0
+) -> DataFrame:
     """Cross-validated quality of a logistic probe with and without oversampling."""
     candidates = {method: (method, fit_logistic) for method in (NO_BALANCING, SMOTE_NC)}
-    return cross_validate(train, candidates, n_folds, seed).withColumnRenamed("candidate", "method").drop("pr_auc")
+    quality = cross_validate(train, candidates, n_folds, seed, reach_share)
+    return quality.withColumnRenamed("candidate", "method").drop("pr_auc")

@@ -2,7 +2,8 @@
 
 1. Of rows with equal features only the k + 1 smallest ids can be anyone's neighbour. The others stay out
    of the search and inherit the result of the last of those.
-2. A bounded sample cuts the feature space into cells of about equal size.
+2. A bounded sample cuts the feature space into regions of about equal size. All rows are then counted, and a
+   region that proves too full is dealt into several cells.
 3. Each row searches its own cell. Its k-th neighbour there bounds how far the true ones can be.
 4. It visits the other cells within that reach, and the results are merged. A cell with very many
    visitors is served by several tasks.
@@ -15,6 +16,7 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -28,7 +30,7 @@ from stayline.functions.space import TIE_DECIMALS, Cells, Points, nearest_pairs,
 from stayline.models.terms import numeric_features, text_features
 from stayline.operators.bounded import join_lookup
 from stayline.operators.ordering import top_ranked
-from stayline.session import task_count
+from stayline.session import part_count
 from stayline.sources.scratch import checkpoint
 
 N_NEIGHBOURS = 5
@@ -36,10 +38,10 @@ N_NEIGHBOURS = 5
 # Visiting only the cells within this share of the reach finds nearly all neighbours for far fewer visits.
 APPROXIMATE_REACH = 0.5
 
-# Cells hold between these numbers of rows. Beyond MAX_CELLS they grow instead, which bounds the sample.
+# Cells are meant to hold between these numbers of rows, and a region with over twice the larger one is too full.
 MIN_CELL_ROWS, MAX_CELL_ROWS = 1_024, 32_768
-MAX_CELLS = 16_384
-SAMPLE_ROWS_PER_CELL = 64
+MAX_REGIONS = 16_384
+SAMPLE_ROWS_PER_REGION = 64
 MAX_TASK_VISITS = 200_000
 
 _PAIR = "neighbour_id long, squared double"
@@ -63,7 +65,7 @@ def nearest_neighbours(
     space = _Space.of(rows, k, reach_share)
     searched = checkpoint(top_ranked(rows.select(ID, *space.features), space.features, [ID], k + 1, "_copy"))
     points = searched.drop("_copy")
-    cells = _sample_cells(points, space, seed, cell_rows)
+    cells = _Layout.of(points, space, seed, cell_rows)
 
     settled = points.mapInArrow(lambda batches: _settle(batches, space, cells), f"{points.schema.toDDL()}, _cell int")
     home_schema = f"{settled.schema.toDDL()}, _found array<struct<{_PAIR}>>, _reach double, _visits array<int>"
@@ -118,23 +120,53 @@ class _Space:
         return nearest_pairs(queries, residents, reach, self.k, self.penalty, self.reach_share)
 
 
-def _sample_cells(points: DataFrame, space: _Space, seed: int, cell_rows: int | None) -> Cells:
-    """Cell borders from a sample. They only balance the work; an exact search does not depend on them."""
-    least, most = cell_rows or MIN_CELL_ROWS, cell_rows or MAX_CELL_ROWS
-    n_cells = min(task_count(points.sparkSession, space.n_rows, least, most), MAX_CELLS)
-    if n_cells < 2 or not space.numeric:
-        return Cells(root=0, count=1)
-    is_drawn = uniform_draw(seed, "cells", ID) < n_cells * SAMPLE_ROWS_PER_CELL / space.n_rows
-    sample = points.where(is_drawn).select(ID, *space.numeric).toArrow().sort_by(ID)
-    return Cells.around(columns_as_matrix(sample, space.numeric), SAMPLE_ROWS_PER_CELL * 3 // 2)
+@dataclass(frozen=True)
+class _Layout:
+    """Regions of the feature space; region r consists of the cells from `firsts[r]` up to `firsts[r + 1]`.
+
+    The layout follows from the rows and the seed alone. An exact search does not depend on it at all.
+    """
+
+    regions: Cells
+    firsts: np.ndarray
+
+    @classmethod
+    def of(cls, points: DataFrame, space: _Space, seed: int, cell_rows: int | None) -> Self:
+        least, most = cell_rows or MIN_CELL_ROWS, cell_rows or MAX_CELL_ROWS
+        regions, n_regions = Cells(root=0, count=1), min(part_count(space.n_rows, least, most), MAX_REGIONS)
+        if n_regions > 1 and space.numeric:
+            is_drawn = uniform_draw(seed, "cells", ID) < n_regions * SAMPLE_ROWS_PER_REGION / space.n_rows
+            sample = points.where(is_drawn).select(ID, *space.numeric).toArrow().sort_by(ID)
+            regions = Cells.around(columns_as_matrix(sample, space.numeric), SAMPLE_ROWS_PER_REGION * 3 // 2)
+
+        undivided, n_cells = cls(regions, np.arange(regions.count + 1)), np.ones(regions.count, int)
+        if space.n_rows > 2 * most:
+            settled = points.mapInArrow(lambda rows: _settle(rows, space, undivided), f"{points.schema.toDDL()}, _cell int")
+            for region, n_rows in settled.groupBy("_cell").count().where(F.col("count") > 2 * most).collect():
+                n_cells[region] = math.ceil(n_rows / most)
+        return cls(regions, np.append(0, n_cells.cumsum()))
+
+    @property
+    def count(self) -> int:
+        return int(self.firsts[-1])
+
+    def locate(self, ids: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        region = self.regions.locate(numbers)
+        draw = (pd.util.hash_array(ids) >> np.uint64(1)).astype(np.int64)
+        return (self.firsts[region] + draw % np.diff(self.firsts)[region]).astype(np.int32)
+
+    def within(self, numbers: np.ndarray, reach: np.ndarray, share: float) -> Iterator[tuple[int, np.ndarray]]:
+        for region, members in self.regions.within(numbers, reach, share):
+            yield from ((cell, members) for cell in range(self.firsts[region], self.firsts[region + 1]))
 
 
-def _settle(batches: Iterator[pa.RecordBatch], space: _Space, cells: Cells) -> Iterator[pa.RecordBatch]:
+def _settle(batches: Iterator[pa.RecordBatch], space: _Space, cells: _Layout) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield batch.append_column("_cell", pa.array(cells.locate(columns_as_matrix(batch, space.numeric))))
+        home = cells.locate(batch[ID].to_numpy(), columns_as_matrix(batch, space.numeric))
+        yield batch.append_column("_cell", pa.array(home))
 
 
-def _search_home(home: pa.Table, space: _Space, cells: Cells) -> pa.Table:
+def _search_home(home: pa.Table, space: _Space, cells: _Layout) -> pa.Table:
     """Add to the rows of one cell their nearest rows in it, their reach, and the other cells within that."""
     points, reach = space.points(home), np.full(home.num_rows, np.inf)
     query, resident, squared = space.nearest(points, points, reach)
@@ -153,17 +185,16 @@ def _search_home(home: pa.Table, space: _Space, cells: Cells) -> pa.Table:
     )
 
 
-def _visit_cells(at_home: DataFrame, space: _Space, cells: Cells, task_visits: int) -> DataFrame:
+def _visit_cells(at_home: DataFrame, space: _Space, cells: _Layout, task_visits: int) -> DataFrame:
     """What the rows find in the other cells within their reach. A cell's residents go to each of its shards."""
     visits = at_home.select(ID, *space.features, "_reach", F.explode("_visits").alias("_cell"))
-    # The loads have at most one row per cell, and the number of cells is bounded by the sample.
-    loads = F.broadcast(visits.groupBy("_cell").agg(F.ceil(F.count("*") / task_visits).alias("_shards")))
+    loads = checkpoint(visits.groupBy("_cell").agg(F.ceil(F.count("*") / task_visits).alias("_shards")))
     one_shard = F.pmod(F.xxhash64(ID), F.col("_shards"))
     every_shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
 
     def by_shard(rows: DataFrame, shard: Column) -> GroupedData:
         # Both sides come from one table; naming the columns anew lets the cogroup tell them apart.
-        sharded = rows.join(loads, "_cell").select(*rows.columns, shard).toDF(*rows.columns, "_shard")
+        sharded = join_lookup(rows, loads, ["_cell"]).select(*rows.columns, shard).toDF(*rows.columns, "_shard")
         return sharded.repartition(cells.count, "_cell", "_shard").groupBy("_cell", "_shard")
 
     def search(guests: pa.Table, hosts: pa.Table) -> pa.Table:

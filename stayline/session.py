@@ -35,6 +35,11 @@ def task_count(spark: SparkSession, work: int, least: int, most: int) -> int:
     return max(min(spark.sparkContext.defaultParallelism, work // least), math.ceil(work / most), 1)
 
 
+def part_count(n_rows: int, least: int, most: int) -> int:
+    """As `task_count`, for a division that shapes the result: it follows from the rows alone, never from the cores."""
+    return max(min(math.ceil(math.sqrt(n_rows / least)), n_rows // least), math.ceil(n_rows / most), 1)
+
+
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Call `action` on every item from several threads and return the results in order.
 
