@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stayline.domain import LABEL
 from stayline.functions.values import add_up, as_rows, indicator, record
 from stayline.operators.bounded import join_lookup
-from stayline.operators.ordering import SlicedOrder
+from stayline.operators.ordering import SlicedOrder, top_ranked
 from stayline.sources.scratch import checkpoint
 
 METRICS = ("recall", "precision", "f1", "roc_auc", "pr_auc")
@@ -29,6 +29,9 @@ WORKING_MISS_COST = 5
 MAX_LOG_ODDS, BINS_PER_LOG_ODDS = 40, 1_000
 ROC_TOLERANCE, PR_TOLERANCE = 0.005, 0.01
 
+# Where that is too coarse, a further pass cuts this many bins of a model into this many parts each.
+REFINED_BINS, PARTS_PER_BIN = 1_024, 256
+
 
 def labelled(scores: DataFrame) -> DataFrame:
     """The scores whose outcome is known."""
@@ -64,40 +67,38 @@ def classification_metrics(steps: SlicedOrder) -> DataFrame:
 
 
 def approx_ranking_metrics(scores: DataFrame) -> DataFrame:
-    """ROC area and average precision from one histogram of log-odds per model, without sorting the rows.
+    """ROC area and average precision from a histogram of log-odds per model, without sorting the rows.
 
-    The histogram also bounds its own error, from the bins that mix different scores. A model whose
-    scores are too crowded to meet the tolerances is evaluated exactly instead.
+    The histogram also bounds its own error, from the bins that mix different scores. While a model's scores are too
+    crowded to meet the tolerances, its worst bins are cut finer and the rows counted again. Each such pass adds a
+    bounded number of bins.
     """
-    p, pos, neg = F.col("p"), F.col("pos"), F.col("neg")
+    p, low, high = F.col("p"), F.col("low"), F.col("high")
     log_odds = F.coalesce(F.log(p), F.lit(-2 * MAX_LOG_ODDS)) - F.coalesce(F.log1p(-p), F.lit(-2 * MAX_LOG_ODDS))
     bin_no = F.floor(F.greatest(F.least(log_odds, F.lit(MAX_LOG_ODDS)), F.lit(-MAX_LOG_ODDS)) * BINS_PER_LOG_ODDS)
-    is_mixed = (F.min(p) < F.max(p)).cast("double").alias("is_mixed")
-    so_far = Window.partitionBy("model").orderBy(F.desc("bin")).rowsBetween(Window.unboundedPreceding, 0)
-    bins = labelled(scores).groupBy("model", bin_no.alias("bin")).agg(*_class_counts(), is_mixed)
-    bins = bins.withColumns({f"{name}_running": F.sum(name).over(so_far) for name in ("pos", "neg")})
-
-    # A positive in a mixed bin has the highest precision if it is the last of leading positives, and the
-    # lowest if it is the first of trailing ones. The estimate lies halfway between.
-    tp, fp = F.col("pos_running"), F.col("neg_running")
-    highest, lowest = F.try_divide(tp, tp + fp - neg), (tp - pos + 1) / (tp - pos + 1 + fp)
-    precision = F.when(F.col("is_mixed") == 1, (highest + lowest) / 2).otherwise(_precision_so_far())
-    roc_error = F.try_divide(F.sum(F.col("is_mixed") * pos * neg), F.sum(pos) * 2.0 * F.sum(neg))
-    pr_error = F.try_divide(F.sum(F.col("is_mixed") * pos * (highest - lowest) / 2), F.sum(pos))
-    estimates = checkpoint(
-        bins.groupBy("model").agg(
-            F.sum(pos + neg).alias("n_rows"),
-            F.sum(pos).alias("n_positive"),
-            _roc_area().alias("est_roc_auc"),
-            F.try_divide(F.sum(pos * precision), F.sum(pos)).alias("est_pr_auc"),
-            F.coalesce((roc_error > ROC_TOLERANCE) | (pr_error > PR_TOLERANCE), F.lit(False)).alias("is_crowded"),
-        )
-    )
-    trusted, crowded = estimates.where("not is_crowded").drop("is_crowded"), estimates.where("is_crowded")
-    if crowded.isEmpty():
-        return trusted
-    exact = classification_metrics(score_steps(join_lookup(scores, crowded.select("model"), ["model"], "left_semi")))
-    return trusted.union(exact.select("model", "n_rows", "n_positive", "roc_auc", "pr_auc"))
+    # A bin that spans orders of magnitude is cut on the logarithmic scale, on which 0 lies below every double.
+    log_p, log_low, log_high = (F.coalesce(F.log(value), F.lit(-750)) for value in (p, low, high))
+    place = F.when(high > 2 * low, (log_p - log_low) / (log_high - log_low)).otherwise((p - low) / (high - low))
+
+    rows = labelled(scores).select("model", LABEL, "p", F.array(bin_no).alias("bin"))
+    while True:
+        bins = checkpoint(_ranking_histogram(rows))
+        positives = F.sum("pos")
+        roc_error = F.try_divide(F.sum("roc_error"), positives * 1.0 * F.sum("neg"))
+        is_crowded = (roc_error > ROC_TOLERANCE) | (F.try_divide(F.sum("pr_error"), positives) > PR_TOLERANCE)
+        crowded = bins.groupBy("model").agg(is_crowded.alias("is_crowded"), F.sum("neg").alias("n_neg")).where("is_crowded")
+        if crowded.isEmpty():
+            return bins.groupBy("model").agg(
+                F.sum(F.col("pos") + F.col("neg")).alias("n_rows"),
+                positives.alias("n_positive"),
+                _roc_area().alias("est_roc_auc"),
+                F.try_divide(F.sum(F.col("pos") * F.col("precision")), positives).alias("est_pr_auc"),
+            )
+        error = F.col("pr_error") + F.col("roc_error") / F.col("n_neg")
+        worst = top_ranked(bins.where(low < high).join(crowded, "model"), ["model"], [error.desc(), "bin"], REFINED_BINS)
+        bounded = join_lookup(rows, worst.select("model", "bin", "low", "high"), ["model", "bin"], "left")
+        part = F.coalesce(F.floor(place * PARTS_PER_BIN), F.lit(0))
+        rows = bounded.select("model", LABEL, "p", F.concat("bin", F.array(part)).alias("bin"))
 
 
 def best_model_per_metric(metrics: DataFrame, tolerance: float = 1e-9) -> DataFrame:
@@ -170,11 +171,10 @@ def thinned_curves(steps: SlicedOrder, n_points: int = CURVE_POINTS) -> DataFram
 
 def calibration(scores: DataFrame, n_bins: int = CALIBRATION_BINS) -> DataFrame:
     """Mean score and observed rate in each right-closed score bin, with the model's Brier score."""
-    bin_no = add_up(indicator(F.col("p") > edge / n_bins) for edge in range(1, n_bins))
     per_model = Window.partitionBy("model")
     return (
         labelled(scores)
-        .groupBy("model", bin_no.alias("bin_no"))
+        .groupBy("model", _calibration_bin(n_bins).alias("bin_no"))
         .agg(
             F.count("*").alias("n_rows"),
             F.avg("p").alias("mean_p"),
@@ -186,6 +186,23 @@ def calibration(scores: DataFrame, n_bins: int = CALIBRATION_BINS) -> DataFrame:
     )
 
 
+def reliability_lists(scores: DataFrame, n_bins: int = CALIBRATION_BINS) -> DataFrame:
+    """`calibration` as one row per model, with arrays over all bins. An empty bin has no rows and a null mean."""
+    in_bin, is_positive = [F.col("bin_no") == number for number in range(n_bins)], F.col(LABEL) == 1
+    return (
+        labelled(scores)
+        .withColumn("bin_no", _calibration_bin(n_bins))
+        .groupBy("model")
+        .agg(
+            F.count("*").alias("n_test"),
+            F.count_if(is_positive).alias("n_positive"),
+            F.array(*map(F.count_if, in_bin)).alias("bin_rows"),
+            F.array(*[F.count_if(holds & is_positive) for holds in in_bin]).alias("bin_positives"),
+            F.array(*[F.avg(F.when(holds, F.col("p"))) for holds in in_bin]).alias("bin_mean_p"),
+        )
+    )
+
+
 def threshold_sweep(scores: DataFrame, miss_costs: Sequence[int] = MISS_COSTS) -> DataFrame:
     """Confusion counts and costs of every model at each candidate threshold, from one scan.
 
@@ -224,6 +241,30 @@ def confusion_at(
     return counts.select("model", F.lit(threshold).alias("threshold"), *CONFUSION, total_cost.alias("total_cost"))
 
 
+def _ranking_histogram(rows: DataFrame) -> DataFrame:
+    """Per model and `bin`: counts, the range of scores, the estimated precision and bounds on what both metrics miss."""
+    pos, neg, tp, fp = map(F.col, ("pos", "neg", "pos_running", "neg_running"))
+    so_far = Window.partitionBy("model").orderBy(F.desc("bin")).rowsBetween(Window.unboundedPreceding, 0)
+    bins = rows.groupBy("model", "bin").agg(*_class_counts(), F.min("p").alias("low"), F.max("p").alias("high"))
+    bins = bins.withColumns({f"{name}_running": F.sum(name).over(so_far) for name in ("pos", "neg")})
+
+    # A positive in a mixed bin has the highest precision if it is the last of leading positives, and the
+    # lowest if it is the first of trailing ones. The estimate lies halfway between.
+    is_mixed = (F.col("low") < F.col("high")) & (pos > 0)
+    highest, lowest = F.try_divide(tp, tp + fp - neg), (tp - pos + 1) / (tp - pos + 1 + fp)
+    return bins.withColumns(
+        {
+            "precision": F.when(is_mixed, (highest + lowest) / 2).otherwise(_precision_so_far()),
+            "roc_error": F.when(is_mixed, pos / 2 * neg).otherwise(0),
+            "pr_error": F.when(is_mixed, pos * (highest - lowest) / 2).otherwise(0),
+        }
+    )
+
+
+def _calibration_bin(n_bins: int) -> Column:
+    return add_up(indicator(F.col("p") > edge / n_bins) for edge in range(1, n_bins))
+
+
 def _class_counts() -> list[Column]:
     return [F.count_if(F.col(LABEL) == 1).alias("pos"), F.count_if(F.col(LABEL) == 0).alias("neg")]
 
