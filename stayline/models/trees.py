@@ -45,9 +45,8 @@ class Node(NamedTuple):
     cover: float
     leaf_value: float
 
-    def goes_left(self, batch: pa.RecordBatch) -> np.ndarray:
-        """Which rows of a batch this test sends to the left child."""
-        values = batch.column(self.feature)
+    def goes_left(self, values: pa.Array) -> np.ndarray:
+        """Which values of its feature this test sends to the left child."""
         if self.kind == NUMERIC:
             numbers = values.to_numpy(zero_copy_only=False)
             return ~(numbers > self.threshold) if self.null_left else numbers <= self.threshold
@@ -107,13 +106,18 @@ class TreeModel:
 
         A row's values plus `base_value` give its margin. Further `features` are listed too, with zeros.
         """
+        lists = self.attribution_lists(rows, keep, features)
+        base_value = math.fsum(self._expected_value(root) for root in self.roots)
+        return lists.select(*keep, F.inline("attributions"), F.lit(base_value).alias("base_value"))
+
+    def attribution_lists(self, rows: DataFrame, keep: Sequence[str], features: Sequence[str] = ()) -> DataFrame:
+        """The same values as one array `attributions` of (feature, shap_value) per row, starting with `features`."""
         if any(node.cover <= 0 for node in self.nodes.values()):
             raise ModelError("Attributions need a positive cover on every node")
         names = list(dict.fromkeys([*features, *self.features]))
-        base_value = math.fsum(self._expected_value(root) for root in self.roots)
         values = self._apply(self._spread(rows), keep, lambda model, batch: _shapley_values(model, batch, names))
         pairs = F.arrays_zip(F.lit(names).cast("array<string>").alias("feature"), F.col("result").alias("shap_value"))
-        return values.select(*keep, F.inline(pairs), F.lit(base_value).alias("base_value"))
+        return values.select(*keep, pairs.alias("attributions"))
 
     def branches(self, node: Node) -> list[tuple[Node, float]]:
         """An inner node's left and right child, each with its share of the training rows."""
@@ -154,12 +158,16 @@ def tree_models(tree_nodes: DataFrame) -> dict[str, TreeModel]:
 
 
 def _margins(model: TreeModel, batch: pa.RecordBatch) -> np.ndarray:
-    def value(node: Node) -> np.ndarray | float:
+    """Each row descends one path per tree, and branches that no row takes are never visited."""
+    margins, pending = np.zeros(batch.num_rows), [(root, np.arange(batch.num_rows)) for root in reversed(model.roots)]
+    while pending:
+        node, rows = pending.pop()
         if node.kind == LEAF:
-            return node.leaf_value
-        return np.where(node.goes_left(batch), value(model.nodes[node.left_id]), value(model.nodes[node.right_id]))
-
-    return sum(map(value, model.roots), np.zeros(batch.num_rows))[:, None]
+            margins[rows] += node.leaf_value
+        elif len(rows):
+            goes_left = node.goes_left(batch.column(node.feature).take(rows))
+            pending += [(model.nodes[node.left_id], rows[goes_left]), (model.nodes[node.right_id], rows[~goes_left])]
+    return margins[:, None]
 
 
 def _shapley_values(model: TreeModel, batch: pa.RecordBatch, features: Sequence[str]) -> np.ndarray:
@@ -184,7 +192,7 @@ def _shapley_values(model: TreeModel, batch: pa.RecordBatch, features: Sequence[
         # Rows are in state 0 if they failed an earlier test of this feature, 1 if they fail this one, else 2.
         old_share, passed = tested.get(node.feature, (1.0, np.True_))
         old_factor, old_effect = factor_and_effect(old_share, np.array([0.0, 1.0, 1.0]))
-        goes_left, total = node.goes_left(batch), 0.0
+        goes_left, total = node.goes_left(batch.column(node.feature)), 0.0
         for (child, share), follows in zip(model.branches(node), (goes_left, ~goes_left)):
             passes = passed & follows
             state = passes.astype(np.intp) + passed

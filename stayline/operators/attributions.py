@@ -2,14 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayline.domain import ENSEMBLE_MEMBERS, ID, TEXT_FEATURES
 from stayline.functions.values import add_up, finite_or_null
 from stayline.operators.bounded import join_lookup
 from stayline.operators.ordering import top_ranked
-from stayline.sources.scratch import checkpoint
 
 TOP_DRIVERS = 10
 TOP_FACTORS = 6
@@ -39,7 +38,7 @@ def group_by_parent(attributions: DataFrame, parents: Sequence[str] = TEXT_FEATU
         .groupBy(ID, "model", "feature")
         .agg(
             F.round(F.sum("shap_value"), DECIMALS).alias("shap_value"),
-            F.count_distinct("input_column").cast("int").alias("n_columns"),
+            F.size(F.collect_set("input_column")).alias("n_columns"),
             F.when(~column.isin(*parents), F.max("value_num")).alias("value_num"),
             F.max("value_str").alias("value_str"),
         )
@@ -53,7 +52,7 @@ def ensemble_attributions(grouped: DataFrame, members: Sequence[str] = ENSEMBLE_
     """
     model = F.col("model")
     member_bit = add_up(F.when(model == name, 1 << position).otherwise(0) for position, name in enumerate(members))
-    means = checkpoint(
+    means = (
         grouped.where(model.isin(*members))
         .groupBy(ID, "feature")
         .agg(
@@ -62,9 +61,9 @@ def ensemble_attributions(grouped: DataFrame, members: Sequence[str] = ENSEMBLE_
             F.bit_or(member_bit).alias("members"),
         )
     )
-    coverage = means.groupBy(ID).agg(F.bit_count(F.bit_or("members")).alias("n_members"))
-    complete = coverage.where(F.col("n_members") == len(members)).select(ID)
-    return join_lookup(means.drop("members"), complete, [ID], "left_semi")
+    # After aggregation a subscriber has one row per feature, however many were delivered, so the window stays small.
+    is_complete = F.bit_count(F.bit_or("members").over(Window.partitionBy(ID))) == len(members)
+    return means.withColumn("members", is_complete).where("members").drop("members")
 
 
 def global_drivers(
