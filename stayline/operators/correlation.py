@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stayline.domain import ID, OUTCOME, PANEL_MEASURES
 from stayline.functions.batches import columns_as_matrix
-from stayline.functions.values import add_up
+from stayline.functions.values import add_up, as_rows, record
 from stayline.operators.bounded import literal_frame
 from stayline.operators.ordering import top_ranked
 from stayline.operators.quantiles import measure_values, percentiles, value_counts
@@ -69,12 +69,37 @@ class Projection:
 
     scores: DataFrame
     loadings: DataFrame
+    n_projected: int
     n_dropped: int
 
     def score_ranges(self) -> DataFrame:
         """The 1st and 99th percentile of each component's scores, which make robust plot limits."""
         return percentiles(value_counts(measure_values(self.scores, self.loadings.columns[1:]), ["measure"]), (1, 99))
 
+    def ranked_loadings(self) -> DataFrame:
+        """One row per component and measure, with the component's variance and score range; none without scores."""
+        names = self.loadings.columns[1:]
+        long = self.loadings.select("measure", as_rows(record(name=name, loading=F.col(name)) for name in names))
+        shares = self.scores.limit(1).select(
+            as_rows(
+                record(name=name, component=number, variance_pct=F.col(f"{name}_variance_pct"))
+                for number, name in enumerate(names, start=1)
+            )
+        )
+        described = long.join(shares, "name").join(self.score_ranges().toDF("name", "score_p1", "score_p99"), "name")
+        strongest_first = Window.partitionBy("component").orderBy(F.round(F.abs("loading"), 6).desc(), "measure")
+        return described.select(
+            "component",
+            "measure",
+            "loading",
+            F.row_number().over(strongest_first).alias("rank"),
+            "variance_pct",
+            "score_p1",
+            "score_p99",
+            F.lit(self.n_projected).cast("bigint").alias("n_subscribers"),
+            F.lit(self.n_dropped).cast("bigint").alias("n_dropped"),
+        )
+
 
 def usage_projection(
     panel: DataFrame, subscribers: DataFrame, measures: Sequence[str] = PANEL_MEASURES, n_components: int = 2
@@ -109,6 +134,7 @@ def usage_projection(
     return Projection(
         scores=projected.join(subscribers.select(ID, OUTCOME), ID, "left"),
         loadings=literal_frame(panel.sparkSession, zip(measures, *loadings.values()), schema),
+        n_projected=n_rows,
         n_dropped=profiles.count() - n_rows,
     )
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayline.operators import correlation, distributions, segments, timeline
+from stayline.operators import cities, correlation, distributions, segments, timeline
 from stayline.plans.figures import report
 from stayline.plans.merge import PANEL, SUBSCRIBERS
 from stayline.plans.studies import run_exploration
@@ -104,3 +104,14 @@ def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     report("pca loadings", {row.measure: (row.pc1, row.pc2) for row in projection.loadings.collect()})
     report("pca score ranges", {row.measure: (row.p1, row.p99) for row in projection.score_ranges().collect()})
     return projection.scores
+
+
+def pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each usage measure contributes to the two principal components, with their variance and score ranges."""
+    data = Inputs(spark, data_dir)
+    return correlation.usage_projection(data.panel, data.lifecycle.limit(0)).ranked_loadings()
+
+
+def normalize_cities(spark: SparkSession, data_dir: str, ratio: float = cities.SUGGESTION_RATIO) -> DataFrame:
+    """Every subscriber's city in one plain form, with a commoner spelling where it looks mistyped."""
+    return cities.normalised_cities(Inputs(spark, data_dir).subscribers, ratio)
