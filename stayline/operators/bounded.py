@@ -6,12 +6,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from stayline.errors import SizeLimitError
+from stayline.functions.values import quoted
 
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 * 2**20
+MAX_PUSHED_IDS = 10_000
 SALTS = 1024
 
 
@@ -57,3 +59,12 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS)))
     copies = lookup.join(salted.select(*keys, "_salt").distinct(), list(keys))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def rows_with_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A semi-join. Few integer ids in the first key also reach the scan, which skips most of a table sorted by them."""
+    if isinstance(rows.schema[keys[0]].dataType, IntegralType):
+        ids = wanted.select(keys[0]).dropna().distinct().limit(MAX_PUSHED_IDS + 1).toArrow().column(0).to_pylist()
+        if len(ids) <= MAX_PUSHED_IDS:
+            rows = rows.where(f"{quoted(keys[0])} in ({', '.join(map(str, ids)) or 'null'})")
+    return rows.join(wanted.select(*keys), list(keys), "left_semi")

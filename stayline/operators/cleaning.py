@@ -101,15 +101,16 @@ def exceeds_limit(measure: str) -> Column:
 
 
 def count_changes(source: str, raw: DataFrame) -> dict[str, int]:
-    """How many rows of a raw source its cleaning keeps, and how many values it nulls or recodes in them."""
+    """How many rows a raw source has, how many its cleaning keeps, and how many values it nulls or recodes in those."""
+    is_kept = F.lit(True)
     if source == "sociodemo":
-        age, raw = F.col("age"), raw.dropna(subset=ID)
+        age, is_kept = F.col("age"), F.col(ID).isNotNull()
         changes = {
             "age_nulled": ~F.isnan(age) & ~age.between(MIN_AGE, MAX_AGE),
             "customer_language_recoded": F.col("customer_language") == MISSPELT_LANGUAGE,
         }
     elif source == "churn_status":
-        raw = raw.dropna(subset=ID)
+        is_kept = F.col(ID).isNotNull()
         changes = {f"{name}_unparsed": _fails(name, parse_timestamp) for name in LIFECYCLE_DATES}
         changes["churn_date_unparsed"] &= has_churned(F.col("churn"))
         changes["churn_date_cleared"] = ~has_churned(F.col("churn")) & (F.col("churn_date") != "")
@@ -120,8 +121,8 @@ def count_changes(source: str, raw: DataFrame) -> dict[str, int]:
         changes = {"periode_unparsed": _fails("periode", parse_period)}
     else:
         raise ValueError(f"Unknown source {source!r}")
-    counts = [F.count_if(changed).alias(name) for name, changed in changes.items()]
-    return raw.agg(F.count("*").alias("n_cleaned"), *counts).first().asDict()
+    counts = [F.count_if(is_kept & changed).alias(name) for name, changed in changes.items()]
+    return raw.agg(F.count("*").alias("n_read"), F.count_if(is_kept).alias("n_cleaned"), *counts).first().asDict()
 
 
 def _text(name: str) -> Column:

@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 
 from stayline.domain import BUNDLE_REVENUE, PANEL_KEY, SUBSCRIBER_KEY
 from stayline.errors import ValidationError
-from stayline.operators.bounded import join_lookup
+from stayline.operators.bounded import SALTS, checked_broadcast
 
 MAIN, EXTRA = "main", "extra"
 
 # Cleaned columns that neither reach the merged tables nor make two rows differ.
 UNMERGED_COLUMNS = ("msisdn", "period_id")
 
+# The quarantine salts the keys with at least this many rows, but only the largest so many of them.
+HOT_KEY_ROWS, MAX_HOT_KEYS = 10_000, 10_000
+
 
 def fingerprint(columns: Sequence[str]) -> Column:
     """A 64-bit hash of the values and of which are null.
@@ -89,12 +92,22 @@ def refuse_repeated_keys(matched: DataFrame, key: Sequence[str]) -> None:
 
 
 def conflicting_rows(cleaned: DataFrame, matched: DataFrame, key: Sequence[str], side: str) -> DataFrame:
-    """The distinct rows of one side that were rejected because their key has differing rows."""
+    """The distinct rows of one side that were rejected because their key has differing rows.
+
+    The source is scanned once. It is shuffled, also once, only if the rejected keys are too many to broadcast.
+    """
     # Unlike separate columns, structs compare equal where both hold a null.
     whole_key = F.struct(*key).alias("_key")
-    conflicts = repeated_keys(matched, key, side).where("is_conflict").select(whole_key)
-    rows = cleaned.select(whole_key, *key, *payload(cleaned, key)).distinct()
-    return join_lookup(rows, conflicts, ["_key"], "left_semi").drop("_key")
+    conflicts = repeated_keys(matched, key, side).where("is_conflict").select(whole_key, "n_rows")
+    rows = cleaned.select(whole_key, *key, *payload(cleaned, key))
+    if (few := checked_broadcast(conflicts)) is not None:
+        return rows.join(few, "_key", "left_semi").drop("_key").distinct()
+
+    largest = conflicts.where(F.col("n_rows") >= HOT_KEY_ROWS).orderBy(F.desc("n_rows"), "_key").limit(MAX_HOT_KEYS)
+    hot, n_salts = F.broadcast(largest.select("_key", F.lit(SALTS).alias("_salts"))), F.coalesce("_salts", F.lit(1))
+    salted = rows.join(hot, "_key", "left").withColumn("_salt", F.pmod(F.hash(*rows.columns), n_salts))
+    copies = conflicts.join(hot, "_key", "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(copies, ["_key", "_salt"], "left_semi").select(rows.columns[1:]).distinct()
 
 
 def require_unique_key(table: DataFrame, key: Sequence[str], name: str, required: Sequence[str] = ()) -> None:
