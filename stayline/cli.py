@@ -19,11 +19,12 @@ from stayline.operators.neighbours import APPROXIMATE_REACH
 from stayline.operators.sampling import N_FOLDS, SAMPLE_SIZE, TEST_SHARE
 from stayline.plans import audit, datasets, end_to_end, merge, panel_refresh, reports, scores, studies, training, tuning
 from stayline.plans.figures import logger
+from stayline.plans.fits import Presets
+from stayline.plans.risk_list import run_risk_list
 from stayline.session import build_session
 from stayline.sources import files
-from stayline.sources.delivery import read_csv
-from stayline.sources.keyed import DEFAULT_BUCKETS
-from stayline.sources.schemas import SCHEMAS
+from stayline.sources.delivery import FREE_TEXT_SOURCES, Delivery
+from stayline.sources.schemas import RAW_SOURCES, SCHEMAS
 from stayline.sources.tables import read_raw_tables, read_table
 from stayline.sources.workspace import Workspace
 from stayline.streaming import risk_tiers, usage_ingest, window_features
@@ -35,8 +36,17 @@ Job = Callable[[Workspace, Args], DataFrame]
 SHOWN_ROWS = 25
 
 OPTIONS = {
-    "--delivery": {"required": True, "help": "folder with the raw sources as <name>.csv"},
-    "--parquet": {"action": "store_true", "help": "the raw sources are <name>.parquet instead"},
+    "--delivery": {"help": "folder with the raw sources as <name>.csv"},
+    "--source": {"nargs": 2, "action": "append", "metavar": ("NAME", "PATH"), "help": "a raw source under its own path"},
+    "--multiline": {
+        "nargs": "*",
+        "choices": RAW_SOURCES,
+        "default": FREE_TEXT_SOURCES,
+        "help": "the sources that may hold line breaks inside quoted values",
+    },
+    "--parquet": {"action": "store_true", "help": "the delivery folder holds <name>.parquet instead"},
+    "--scoring-date": {"type": date.fromisoformat, "required": True, "help": "date on which to score"},
+    "--model": {"required": True, "help": "workspace in which the model was trained"},
     "--wording": {"required": True, "help": "folder with feature_catalogue.parquet and phrase_book.parquet"},
     "--strict": {"action": "store_true", "help": "stop on any repeated key instead of quarantining conflicts"},
     "--load-name": {"required": True, "help": "a name that always stands for the same rows"},
@@ -55,7 +65,6 @@ OPTIONS = {
     "--table": {"required": True, "help": "name of the workspace table to read"},
     "--log": {"required": True, "help": "Parquet path of one delivery of the score log"},
     "--delivery-no": {"type": int, "required": True, "help": "number of that delivery"},
-    "--buckets": {"type": int, "default": DEFAULT_BUCKETS, "help": "hash partitions of a table that is created"},
     "--stages": {"nargs": "+", "choices": end_to_end.STAGES, "default": end_to_end.STAGES, "help": "stages to run"},
     "--inbox": {"required": True, "help": "folder in which Parquet files arrive"},
     "--interval": {"help": "keep running and look for files this often, such as '5 minutes'"},
@@ -100,40 +109,61 @@ def _command(name: str, *flags: str) -> Callable[[Job], Job]:
     return register
 
 
-def _presets(args: Args) -> training.Presets:
-    return {name: replace(preset, n_trees=args.trees or preset.n_trees) for name, preset in BOOSTING_PRESETS.items()}
+def _presets(args: Args) -> Presets | None:
+    return args.trees and {name: replace(preset, n_trees=args.trees) for name, preset in BOOSTING_PRESETS.items()}
 
 
+def _delivery(args: Args) -> Delivery:
+    named = dict(args.source or ())
+    if unknown := named.keys() - set(RAW_SOURCES):
+        raise StaylineError(f"Unknown sources {sorted(unknown)}; choose from {RAW_SOURCES}")
+    in_folder = Delivery.in_folder(args.delivery).paths if args.delivery else {}
+    return Delivery({**in_folder, **named}, tuple(args.multiline))
+
+
+def _reach_share(args: Args) -> float:
+    return APPROXIMATE_REACH if args.approximate else 1.0
+
+
+_SOURCE_FLAGS = ("--delivery", "--source", "--multiline")
 _SNAPSHOT_FLAGS = ("--date", "--window-days", "--horizon-days")
+_RUN_FLAGS = ("--wording", "--stages", "--strict", "--trees", "--side-reports", "--approximate")
 
 
-@_command("run", "--delivery", "--wording", "--stages", "--strict", "--trees", "--side-reports", *_SNAPSHOT_FLAGS)
+@_command("run", *_SOURCE_FLAGS, *_RUN_FLAGS, *_SNAPSHOT_FLAGS)
 def _run(workspace: Workspace, args: Args) -> DataFrame:
     """Run all stages from CSV files to both reports, skipping those that are finished."""
-    spec = SnapshotSpec(args.date, args.window_days, args.horizon_days)
-    settings = end_to_end.RunSettings(args.delivery, args.wording, spec, _presets(args), args.strict, args.side_reports)
+    settings = end_to_end.RunSettings(
+        _delivery(args),
+        args.wording,
+        SnapshotSpec(args.date, args.window_days, args.horizon_days),
+        _presets(args) or BOOSTING_PRESETS,
+        args.strict,
+        args.side_reports,
+        _reach_share(args),
+    )
     end_to_end.run_stages(workspace, settings, args.stages)
     return end_to_end.stored_outputs(workspace)
 
 
-@_command("audit", "--delivery", "--parquet")
+@_command("audit", *_SOURCE_FLAGS, "--parquet")
 def _audit(workspace: Workspace, args: Args) -> DataFrame:
     """Check the quality of the raw sources."""
-    return audit.run_audit(args.delivery, workspace, read_raw_tables if args.parquet else merge.parse_delivery)
+    spark = workspace.spark
+    sources = read_raw_tables(spark, args.delivery) if args.parquet else merge.parse_delivery(spark, _delivery(args))
+    return audit.run_audit(sources, workspace)
 
 
-@_command("merge", "--delivery", "--strict")
+@_command("merge", *_SOURCE_FLAGS, "--strict")
 def _merge(workspace: Workspace, args: Args) -> DataFrame:
     """Clean and join the raw sources into the subscriber table and the usage panel."""
-    return merge.run_merge(args.delivery, workspace, args.strict)
+    return merge.run_merge(_delivery(args), workspace, args.strict)
 
 
-@_command("refresh-panel", "--delivery", "--load-name")
+@_command("refresh-panel", *_SOURCE_FLAGS, "--load-name")
 def _refresh_panel(workspace: Workspace, args: Args) -> DataFrame:
     """Merge one incremental load of the two monthly sources into the usage panel."""
-    load = [
-        read_csv(workspace.spark, f"{args.delivery}/{name}.csv", SCHEMAS[name]) for name in merge.PANEL.sources.values()
-    ]
+    load = [_delivery(args).read(workspace.spark, name) for name in merge.PANEL.sources.values()]
     panel_refresh.merge_load(workspace, args.load_name, *load)
     return panel_refresh.panel_by_month(workspace)
 
@@ -179,24 +209,36 @@ def _select(workspace: Workspace, args: Args) -> DataFrame:
 @_command("balance", "--side-reports", "--approximate")
 def _balance(workspace: Workspace, args: Args) -> DataFrame:
     """Oversample the rarer class of the train rows."""
-    return datasets.run_balancing(
-        workspace, args.side_reports, reach_share=APPROXIMATE_REACH if args.approximate else 1.0
-    )
+    return datasets.run_balancing(workspace, args.side_reports, reach_share=_reach_share(args))
 
 
-@_command("tune", "--draws", "--folds", "--grid")
+@_command("tune", "--draws", "--folds", "--grid", "--approximate")
 def _tune(workspace: Workspace, args: Args) -> DataFrame:
     """Search settings for the boosted models; training picks up the best."""
     grids = files.read_note(workspace.spark, args.grid) if args.grid else SEARCH_GRIDS
     if not grids:
         raise StaylineError(f"{args.grid} holds no grid")
-    return tuning.run_tuning(workspace, args.draws, args.folds, grids)
+    return tuning.run_tuning(workspace, args.draws, args.folds, grids, reach_share=_reach_share(args))
 
 
 @_command("train", "--trees")
 def _train(workspace: Workspace, args: Args) -> DataFrame:
     """Fit, save and compare the classifiers."""
-    return training.run_training(workspace, _presets(args))
+    return training.run_training(workspace, _presets(args) or BOOSTING_PRESETS)
+
+
+@_command("calibrate", "--trees")
+def _calibrate(workspace: Workspace, args: Args) -> DataFrame:
+    """Measure the trained models' calibration on the test rows and choose their thresholds."""
+    return training.run_calibration(workspace, _presets(args))
+
+
+@_command("risk-list", *_SOURCE_FLAGS, "--model", "--scoring-date", "--window-days")
+def _risk_list(workspace: Workspace, args: Args) -> DataFrame:
+    """Merge a new delivery, and score and explain its subscribers with a saved model."""
+    spec, trained = SnapshotSpec(args.scoring_date, args.window_days), Workspace(workspace.spark, args.model)
+    output = Workspace(workspace.spark, workspace.path(f"risk_lists/{args.scoring_date}"))
+    return run_risk_list(_delivery(args), spec, trained, output)
 
 
 @_command("score", "--table")
@@ -225,11 +267,11 @@ def _comparison_report(workspace: Workspace, args: Args) -> DataFrame:
     return reports.run_comparison_report(workspace, catalogue, _presets(args), args.sample_size)["metrics"]
 
 
-@_command("upsert-scores", "--log", "--delivery-no", "--buckets")
+@_command("upsert-scores", "--log", "--delivery-no")
 def _upsert_scores(workspace: Workspace, args: Args) -> DataFrame:
     """Merge a delivery of the score log into the current scores."""
     log = workspace.spark.read.schema(SCHEMAS["backtest_scores"]).parquet(args.log)
-    return scores.upsert_delivery(scores.score_table(workspace, args.buckets), args.delivery_no, log)
+    return scores.upsert_delivery(scores.score_table(workspace), args.delivery_no, log)
 
 
 @_command("stream-usage", "--inbox", "--interval")
@@ -239,22 +281,22 @@ def _stream_usage(workspace: Workspace, args: Args) -> DataFrame:
     return usage_ingest.monthly_quality(workspace)
 
 
-@_command("stream-features", "--inbox", "--interval", "--delivery", "--date", "--window-days", "--buckets")
+@_command("stream-features", "--inbox", "--interval", *_SOURCE_FLAGS, "--date", "--window-days")
 def _stream_features(workspace: Workspace, args: Args) -> DataFrame:
     """Keep window features current from arriving usage files and the bundles of a delivery."""
     spec, inbox = SnapshotSpec(args.date, args.window_days), Inbox(args.inbox, interval=args.interval)
-    bundles = clean_bundles(read_csv(workspace.spark, f"{args.delivery}/data_bundle.csv", SCHEMAS["data_bundle"]))
-    table = window_features.feature_table(workspace, spec, args.buckets)
+    bundles = clean_bundles(_delivery(args).read(workspace.spark, "data_bundle"))
+    table = window_features.feature_table(workspace, spec)
     subscribers = workspace.read(merge.SUBSCRIBERS.name)
     window_features.start_window_features(inbox, table, subscribers, bundles, spec).awaitTermination()
     return table.read()
 
 
-@_command("stream-tiers", "--inbox", "--interval", "--buckets")
+@_command("stream-tiers", "--inbox", "--interval")
 def _stream_tiers(workspace: Workspace, args: Args) -> DataFrame:
     """Keep the counts per risk tier current from arriving score files."""
     inbox = Inbox(args.inbox, interval=args.interval)
-    risk_tiers.start_risk_tiers(inbox, scores.score_table(workspace, args.buckets)).awaitTermination()
+    risk_tiers.start_risk_tiers(inbox, scores.score_table(workspace)).awaitTermination()
     return risk_tiers.tier_counts(workspace)
 
 

@@ -61,6 +61,12 @@ GBT_DEEP = "gbt_deep"
 ENSEMBLE = "ensemble"
 ENSEMBLE_MEMBERS = (LOGISTIC, GBT_SHALLOW, GBT_DEEP)
 MAIN_MODEL = GBT_DEEP
+MODEL_LABELS = {
+    LOGISTIC: "Logistic baseline",
+    GBT_SHALLOW: "Boosted trees, limited depth",
+    GBT_DEEP: "Boosted trees, limited leaves",
+    ENSEMBLE: "Mean of the three",
+}
 
 # A subscriber is flagged for outreach from this probability on.
 DECISION_THRESHOLD = 0.18

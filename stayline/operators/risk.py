@@ -10,6 +10,7 @@ from stayline.functions.values import as_rows, indicator, record
 from stayline.operators.ordering import SlicedOrder, top_ranked
 
 SCORE_KEY = (ID, "model")
+SCORE_PRECEDENCE = ("scored_at", "p", LABEL)
 
 # The tiers, and the probabilities from which the upper two start.
 RISK_TIERS = ("low", "medium", "high")
@@ -34,7 +35,7 @@ def latest_scores(score_log: DataFrame) -> DataFrame:
 
     The choice is a maximum, so it can be applied to any mix of earlier results and new rows.
     """
-    newest = F.max(F.struct("scored_at", "p", LABEL)).alias("newest")
+    newest = F.max(F.struct(*SCORE_PRECEDENCE)).alias("newest")
     current = score_log.where(score_defect().isNull()).groupBy(*SCORE_KEY).agg(newest)
     return current.select(*SCORE_KEY, f"newest.{LABEL}", "newest.p", "newest.scored_at")
 

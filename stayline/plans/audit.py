@@ -1,25 +1,20 @@
 """The audit of the raw sources, before any cleaning."""
 
-from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
 
 from stayline.operators import audit
 from stayline.sources.schemas import RAW_KEYS
-from stayline.sources.tables import read_raw_tables
 from stayline.sources.workspace import Workspace
 
-SourceReader = Callable[[SparkSession, str], audit.Sources]
 
-
-def run_audit(input_dir: str, workspace: Workspace, read_sources: SourceReader = read_raw_tables) -> DataFrame:
+def run_audit(sources: audit.Sources, workspace: Workspace) -> DataFrame:
     """Write every check and a few example rows under `audit/`, and return the long report of their figures.
 
-    Findings never stop the job. Pass `merge.parse_delivery` to audit CSV files instead of Parquet tables.
+    Findings never stop the job. `sources` come from `merge.parse_delivery` or `tables.read_raw_tables`.
     """
-    sources = read_sources(workspace.spark, input_dir)
     lifecycle = sources[audit.LIFECYCLE_SOURCE]
     checks = {
         "lifecycle_gaps": partial(audit.lifecycle_gaps, lifecycle, sources["monthly_agg"]),

@@ -20,6 +20,7 @@ from stayline.sources.scratch import checkpoint
 from stayline.sources.workspace import Workspace
 
 PREPARATION = "models/preparation"
+PREPARATION_NOTE = f"{PREPARATION}/_learned.json"
 
 
 def run_snapshot(workspace: Workspace, spec: SnapshotSpec = SnapshotSpec()) -> DataFrame:
@@ -80,6 +81,7 @@ def run_selection(workspace: Workspace, forest_trees: int = FOREST_TREES) -> Dat
         lambda: workspace.write_csv("selection/decisions", decisions),
         lambda: fitted.write().overwrite().save(workspace.path(PREPARATION)),
     )
+    workspace.write_note(PREPARATION_NOTE, {**preparation.state(), "dropped": sorted(selection.state()["dropped"])})
     return decisions
 
 
@@ -93,5 +95,5 @@ def run_balancing(workspace: Workspace, compare: bool = True, seed: int = SEED,
     balanced = checkpoint(oversample(train, seed=seed, reach_share=reach_share))
     report_label_mix("after balancing", workspace.write("train_balanced", without_origin(balanced)))
     if compare:
-        workspace.write_csv("balancing/comparison", balancing_comparison(train, seed=seed))
+        workspace.write_csv("balancing/comparison", balancing_comparison(train, seed=seed, reach_share=reach_share))
     return balanced

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayline.domain import LABEL
+from stayline.sources.workspace import Workspace
 
 logger = logging.getLogger("stayline")
 
@@ -19,3 +20,9 @@ def report(subject: str, figures: Mapping[str, object]) -> None:
 def report_label_mix(subject: str, rows: DataFrame) -> None:
     """Log the size and the label rate of a labelled table."""
     report(subject, rows.agg(F.count("*").alias("n_rows"), F.avg(LABEL).alias("label_rate")).first().asDict())
+
+
+def report_table(workspace: Workspace, name: str, rows: DataFrame, level: int = logging.INFO) -> None:
+    """Store a report of any length as a table, and log its size and path; at `level` only if it has rows."""
+    n_rows = workspace.write(name, rows).count()
+    logger.log(level if n_rows else logging.INFO, "%s: n_rows=%s, path=%s", name, n_rows, workspace.path(name))

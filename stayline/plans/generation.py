@@ -1,77 +1,88 @@
 """Explanations written by a hosted language model.
 
-The library knows no provider and holds no credentials. The caller supplies `connect`, which runs once
-per task on the executors and returns a function from a prompt to the model's answer.
+The library knows no provider and stores no credentials. The caller supplies `connect`, which runs on the executors
+with the credential from their environment and returns a function from a prompt and a token limit to the answer.
 """
 
+import math
+import os
 import time
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayline.operators.bounded import salted_join
+from stayline.operators.bounded import literal_frame, salted_join
+from stayline.plans.figures import report
 from stayline.sources.workspace import Workspace
 
-Connect = Callable[[], Callable[[str], str]]
+Connect = Callable[[str | None], Callable[[str, int], str]]
 
+CREDENTIAL_VARIABLE = "STAYLINE_GENERATOR_KEY"
 ANSWERS = "generated_texts"
-N_CONNECTIONS = 8
-N_ATTEMPTS = 3
-FIRST_PAUSE_SECONDS = 1.0
+ANSWER_SCHEMA = "prompt_key string, answer string, error string"
 
-# After this many prompts in a row have failed, a task takes the service to be down and stops asking.
-MAX_FAILURES_IN_A_ROW = 20
+# Pauses double for this many failures in a row. After that a task goes on asking without waiting.
+MAX_PAUSES = 6
 
 
-def generate_texts(
-    workspace: Workspace,
-    prompts: DataFrame,
-    connect: Connect,
-    n_connections: int = N_CONNECTIONS,
-    first_pause: float = FIRST_PAUSE_SECONDS,
-) -> DataFrame:
-    """Add the model's `answer` to every row with a `prompt`; null where the service gave none.
+@dataclass(frozen=True)
+class HostedModel:
+    """How to reach a model, and how hard to try. At most `n_connections` requests are in flight."""
 
-    Answers and errors are stored by prompt. Equal prompts are sent once, and a later run sends only those
-    that are still unanswered. At most `n_connections` requests are in flight.
-    """
-    keyed = prompts.withColumn("prompt_key", F.sha2("prompt", 256))
+    connect: Connect
+    n_connections: int = 8
+    max_tokens: int = 400
+    n_passes: int = 3
+    first_pause: float = 1.0
+    chunk_prompts: int = 10_000
 
-    def answered() -> DataFrame:
-        return workspace.read(ANSWERS).dropna(subset="answer").groupBy("prompt_key").agg(
-            F.min("answer").alias("answer")
-        )
-
-    def ask_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        complete, failures = connect(), 0
+    def ask_all(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Send every prompt of a task once. Of an error only the kind is kept, since its text may quote a request."""
+        complete, failures = None, 0
         for batch in batches:
             results = []
             for key, prompt in zip(batch["prompt_key"], batch["prompt"]):
-                is_down = failures >= MAX_FAILURES_IN_A_ROW
-                answer, error = (None, "not sent") if is_down else _ask(complete, prompt, first_pause)
-                failures = 0 if answer else failures + 1
-                results.append((key, answer, error))
+                try:
+                    complete = complete or self.connect(os.environ.get(CREDENTIAL_VARIABLE))
+                    answer = complete(prompt, self.max_tokens)
+                    error = None if answer.strip() else "blank answer"
+                except Exception as failure:
+                    error = type(failure).__name__
+                results.append((key, None if error else answer, error))
+                failures = failures + 1 if error else 0
+                if 0 < failures <= MAX_PAUSES:
+                    time.sleep(self.first_pause * 2 ** (failures - 1))
             yield pd.DataFrame(results, columns=["prompt_key", "answer", "error"])
 
-    unanswered = keyed.select("prompt_key", "prompt").distinct()
-    if workspace.has(ANSWERS):
-        unanswered = unanswered.join(answered(), "prompt_key", "left_anti")
-    requests = unanswered.repartition(n_connections, "prompt_key")
-    workspace.append(ANSWERS, requests.mapInPandas(ask_all, "prompt_key string, answer string, error string"))
-    return salted_join(keyed, answered(), ["prompt_key"], "left").drop("prompt_key")
 
+def generate_texts(workspace: Workspace, prompts: DataFrame, model: HostedModel) -> DataFrame:
+    """Add the model's `answer` to every row with a `prompt`; null where the service gave none.
 
-def _ask(complete: Callable[[str], str], prompt: str, first_pause: float) -> tuple[str | None, str | None]:
-    """The answer, or the kind of the last error. Error messages are not kept, since they may quote a request."""
-    error = None
-    for attempt in range(N_ATTEMPTS):
-        time.sleep(first_pause * (2**attempt - 1))
-        try:
-            if answer := complete(prompt).strip():
-                return answer, None
-            error = "empty answer"
-        except Exception as failure:
-            error = type(failure).__name__
-    return None, error
+    Every pass sends all prompts that are still unanswered, so an outage skips none. Equal prompts are sent once.
+    Answers are stored chunk by chunk, and neither a later pass nor a later run asks for them again.
+    """
+    keyed = prompts.withColumn("prompt_key", F.sha2("prompt", 256))
+    staging = Workspace.temporary(workspace.spark, "prompts")
+    if not workspace.has(ANSWERS):
+        workspace.append(ANSWERS, literal_frame(workspace.spark, [], ANSWER_SCHEMA))
+
+    def answered() -> DataFrame:
+        given = workspace.read(ANSWERS).dropna(subset="answer")
+        return given.groupBy("prompt_key").agg(F.min("answer").alias("answer"))
+
+    waiting = keyed.select("prompt_key", "prompt").dropna().distinct()
+    for pass_no in range(1, model.n_passes + 1):
+        waiting = waiting.join(answered(), "prompt_key", "left_anti")
+        if not (n_waiting := waiting.count()):
+            break
+        report("text generation", {"pass_no": pass_no, "n_unanswered": n_waiting})
+        n_chunks = math.ceil(n_waiting / model.chunk_prompts)
+        chunk = F.pmod(F.xxhash64("prompt_key"), F.lit(n_chunks))
+        waiting = staging.write(f"pass_{pass_no}", waiting.withColumn("chunk", chunk), ["chunk"])
+        for chunk_no in range(n_chunks):
+            requests = waiting.where(F.col("chunk") == chunk_no).repartition(model.n_connections, "prompt_key")
+            workspace.append(ANSWERS, requests.mapInPandas(model.ask_all, ANSWER_SCHEMA))
+    return salted_join(keyed, answered(), ["prompt_key"], "left").drop("prompt_key")

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from stayline.operators.bounded import literal_frame
 from stayline.operators.merging import EXTRA, MAIN
 from stayline.plans.figures import report
 from stayline.session import concurrently
-from stayline.sources.delivery import read_delivery
+from stayline.sources.delivery import Delivery, read_delivery
 from stayline.sources.scratch import checkpoint
 from stayline.sources.workspace import Workspace
 
@@ -46,15 +47,21 @@ SUBSCRIBERS = MergedTable(
 )
 PANEL = MergedTable("monthly_usage", {MAIN: "monthly_agg", EXTRA: "data_bundle"}, PANEL_KEY, partition_by=(PERIOD,))
 
+# The cleaned rows behind the panel are kept by month and load, so that later loads can be merged into it. The note
+# says that they are complete. It lies inside the panel's folder, so overwriting the panel takes it away.
+LOAD, FIRST_LOAD = "load_name", "full merge"
+LOADS_NOTE = f"{PANEL.name}/_has_loads.json"
 
-def run_merge(input_dir: str, workspace: Workspace, strict: bool = False) -> DataFrame:
+
+def run_merge(delivery: Delivery, workspace: Workspace, strict: bool = False, keep_loads: bool = True) -> DataFrame:
     """Clean, validate and join the four sources, and return an account of every source's rows.
 
     Rows whose key has differing versions go to `quarantine/`. With `strict`, any repeated key stops the
-    job instead. Nothing in the workspace changes until both tables have passed validation.
+    job instead. Nothing in the workspace changes until both tables have passed validation. With `keep_loads`,
+    the cleaned monthly rows start a new history under `loads/`, from which the panel can be refreshed.
     """
     spark, tables = workspace.spark, (SUBSCRIBERS, PANEL)
-    raw = parse_delivery(spark, input_dir)
+    raw = parse_delivery(spark, delivery)
     sources = dict(zip(raw, concurrently(spark, lambda name: _clean(name, raw[name]), raw)))
 
     def validate(table: MergedTable) -> DataFrame:
@@ -66,13 +73,22 @@ def run_merge(input_dir: str, workspace: Workspace, strict: bool = False) -> Dat
 
     validated = list(zip(tables, concurrently(spark, validate, tables)))
     accounts = concurrently(spark, lambda pair: _publish(*pair, sources, workspace), validated)
+    if keep_loads:
+        loads = {name: partial(as_load, sources[name].rows, FIRST_LOAD) for name in PANEL.sources.values()}
+        workspace.write_all("loads", loads, [PERIOD, LOAD])
+        workspace.write_note(LOADS_NOTE, True)
     workspace.write_note("merge/cleaning_counts.json", {name: source.counts for name, source in sources.items()})
     return workspace.write("merge/accounts", literal_frame(spark, sum(accounts, []), ACCOUNT_SCHEMA))
 
 
-def parse_delivery(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
+def as_load(cleaned: DataFrame, load_name: str) -> DataFrame:
+    """Cleaned monthly rows as the history of loads keeps them."""
+    return cleaned.drop(*merging.UNMERGED_COLUMNS).withColumn(LOAD, F.lit(load_name))
+
+
+def parse_delivery(spark: SparkSession, delivery: Delivery) -> dict[str, DataFrame]:
     """The four CSV sources, parsed once into temporary Parquet tables for jobs that scan them repeatedly."""
-    delivered, staging = read_delivery(spark, input_dir), Workspace.temporary(spark, "parsed")
+    delivered, staging = read_delivery(spark, delivery), Workspace.temporary(spark, "parsed")
     return dict(zip(delivered, concurrently(spark, lambda name: staging.write(name, delivered[name]), delivered)))
 
 
@@ -82,7 +98,7 @@ class _CleanedSource(NamedTuple):
 
 
 def _clean(name: str, raw: DataFrame) -> _CleanedSource:
-    counts = {"n_read": raw.count(), **cleaning.count_changes(name, raw)}
+    counts = cleaning.count_changes(name, raw)
     report(name, counts)
     return _CleanedSource(CLEANERS[name](raw), counts)
 
@@ -101,7 +117,7 @@ def _publish(
     for (side, source), n in zip(table.sources.items(), n_kept):
         rows, counts = sources[source]
         conflicts = merging.conflicting_rows(rows, matched, table.key, side)
-        n_conflicting = workspace.write(f"quarantine/{source}", conflicts).count()
+        n_conflicting = workspace.write(f"quarantine/{source}", conflicts, table.partition_by).count()
         n_read, n_cleaned = counts["n_read"], counts["n_cleaned"]
         n_copies = n_cleaned - n - n_conflicting
         accounts.append(

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayline.domain import DECISION_THRESHOLD, ID
+from stayline.errors import ModelError
 from stayline.operators import attributions, explanations, risk
 from stayline.plans.figures import logger
-from stayline.plans.generation import generate_texts
+from stayline.plans.generation import HostedModel, generate_texts
 from stayline.queries.inputs import Inputs
 from stayline.sources.scratch import checkpoint
 from stayline.sources.workspace import Workspace
@@ -66,26 +67,41 @@ def prompt_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return explanations.prompts(data.main_scores, factors).drop("model")
 
 
-def generated_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+def generated_explanations(
+    spark: SparkSession,
+    data_dir: str,
+    model: HostedModel | None = None,
+    answers: Workspace | None = None,
+    strict: bool = False,
+) -> DataFrame:
     """An explanation with one suggestion for every flagged and explained subscriber.
 
-    The hosted model named by `spark.stayline.textGenerator` writes it. Where the model gives no answer,
-    or none is set, the phrase book's narrative stands in; `written_by` says which of the two it is.
+    The hosted `model` writes it, by default the one named by `spark.stayline.textGenerator`. Its answers are kept
+    across runs in `answers`, by default under the session's warehouse. Where it gives no answer, or no model is set,
+    the phrase book's narrative stands in; `written_by` says which it is. With `strict`, a model must be set.
     """
+    if model is None and (generator := spark.conf.get(GENERATOR_SETTING, None)):
+        model = HostedModel(pkgutil.resolve_name(generator))
+    if model is None and strict:
+        raise ModelError(f"No hosted model is configured; set {GENERATOR_SETTING}")
     data = Inputs(spark, data_dir)
     flagged = checkpoint(data.main_scores.where(F.col("p") >= DECISION_THRESHOLD))
     described = checkpoint(_described(data.main_attributions, data.catalogue).join(flagged, [ID, "model"], "left_semi"))
     prompts = explanations.prompts(flagged, described)
-    if generator := spark.conf.get(GENERATOR_SETTING, None):
-        answers = generate_texts(Workspace.temporary(spark, "generation"), prompts, pkgutil.resolve_name(generator))
-    else:
+    if model is None:
         logger.warning("%s is not set, so all explanations come from the phrase book", GENERATOR_SETTING)
-        answers = prompts.withColumn("answer", F.lit(None).cast("string"))
-    return answers.join(explanations.narratives(flagged, described, _phrases(data)), [ID, "model"]).select(
+        written = prompts.withColumn("answer", F.lit(None).cast("string"))
+    else:
+        store = answers or Workspace(spark, f"{spark.conf.get('spark.sql.warehouse.dir')}/stayline")
+        written = generate_texts(store, prompts, model)
+    narrated = explanations.narratives(flagged, described, _phrases(data)).select(ID, "explanation")
+    return written.join(narrated, ID).join(flagged.select(ID, "p"), ID).select(
         ID,
-        "prompt",
+        "p",
+        "probability_text",
+        "factor_lines",
         F.coalesce("answer", "explanation").alias("explanation"),
-        F.when(F.col("answer").isNull(), "phrase_book").otherwise("language_model").alias("written_by"),
+        F.when(F.col("answer").isNull(), "phrase_book").otherwise("hosted_model").alias("written_by"),
     )
 
 

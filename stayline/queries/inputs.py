@@ -1,6 +1,6 @@
 """The input tables of one folder, and the tables that derive from them."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from stayline.domain import ID, LABEL, MAIN_MODEL, PANEL_KEY, SUBSCRIBER_KEY
 from stayline.operators import attributions, balancing, cleaning, features, merging, risk, sampling
-from stayline.plans.datasets import fit_preparation
+from stayline.plans.datasets import fit_preparation, run_balancing, run_selection
+from stayline.plans.fits import Presets, load_or_fit
 from stayline.plans.merge import PANEL
 from stayline.session import concurrently
 from stayline.sources.scratch import checkpoint
@@ -35,6 +36,14 @@ class Inputs:
         concurrently(self.spark, lambda name: workspace.write(name, tables[name], layouts.get(name, ())), tables)
         return workspace
 
+    def trained_workspace(self, models: Sequence[str], presets: Presets) -> Workspace:
+        """A temporary workspace in which the preparation and the named classifiers are saved."""
+        workspace = self.workspace("trained", {"train": self.train, "test": self.test})
+        run_selection(workspace, forest_trees=0)
+        run_balancing(workspace, compare=False)
+        load_or_fit(workspace, models, presets)
+        return workspace
+
     @cached_property
     def lifecycle(self) -> DataFrame:
         """`subscribers` without the demographics."""

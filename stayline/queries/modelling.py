@@ -1,15 +1,15 @@
 """Fitting, comparing, applying and explaining models.
 
-These queries are for a quick look, so they grow a fraction of the trees that the jobs grow by default.
-Results that depend on a tree count report it.
+By default every model has its full size. Within one application, a query that needs a classifier which another
+has already fitted on the same rows with the same settings loads that fit.
 """
 
-from dataclasses import replace
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayline.domain import ID
+from stayline.domain import ENSEMBLE_MEMBERS, ID
 from stayline.functions.values import union_all
 from stayline.models import importance, validation
 from stayline.models.classifiers import BOOSTING_PRESETS, TrainingSet, as_linear_model, fit_logistic
@@ -17,20 +17,16 @@ from stayline.models.linear import LinearModel, probability
 from stayline.models.trees import tree_models
 from stayline.operators.bounded import literal_frame
 from stayline.operators.ordering import top_ranked
-from stayline.operators.sampling import SAMPLE_SIZE
-from stayline.plans import datasets, reports, training, tuning
+from stayline.operators.sampling import N_FOLDS, SAMPLE_SIZE
+from stayline.plans import reports, training, tuning
+from stayline.plans.fits import Presets
 from stayline.queries.inputs import Inputs
 from stayline.sources.workspace import Workspace
 
-QUICK_FOREST_TREES = 30
-QUICK_PRESETS = {name: replace(settings, n_trees=10) for name, settings in BOOSTING_PRESETS.items()}
-QUICK_GRIDS = {name: {**grid, "n_trees": (2, 3, 5, 7)} for name, grid in validation.SEARCH_GRIDS.items()}
-QUICK_DRAWS = QUICK_FOLDS = 2
-
 STORED_LINEAR = "stored_linear"
 
 
-def forest_importance(spark: SparkSession, data_dir: str, n_trees: int = QUICK_FOREST_TREES) -> DataFrame:
+def forest_importance(spark: SparkSession, data_dir: str, n_trees: int = importance.FOREST_TREES) -> DataFrame:
     """The selected features by permutation and impurity importance in a class-balanced forest."""
     return importance.forest_importance(TrainingSet.of(Inputs(spark, data_dir).train_selected), n_trees)
 
@@ -53,34 +49,45 @@ def logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return literal_frame(spark, rows, "term string, coefficient double, n_train long")
 
 
-def tune_boosted_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A small random search over both boosted models, with the best settings refitted and tested."""
+def tune_boosted_models(
+    spark: SparkSession,
+    data_dir: str,
+    n_draws: int = validation.N_DRAWS,
+    n_folds: int = N_FOLDS,
+    grids: Mapping[str, validation.Grid] = validation.SEARCH_GRIDS,
+) -> DataFrame:
+    """A random search over both boosted models, with the best settings refitted and tested."""
     data = Inputs(spark, data_dir)
     workspace = data.workspace("tuning", {"train_selected": data.train_selected, "test_selected": data.test_selected})
-    return tuning.run_tuning(workspace, QUICK_DRAWS, QUICK_FOLDS, QUICK_GRIDS)
+    return tuning.run_tuning(workspace, n_draws, n_folds, grids)
+
+
+def short_boosted_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A trial of `tune_boosted_models`, whose 302 fits take hours: two draws, two folds and a tenth of the trees."""
+    grids = {name: {**grid, "n_trees": [n // 10 for n in grid["n_trees"]]} for name, grid in validation.SEARCH_GRIDS.items()}
+    return tune_boosted_models(spark, data_dir, n_draws=2, n_folds=2, grids=grids)
 
 
-def train_and_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save four classifiers on the balanced rows and return their metrics on the test rows."""
-    return training.run_training(_training_workspace(Inputs(spark, data_dir)), QUICK_PRESETS)
+def train_and_compare_models(spark: SparkSession, data_dir: str, presets: Presets = BOOSTING_PRESETS) -> DataFrame:
+    """Fit and save four classifiers on the balanced rows, always anew, and return their metrics on the test rows."""
+    return training.run_training(_training_workspace(Inputs(spark, data_dir)), presets, refit=True)
 
 
-def batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def trained_model_calibration(spark: SparkSession, data_dir: str, presets: Presets = BOOSTING_PRESETS) -> DataFrame:
+    """Store the four models' calibration on the test rows, and return it with their cheapest thresholds."""
+    return training.run_calibration(_training_workspace(Inputs(spark, data_dir)), presets).drop("settings")
+
+
+def batch_scoring(spark: SparkSession, data_dir: str, presets: Presets = BOOSTING_PRESETS) -> DataFrame:
     """Every active subscriber's score under the four models, after saving and loading them."""
     data = Inputs(spark, data_dir)
-    workspace = data.workspace("scoring", {"train": data.train, "test": data.test})
-    datasets.run_selection(workspace, forest_trees=0)
-    datasets.run_balancing(workspace, compare=False)
-    training.run_training(workspace, QUICK_PRESETS)
-    return training.run_scoring(workspace, data.split)
+    return training.run_scoring(data.trained_workspace(ENSEMBLE_MEMBERS, presets), data.split)
 
 
-def export_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_risk_report(spark: SparkSession, data_dir: str, presets: Presets = BOOSTING_PRESETS) -> DataFrame:
     """Write the retention team's report and return its customer records as read back."""
     data = Inputs(spark, data_dir)
-    sections = reports.run_risk_report(
-        _training_workspace(data), data.catalogue, data.table("phrase_book"), QUICK_PRESETS
-    )
+    sections = reports.run_risk_report(_training_workspace(data), data.catalogue, data.table("phrase_book"), presets)
     return top_ranked(sections["customers"], [], [F.desc("p"), ID], SAMPLE_SIZE).select(
         ID,
         "rank",
@@ -93,10 +100,10 @@ def export_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def export_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_model_comparison(spark: SparkSession, data_dir: str, presets: Presets = BOOSTING_PRESETS) -> DataFrame:
     """Write the model comparison report and return its customer records, one row per model, as read back."""
     data = Inputs(spark, data_dir)
-    sections = reports.run_comparison_report(_training_workspace(data), data.catalogue, QUICK_PRESETS)
+    sections = reports.run_comparison_report(_training_workspace(data), data.catalogue, presets)
     predictions = sections["customers"].select("*", F.explode("predictions").alias("model", "prediction"))
     return predictions.select(
         ID,

@@ -1,5 +1,7 @@
 """Audits of the raw sources, and their cleaning and merging."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -8,20 +10,17 @@ from stayline.domain import ID, PERIOD
 from stayline.functions.values import union_all
 from stayline.operators import audit, cleaning, merging
 from stayline.plans.audit import run_audit
-from stayline.plans.figures import report
+from stayline.plans.figures import report, report_table
 from stayline.plans.merge import CLEANERS, PANEL, SUBSCRIBERS, MergedTable
 from stayline.sources.schemas import RAW_KEYS
 from stayline.sources.scratch import checkpoint
 from stayline.sources.tables import read_raw_tables, read_table
 from stayline.sources.workspace import Workspace
 
-# A log line names at most this many labels or keys. `raw_labels` and `repeated_keys` list them all.
-LOGGED_EXAMPLES = 20
-
 
 def audit_raw_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole audit and return its long report."""
-    return run_audit(data_dir, Workspace.temporary(spark, "audit"))
+    return run_audit(read_raw_tables(spark, data_dir), Workspace.temporary(spark, "audit"))
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,10 +38,9 @@ def raw_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.raw_labels(read_table(spark, data_dir, "churn_status"))
 
 
-def label_date_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each raw date column is filled for churners and for stayers. Logs the raw labels."""
-    commonest = raw_labels(spark, data_dir).orderBy(F.desc("n_rows"), "churn").take(LOGGED_EXAMPLES)
-    report("raw churn labels", {repr(row.churn): row.n_rows for row in commonest})
+def label_date_audit(spark: SparkSession, data_dir: str, reports: Workspace | None = None) -> DataFrame:
+    """How often each raw date column is filled for churners and for stayers. All raw labels go to `reports`."""
+    report_table(reports or Workspace.temporary(spark, "reports"), "raw_labels", raw_labels(spark, data_dir))
     return audit.label_date_audit(read_table(spark, data_dir, "churn_status"))
 
 
@@ -105,14 +103,18 @@ def clean_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_bundles(read_table(spark, data_dir, "data_bundle"))
 
 
-def subscriber_static(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """One validated row per subscriber. Logs the repeated keys, or stops on them if `strict`."""
-    return _merge_and_report(spark, data_dir, SUBSCRIBERS, strict)
+def subscriber_static(
+    spark: SparkSession, data_dir: str, strict: bool = False, reports: Workspace | None = None
+) -> DataFrame:
+    """One validated row per subscriber. All repeated keys go to `reports`, or stop the query if `strict`."""
+    return _merge_and_report(spark, data_dir, SUBSCRIBERS, strict, reports)
 
 
-def monthly_usage(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """One validated row per subscriber and month. Logs the repeated keys, or stops on them if `strict`."""
-    return _merge_and_report(spark, data_dir, PANEL, strict)
+def monthly_usage(
+    spark: SparkSession, data_dir: str, strict: bool = False, reports: Workspace | None = None
+) -> DataFrame:
+    """One validated row per subscriber and month. All repeated keys go to `reports`, or stop the query if `strict`."""
+    return _merge_and_report(spark, data_dir, PANEL, strict, reports)
 
 
 def repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,10 +141,12 @@ def _repeats(matched: DataFrame, table: MergedTable) -> DataFrame:
     )
 
 
-def _merge_and_report(spark: SparkSession, data_dir: str, table: MergedTable, strict: bool) -> DataFrame:
+def _merge_and_report(
+    spark: SparkSession, data_dir: str, table: MergedTable, strict: bool, reports: Workspace | None
+) -> DataFrame:
     matched = checkpoint(_match(spark, data_dir, table))
     if strict:
         merging.refuse_repeated_keys(matched, table.key)
-    for repeat in _repeats(matched, table).orderBy(F.desc("n_rows"), *table.key).take(LOGGED_EXAMPLES):
-        report(f"repeated key of {table.name}", repeat.asDict())
+    workspace = reports or Workspace.temporary(spark, "reports")
+    report_table(workspace, f"repeated_keys/{table.name}", _repeats(matched, table), logging.WARNING)
     return merging.kept_rows(matched)

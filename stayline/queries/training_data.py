@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 
 from stayline.domain import ID, LABEL, SPLIT
 from stayline.models.encoding import DesignEncoder
+from stayline.models.importance import FOREST_TREES
 from stayline.models.preparation import Preparation
 from stayline.models.terms import numeric_features, text_features
-from stayline.operators import features, sampling
+from stayline.operators import features, redundancy, sampling
 from stayline.operators.balancing import minority_rows
 from stayline.operators.neighbours import APPROXIMATE_REACH, nearest_neighbours
 from stayline.plans import datasets
 from stayline.plans.figures import report
 from stayline.plans.merge import PANEL, SUBSCRIBERS
 from stayline.queries.inputs import Inputs
-from stayline.queries.modelling import QUICK_FOREST_TREES
 
 BACKFILL = tuple(features.SnapshotSpec(date(2024, month, 1), window_days=180) for month in (10, 11, 12))
 
@@ -85,12 +85,19 @@ def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepared.select(ID, SPLIT, *prepared.drop(ID, SPLIT).columns)
 
 
-def select_features(spark: SparkSession, data_dir: str, forest_trees: int = QUICK_FOREST_TREES) -> DataFrame:
+def select_features(spark: SparkSession, data_dir: str, forest_trees: int = FOREST_TREES) -> DataFrame:
     """Store the selected train and test tables and the importances, and return each feature's fate."""
     data = Inputs(spark, data_dir)
     return datasets.run_selection(data.workspace("selection", {"train": data.train, "test": data.test}), forest_trees)
 
 
+def feature_redundancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each numeric feature's variance inflation and closest partner by rank, on the filled train rows."""
+    train = Inputs(spark, data_dir).train
+    prepared = Preparation().fit(train).transform(train)
+    return redundancy.feature_redundancy(prepared, numeric_features(prepared))
+
+
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standardised and one-hot encoded inputs of the linear models, one row per subscriber and term."""
     data = Inputs(spark, data_dir)

@@ -1,6 +1,8 @@
-"""CSV deliveries of the four raw sources: `<name>.csv` is one file or a folder of files."""
+"""CSV deliveries of the four raw sources, each one file or a folder of files."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from pyspark.sql.types import IntegralType, StructField, StructType
 
 from stayline.errors import SourceError
 from stayline.functions.values import quoted, with_plain_nulls
+from stayline.operators.bounded import collect_bounded
 from stayline.session import concurrently
 from stayline.sources import files
 from stayline.sources.schemas import RAW_SOURCES, SCHEMAS, TEXT, struct_of
@@ -22,43 +25,81 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# The sources with free text, in which a quoted value may span lines.
+FREE_TEXT_SOURCES = ("churn_status", "sociodemo")
+MAX_MULTILINE_FILES = 100_000
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """The path of each raw source, and which of them may hold line breaks inside quoted values."""
+
+    paths: Mapping[str, str]
+    multiline: Sequence[str] = FREE_TEXT_SOURCES
+
+    @classmethod
+    def in_folder(cls, folder: str, multiline: Sequence[str] = FREE_TEXT_SOURCES) -> Self:
+        """The sources as `<name>.csv` in one folder."""
+        return cls({name: f"{folder}/{name}.csv" for name in RAW_SOURCES}, multiline)
+
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        """One source under its declared schema."""
+        if name not in self.paths:
+            raise SourceError(f"No path was given for the source {name}")
+        return read_csv(spark, self.paths[name], SCHEMAS[name], name in self.multiline)
+
 
 def write_csv(frame: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write rows as UTF-8 CSV files with a header, one file per partition."""
     frame.write.mode(mode).options(**CSV_DIALECT, lineSep="\n").csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool = True) -> DataFrame:
     """Read CSV under a declared schema; empty text and NaN become null.
 
     Columns are matched by header name in any order or case, and undeclared ones follow as text. A
     missing path or column stops the read, as does a value that does not fit its type.
+
+    A file with a line break inside a quoted value cannot be split between tasks. With `multiline`, one extra scan
+    finds those files, and all others are still split. Without it, such a row is malformed and stops the read.
     """
     if not files.exists(spark, path):
         raise SourceError(f"No source at {path}")
-    options = {**CSV_DIALECT, **_line_options(spark, path), "mode": "FAILFAST", "enforceSchema": False}
+    line_end = _line_end(spark, path)
+    options = {**CSV_DIALECT, **line_end, "mode": "FAILFAST", "enforceSchema": False}
     header = spark.read.options(**options).csv(path).columns
 
     spelling = {name.lower(): name for name in header}
     if absent := [name for name in schema.names if name.lower() not in spelling]:
         raise SourceError(f"{path} lacks the required columns {absent}")
     typed = [_as_declared(spelling.pop(field.name.lower()), field) for field in schema]
-    texts = spark.read.schema(struct_of(**dict.fromkeys(header, TEXT))).options(**options).csv(path)
-    return with_plain_nulls(texts.select(*typed, *map(quoted, spelling.values())))
 
+    def texts(whole_files: bool) -> DataFrame:
+        reader = spark.read.schema(struct_of(**dict.fromkeys(header, TEXT)))
+        return reader.options(**options, multiLine=whole_files).csv(path)
 
-def read_delivery(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The four raw sources of a delivery folder, by name."""
+    rows = texts(False)
+    if multiline and (unsplittable := _multiline_files(spark, path, line_end)):
+        is_listed = F.col("_metadata.file_path").isin(unsplittable)
+        rows = rows.where(~is_listed).union(texts(True).where(is_listed))
+    return with_plain_nulls(rows.select(*typed, *map(quoted, spelling.values())))
 
-    def read(name: str) -> DataFrame:
-        return read_csv(spark, f"{folder}/{name}.csv", SCHEMAS[name])
 
-    return dict(zip(RAW_SOURCES, concurrently(spark, read, RAW_SOURCES)))
+def read_delivery(spark: SparkSession, delivery: Delivery) -> dict[str, DataFrame]:
+    """The four raw sources, by name."""
+    return dict(zip(RAW_SOURCES, concurrently(spark, lambda name: delivery.read(spark, name), RAW_SOURCES)))
 
 
-def write_delivery(spark: SparkSession, sources: Mapping[str, DataFrame], folder: str) -> None:
-    """Export tables as a delivery folder that `read_delivery` reads back unchanged. Never overwrites."""
-    concurrently(spark, lambda name: write_csv(sources[name], f"{folder}/{name}.csv"), sources)
+def write_delivery(spark: SparkSession, sources: Mapping[str, DataFrame], folder: str) -> Delivery:
+    """Export tables as a delivery that `read_delivery` reads back unchanged. Never overwrites."""
+
+    def export(name: str) -> bool:
+        write_csv(sources[name], f"{folder}/{name}.csv")
+        texts = [quoted(column) for column, kind in sources[name].dtypes if kind == "string"]
+        return not sources[name].where(F.concat_ws("", *texts).rlike(r"[\n\r]")).isEmpty()
+
+    has_breaks = concurrently(spark, export, sources)
+    return Delivery.in_folder(folder, tuple(name for name, is_multiline in zip(sources, has_breaks) if is_multiline))
 
 
 def _as_declared(name: str, field: StructField) -> Column:
@@ -75,14 +116,14 @@ def _as_declared(name: str, field: StructField) -> Column:
     return F.when(text.isNotNull(), F.coalesce(plain.try_cast(field.dataType), complaint)).alias(field.name)
 
 
-def _line_options(spark: SparkSession, path: str) -> dict[str, object]:
-    """How the files end their lines, and whether a value spans several.
-
-    Only a quoted line break, which leaves a line with an odd number of quotes, keeps Spark from splitting
-    a large file between tasks. Naming the line end keeps carriage returns inside quotes intact; files that
-    end their lines with one are left to Spark's own detection.
-    """
+def _line_end(spark: SparkSession, path: str) -> dict[str, str]:
+    """Naming the line end keeps carriage returns inside quotes intact; files that end lines with one are left to Spark."""
     first_line = spark.read.text(path, lineSep="\n").first()
-    line_end = {"lineSep": "\n"} if first_line is not None and "\r" not in first_line.value else {}
+    return {"lineSep": "\n"} if first_line is not None and "\r" not in first_line.value else {}
+
+
+def _multiline_files(spark: SparkSession, path: str, line_end: Mapping[str, str]) -> list[str]:
+    """The files with a quoted line break, which leaves a line with an odd number of quotes."""
     quoting = spark.read.options(**line_end).text(path).where(F.col("value").contains('"'))
-    return {**line_end, "multiLine": not quoting.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()}
+    broken = quoting.where(F.regexp_count("value", F.lit('"')) % 2 == 1).select("_metadata.file_path").distinct()
+    return [row.file_path for row in collect_bounded(broken, MAX_MULTILINE_FILES, "files with quoted line breaks")]

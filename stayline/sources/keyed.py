@@ -1,69 +1,111 @@
-"""Upserts into a plain Parquet table."""
+"""Upserts into plain Parquet, at a cost that follows the batch and not the table."""
 
-from collections.abc import Callable, Sequence
+import itertools
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayline.sources.scratch import checkpoint
+from stayline.errors import SourceError
+from stayline.functions.values import union_all
+from stayline.operators.bounded import rows_with_keys
 from stayline.sources.workspace import Workspace
 
-BUCKET = "bucket"
-DEFAULT_BUCKETS = 256
+VERSION = "_version"
+MAX_DELTAS = 16
+
+# Deltas are merged with each other until they hold this share of the base's rows, and then into the base.
+REWRITE_SHARE = 0.25
+
+
+class Part(NamedTuple):
+    """One write: the folder that it took, the last upsert that it includes, and its number of rows."""
+
+    slot: int
+    version: int
+    n_rows: int
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, partitioned by a hash of the key and written by one job at a time.
+    """A table with one row per non-null key, written by one job at a time.
 
-    An upsert rewrites only the buckets that it touches. Their new content is stored beside the table first,
-    so an upsert that stops while swapping them in is completed by the next one. The number of buckets is
-    fixed when the table is created.
+    It consists of a base and a few deltas, each sorted by key. An upsert adds one delta, and reading resolves the keys
+    that occur in deltas: the row that is greatest in the `precedence` columns wins, then that of the later upsert.
+
+    A write counts once the manifest lists it, and goes to a folder that the manifest does not list. So readers never
+    see half of one, and a stopped upsert leaves nothing to repair. Folders of merged parts are used again.
     """
 
     workspace: Workspace
     name: str
     key: Sequence[str]
-    n_buckets: int = DEFAULT_BUCKETS
+    precedence: Sequence[str] = ()
+    max_deltas: int = MAX_DELTAS
 
-    def exists(self) -> bool:
-        """Whether a first upsert has finished."""
-        return self.workspace.has(self.name)
+    def version(self) -> int:
+        """The number of finished upserts."""
+        return max((part.version for part in self._manifest()[1]), default=0)
 
     def read(self) -> DataFrame:
-        """All stored rows."""
-        return self.workspace.read(self.name).drop(BUCKET)
-
-    def read_buckets(self, buckets: Sequence[int]) -> DataFrame:
-        """The rows of some buckets, with their bucket number."""
-        return self.workspace.read(self.name).where(F.col(BUCKET).isin(*buckets))
-
-    def upsert(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame] | None = None) -> list[int]:
-        """Merge in rows with unique keys, and return the buckets that were rewritten.
-
-        A new row replaces the stored one, unless `resolve` is given: it receives stored and new rows
-        together and returns one row per key.
-        """
-        note, staged = f"{self.name}_upsert/state.json", f"{self.name}_upsert/rows"
-        state = self.workspace.read_note(note) or {"n_buckets": self.n_buckets, "is_swapping": False}
-
-        def swap_in() -> None:
-            self.workspace.write_note(note, {**state, "is_swapping": True})
-            self.workspace.replace_partitions(self.name, self.workspace.read(staged), [BUCKET])
-            self.workspace.write_note(note, {**state, "is_swapping": False})
-
-        if state["is_swapping"]:
-            swap_in()
-        bucket = F.pmod(F.xxhash64(*self.key), F.lit(state["n_buckets"])).cast("int")
-        merged = incoming = checkpoint(rows)
-        touched = sorted(row[0] for row in incoming.select(bucket).distinct().collect())
-        if self.exists():
-            stored = self.read_buckets(touched).drop(BUCKET)
-            if resolve:
-                merged = resolve(stored.unionByName(incoming))
-            else:
-                merged = stored.join(incoming, list(self.key), "left_anti").unionByName(incoming)
-        self.workspace.write(staged, merged.withColumn(BUCKET, bucket))
-        swap_in()
-        return touched
+        """All current rows."""
+        base, *deltas = map(self._rows, self._parts())
+        if not deltas:
+            return base.drop(VERSION)
+        recent, key = union_all(deltas), list(self.key)
+        contested = self._resolved(base.join(recent, key, "left_semi").unionByName(recent))
+        return base.join(recent, key, "left_anti").unionByName(contested).select(base.drop(VERSION).columns)
+
+    def changes_since(self, version: int) -> tuple[DataFrame, DataFrame] | None:
+        """The former and the current rows of the keys upserted after `version`; None if that is merged away."""
+        parts = self._parts()
+        if version not in [part.version for part in parts]:
+            return None
+        earlier = union_all(self._rows(part) for part in parts if part.version <= version)
+        recent = union_all([earlier.limit(0), *(self._rows(part) for part in parts if part.version > version)])
+        former = self._resolved(rows_with_keys(earlier, recent, self.key))
+        return former.drop(VERSION), self._resolved(former.unionByName(recent)).drop(VERSION)
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Add rows with unique keys. The first upsert makes the base."""
+        if len(self._manifest()[1]) > self.max_deltas:
+            base, *deltas = self._parts()
+            is_worth_rewriting = sum(delta.n_rows for delta in deltas) >= REWRITE_SHARE * base.n_rows
+            self._merge_parts(n_kept=0 if is_worth_rewriting else 1)
+        version = self.version() + 1
+        self._commit(self._manifest()[1], rows.withColumn(VERSION, F.lit(version).cast("bigint")), version)
+
+    def compact(self) -> None:
+        """Rewrite the table as a base without deltas."""
+        self._merge_parts(n_kept=0)
+
+    def _merge_parts(self, n_kept: int) -> None:
+        parts = self._parts()
+        self._commit(parts[:n_kept], self._resolved(union_all(map(self._rows, parts[n_kept:]))), parts[-1].version)
+
+    def _commit(self, kept: list[Part], rows: DataFrame, version: int) -> None:
+        number, listed = self._manifest()
+        slot = next(slot for slot in itertools.count() if slot not in [part.slot for part in listed])
+        n_rows = self.workspace.write(f"{self.name}/part_{slot}", rows.orderBy(*self.key)).count()
+        # Two manifest files take turns, so that the last one stays whole while the next is written.
+        manifest = {"number": number + 1, "parts": [*kept, Part(slot, version, n_rows)]}
+        self.workspace.write_note(f"{self.name}/manifest_{number % 2}.json", manifest)
+
+    def _manifest(self) -> tuple[int, list[Part]]:
+        notes = filter(None, (self.workspace.read_note(f"{self.name}/manifest_{turn}.json") for turn in (0, 1)))
+        return max(((note["number"], [Part(*part) for part in note["parts"]]) for note in notes), default=(0, []))
+
+    def _parts(self) -> list[Part]:
+        if parts := self._manifest()[1]:
+            return parts
+        raise SourceError(f"No table at {self.workspace.path(self.name)}; run the job that writes it first.")
+
+    def _rows(self, part: Part) -> DataFrame:
+        return self.workspace.read(f"{self.name}/part_{part.slot}")
+
+    def _resolved(self, rows: DataFrame) -> DataFrame:
+        order = dict.fromkeys([*self.precedence, VERSION, *rows.drop(*self.key).columns])
+        winners = rows.groupBy(*self.key).agg(F.max(F.struct(*order)).alias("winner"))
+        return winners.select(*self.key, "winner.*").select(rows.columns)

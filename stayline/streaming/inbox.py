@@ -9,6 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 from stayline.sources.schemas import SCHEMAS
 from stayline.sources.workspace import Workspace
 
+# State grows with the subscribers, so it is kept on disk and not on the heap, unless the session names another store.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -33,4 +41,13 @@ class Inbox:
         """Pass each batch of new or changed rows to `store`, which must be safe to repeat for one batch."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode("update").option("checkpointLocation", workspace.path(f"progress/{job}"))
-        return writer.foreachBatch(store).trigger(**trigger).start()
+        # A query copies the session's settings as it starts, so they are changed only for that moment.
+        settings = workspace.spark.conf
+        unset = [name for name in STATE_SETTINGS if settings.get(name, None) is None]
+        try:
+            for name in unset:
+                settings.set(name, STATE_SETTINGS[name])
+            return writer.foreachBatch(store).trigger(**trigger).start()
+        finally:
+            for name in unset:
+                settings.unset(name)

@@ -4,47 +4,61 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stayline.functions.values import indicator, union_all
 from stayline.operators.risk import latest_scores, with_risk_tiers
-from stayline.sources.keyed import BUCKET, KeyedTable
+from stayline.sources.keyed import KeyedTable
 from stayline.sources.workspace import Workspace
 from stayline.streaming.inbox import Inbox
 
 COUNTS = "risk_tier_counts"
+COUNTED_NOTE = f"{COUNTS}/counted.json"
 
+# Scores are summed as decimals, so that taking one out again leaves no rounding error behind.
+EXACT_SUM = "decimal(38, 18)"
 
-def start_risk_tiers(inbox: Inbox, scores: KeyedTable) -> StreamingQuery:
-    """Upsert arriving rows of the score log into the current `scores`, and keep the tier counts in step.
 
-    The stored table is the job's only state. Counts are kept per bucket of that table and recounted for
-    the buckets that a batch touched, so nothing is ever added twice or has to be subtracted.
-    """
-    workspace = scores.workspace
+def start_risk_tiers(inbox: Inbox, scores: KeyedTable) -> StreamingQuery:
+    """Upsert arriving rows of the score log into the current `scores`, and keep the tier counts in step."""
 
     def store(batch: DataFrame, _: int) -> None:
-        touched = scores.upsert(latest_scores(batch), resolve=latest_scores)
-        changed = scores.read_buckets(touched) if workspace.has(COUNTS) else workspace.read(scores.name)
-        counts = (
-            with_risk_tiers(changed)
-            .groupBy("model", "risk_tier", BUCKET)
-            .agg(
-                F.count("*").alias("n_subscribers"),
-                F.count_if("is_flagged").alias("n_flagged"),
-                F.sum("p").alias("sum_p"),
-            )
-        )
-        workspace.replace_partitions(COUNTS, counts, [BUCKET])
-
-    return inbox.start(inbox.read(workspace.spark, "backtest_scores"), workspace, "risk_tiers", store)
+        scores.upsert(latest_scores(batch))
+        update_counts(scores)
+
+    return inbox.start(inbox.read(scores.workspace.spark, "backtest_scores"), scores.workspace, "risk_tiers", store)
+
+
+def update_counts(scores: KeyedTable) -> None:
+    """Bring the counts up to the table's version: take out the former rows of changed keys and add their new ones.
+
+    The counts note which version they stand for, so a repeated batch or another job's upsert is counted once. Only
+    if that version is unknown is the whole table counted. Two folders take turns, which keeps one readable.
+    """
+    workspace, version = scores.workspace, scores.version()
+    counted = workspace.read_note(COUNTED_NOTE) or {"version": 0, "turn": 0}
+    if changes := scores.changes_since(counted["version"]):
+        entries = union_all([_stored_counts(workspace), *map(_entries, changes, (-1, 1))])
+    else:
+        entries = _entries(scores.read(), 1)
+    totals = entries.groupBy("model", "risk_tier").agg(*[F.sum(name).alias(name) for name in entries.columns[2:]])
+    workspace.write(f"{COUNTS}/turn_{1 - counted['turn']}", totals.where("n_subscribers > 0"))
+    workspace.write_note(COUNTED_NOTE, {"version": version, "turn": 1 - counted["turn"]})
 
 
 def tier_counts(workspace: Workspace) -> DataFrame:
     """The present size, number flagged and mean score of every model's non-empty tiers."""
-    return (
-        workspace.read(COUNTS)
-        .groupBy("model", "risk_tier")
-        .agg(
-            F.sum("n_subscribers").alias("n_subscribers"),
-            F.sum("n_flagged").alias("n_flagged"),
-            (F.sum("sum_p") / F.sum("n_subscribers")).alias("mean_p"),
-        )
+    mean_p = F.col("sum_p").cast("double") / F.col("n_subscribers")
+    return _stored_counts(workspace).withColumn("mean_p", mean_p).drop("sum_p")
+
+
+def _stored_counts(workspace: Workspace) -> DataFrame:
+    return workspace.read(f"{COUNTS}/turn_{(workspace.read_note(COUNTED_NOTE) or {}).get('turn')}")
+
+
+def _entries(scores: DataFrame, sign: int) -> DataFrame:
+    return with_risk_tiers(scores).select(
+        "model",
+        "risk_tier",
+        F.lit(sign).alias("n_subscribers"),
+        (sign * indicator(F.col("is_flagged"))).alias("n_flagged"),
+        (sign * F.col("p")).cast(EXACT_SUM).alias("sum_p"),
     )

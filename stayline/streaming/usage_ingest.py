@@ -1,7 +1,5 @@
 """Cleaning usage files as they arrive."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stayline.domain import CALL_MINUTES, DATA_VOLUME, ID, PERIOD
 from stayline.functions.values import add_up, indicator
 from stayline.operators.cleaning import clean_usage, exceeds_limit
-from stayline.session import together
+from stayline.session import concurrently
 from stayline.sources.workspace import Workspace
 from stayline.streaming.inbox import Inbox
 
@@ -21,8 +19,8 @@ QUALITY_FIGURES = ("n_stored", "n_quarantined", "n_minutes_nulled", "n_volume_nu
 def start_usage_ingest(inbox: Inbox, workspace: Workspace) -> StreamingQuery:
     """Append cleaned usage rows to a table, set aside those without a valid key, and count both.
 
-    Every batch owns one partition of each output. A batch that is repeated after a failure replaces its
-    partitions, so each row is stored exactly once.
+    Every batch owns one partition of each output, and its stored rows are partitioned further by month. A batch
+    that is repeated after a failure replaces its partitions, so each row is stored exactly once.
     """
     nulled = {
         "n_minutes_nulled": add_up(indicator(exceeds_limit(name)) for name in CALL_MINUTES),
@@ -35,7 +33,7 @@ def start_usage_ingest(inbox: Inbox, workspace: Workspace) -> StreamingQuery:
     is_valid = F.col("reason").isNull()
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        counts = batch.groupBy(PERIOD).agg(
+        counts = batch.persist().groupBy(PERIOD).agg(
             F.count_if(is_valid).alias("n_stored"),
             F.count_if(~is_valid).alias("n_quarantined"),
             *[F.sum(F.when(is_valid, F.col(name))).alias(name) for name in nulled],
@@ -47,12 +45,15 @@ def start_usage_ingest(inbox: Inbox, workspace: Workspace) -> StreamingQuery:
             QUARANTINE: rows.where(~is_valid),
             COUNTS: counts.fillna(0),
         }
-        stamp = F.lit(batch_no).cast("bigint")
-        writes = [
-            partial(workspace.write_partition, name, output.withColumn(BATCH, stamp), BATCH, batch_no)
-            for name, output in outputs.items()
-        ]
-        together(workspace.spark, *writes)
+
+        def write(name: str) -> None:
+            stamped = outputs[name].withColumn(BATCH, F.lit(batch_no).cast("bigint"))
+            workspace.write_partition(name, stamped, BATCH, batch_no, [PERIOD] if name == STORED else [])
+
+        try:
+            concurrently(workspace.spark, write, outputs)
+        finally:
+            batch.unpersist()
 
     return inbox.start(cleaned.withColumn("reason", reason), workspace, "usage_ingest", store)
 

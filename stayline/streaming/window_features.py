@@ -1,6 +1,7 @@
 """Observation-window features that stay current while usage rows arrive late, twice or restated."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stayline.domain import BUNDLE_REVENUE, ID, PANEL_KEY, PERIOD, SUBSCRIBER_KEY, USAGE_MEASURES
 from stayline.functions.values import record
-from stayline.operators.bounded import checked_broadcast
+from stayline.operators.bounded import rows_with_keys
 from stayline.operators.cleaning import clean_usage
 from stayline.operators.features import (
     WINDOW_FEATURES,
@@ -18,8 +19,7 @@ from stayline.operators.features import (
     window_features,
 )
 from stayline.operators.merging import fingerprint, one_per_key
-from stayline.session import concurrently
-from stayline.sources.keyed import DEFAULT_BUCKETS, KeyedTable
+from stayline.sources.keyed import KeyedTable
 from stayline.sources.scratch import checkpoint
 from stayline.sources.workspace import Workspace
 from stayline.streaming.inbox import Inbox
@@ -27,9 +27,9 @@ from stayline.streaming.inbox import Inbox
 STREAMED_MEASURES = tuple(dict.fromkeys(measure for measure, _ in WINDOW_STATISTICS if measure != BUNDLE_REVENUE))
 
 
-def feature_table(workspace: Workspace, spec: SnapshotSpec, n_buckets: int = DEFAULT_BUCKETS) -> KeyedTable:
+def feature_table(workspace: Workspace, spec: SnapshotSpec) -> KeyedTable:
     """The stored features of one observation window, one row per active subscriber."""
-    return KeyedTable(workspace, f"window_features/{spec.day}_{spec.window_days}d", SUBSCRIBER_KEY, n_buckets)
+    return KeyedTable(workspace, f"window_features/{spec.day}_{spec.window_days}d", SUBSCRIBER_KEY)
 
 
 def start_window_features(
@@ -44,9 +44,13 @@ def start_window_features(
     if not spec.months:
         raise ValueError("No month starts within the observation window, so there is nothing to stream")
     spark = table.workspace.spark
-    static = (active_population(subscribers, spec).select(ID), one_per_key(bundles.where(spec.in_window()), PANEL_KEY))
-    population, revenue = concurrently(spark, checkpoint, static)
-    if not table.exists():
+    static = {
+        "population": active_population(subscribers, spec).select(ID),
+        "revenue": one_per_key(bundles.where(spec.in_window()), PANEL_KEY),
+    }
+    staging = Workspace.temporary(spark, "static")
+    population, revenue = staging.write_all("sorted", {name: partial(static[name].orderBy, ID) for name in static}).values()
+    if not table.version():
         zeros = {
             name: F.lit(0).cast("bigint" if name == "n_periods_observed" else "double") for name in WINDOW_FEATURES
         }
@@ -59,9 +63,7 @@ def start_window_features(
     def store(batch: DataFrame, _: int) -> None:
         changed = checkpoint(batch)
         kept = changed.select(ID, F.inline("months")).where("is_consistent")
-        # For a small batch this narrows the static tables while they are scanned, before any shuffle.
-        ids = checked_broadcast(changed.select(ID)) or changed.select(ID)
-        members, purchases = (rows.join(ids, ID, "left_semi") for rows in (population, revenue))
+        members, purchases = (rows_with_keys(rows, changed, [ID]) for rows in (population, revenue))
         panel = kept.join(purchases, list(PANEL_KEY), "left").fillna({BUNDLE_REVENUE: 0.0})
         table.upsert(window_features(members, panel, spec))
 
