@@ -6,6 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from stayline.operators import bounded
 from stayline.queries.inputs import Inputs
 from stayline.session import build_session
 from stayline.sources.workspace import Workspace
@@ -14,12 +15,13 @@ pytest.register_assert_rewrite("tests.support")
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     # A zone with daylight saving time shows up any dependence on the session's zone. Tasks get a second
     # attempt, as they do on a cluster.
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "3g",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -62,3 +64,12 @@ def many_partitions(spark: SparkSession) -> Iterator[None]:
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     yield
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.fixture
+def no_broadcasts(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Plan joins as for tables that are too large to broadcast."""
+    monkeypatch.setattr(bounded, "MAX_BROADCAST_BYTES", -1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -13,7 +13,7 @@ from pyspark import TaskContext
 from stayline.errors import ValidationError
 from stayline.functions.space import Cells
 from stayline.models import validation
-from stayline.operators import balancing
+from stayline.operators import balancing, neighbours
 from stayline.operators.bounded import literal_frame
 from stayline.operators.neighbours import APPROXIMATE_REACH, nearest_neighbours
 from stayline.queries import modelling, training_data
@@ -61,6 +61,19 @@ def test_the_search_is_exact(spark, n_rows, cell_rows):
     assert_same_rows(found, all_pairs_neighbours(rows))
 
 
+def test_regions_that_prove_too_full_are_dealt_into_several_cells(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "MAX_REGIONS", 2)
+    rows, search_home = awkward_rows(1_500), neighbours._search_home
+
+    def bounded_search(home, *arguments):
+        if home.num_rows > 200:
+            raise MemoryError
+        return search_home(home, *arguments)
+
+    monkeypatch.setattr(neighbours, "_search_home", bounded_search)
+    assert_same_rows(nearest_neighbours(as_frame(spark, rows), cell_rows=100), all_pairs_neighbours(rows))
+
+
 def test_a_partly_missing_feature_is_refused(spark):
     with pytest.raises(ValidationError, match="fill them"):
         nearest_neighbours(literal_frame(spark, [(1, 1.0), (2, None)], "subscriber_id long, x double"))
@@ -161,6 +174,19 @@ def test_no_held_out_row_shapes_its_fold(spark):
     assert sorted(seen, key=str) == [({0.0}, {0: 25, 1: 25}), ({1.0}, {0: 25, 1: 25})]
 
 
+def test_the_approximate_reach_applies_in_every_fold(spark, monkeypatch):
+    shares = []
+
+    def recorded(rows, k, reach_share, seed):
+        shares.append(reach_share)
+        return nearest_neighbours(rows, k, reach_share, seed)
+
+    monkeypatch.setattr(balancing, "nearest_neighbours", recorded)
+    rows = spark.range(60).selectExpr("id as subscriber_id", "id as x", "int(id % 6 = 0) as label")
+    validation.balancing_comparison(rows, n_folds=2, reach_share=APPROXIMATE_REACH)
+    assert shares == [APPROXIMATE_REACH] * 2
+
+
 def test_oversampling_raises_the_recall_of_the_probe(spark, data):
     found = by_key(modelling.balancing_comparison(spark, data.data_dir), "method")
     assert found["smotenc"].recall > found["none"].recall

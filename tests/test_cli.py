@@ -6,9 +6,12 @@ import shutil
 import pytest
 
 from stayline import cli
+from stayline.operators.features import SnapshotSpec
 from stayline.sources.delivery import write_delivery
+from stayline.sources.schemas import RAW_SOURCES
 from stayline.sources.tables import read_raw_tables
 from stayline.streaming.risk_tiers import tier_counts
+from stayline.streaming.window_features import feature_table
 from tests.support import assert_same_rows, sql_result
 
 
@@ -67,6 +70,12 @@ def test_modelling(run, workspace, delivery, tables, tmp_path):
     for report in ("risk-report", "comparison-report"):
         run(report, "--wording", tables, "--sample-size", 7)
         assert workspace.read_json(f"{report.replace('-', '_')}/customers").count() == 7
+    run("calibrate")
+    named = [part for name in RAW_SOURCES for part in ("--source", name, f"{delivery}/{name}.csv")]
+    run("risk-list", "--model", workspace.root, "--scoring-date", "2025-02-01", *named[3:], status=1)
+    run("risk-list", "--model", workspace.root, "--scoring-date", "2025-02-01", *named)
+    for name in ("model_calibration/summary", "risk_lists/2025-02-01/risk_list"):
+        assert workspace.read(name).selectExpr("max(n_trees)").first()[0] == 2
 
 
 def test_keeping_tables_current(run, workspace, delivery, tables, tmp_path):
@@ -78,11 +87,11 @@ def test_keeping_tables_current(run, workspace, delivery, tables, tmp_path):
     run("stream-usage", "--inbox", tmp_path / "monthly_agg")
 
     run("merge", "--delivery", delivery)
-    run("stream-features", "--inbox", tmp_path / "monthly_agg", "--delivery", delivery, "--buckets", 2)
-    features = workspace.read("window_features/2024-12-01_90d").drop("bucket")
+    run("stream-features", "--inbox", tmp_path / "monthly_agg", "--delivery", delivery)
+    features = feature_table(workspace, SnapshotSpec()).read()
     assert_same_rows(features, sql_result("window_features", tables))
 
-    run("upsert-scores", "--log", tmp_path / "backtest_scores", "--delivery-no", 1, "--buckets", 2)
+    run("upsert-scores", "--log", tmp_path / "backtest_scores", "--delivery-no", 1)
     run("stream-tiers", "--inbox", tmp_path / "backtest_scores")
     n_counted = sum(row.n_subscribers for row in tier_counts(workspace).collect())
     assert n_counted == sql_result("current_scores", tables).num_rows

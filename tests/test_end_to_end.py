@@ -1,18 +1,24 @@
 """From CSV files to both reports: resuming, tuning and scoring."""
 
 import json
+import logging
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stayline.errors import SourceError, ValidationError
+from stayline.errors import ModelError, SourceError, ValidationError
 from stayline.models.classifiers import BOOSTING_PRESETS
 from stayline.operators import evaluation
-from stayline.plans import datasets, training, tuning
+from stayline.operators.features import SnapshotSpec, snapshot
+from stayline.plans import datasets, fits, training, tuning
 from stayline.plans.end_to_end import STAGES, RunSettings, run_stages, stored_outputs
-from stayline.sources.delivery import write_delivery
+from stayline.plans.panel_refresh import merge_load
+from stayline.plans.risk_list import run_risk_list
+from stayline.sources.delivery import Delivery, write_csv, write_delivery
 from stayline.sources.tables import read_raw_tables
 from stayline.sources.workspace import Workspace
 from tests.support import assert_same_rows, by_key, file_times, sql_result
@@ -22,8 +28,7 @@ SMALL_PRESETS = {name: replace(settings, n_trees=3) for name, settings in BOOSTI
 
 @pytest.fixture(scope="module")
 def settings(spark, data_dir, tmp_path_factory) -> RunSettings:
-    delivery = str(tmp_path_factory.mktemp("delivery"))
-    write_delivery(spark, read_raw_tables(spark, data_dir), delivery)
+    delivery = write_delivery(spark, read_raw_tables(spark, data_dir), str(tmp_path_factory.mktemp("delivery")))
     return RunSettings(delivery, data_dir, presets=SMALL_PRESETS)
 
 
@@ -47,7 +52,7 @@ def test_another_run_changes_nothing(finished, settings):
     assert file_times(finished.root) == before
 
 
-def test_a_resumed_run_equals_an_uninterrupted_one(finished, settings, workspace, monkeypatch):
+def test_a_resumed_run_equals_an_uninterrupted_one(finished, settings, workspace, monkeypatch, caplog):
     def write_half_and_stop(space, _):
         for name in ("train_selected", "test_selected"):
             space.write(name, space.read("train").limit(3))
@@ -57,7 +62,12 @@ def test_a_resumed_run_equals_an_uninterrupted_one(finished, settings, workspace
         patched.setattr(datasets, "run_selection", write_half_and_stop)
         run_stages(workspace, settings)
     assert stored_outputs(workspace).count() == 5
-    assert run_stages(workspace, settings) == list(STAGES[3:])
+    with caplog.at_level(logging.INFO, "stayline"):
+        assert run_stages(workspace, settings) == list(STAGES[3:])
+    assert f"before balancing: n_rows={finished.read('train').count()}, label_rate=0." in caplog.text
+    assert f"after balancing: n_rows={finished.read('train_balanced').count()}, label_rate=0.5" in caplog.text
+    with pytest.raises(SourceError, match="select"):
+        run_stages(workspace, replace(settings, side_reports=True), ["train"])
 
     assert_same_rows(stored_outputs(workspace).drop("run_no"), stored_outputs(finished).drop("run_no"))
     assert_same_rows(stored_outputs(workspace).select("run_no"), [(1,)] * 5 + [(2,)] * 6)
@@ -71,6 +81,38 @@ def test_a_resumed_run_equals_an_uninterrupted_one(finished, settings, workspace
         run_stages(workspace, shorter, ["train"])
 
 
+def test_a_changed_delivery_is_merged_again_and_can_be_refreshed(spark, data_root, workspace, tmp_path):
+    raw = read_raw_tables(spark, f"{data_root}/sf0.001")
+    early, late = ({name: rows.where(f"pmod(hash(*), 2) = {half}") for name, rows in raw.items()} for half in (0, 1))
+    settings = RunSettings(Delivery(write_delivery(spark, early, str(tmp_path / "delivery")).paths), data_root)
+    assert [run_stages(workspace, settings, ["merge"]) for _ in range(2)] == [["merge"], []]
+    for name in ("churn_status", "sociodemo"):
+        write_csv(late[name], settings.delivery.paths[name], "append")
+    assert run_stages(workspace, settings, ["merge"]) == ["merge"]
+    merge_load(workspace, "late", late["monthly_agg"], late["data_bundle"])
+    for name in ("subscriber_static", "monthly_usage"):
+        assert_same_rows(workspace.read(name), sql_result(name, f"{data_root}/sf0.001"))
+
+
+def test_stale_models_are_refused_for_scoring_and_refitted_for_reports(spark, workspace):
+    rows, name = spark.range(40).selectExpr("id as row_key", "id as x", "int(id % 2) as label"), "gbt_deep"
+    workspace.write("train_balanced", rows)
+    first = fits.load_or_fit(workspace, [name], SMALL_PRESETS).versions
+    saved = file_times(workspace.path(f"models/{first[name]}"))
+    workspace.write("train_balanced", rows.repartition(3))
+    assert fits.load_or_fit(workspace, [name]).versions == first and file_times(workspace.path(f"models/{first[name]}")) == saved
+
+    workspace.write("train_balanced", rows.where("x > 0"))
+    with pytest.raises(ModelError, match="train them again"):
+        fits.load_current(workspace, [name])
+    second = fits.load_or_fit(workspace, [name]).identities(spark).first()
+    third = fits.load_or_fit(workspace, [name], {name: replace(SMALL_PRESETS[name], n_trees=1)}).identities(spark).first()
+    assert (second.n_trees, third.n_trees) == (3, 1) and len({first[name], second.model_version, third.model_version}) == 3
+    workspace.write_note(datasets.PREPARATION_NOTE, {"medians": {"age": 1.0}})
+    with pytest.raises(ModelError, match="train them again"):
+        fits.load_current(workspace, [name])
+
+
 def test_a_failed_validation_writes_no_table_and_stops_the_run(settings, workspace):
     with pytest.raises(ValidationError):
         run_stages(workspace, replace(settings, strict=True))
@@ -90,7 +132,47 @@ def test_saved_models_reproduce_the_recorded_metrics(finished, data):
 
     members = scores.where("model != 'ensemble'").groupBy("subscriber_id").agg(F.avg("p").alias("p"))
     assert_same_rows(scores.where("model = 'ensemble'").select("subscriber_id", "p"), members)
-    assert by_key(finished.read("runs"), "model")["gbt_shallow"].parameters["maxIter"] == "3"
+    assert by_key(finished.read("runs"), "model")["gbt_shallow"].settings["maxIter"] == "3"
+
+
+def test_both_reports_name_the_fits_of_the_training_run(finished):
+    runs = by_key(finished.read("runs"), "model")
+    risk, comparison = (finished.read_json(f"{name}_report/meta").first() for name in ("risk", "comparison"))
+    for name, fit in [(risk.model, risk), *comparison.fits.items()]:
+        assert (fit.model_version, fit.n_trees) == (runs[name].model_version, runs[name].n_trees)
+    fitted = fits.load_current(finished, [risk.model]).models[risk.model].stages[-1]
+    assert (risk.n_trees, risk.settings["maxDepth"]) == (len(fitted.trees), str(fitted.getMaxDepth()))
+    assert comparison.fits.keys() == comparison.model_labels.asDict().keys() == runs.keys()
+
+
+def test_calibration_follows_from_the_test_scores(finished):
+    summary, scores = training.run_calibration(finished).collect(), training.run_scoring(finished, finished.read("test")).toPandas()
+    assert len(summary) == 12 and finished.read("model_calibration/threshold_sweep").count() == 4 * 91
+    for row in summary:
+        p, label = (scores[scores["model"] == row.model][name].to_numpy() for name in ("p", "label"))
+        costs = {pct / 100: ((p >= pct / 100) != label) @ np.where(label, row.fn_cost, 1) for pct in range(5, 96)}
+        assert (row.total_cost, row.threshold) == min((cost, threshold) for threshold, cost in costs.items())
+        bins = np.searchsorted(np.arange(1, 10) / 10, p)
+        assert (row.bin_rows, row.bin_positives) == (np.bincount(bins, None, 10).tolist(), np.bincount(bins, label, 10).tolist())
+        assert row.bin_mean_p == [pytest.approx(p[bins == at].mean()) if n else None for at, n in enumerate(row.bin_rows)]
+        assert (row.n_test, row.n_positive, row.brier) == (len(p), label.sum(), pytest.approx(((p - label) ** 2).mean()))
+        assert row.n_trees == (3 if "gbt" in row.model else None) and row.model_version.startswith(row.model)
+
+
+def test_a_new_delivery_is_scored_as_the_saved_model_scores_its_snapshot(finished, settings, data, workspace):
+    spec = SnapshotSpec(date(2025, 2, 1))
+    listed, later = run_risk_list(settings.delivery, spec, finished, workspace), snapshot(data.subscribers, data.panel, spec)
+    scores = training.run_scoring(finished, later).where("model = 'gbt_deep'")
+    assert_same_rows(listed.select("subscriber_id", "p"), scores.select("subscriber_id", "p"))
+    origin, rows = workspace.read_note("risk_list/_origin.json"), listed.collect()
+    assert origin["model_version"] == by_key(finished.read("runs"), "model")["gbt_deep"].model_version
+    assert {row.is_flagged for row in rows} == {True, False}
+    for row in rows:
+        assert (row.model_version, len(row.numerics)) == (origin["model_version"], len(origin["numerics"]))
+        assert len(set(row.top_features)) == (6 if row.p >= 0.18 else 0)
+        assert row.top_impacts == sorted(row.top_impacts, key=abs, reverse=True)
+    with pytest.raises(ModelError, match="tenure_days"):
+        training.run_scoring(finished, later.drop("tenure_days"))
 
 
 def test_the_risk_report(finished, data_dir):
@@ -136,7 +218,7 @@ def test_training_takes_up_the_tuned_settings(finished, workspace):
     draws = tuning.run_tuning(workspace, n_draws=5, n_folds=2, grids=grids).collect()
     best = max(draws, key=lambda row: row.cv_pr_auc)
     assert len(draws) == 2 and all(row.is_best == (row is best) == (row.test_pr_auc is not None) for row in draws)
-    assert training.current_settings(workspace, SMALL_PRESETS)["gbt_deep"].max_depth == best.max_depth
+    assert fits.current_settings(workspace, SMALL_PRESETS)["gbt_deep"].max_depth == best.max_depth
 
     trained = by_key(training.run_training(workspace, SMALL_PRESETS), "model")
     assert (trained["gbt_deep"].n_trees, trained["gbt_shallow"].n_trees, trained["logistic"].n_trees) == (2, 3, None)

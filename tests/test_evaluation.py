@@ -50,15 +50,16 @@ def test_thinning_keeps_evenly_spaced_points(spark, n_points):
     assert_same_rows(evaluation.thin_curve(curve).select("point_no"), zip(expected))
 
 
-def test_approximate_metrics_hold_for_spread_and_for_crowded_scores(spark):
+def test_approximate_metrics_hold_for_spread_and_for_crowded_scores(spark, monkeypatch):
     random = np.random.default_rng(6)
     spread = random.beta(1, 6, 20_000)
     labels = (random.random(20_000) < spread).astype(int)
-    models = {"spread": spread, "crowded": 0.3 + spread * 1e-7, "tiny": spread * 1e-12}
+    models = {"spread": spread, "crowded": 0.3 + spread * 1e-7, "tiny": spread * 1e-12, "vanishing": spread**60 * 1e-20}
     scores = spark.createDataFrame(
         pd.concat(pd.DataFrame({"model": name, "label": labels, "p": p}) for name, p in models.items())
     )
     exact = by_key(evaluation.classification_metrics(evaluation.score_steps(scores)), "model")
+    monkeypatch.delattr(evaluation, "SlicedOrder")
     estimates = by_key(evaluation.approx_ranking_metrics(scores), "model")
     assert estimates.keys() == exact.keys()
     for name, row in estimates.items():

@@ -1,16 +1,18 @@
 """Descriptions, actions, narratives, prompts and generated texts."""
 
+import re
 import sys
 from decimal import Decimal
 from types import SimpleNamespace
 
 import pytest
 
+from stayline.errors import ModelError
 from stayline.operators import attributions, explanations
 from stayline.operators.bounded import literal_frame
-from stayline.plans.generation import ANSWERS, generate_texts
+from stayline.plans.generation import ANSWERS, HostedModel, generate_texts
 from stayline.queries import explaining
-from tests.support import assert_same_rows, by_key, sql_result, table
+from tests.support import assert_same_rows, by_key, physical_plan, sql_result, table
 
 PHRASES = {
     "intro_1": "Risk:",
@@ -61,6 +63,14 @@ def grouped(spark):
     )
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_grouping_takes_two_shuffles_and_the_ensemble_two_more(data):
+    plans = [physical_plan(rows) for rows in (data.attributions, attributions.ensemble_attributions(data.attributions))]
+    assert [plan.count(") Exchange") for plan in plans] == [2, 4] and "Join" not in plans[1]
+    # Raw rows are dealt by their values too, so the rows of one id spread out until they are aggregated.
+    assert re.search(r"hashpartitioning\([^)]*shap_value", plans[0])
+
+
 def test_ties_follow_the_catalogue_and_unlisted_features_come_last(grouped, catalogue):
     top = attributions.top_factors(grouped, catalogue).where("subscriber_id = -1").select(
         "rank", "feature", "shap_value"
@@ -114,30 +124,54 @@ def test_equal_prompts_are_sent_once_and_failures_are_tried_again_later(spark, w
     prompts = literal_frame(spark, [(1, "same"), (2, "same"), (3, "hard")], "subscriber_id long, prompt string")
 
     def answers(known: dict) -> dict:
-        found = generate_texts(workspace, prompts, lambda: known.__getitem__, first_pause=0)
-        return {key: row.answer for key, row in by_key(found, "subscriber_id").items()}
+        model = HostedModel(lambda _: lambda prompt, _: known[prompt], n_passes=1, first_pause=0, chunk_prompts=1)
+        return {key: row.answer for key, row in by_key(generate_texts(workspace, prompts, model), "subscriber_id").items()}
 
-    assert answers({"same": " first "}) == {1: "first", 2: "first", 3: None}
-    assert answers({"same": "again", "hard": "second"}) == {1: "first", 2: "first", 3: "second"}
+    assert answers({"same": " first "}) == {1: " first ", 2: " first ", 3: None}
+    assert answers({"same": "again", "hard": "second"}) == {1: " first ", 2: " first ", 3: "second"}
     assert_same_rows(
-        workspace.read(ANSWERS).drop("prompt_key"), [("first", None), (None, "KeyError"), ("second", None)]
+        workspace.read(ANSWERS).drop("prompt_key"), [(" first ", None), (None, "KeyError"), ("second", None)]
     )
 
 
+def test_a_service_that_recovers_answers_every_prompt(spark, workspace, tmp_path):
+    # A stand-in service, made up for this test: it is down for its first 50 requests, and logs a byte for each.
+    log = tmp_path / "requests"
+
+    def complete(prompt: str, max_tokens: int) -> str:
+        with log.open("ab") as file:
+            file.write(b".")
+            if file.tell() <= 50:
+                raise ConnectionError
+        return f"{prompt} in {max_tokens} tokens"
+
+    model = HostedModel(lambda _: complete, n_connections=1, first_pause=0)
+    found = generate_texts(workspace, spark.range(1_000).selectExpr("string(id) as prompt"), model)
+    assert_same_rows(found, [(str(key), f"{key} in 400 tokens") for key in range(1_000)])
+    assert log.stat().st_size == 1_050
+
+
 def test_without_a_generator_the_phrase_book_explains_every_flagged_subscriber(spark, data_dir):
     flagged = {row["subscriber_id"] for row in sql_result("risk_tiers", data_dir).to_pylist() if row["is_flagged"]}
     narrated = [row for row in sql_result("narratives", data_dir).to_pylist() if row["subscriber_id"] in flagged]
-    found = explaining.generated_explanations(spark, data_dir).drop("prompt")
+    found = explaining.generated_explanations(spark, data_dir).select("subscriber_id", "explanation", "written_by")
     assert_same_rows(found, [(row["subscriber_id"], row["explanation"], "phrase_book") for row in narrated])
-
-
-def test_the_generator_named_in_the_session_writes_the_explanations(spark, data_dir, monkeypatch):
-    # A stand-in for a provider's client, made up for this test: it answers with the prompt in capitals.
-    monkeypatch.setitem(sys.modules, "provider", SimpleNamespace(connect=lambda: str.upper))
-    spark.conf.set(explaining.GENERATOR_SETTING, "provider:connect")
-    try:
-        rows = explaining.generated_explanations(spark, data_dir).collect()
-    finally:
-        spark.conf.unset(explaining.GENERATOR_SETTING)
-    assert rows and all((row.explanation, row.written_by) == (row.prompt.upper(), "language_model") for row in rows)
-    assert not any(str(row.subscriber_id) in row.prompt for row in rows)
+    with pytest.raises(ModelError):
+        explaining.generated_explanations(spark, data_dir, strict=True)
+
+
+def test_the_generator_named_in_the_session_is_asked_only_once(spark, data_dir, monkeypatch):
+    def run(complete) -> list:
+        monkeypatch.setitem(sys.modules, "provider", SimpleNamespace(connect=lambda _: complete))
+        spark.conf.set(explaining.GENERATOR_SETTING, "provider:connect")
+        try:
+            return sorted(explaining.generated_explanations(spark, data_dir).collect())
+        finally:
+            spark.conf.unset(explaining.GENERATOR_SETTING)
+
+    # Stand-ins for a provider's client, made up for this test: the first answers with the prompt itself.
+    rows = run(lambda prompt, _: prompt)
+    assert rows and run(lambda *_: "asked again") == rows
+    for row in rows:
+        assert row.explanation == explanations.PROMPT % (row.probability_text, row.factor_lines)
+        assert row.written_by == "hosted_model" and row.p >= 0.18 and str(row.subscriber_id) not in row.explanation

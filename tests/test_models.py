@@ -20,6 +20,7 @@ from stayline.models.terms import Term
 from stayline.models.trees import Node, TreeModel
 from stayline.models.validation import SEARCH_GRIDS, draw_settings
 from stayline.operators.bounded import literal_frame
+from stayline.operators.neighbours import APPROXIMATE_REACH, nearest_neighbours
 from stayline.queries import modelling
 from tests.support import assert_same_rows, by_key
 
@@ -90,6 +91,26 @@ def test_the_forest_finds_a_planted_signal_on_any_layout(spark):
     assert_same_rows(importance.forest_importance(TrainingSet.of(rows.repartition(5)), n_trees=10), ranked)
 
 
+def test_fits_and_approximate_neighbours_do_not_depend_on_the_cores(spark, monkeypatch):
+    noise = [f"pmod(hash(id, {number}), 1000) as x{number}" for number in range(8)]
+    rows = spark.range(80_001).selectExpr("id as subscriber_id", *noise).selectExpr("*", "int(x0 + x1 + x2 > 1900) as label")
+
+    def results(n_cores: int) -> list:
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", n_cores)
+        train, few = TrainingSet.of(rows.repartition(n_cores)), rows.where("subscriber_id < 9000").repartition(n_cores)
+        assert train.rows.rdd.getNumPartitions() == 3
+        boosted = classifiers.fit_boosted(train, BoostingSettings(n_trees=2, max_depth=3, row_share=0.7))
+        tables = (
+            importance.forest_importance(train, n_trees=2, n_repeats=1),
+            classifiers.score({"boosted": boosted}, few),
+            nearest_neighbours(few, reach_share=APPROXIMATE_REACH),
+        )
+        return [table.toArrow() for table in tables]
+
+    for found, expected in zip(results(2), results(4)):
+        assert_same_rows(found, expected)
+
+
 def test_fitted_models_reload_and_their_attributions_add_up(spark, data, tmp_path):
     train = TrainingSet.of(data.train_selected)
     unknown = F.when(F.col("subscriber_id") % 3 == 0, "unseen").when(

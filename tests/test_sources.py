@@ -1,7 +1,6 @@
 """CSV deliveries, the workspace and upserts."""
 
 from datetime import date
-from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -18,7 +17,7 @@ from stayline.sources.schemas import SCHEMAS
 from stayline.sources.scratch import CHECKPOINT_SETTING, scratch_folder
 from stayline.sources.tables import read_raw_tables
 from stayline.sources.workspace import Workspace
-from tests.support import assert_same_rows, file_times, sql_result, table
+from tests.support import assert_same_rows, file_times, physical_plan, sql_result, table
 
 
 @pytest.mark.parametrize("line_feed", ["\n", ""])
@@ -43,8 +42,8 @@ def test_awkward_text_and_numbers_survive_csv(spark, tmp_path, line_feed):
 
 
 def test_a_delivery_reads_back_with_the_same_control_totals(spark, each_data_dir, tmp_path):
-    write_delivery(spark, read_raw_tables(spark, each_data_dir), str(tmp_path))
-    assert_same_rows(value_profile(read_delivery(spark, str(tmp_path))), sql_result("value_profile", each_data_dir))
+    delivery = write_delivery(spark, read_raw_tables(spark, each_data_dir), str(tmp_path))
+    assert_same_rows(value_profile(read_delivery(spark, delivery)), sql_result("value_profile", each_data_dir))
 
 
 @pytest.mark.parametrize("note", ["late", "very\nlate"])
@@ -65,6 +64,17 @@ def test_a_large_file_without_quoted_line_breaks_is_read_by_several_tasks(spark,
     assert len(per_task) > 1 and sum(per_task) == 400_000
 
 
+def test_one_file_with_a_quoted_line_break_leaves_the_others_splittable(spark, tmp_path):
+    header = "subscriber_id,periode,revenu_furfait_data_dinar\n"
+    (tmp_path / "large.csv").write_text(header + '4100000001,"2024/07",1.5\n' * 400_000)
+    (tmp_path / "odd one.csv").write_text(header + '7,"2024\n07",1.5\n')
+    rows = read_csv(spark, str(tmp_path), SCHEMAS["data_bundle"])
+    per_task = sorted(rows.groupBy("periode", F.spark_partition_id()).count().collect())
+    assert per_task[0][::2] == ("2024\n07", 1) and len(per_task) > 2 and sum(row[2] for row in per_task) == 400_001
+    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
+        read_csv(spark, str(tmp_path / "odd one.csv"), SCHEMAS["data_bundle"], multiline=False).collect()
+
+
 def test_missing_source_missing_column_and_bad_value_stop_the_read(spark, tmp_path):
     path = tmp_path / "bundles.csv"
     with pytest.raises(SourceError, match="No source"):
@@ -98,32 +108,73 @@ def test_partitioned_tables_keep_their_schema_even_when_empty(spark, workspace):
         workspace.read("other")
 
 
-def test_scratch_space_lies_in_the_configured_folder(spark):
+def test_unfinished_tables_are_refused(spark, workspace):
+    rows = spark.range(4).selectExpr("id", "id % 2 as part")
+    rows.write.parquet(workspace.path("foreign"))
+    assert_same_rows(workspace.read("foreign"), rows)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(workspace.path("unmarked"))
+
+    workspace.write("stopped", rows, ["part"])
+    with pytest.raises(SparkRuntimeException):
+        workspace.replace_partitions("stopped", rows.where("assert_true(id < 3) is null"), ["part"])
+    for name in ("unmarked", "stopped"):
+        with pytest.raises(SourceError, match="unfinished"):
+            workspace.read(name)
+    assert_same_rows(workspace.replace_partitions("stopped", rows, ["part"]), rows)
+
+
+@pytest.mark.parametrize("is_set", [True, False])
+def test_scratch_space_lies_under_the_warehouse_unless_a_folder_is_set(spark, tmp_path, monkeypatch, is_set):
+    # Stand-ins for the settings and the checkpoint folder of a session that has just started.
+    settings = {"spark.sql.warehouse.dir": f"file:{tmp_path}/warehouse"}
+    settings |= {CHECKPOINT_SETTING: f"file:{tmp_path}/shared"} if is_set else {}
+    folders = [None]
+    monkeypatch.setattr(type(spark.conf), "get", staticmethod(settings.get))
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: folders[-1])
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", folders.append)
     first, second = scratch_folder(spark, "a"), scratch_folder(spark, "a")
-    assert first != second and spark.conf.get(CHECKPOINT_SETTING, "stayline-") in first
+    assert first != second and first.startswith(f"file:{tmp_path}/{'shared' if is_set else 'warehouse'}/")
+
+
+def versioned(spark, start: int, stop: int, step: int, value: int):
+    return spark.range(start, stop, step).withColumn("v", F.lit(value))
+
+
+def test_an_upsert_leaves_the_base_alone_and_a_lookup_reaches_the_scan(spark, workspace):
+    keyed = KeyedTable(workspace, "t", ["id"])
+    keyed.upsert(versioned(spark, 0, 200_000, 1, 0))
+    base_files = file_times(workspace.path("t/part_0"))
+    keyed.upsert(versioned(spark, 0, 200_000, 100, 1))
+    assert file_times(workspace.path("t/part_0")) == base_files and workspace.read("t/part_1").count() == 2_000
+    assert_same_rows(keyed.read().groupBy("v").count(), [(0, 198_000), (1, 2_000)])
+
+    former, current = keyed.changes_since(1)
+    assert "PushedFilters: [In(id" in physical_plan(former)
+    assert_same_rows(former.union(current), [(key, value) for key in range(0, 200_000, 100) for value in (0, 1)])
 
 
-def test_upsert_rewrites_only_the_touched_buckets(spark, workspace):
-    keyed = KeyedTable(workspace, "t", ["id"], n_buckets=4)
-    keyed.upsert(spark.range(40).withColumn("v", F.lit("old")))
-    before = file_times(workspace.path("t"))
-    reopened = KeyedTable(workspace, "t", ["id"], n_buckets=99)
-    (bucket,) = reopened.upsert(spark.range(7, 8).withColumn("v", F.lit("new")))
-    assert_same_rows(keyed.read(), [(key, "new" if key == 7 else "old") for key in range(40)])
-    new_files = [path for path in file_times(workspace.path("t")).keys() - before.keys() if path.endswith(".parquet")]
-    assert {Path(path).parent.name for path in new_files} == {f"bucket={bucket}"}
+def test_deltas_are_merged_with_each_other_and_at_last_into_the_base(spark, workspace):
+    keyed, expected = KeyedTable(workspace, "t", ["id"], max_deltas=2), {}
+    for value, (start, stop) in enumerate([(0, 100), (0, 3), (2, 5), (90, 130), (4, 6)]):
+        keyed.upsert(versioned(spark, start, stop, 1, value))
+        expected |= dict.fromkeys(range(start, stop), value)
+        assert_same_rows(keyed.read(), expected.items())
+        assert (keyed.changes_since(1) is None) == (value == 4)
+    keyed.compact()
+    assert "Join" not in physical_plan(keyed.read())
+    assert_same_rows(keyed.read(), expected.items())
 
 
-def test_an_upsert_that_stopped_while_swapping_is_completed(spark, workspace, monkeypatch):
-    keyed = KeyedTable(workspace, "t", ["id"], n_buckets=2)
-    keyed.upsert(spark.range(10).withColumn("v", F.lit(1)))
+def test_an_upsert_that_stopped_while_committing_is_invisible(spark, workspace, monkeypatch):
+    keyed, write_note = KeyedTable(workspace, "t", ["id"]), Workspace.write_note
+    keyed.upsert(versioned(spark, 0, 10, 1, 1))
 
-    def lose_a_bucket_and_stop(self, name, frame, partition_by):
-        self.write_partition(name, frame.limit(0), "bucket", 0)
-        raise InterruptedError
+    def cut_the_manifest_short(self, name, content):
+        write_note(self, name, None if "manifest" in name else content)
 
-    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(Workspace, "replace_partitions", lose_a_bucket_and_stop)
-        keyed.upsert(spark.range(5, 20).withColumn("v", F.lit(2)))
-    keyed.upsert(spark.range(20, 21).withColumn("v", F.lit(2)))
-    assert_same_rows(keyed.read(), [(key, 1 if key < 5 else 2) for key in range(21)])
+    with monkeypatch.context() as patched:
+        patched.setattr(Workspace, "write_note", cut_the_manifest_short)
+        keyed.upsert(versioned(spark, 5, 20, 1, 2))
+    assert_same_rows(keyed.read(), [(key, 1) for key in range(10)])
+    keyed.upsert(versioned(spark, 5, 20, 1, 2))
+    assert_same_rows(keyed.read(), [(key, 1 if key < 5 else 2) for key in range(20)])
