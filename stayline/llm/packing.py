@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stayline.llm.batches import owners_of
 from stayline.sources.scratch import checkpoint
 
 CAPACITY = 1024
@@ -36,7 +37,7 @@ def pack(
     id_column: str = "doc_id",
     pieces_per_shard: int = PIECES_PER_SHARD,
 ) -> DataFrame:
-    """One row per piece of a document: the id, `piece`, `start`, `n_tokens`, `bin_id`, `bin_offset`, `source`, `cluster`.
+    """One row per piece: the id, `piece`, `start`, `n_tokens`, `bin_id`, `bin_offset`, `source`, `cluster`.
 
     A document longer than `capacity` is cut into full pieces and a remainder; no other is cut and nothing is lost.
     Piece number `piece` holds `n_tokens` tokens from `start` in the document and lies at `bin_offset` in its bin.
@@ -50,24 +51,27 @@ def pack(
     sized = docs.select(id_column, F.greatest(length, F.lit(0)).cast("bigint"), *groups)
     sized = checkpoint(sized.toDF("id", "length", "source", "cluster"))
     starts = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(capacity))
-    pieces = sized.select("*", F.posexplode(starts).alias("piece", "start")).select(
-        "id", "piece", "start", F.least(F.col("length") - F.col("start"), F.lit(capacity)).alias("n_tokens"),
-        "source", "cluster",
-    )
+    n_tokens = F.least(F.col("length") - F.col("start"), F.lit(capacity)).alias("n_tokens")
+    cut = sized.select("*", F.posexplode(starts).alias("piece", "start"))
+    pieces = cut.select("id", "piece", "start", n_tokens, "source", "cluster")
     n_shards = max(math.ceil(pieces.count() / pieces_per_shard), 1)
 
     def pack_shard(key: tuple[pa.Scalar], shard: pa.Table) -> pa.Table:
-        shard = shard.drop_columns("shard")
+        shard = shard.drop_columns(["shard", "copies"]).take(owners_of(shard["copies"].to_numpy()))
         shard = shard.sort_by([("n_tokens", "descending"), *[(name, "ascending") for name in shard.column_names]])
         places = best_fit(*(shard[name].to_pylist() for name in ("n_tokens", "source", "cluster")), capacity)
         bin_ids = [number * n_shards + key[0].as_py() for number, _ in places]
         return shard.append_column("bin_id", [bin_ids]).append_column("bin_offset", [[at for _, at in places]])
 
-    # Equal rows are counted and then numbered, so that they spread over the shards as well.
+    # Equal rows are counted, and their copies shared out evenly over the shards.
     counted = pieces.where(F.col("n_tokens") > 0).groupBy(*pieces.columns).count()
-    numbered = counted.withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
-    dealt = numbered.select(*pieces.columns, F.pmod(F.xxhash64(*pieces.columns, "copy"), F.lit(n_shards)).alias("shard"))
-    empty = pieces.where(F.col("n_tokens") == 0).withColumns(dict.fromkeys(["bin_id", "bin_offset"], F.lit(None).cast("long")))
+    dealt = counted.withColumn("turn", F.explode(F.sequence(F.lit(0), F.least("count", F.lit(n_shards)) - 1))).select(
+        *pieces.columns,
+        ((F.pmod(F.xxhash64(*pieces.columns), F.lit(n_shards)) + F.col("turn")) % n_shards).alias("shard"),
+        F.ceil((F.col("count") - F.col("turn")) / n_shards).alias("copies"),
+    )
+    nowhere = dict.fromkeys(["bin_id", "bin_offset"], F.lit(None).cast("bigint"))
+    empty = pieces.where(F.col("n_tokens") == 0).withColumns(nowhere)
     placed = dealt.groupBy("shard").applyInArrow(pack_shard, empty.schema.toNullable()).unionByName(empty)
     return placed.select(
         F.col("id").alias(id_column), "piece", "start", "n_tokens", "bin_id", "bin_offset", "source", "cluster"
