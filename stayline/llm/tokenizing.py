@@ -14,6 +14,7 @@ import math
 import os
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from pathlib import Path
 from typing import Self
 
 import ahocorasick
@@ -44,7 +45,8 @@ class Tokenizer:
     @classmethod
     def load(cls, spark: SparkSession, path: str | None = None) -> Self:
         """Read a model from any path that Spark can reach; by default from the folder in `TOKENIZER_DIR`."""
-        path = path or "file://" + os.path.abspath(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL_FILE))
+        if path is None:
+            return cls(spark, PieceModel.parse(Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL_FILE).read_bytes()))
         file = spark.read.format("binaryFile").load(path).where(F.col("length") <= MAX_MODEL_BYTES).first()
         if file is None:
             raise SizeLimitError(f"{path} is empty or larger than {MAX_MODEL_BYTES:,} bytes")
@@ -211,7 +213,7 @@ class PieceCodec:
         kinds = self._model.kinds
         runs = itertools.groupby(ids, lambda number: kinds[number % len(kinds)])
         text = "".join(b"".join(self._surfaces[n] for n in run).decode(errors="surrogateescape") for _, run in runs)
-        return text.translate(dict.fromkeys(range(0xDC80, 0xDD00), "�"))
+        return text.translate(dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd"))
 
     def _segment_ids(self, segment: bytes) -> tuple[int, ...]:
         ids = []
