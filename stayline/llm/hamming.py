@@ -46,7 +46,7 @@ class Part:
         """By threshold and fingerprint, the estimated share of all fingerprints that a probe of this part meets."""
         first, *others = (shell[:, extract(fingerprints, cell)] for cell, shell in zip(_cells(self.bits), self.shells))
         for other in others:
-            first = np.array([sum(first[d] * other[total - d] for d in range(total + 1)) for total in range(len(first))])
+            first = np.array([(first[: total + 1] * other[total::-1]).sum(axis=0) for total in range(len(first))])
         return first.cumsum(axis=0)
 
 
@@ -68,7 +68,8 @@ def spanning_links(
         for batch in rows:
             yield from _entries_and_probes(batch["fingerprint"].to_numpy(), parts.value, max_distance, n_points)
 
-    keyed = points.select("fingerprint").mapInArrow(keys, "bucket long, fingerprint long, is_entry boolean, is_probe boolean")
+    schema = "bucket long, fingerprint long, is_entry boolean, is_probe boolean"
+    keyed = points.select("fingerprint").mapInArrow(keys, schema)
     return _tiles(keyed, tile_side).mapInArrow(lambda tiles: _verify(tiles, max_distance), "node long, root long")
 
 

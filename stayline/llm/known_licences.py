@@ -64,7 +64,9 @@ def _names() -> dict[str, list[str]]:
     names = {licence: [licence, f"{licence} License"] for licence in UNVERSIONED}
     for prefix, family, versions in FAMILIES:
         for version in versions:
-            numbers = sorted({f"{word} {number}" for word in ("", "v", "version") for number in (version, f"{version:g}")})
+            numbers = sorted(
+                {f"{word} {number}" for word in ("", "v", "version") for number in (version, f"{version:g}")}
+            )
             names[f"{prefix}-{version}"] = [f"{name} {number}" for name in (prefix, family) for number in numbers]
     for terms in CREATIVE_COMMONS:
         family = "Creative Commons " + " ".join(CREATIVE_COMMONS_TERMS[term] for term in terms.split("-"))

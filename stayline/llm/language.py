@@ -118,7 +118,8 @@ def keep_languages(
     By default every learned language is wanted, so that texts without letters or mostly in unknown scripts go.
     """
     found = identify(docs.sparkSession, text, model)
-    return docs.where(found["lang"].isin(*(model.languages if wanted is None else wanted)) & (found["score"] >= min_score))
+    is_wanted = found["lang"].isin(*(model.languages if wanted is None else wanted))
+    return docs.where(is_wanted & (found["score"] >= min_score))
 
 
 def best_paths(scores: np.ndarray, lengths: np.ndarray, switch_penalty: float) -> np.ndarray:
@@ -151,7 +152,9 @@ def _label(texts: pa.Array, model: LanguageModel, alphabet: Alphabet, switch_pen
     names = pa.array([*model.languages, UNDETERMINED])
     if not n_languages or not len(words.row):
         nowhere = np.zeros(0, np.int32)
-        spans = batches.as_lists(np.zeros(n_texts + 1, int), batches.as_structs(start=nowhere, end=nowhere, lang=names[:0]))
+        spans = batches.as_lists(
+            np.zeros(n_texts + 1, int), batches.as_structs(start=nowhere, end=nowhere, lang=names[:0])
+        )
         return batches.as_structs(lang=pa.repeat(UNDETERMINED, n_texts), score=np.zeros(n_texts), spans=spans)
 
     scores, is_known = model.word_scores(words, alphabet)

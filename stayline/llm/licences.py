@@ -81,12 +81,14 @@ def text_digest(lines: Column | str) -> Column:
 
 
 def catalogue(texts: DataFrame, notices: DataFrame | None = None) -> DataFrame:
-    """Known digests (`licence`, `scope`, `digest`) from tables of `licence` and `text`: full texts and one-line notices.
+    """Known digests (`licence`, `scope`, `digest`) of full texts and one-line notices, given as (`licence`, `text`).
 
     A full text is also listed without its clause numbers, which copies often turn into bullets.
     """
     variants = texts.withColumn("text", F.explode(F.array("text", F.regexp_replace("text", CLAUSE_NUMBER, ""))))
-    parts = variants.select("licence", F.lit("text").alias("scope"), text_digest(canonical_lines("text")).alias("digest"))
+    parts = variants.select(
+        "licence", F.lit("text").alias("scope"), text_digest(canonical_lines("text")).alias("digest")
+    )
     if notices is not None:
         line = F.array_join(canonical_lines("text"), "")
         parts = parts.union(notices.select("licence", F.lit("line"), F.sha2(line, 256)))

@@ -52,7 +52,8 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the largest inner product after quantisation."""
-    vectors = read_corpus_table(spark, sf_dir, "embeddings").select("vec_id", top_k.quantised("embedding").alias("vector"))
+    embeddings = read_corpus_table(spark, sf_dir, "embeddings")
+    vectors = embeddings.select("vec_id", top_k.quantised("embedding").alias("vector"))
     return top_k.top_k(vectors.where(F.col("vec_id") % QUERY_STRIDE == 0), vectors, N_NEIGHBOURS)
 
 

@@ -67,7 +67,9 @@ def drop_near_duplicates(
 
     Between rows with the same id, a hash of the text and then of the other columns decides.
     """
-    identity = F.struct(F.isnull(id_column).alias("is_unnamed"), F.col(id_column).alias("id"), F.xxhash64(text).alias("h"))
+    identity = F.struct(
+        F.isnull(id_column).alias("is_unnamed"), F.col(id_column).alias("id"), F.xxhash64(text).alias("h")
+    )
     rows = docs.select(identity.alias("identity"), fingerprint(text, shingle_words).alias("fingerprint"))
     key, rank = (f"{name}{'_' * max(map(len, docs.columns))}" for name in ("key", "rank"))
     keepers = _points_with_roots(rows, F.min("identity"), max_distance).groupBy("root").agg(F.min("first").alias(key))
@@ -78,7 +80,7 @@ def drop_near_duplicates(
 
 
 def _points_with_roots(rows: DataFrame, first: Column, max_distance: int) -> DataFrame:
-    """Each distinct `fingerprint` with the aggregate `first` of its rows and the smallest linked fingerprint, `root`."""
+    """Each distinct `fingerprint` with the aggregate `first` of its rows and the smallest linked one, `root`."""
     points = checkpoint(rows.groupBy("fingerprint").agg(first.alias("first")))
     roots = stars(checkpoint(spanning_links(points, max_distance))).withColumnRenamed("node", "fingerprint")
     return points.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))

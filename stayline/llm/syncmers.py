@@ -14,7 +14,7 @@ K_WORDS = 5
 S_WORDS = 2
 
 # Thai, Lao, Myanmar, Khmer, kana and ideographs are written without spaces, so each character counts as a word.
-_UNSPACED = r"฀-໿က-႟ក-៿぀-鿿"
+_UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u9fff"
 WORD = rf"[^\s{_UNSPACED}]+|\S"
 
 ANCHORS_TYPE = "struct<positions: array<int>, hashes: array<bigint>>"
@@ -108,7 +108,8 @@ def _anchors(positions: Column, hashes: Column) -> Column:
 
 
 def _jaccard(left: Column, right: Column) -> Column:
-    return F.coalesce(F.try_divide(F.size(F.array_intersect(left, right)), F.size(F.array_union(left, right))), F.lit(1.0))
+    n_shared, n_either = F.size(F.array_intersect(left, right)), F.size(F.array_union(left, right))
+    return F.coalesce(F.try_divide(n_shared, n_either), F.lit(1.0))
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -92,7 +92,9 @@ class RuleTrie:
         for segment in [*SEGMENT.findall(path), ""]:
             verdicts = self._verdicts.get(node, {})
             rests = verdicts if len(verdicts) <= len(segment) else (segment[:n] for n in range(len(segment) + 1))
-            yield from ((walked + rest, verdicts[rest]) for rest in rests if rest in verdicts and segment.startswith(rest))
+            for rest in rests:
+                if rest in verdicts and segment.startswith(rest):
+                    yield walked + rest, verdicts[rest]
             if not segment.endswith("/") or (node := self._children.get((node, segment))) is None:
                 return
             walked += segment

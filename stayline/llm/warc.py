@@ -86,7 +86,7 @@ def page_records(
 
 
 def page_inventory(records: DataFrame) -> DataFrame:
-    """What archives of `page_records` hold: `page_id`, `payload_bytes`, `payload_digest`, `record_type`, `refers_to`, `url`.
+    """Per archived page: `page_id`, `payload_bytes`, `payload_digest`, `record_type`, `refers_to`, `url`.
 
     A response's size and digest are measured on the payload as read. A revisit states those of the full payload.
     """

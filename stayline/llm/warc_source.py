@@ -96,7 +96,7 @@ class WarcReader(api.DataSourceReader):
         return [condition for condition in filters if not _is_on_headers(condition)]
 
     def partitions(self) -> list[Files]:
-        """Whole files, largest first, grouped up to the partition size. Records cannot be found from the middle of one."""
+        """Whole files, largest first, grouped up to the partition size. A file has no safe place to be split."""
         file_system, root = _locate(self._path)
         found = [file_system.get_file_info(root)]
         if found[0].type == fs.FileType.NotFound:

@@ -17,9 +17,9 @@ ODD_TEXTS = [
     "x",
     "Two words",
     "  padded  and   spaced \n",
-    "nul\0byte and ﻿mark and �",
-    "no break  em ÉCOLE İstanbul",
-    "é ́ 🧠 👩‍👩‍👧 𝔘𝔫𝔦",
+    "nul\0byte and \ufeffmark and \ufffd",
+    "no\u00a0break \u2003em ÉCOLE İstanbul",
+    "e\u0301 \u0301 🧠 👩\u200d👩\u200d👧 𝔘𝔫𝔦",
     "日本語のテキスト 中文 한국어 العربية",
     "12 34 -- ?!",
     "again " * 40,

@@ -24,9 +24,11 @@ def model(spark) -> language.LanguageModel:
 
 
 def test_words_end_at_other_characters_scripts_and_texts():
-    words = unicode_alphabet().words(pa.array(["🧠Abc", "", "́déf9ABCабв", "́"]))
+    words = unicode_alphabet().words(pa.array(["🧠Abc", "", "\u0301de\u0301f9ABCабв", "\u0301"]))
     spelled = [words.spellings()[entry] for entry in words.entry]
-    assert list(zip(words.row, words.start, spelled)) == [(0, 1, "abc"), (2, 1, "déf"), (2, 6, "abc"), (2, 9, "абв")]
+    assert list(zip(words.row, words.start, spelled)) == [
+        (0, 1, "abc"), (2, 1, "de\u0301f"), (2, 6, "abc"), (2, 9, "абв")
+    ]
 
 
 @pytest.mark.parametrize("penalty", [0.0, 1.5, 100.0])
@@ -48,7 +50,9 @@ def test_mixed_texts_get_spans_and_single_words_do_not(spark, model):
     parts = [prose(50, 30, "aa"), prose(51, 60, "bb"), prose(52, 1, "cc"), prose(53, 10, "aa")]
     loan = f"{prose(54, 20, 'aa')} {prose(55, 1, 'bb')} {prose(56, 20, 'aa')}"
     mixed, borrowed = column_values(documents(spark, [" ".join(parts), loan]), language.identify(spark, "text", model))
-    assert [(" ".join(parts)[start:end], lang) for start, end, lang in mixed.spans] == list(zip(parts, ["aa", "bb", "cc", "aa"]))
+    assert [
+        (" ".join(parts)[start:end], lang) for start, end, lang in mixed.spans
+    ] == list(zip(parts, ["aa", "bb", "cc", "aa"]))
     letters = [len(part.replace(" ", "")) for part in parts]
     assert (mixed.lang, mixed.score) == ("bb", pytest.approx(letters[1] / sum(letters)))
     assert (borrowed.lang, len(borrowed.spans)) == ("aa", 1)
@@ -89,6 +93,7 @@ def test_held_out_accuracy_on_the_sample_documents(spark, each_data_dir):
     result = queries.document_languages(spark, each_data_dir)
     found = by_key(result, "doc_id")
     assert {key: row.held_out for key, row in found.items()} == {key: zlib.crc32(b"%d" % key) % 5 == 0 for key in docs}
-    hits = [row.lang_pred == docs[key].lang for key, row in found.items() if row.held_out and docs[key].lang and docs[key].text]
+    tested = [key for key, row in found.items() if row.held_out and docs[key].lang and docs[key].text]
+    hits = [found[key].lang_pred == docs[key].lang for key in tested]
     assert np.mean(hits) > 0.97
     assert "Exchange" not in physical_plan(result)

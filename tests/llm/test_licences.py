@@ -26,11 +26,12 @@ def known(spark):
 
 def test_harmless_changes_keep_a_licence_and_others_do_not(spark, known):
     terms = standard_text("MIT").split("\n\n", 2)[2]
+    respelled = terms.replace("sublicense", "sub-licence").replace("HOLDERS", "OWNERS")
     same = [
         terms.upper(),
         f"The MIT Licence (MIT)\r\nCopyright © 2031 Nobody & Sons\r\nAll rights reserved.\r\n\r\n{terms}",
         "/*\n * (c) 2030 Someone\n" + textwrap.indent(textwrap.fill(terms, 18), " * ") + "\n */",
-        terms.replace("sublicense", "sub-licence").replace('"', "“").replace("HOLDERS", "OWNERS").replace(" and ", " & "),
+        respelled.replace('"', "“").replace(" and ", " & "),
     ]
     other = [terms.replace("free of charge", "for a fee"), f"{terms}\nNo commercial use.", terms[:-40]]
     bulleted = re.sub(r"(?m)^\d\.", "*", standard_text("BSD-3-Clause"))
@@ -47,7 +48,9 @@ def test_notices_are_whole_lines_anywhere_in_a_text(spark, known):
         "// SPDX-License-Identifier: Apache-2.0",
         "Not released under the MIT License.",
     ]
-    expected = [(0, ["CC-BY-NC-4.0", "MIT"], "line"), (1, ["GPL-3.0"], "line"), (2, ["Apache-2.0"], "line"), (3, [], None)]
+    expected = [
+        (0, ["CC-BY-NC-4.0", "MIT"], "line"), (1, ["GPL-3.0"], "line"), (2, ["Apache-2.0"], "line"), (3, [], None)
+    ]
     assert_same_rows(licences.scan(documents(spark, texts), known).select("doc_id", "licences", "scope"), expected)
 
 
@@ -68,16 +71,21 @@ def test_a_catalogue_from_a_folder_and_a_text_under_two_names(spark, tmp_path):
 
 @pytest.mark.skipif(not SYSTEM_LICENCES.is_dir(), reason="this system ships no licence texts")
 def test_the_long_licences_that_the_system_ships(spark, known):
-    names = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2.1": "LGPL-2.1", "MPL-2.0": "MPL-2.0"}
+    names = {
+        "Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2.1": "LGPL-2.1", "MPL-2.0": "MPL-2.0"
+    }
     docs = documents(spark, [(SYSTEM_LICENCES / name).read_text() for name in names])
-    assert_same_rows(licences.scan(docs, known).where("scope = 'text'").select("doc_id", "licence"), enumerate(names.values()))
+    assert_same_rows(
+        licences.scan(docs, known).where("scope = 'text'").select("doc_id", "licence"), enumerate(names.values())
+    )
 
 
 def test_notices_in_the_sample_documents_are_found_without_python(spark, each_data_dir):
     found = queries.document_licences(spark, each_data_dir)
     docs = queries.read_corpus_table(spark, each_data_dir, "documents").collect()
-    notice = re.compile(r"(?im)^\W*(this work is licensed|licensed|released) under .*(\d|license)\W*$|^all rights reserved\W*$")
-    assert_same_rows(
-        found.selectExpr("doc_id", "licence is not null"), [(doc.doc_id, bool(notice.search(doc.text or ""))) for doc in docs]
+    notice = re.compile(
+        r"(?im)^\W*(this work is licensed|licensed|released) under .*(\d|license)\W*$|^all rights reserved\W*$"
     )
+    expected = [(doc.doc_id, bool(notice.search(doc.text or ""))) for doc in docs]
+    assert_same_rows(found.selectExpr("doc_id", "licence is not null"), expected)
     assert "BroadcastHashJoin" in physical_plan(found) and not re.search("Python|Pandas|InArrow", physical_plan(found))

@@ -61,7 +61,10 @@ def test_odd_rows_lose_no_token(spark):
 @pytest.mark.usefixtures("many_partitions")
 def test_a_dominant_source_and_cluster_spread_over_the_shards(spark):
     docs = spark.range(3_000).selectExpr(
-        "id as doc_id", "1 + pmod(hash(id), 100) as n", "if(id % 3 = 0, -1, id % 20) as source", "if(id < 1000, 0, id) as family"
+        "id as doc_id",
+        "1 + pmod(hash(id), 100) as n",
+        "if(id % 3 = 0, -1, id % 20) as source",
+        "if(id < 1000, 0, id) as family",
     )
     pieces = packing.pack(docs, "n", 100, cluster="family", pieces_per_shard=500).collect()
     assert sum(piece.n_tokens for piece in pieces) / (100 * assert_valid_packing(pieces, 100)) > 0.9

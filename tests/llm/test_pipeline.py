@@ -25,7 +25,9 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder, worksp
     clean = [(key, prose(key, 200, lang), lang, f"s{key % 5}") for key, lang in enumerate(["aa", "bb"] * 30)]
     clean += [(60, prose(60, 30_000), None, None)]
     toxic = [(key, f"{prose(key, 200)} stupid idiot", "aa", "s0") for key in range(100, 120)]
-    unreadable = [(200, None, "aa", "s0"), (201, "", None, "s0"), (202, "12 + 3", "aa", "s0"), (203, "ξένη γραφή", None, "s1")]
+    unreadable = [
+        (200, None, "aa", "s0"), (201, "", None, "s0"), (202, "12 + 3", "aa", "s0"), (203, "ξένη γραφή", None, "s1")
+    ]
     copies = [clean[0], (300, clean[1][1], "bb", "s4"), (301, f"{clean[60][1]} kami", "aa", "s4")]
     labels = [(key, 0) for key in range(40)] + [(key, 1) for key in range(100, 112)]
 

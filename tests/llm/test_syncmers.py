@@ -25,7 +25,9 @@ def run_hash(words: list[str]) -> int:
 def plain_anchors(text: str | None, k: int, s: int) -> tuple[list[int], list[int]]:
     words = re.findall(syncmers.WORD, (text or "").lower(), re.ASCII)
     inner = [run_hash(words[at : at + s]) for at in range(len(words) - s + 1)]
-    positions = [at for at in range(len(words) - k + 1) if min(inner[at : at + k - s + 1]) in (inner[at], inner[at + k - s])]
+    positions = [
+        at for at in range(len(words) - k + 1) if min(inner[at : at + k - s + 1]) in (inner[at], inner[at + k - s])
+    ]
     if words and not positions:
         return [0], [run_hash(words)]
     return positions, [run_hash(words[at : at + k]) for at in positions]
@@ -56,10 +58,14 @@ def test_likeness_with_and_without_positions(spark):
 def test_moved_passages_are_located_in_both_texts(spark):
     first, second = prose(1, 60), prose(2, 80)
     row = (1, f"{prose(3, 10)} {first} {prose(4, 20)} {second}", f"{second} {prose(5, 35)} {first}")
-    rows = [row, row, (2, None, first), (3, "too short", "too short"), (None, first, first), (4, "la " * 900, "la " * 500)]
+    rows = [
+        row, row, (2, None, first), (3, "too short", "too short"), (None, first, first), (4, "la " * 900, "la " * 500)
+    ]
     pairs = with_clashes(literal_frame(spark, rows, PAIRS))
     passages = syncmers.shared_passages(pairs, "doc_id", "a", "b")
-    found = sorted((row.doc_id, row.right_start - row.left_start, row.left_start, row.n_words) for row in passages.collect())
+    found = sorted(
+        (row.doc_id, row.right_start - row.left_start, row.left_start, row.n_words) for row in passages.collect()
+    )
     assert [row[:2] for row in found] == [(1, -90), (1, 105), (4, 0)]
     for (*_, start, size), (true_start, true_size) in zip(found, [(90, 80), (10, 60), (0, 500)]):
         assert 0 <= start - true_start <= 2 and 0 <= true_start + true_size - start - size <= 2

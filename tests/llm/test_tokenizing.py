@@ -65,7 +65,9 @@ def test_backtracking_equals_merging_under_arbitrary_scores(seed):
     for _ in range(30):
         parts = draw.choices("aaabbbc", k=40)
         text = "".join(parts)
-        while merges := [(-scores[a + b], at) for at, (a, b) in enumerate(itertools.pairwise(parts)) if a + b in scores]:
+        while merges := [
+            (-scores[a + b], at) for at, (a, b) in enumerate(itertools.pairwise(parts)) if a + b in scores
+        ]:
             at = min(merges)[1]
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         assert search.pieces(text) == parts
@@ -82,7 +84,7 @@ def test_columns_of_odd_repeated_and_very_long_texts(spark, library):
     lists = literal_frame(spark, enumerate([None, [], [None], [-1, 10**12]]), "doc_id long, ids array<long>")
     assert column_values(lists, tokenizer.decode("ids")) == ["", "", library.decode([0]), library.decode([0, 0])]
     broken = docs.limit(1).withColumn("text", F.lit(b"a\xffb").cast("string"))
-    assert column_values(broken, tokenizer.encode("text")) == [library.encode("a�b")]
+    assert column_values(broken, tokenizer.encode("text")) == [library.encode("a\ufffdb")]
 
 
 def test_models_that_cannot_be_followed_are_refused(model_bytes):

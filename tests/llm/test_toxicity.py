@@ -55,7 +55,9 @@ def test_a_later_link_learns_from_probabilities_of_models_that_never_saw_the_row
 def test_given_category_labels_take_the_place_of_seed_words(spark):
     docs = documents(spark, [("zork", "blip", "fine")[key % 3] for key in range(90)])
     labels = [(key, key % 3 == 0, key % 3 < 2) for key in range(90)]
-    fitted = toxicity.fit_chain(docs, literal_frame(spark, labels, "doc_id long, spam boolean, bad boolean"), ["spam", "bad"])
+    fitted = toxicity.fit_chain(
+        docs, literal_frame(spark, labels, "doc_id long, spam boolean, bad boolean"), ["spam", "bad"]
+    )
     found = column_values(docs.limit(3), toxicity.score(spark, "text", fitted))
     assert np.round(found).tolist() == [[1, 1], [0, 1], [0, 0]]
 

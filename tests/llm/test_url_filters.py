@@ -22,7 +22,9 @@ HOSTS, PATHS = st.text("ab.", max_size=4), st.text("ab/", max_size=4).map(lambda
 def test_the_longest_fitting_rule_wins(rules, host, path):
     fitting = [r for r in rules if (not r.host or f".{host}".endswith(f".{r.host}")) and path.startswith(r.path)]
     best = max(fitting, key=lambda rule: (len(rule.host + rule.path), len(rule.host), rule.verdict), default=None)
-    assert RuleTrie(rules).longest_match(host, path) == ((best.host + best.path, best.verdict) if best else (None, None))
+    assert RuleTrie(rules).longest_match(host, path) == (
+        (best.host + best.path, best.verdict) if best else (None, None)
+    )
 
 
 def test_odd_urls(spark):

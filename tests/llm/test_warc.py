@@ -22,7 +22,8 @@ from tests.support import assert_same_rows, physical_plan
 
 PAGES = "page_id long, url string, html string"
 FOREIGN_RECORDS = [
-    b"WARC/1.0\r\nwarc-type: warcinfo\r\nX-Note: folded\r\n\tline\r\nX-Note: again\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n",
+    b"WARC/1.0\r\nwarc-type: warcinfo\r\nX-Note: folded\r\n\tline\r\nX-Note: again\r\n"
+    b"Content-Length: 2\r\n\r\nhi\r\n\r\n",
     b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Target-URI: http://a.example/\r\nContent-Type: application/http\r\n"
     b"Content-Length: 29\r\n\r\nHTTP/1.1 200 OK\r\n\r\nWARC/1.0\r\n\r\n\r\n",
     b"WARC/1.0\r\nWARC-Type: request\r\nWARC-Target-URI: http://b.example/\r\nContent-Length: 0\r\n\r\n\r\n\r\n",
@@ -62,7 +63,10 @@ def test_odd_pages_survive_the_round_trip(spark, tmp_path, compression, min_revi
     assert len(contents) > 2 and all(content.startswith(b"WARC/1.1\r\n") for content in plain)
 
 
-@pytest.mark.parametrize("packed", [b"".join, lambda parts: b"".join(map(gzip.compress, parts)), lambda parts: gzip.compress(b"".join(parts))])
+@pytest.mark.parametrize(
+    "packed",
+    [b"".join, lambda parts: b"".join(map(gzip.compress, parts)), lambda parts: gzip.compress(b"".join(parts))],
+)
 def test_archives_of_other_tools(spark, tmp_path, packed):
     (tmp_path / "other.warc.gz").write_bytes(packed(FOREIGN_RECORDS))
     info, response, request = read_locally(tmp_path)
@@ -75,7 +79,9 @@ def test_pushed_filters_mean_what_they_mean_in_sql(spark, tmp_path):
     (tmp_path / "other.warc").write_bytes(b"".join(FOREIGN_RECORDS))
     records = warc.read_warc(spark, str(tmp_path), payloads=False)
     copy = spark.createDataFrame(records.toArrow())
-    conditions = ["not target_uri like '%a.ex%' and content_length < 9", "record_type in ('warcinfo', 'x') and target_uri is null"]
+    conditions = [
+        "not target_uri like '%a.ex%' and content_length < 9", "record_type in ('warcinfo', 'x') and target_uri is null"
+    ]
     for condition in conditions:
         pushed = warc.read_warc(spark, str(tmp_path), condition, payloads=False)
         assert "Condition : (SPARK_PARTITION_ID() >= 0)\n" in physical_plan(pushed)
@@ -90,7 +96,9 @@ def test_unwanted_payloads_are_never_decoded(spark, tmp_path):
     damaged = bytearray(warc_format.record_bytes({"WARC-Type": "resource"}, random.Random(1).randbytes(200_000), True))
     damaged[100_000] ^= 1
     (tmp_path / "a.warc.gz").write_bytes(damaged + wanted)
-    assert [row["payload"] for row in read_locally(tmp_path, datasource.EqualTo(("record_type",), "response"))] == [b"page"]
+    assert [
+        row["payload"] for row in read_locally(tmp_path, datasource.EqualTo(("record_type",), "response"))
+    ] == [b"page"]
     with pytest.raises(zlib.error):
         read_locally(tmp_path)
 
