@@ -20,7 +20,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what is written in one of the folder's languages. A null `lang` is no obstacle; a text without letters is."""
+    """Keep what is written in one of the folder's languages, whatever its `lang` says. Texts without letters go."""
     return language.keep_languages(docs, language.fit_languages(read_corpus_table(spark, sf_dir, "documents")))
 
 
