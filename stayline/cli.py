@@ -37,7 +37,7 @@ SHOWN_ROWS = 25
 
 OPTIONS = {
     "--delivery": {"help": "folder with the raw sources as <name>.csv"},
-    "--source": {"nargs": 2, "action": "append", "metavar": ("NAME", "PATH"), "help": "a raw source under its own path"},
+    "--source": {"nargs": 2, "action": "append", "metavar": ("NAME", "PATH"), "help": "the path of one raw source"},
     "--multiline": {
         "nargs": "*",
         "choices": RAW_SOURCES,

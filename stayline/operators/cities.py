@@ -63,7 +63,8 @@ def _wildcard_patterns(name: str) -> Column:
 
     def patterns(n_replaced: int) -> Column:
         def pattern(n_before: Column) -> Column:
-            return F.unhex(F.md5(F.concat(F.left(name, n_before), F.lit("*"), F.substr(name, n_before + n_replaced + 1))))
+            after = F.substr(name, n_before + n_replaced + 1)
+            return F.unhex(F.md5(F.concat(F.left(name, n_before), F.lit("*"), after)))
 
         return F.transform(F.sequence(F.lit(0), F.length(name) - n_replaced), pattern)
 

@@ -86,7 +86,8 @@ def approx_ranking_metrics(scores: DataFrame) -> DataFrame:
         positives = F.sum("pos")
         roc_error = F.try_divide(F.sum("roc_error"), positives * 1.0 * F.sum("neg"))
         is_crowded = (roc_error > ROC_TOLERANCE) | (F.try_divide(F.sum("pr_error"), positives) > PR_TOLERANCE)
-        crowded = bins.groupBy("model").agg(is_crowded.alias("is_crowded"), F.sum("neg").alias("n_neg")).where("is_crowded")
+        models = bins.groupBy("model").agg(is_crowded.alias("is_crowded"), F.sum("neg").alias("n_neg"))
+        crowded = models.where("is_crowded")
         if crowded.isEmpty():
             return bins.groupBy("model").agg(
                 F.sum(F.col("pos") + F.col("neg")).alias("n_rows"),
@@ -95,7 +96,9 @@ def approx_ranking_metrics(scores: DataFrame) -> DataFrame:
                 F.try_divide(F.sum(F.col("pos") * F.col("precision")), positives).alias("est_pr_auc"),
             )
         error = F.col("pr_error") + F.col("roc_error") / F.col("n_neg")
-        worst = top_ranked(bins.where(low < high).join(crowded, "model"), ["model"], [error.desc(), "bin"], REFINED_BINS)
+        worst = top_ranked(
+            bins.where(low < high).join(crowded, "model"), ["model"], [error.desc(), "bin"], REFINED_BINS
+        )
         bounded = join_lookup(rows, worst.select("model", "bin", "low", "high"), ["model", "bin"], "left")
         part = F.coalesce(F.floor(place * PARTS_PER_BIN), F.lit(0))
         rows = bounded.select("model", LABEL, "p", F.concat("bin", F.array(part)).alias("bin"))
@@ -242,7 +245,7 @@ def confusion_at(
 
 
 def _ranking_histogram(rows: DataFrame) -> DataFrame:
-    """Per model and `bin`: counts, the range of scores, the estimated precision and bounds on what both metrics miss."""
+    """Per model and `bin`: counts, the range of scores, the estimated precision and error bounds of both metrics."""
     pos, neg, tp, fp = map(F.col, ("pos", "neg", "pos_running", "neg_running"))
     so_far = Window.partitionBy("model").orderBy(F.desc("bin")).rowsBetween(Window.unboundedPreceding, 0)
     bins = rows.groupBy("model", "bin").agg(*_class_counts(), F.min("p").alias("low"), F.max("p").alias("high"))

@@ -141,7 +141,9 @@ class _Layout:
 
         undivided, n_cells = cls(regions, np.arange(regions.count + 1)), np.ones(regions.count, int)
         if space.n_rows > 2 * most:
-            settled = points.mapInArrow(lambda rows: _settle(rows, space, undivided), f"{points.schema.toDDL()}, _cell int")
+            settled = points.mapInArrow(
+                lambda rows: _settle(rows, space, undivided), f"{points.schema.toDDL()}, _cell int"
+            )
             for region, n_rows in settled.groupBy("_cell").count().where(F.col("count") > 2 * most).collect():
                 n_cells[region] = math.ceil(n_rows / most)
         return cls(regions, np.append(0, n_cells.cumsum()))

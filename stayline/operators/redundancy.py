@@ -37,7 +37,9 @@ def feature_redundancy(rows: DataFrame, features: Sequence[str]) -> DataFrame:
         others = [other for other in varying if other != own]
         weights = np.linalg.lstsq(pearson[np.ix_(others, others)], pearson[others, own], rcond=1e-12)[0]
         r_squared = float(np.clip(weights @ pearson[others, own], 0, 1))
-        partners = [(features[other], float(spearman[own, other])) for other in others if np.isfinite(spearman[own, other])]
+        partners = [
+            (features[other], float(spearman[own, other])) for other in others if np.isfinite(spearman[own, other])
+        ]
         closest = min(partners, key=lambda pair: (-round(abs(pair[1]), TIE_DECIMALS), pair[0]), default=(None, None))
         return r_squared, 1 / (1 - r_squared) if r_squared <= MAX_R_SQUARED else None, *closest
 
@@ -51,7 +53,9 @@ def mean_ranks(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
     Distinct values are ranked across the cluster and joined back with salt, since most rows may share one value.
     """
-    cells = (record(feature=at, value=F.round(F.col(name).cast("double"), TIE_DECIMALS)) for at, name in enumerate(features))
+    cells = (
+        record(feature=at, value=F.round(F.col(name).cast("double"), TIE_DECIMALS)) for at, name in enumerate(features)
+    )
     values = rows.select(ID, as_rows(cells))
     counted = value_counts(values, ["feature"]).with_running_totals("copies").result()
     ranks = counted.select("feature", "value", (F.col("copies_running") - (F.col("copies") - 1) / 2).alias("rank"))

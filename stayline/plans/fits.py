@@ -38,14 +38,16 @@ class Fits:
     features: Sequence[str]
 
     def identities(self, spark: SparkSession) -> DataFrame:
-        """Version, number of trees and settings of each model as fitted, and of the ensemble if all members are here."""
+        """Version, number of trees and settings of each model as fitted, and of the ensemble if they make it up."""
         rows = [
             (name, self.versions[name], getattr(model.stages[-1], "getNumTrees", None), _parameters(model))
             for name, model in self.models.items()
         ]
         if set(self.models) == set(ENSEMBLE_MEMBERS):
             rows.append((ENSEMBLE, _version(ENSEMBLE, self.versions), None, [("members", ",".join(self.models))]))
-        return literal_frame(spark, rows, "model string, model_version string, n_trees int, settings map<string, string>")
+        return literal_frame(
+            spark, rows, "model string, model_version string, n_trees int, settings map<string, string>"
+        )
 
 
 def load_or_fit(

@@ -64,7 +64,9 @@ def tune_boosted_models(
 
 def short_boosted_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """A trial of `tune_boosted_models`, whose 302 fits take hours: two draws, two folds and a tenth of the trees."""
-    grids = {name: {**grid, "n_trees": [n // 10 for n in grid["n_trees"]]} for name, grid in validation.SEARCH_GRIDS.items()}
+    grids = {
+        name: {**grid, "n_trees": [n // 10 for n in grid["n_trees"]]} for name, grid in validation.SEARCH_GRIDS.items()
+    }
     return tune_boosted_models(spark, data_dir, n_draws=2, n_folds=2, grids=grids)
 
 

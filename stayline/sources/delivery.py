@@ -117,7 +117,7 @@ def _as_declared(name: str, field: StructField) -> Column:
 
 
 def _line_end(spark: SparkSession, path: str) -> dict[str, str]:
-    """Naming the line end keeps carriage returns inside quotes intact; files that end lines with one are left to Spark."""
+    """Naming the line end keeps carriage returns inside quotes intact. Other line ends are left to Spark."""
     first_line = spark.read.text(path, lineSep="\n").first()
     return {"lineSep": "\n"} if first_line is not None and "\r" not in first_line.value else {}
 

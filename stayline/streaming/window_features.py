@@ -48,8 +48,8 @@ def start_window_features(
         "population": active_population(subscribers, spec).select(ID),
         "revenue": one_per_key(bundles.where(spec.in_window()), PANEL_KEY),
     }
-    staging = Workspace.temporary(spark, "static")
-    population, revenue = staging.write_all("sorted", {name: partial(static[name].orderBy, ID) for name in static}).values()
+    by_id = {name: partial(rows.orderBy, ID) for name, rows in static.items()}
+    population, revenue = Workspace.temporary(spark, "static").write_all("sorted", by_id).values()
     if not table.version():
         zeros = {
             name: F.lit(0).cast("bigint" if name == "n_periods_observed" else "double") for name in WINDOW_FEATURES

@@ -32,7 +32,9 @@ def test_spellings_of_a_city_become_one(spark):
     }
     rows = [(city, raw) for city, raws in spellings.items() for raw in raws]
     subscribers = literal_frame(spark, enumerate(raw for _, raw in rows), "subscriber_id long, contact_city string")
-    expected = [(key, city, city and len(spellings[city]), {"bja": "beja"}.get(city)) for key, (city, _) in enumerate(rows)]
+    expected = [
+        (key, city, city and len(spellings[city]), {"bja": "beja"}.get(city)) for key, (city, _) in enumerate(rows)
+    ]
     assert_same_rows(cities.normalised_cities(subscribers), expected)
 
 
@@ -40,7 +42,10 @@ def test_spellings_of_a_city_become_one(spark):
 def test_suggestions_equal_those_from_all_pairs(spark, ratio):
     draw = random.Random(ratio)
     sizes = {"".join(draw.choices("ab𐐨", k=draw.randint(1, 5))): draw.choice([1, 1, 2, 10, 20]) for _ in range(150)}
-    better = {city: [(-sizes[c], c) for c in sizes if is_one_edit(city, c) and sizes[c] >= ratio * n] for city, n in sizes.items()}
+    better = {
+        city: [(-sizes[c], c) for c in sizes if is_one_edit(city, c) and sizes[c] >= ratio * n]
+        for city, n in sizes.items()
+    }
     found = cities.spelling_suggestions(literal_frame(spark, sizes.items(), "city string, n_subscribers long"), ratio)
     assert_scalable_plan(found)
     assert_same_rows(found, [(city, min(options)[1]) for city, options in better.items() if options])
@@ -48,15 +53,20 @@ def test_suggestions_equal_those_from_all_pairs(spark, ratio):
 
 def test_redundancy_with_ties_constants_and_an_exact_combination(spark):
     a, b, c = np.random.default_rng(1).normal(size=(3, 400))
-    varying = pd.DataFrame({"a": a, "b": b, "sum": a + b, "cube": -(c**3), "c": c, "mostly_zero": np.maximum(c + b / 9, 0).round()})
-    rows = spark.createDataFrame(varying.assign(subscriber_id=range(400))).selectExpr("*", "7 as flat", "double(null) as void")
+    varying = pd.DataFrame(
+        {"a": a, "b": b, "sum": a + b, "cube": -(c**3), "c": c, "mostly_zero": np.maximum(c + b / 9, 0).round()}
+    )
+    rows = spark.createDataFrame(varying.assign(subscriber_id=range(400))).selectExpr(
+        "*", "7 as flat", "double(null) as void"
+    )
 
     expected, spearman = [(name, None, None, None, None) for name in ("flat", "void")], varying.rank().corr()
     for name, values in varying.items():
         others = varying.drop(columns=name).assign(intercept=1)
         r_squared = 1 - (values - others @ np.linalg.lstsq(others, values)[0]).var() / values.var()
         closest = spearman[name].drop(name).abs().round(9).sort_index().idxmax()
-        expected.append((name, r_squared, None if name in ("a", "b", "sum") else 1 / (1 - r_squared), closest, spearman[name][closest]))
+        inflation = None if name in ("a", "b", "sum") else 1 / (1 - r_squared)
+        expected.append((name, r_squared, inflation, closest, spearman[name][closest]))
     assert_same_rows(redundancy.feature_redundancy(rows, [*varying, "flat", "void"]), expected)
     assert_same_rows(redundancy.feature_redundancy(rows, ["a"]), [("a", 0.0, 1.0, None, None)])
 

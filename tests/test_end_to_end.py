@@ -100,14 +100,18 @@ def test_stale_models_are_refused_for_scoring_and_refitted_for_reports(spark, wo
     first = fits.load_or_fit(workspace, [name], SMALL_PRESETS).versions
     saved = file_times(workspace.path(f"models/{first[name]}"))
     workspace.write("train_balanced", rows.repartition(3))
-    assert fits.load_or_fit(workspace, [name]).versions == first and file_times(workspace.path(f"models/{first[name]}")) == saved
+    assert fits.load_or_fit(workspace, [name]).versions == first
+    assert file_times(workspace.path(f"models/{first[name]}")) == saved
 
     workspace.write("train_balanced", rows.where("x > 0"))
     with pytest.raises(ModelError, match="train them again"):
         fits.load_current(workspace, [name])
     second = fits.load_or_fit(workspace, [name]).identities(spark).first()
-    third = fits.load_or_fit(workspace, [name], {name: replace(SMALL_PRESETS[name], n_trees=1)}).identities(spark).first()
-    assert (second.n_trees, third.n_trees) == (3, 1) and len({first[name], second.model_version, third.model_version}) == 3
+    third = fits.load_or_fit(
+        workspace, [name], {name: replace(SMALL_PRESETS[name], n_trees=1)}
+    ).identities(spark).first()
+    assert (second.n_trees, third.n_trees) == (3, 1)
+    assert len({first[name], second.model_version, third.model_version}) == 3
     workspace.write_note(datasets.PREPARATION_NOTE, {"medians": {"age": 1.0}})
     with pytest.raises(ModelError, match="train them again"):
         fits.load_current(workspace, [name])
@@ -146,22 +150,30 @@ def test_both_reports_name_the_fits_of_the_training_run(finished):
 
 
 def test_calibration_follows_from_the_test_scores(finished):
-    summary, scores = training.run_calibration(finished).collect(), training.run_scoring(finished, finished.read("test")).toPandas()
+    summary = training.run_calibration(finished).collect()
+    scores = training.run_scoring(finished, finished.read("test")).toPandas()
     assert len(summary) == 12 and finished.read("model_calibration/threshold_sweep").count() == 4 * 91
     for row in summary:
         p, label = (scores[scores["model"] == row.model][name].to_numpy() for name in ("p", "label"))
         costs = {pct / 100: ((p >= pct / 100) != label) @ np.where(label, row.fn_cost, 1) for pct in range(5, 96)}
         assert (row.total_cost, row.threshold) == min((cost, threshold) for threshold, cost in costs.items())
         bins = np.searchsorted(np.arange(1, 10) / 10, p)
-        assert (row.bin_rows, row.bin_positives) == (np.bincount(bins, None, 10).tolist(), np.bincount(bins, label, 10).tolist())
-        assert row.bin_mean_p == [pytest.approx(p[bins == at].mean()) if n else None for at, n in enumerate(row.bin_rows)]
-        assert (row.n_test, row.n_positive, row.brier) == (len(p), label.sum(), pytest.approx(((p - label) ** 2).mean()))
+        assert (row.bin_rows, row.bin_positives) == (
+            np.bincount(bins, None, 10).tolist(), np.bincount(bins, label, 10).tolist()
+        )
+        assert row.bin_mean_p == [
+            pytest.approx(p[bins == at].mean()) if n else None for at, n in enumerate(row.bin_rows)
+        ]
+        assert (row.n_test, row.n_positive, row.brier) == (
+            len(p), label.sum(), pytest.approx(((p - label) ** 2).mean())
+        )
         assert row.n_trees == (3 if "gbt" in row.model else None) and row.model_version.startswith(row.model)
 
 
 def test_a_new_delivery_is_scored_as_the_saved_model_scores_its_snapshot(finished, settings, data, workspace):
     spec = SnapshotSpec(date(2025, 2, 1))
-    listed, later = run_risk_list(settings.delivery, spec, finished, workspace), snapshot(data.subscribers, data.panel, spec)
+    listed = run_risk_list(settings.delivery, spec, finished, workspace)
+    later = snapshot(data.subscribers, data.panel, spec)
     scores = training.run_scoring(finished, later).where("model = 'gbt_deep'")
     assert_same_rows(listed.select("subscriber_id", "p"), scores.select("subscriber_id", "p"))
     origin, rows = workspace.read_note("risk_list/_origin.json"), listed.collect()

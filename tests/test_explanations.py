@@ -125,7 +125,9 @@ def test_equal_prompts_are_sent_once_and_failures_are_tried_again_later(spark, w
 
     def answers(known: dict) -> dict:
         model = HostedModel(lambda _: lambda prompt, _: known[prompt], n_passes=1, first_pause=0, chunk_prompts=1)
-        return {key: row.answer for key, row in by_key(generate_texts(workspace, prompts, model), "subscriber_id").items()}
+        return {
+            key: row.answer for key, row in by_key(generate_texts(workspace, prompts, model), "subscriber_id").items()
+        }
 
     assert answers({"same": " first "}) == {1: " first ", 2: " first ", 3: None}
     assert answers({"same": "again", "hard": "second"}) == {1: " first ", 2: " first ", 3: "second"}

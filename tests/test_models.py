@@ -93,7 +93,9 @@ def test_the_forest_finds_a_planted_signal_on_any_layout(spark):
 
 def test_fits_and_approximate_neighbours_do_not_depend_on_the_cores(spark, monkeypatch):
     noise = [f"pmod(hash(id, {number}), 1000) as x{number}" for number in range(8)]
-    rows = spark.range(80_001).selectExpr("id as subscriber_id", *noise).selectExpr("*", "int(x0 + x1 + x2 > 1900) as label")
+    rows = spark.range(80_001).selectExpr("id as subscriber_id", *noise).selectExpr(
+        "*", "int(x0 + x1 + x2 > 1900) as label"
+    )
 
     def results(n_cores: int) -> list:
         monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", n_cores)

@@ -107,7 +107,9 @@ def test_cohorts_ignore_unknown_ids_and_keep_months_after_leaving(run):
 
 def test_missingness_counts_the_nulls_that_cleaning_made(run):
     found = by_key(run(exploration.missingness), "column_name")
-    assert [found[name][2:4] for name in ("age", "churn_date", "recharge_amount")] == [(2, 33.33), (2, 33.33), (1, 14.29)]
+    assert [
+        found[name][2:4] for name in ("age", "churn_date", "recharge_amount")
+    ] == [(2, 33.33), (2, 33.33), (1, 14.29)]
     assert found["age"].rank + 1 == found["churn_date"].rank and "data_trafic_volume" not in found
 
 
@@ -132,7 +134,8 @@ def test_a_score_on_the_threshold_is_flagged_and_a_miss_costs_five(run):
 
 
 def test_models_that_tie_on_a_metric_both_win(run):
-    alone = [(metric, "logistic", value, 1) for metric, value in {"recall": 1.0, "f1": 2 / 3, "roc_auc": 1.0, "pr_auc": 1.0}.items()]
+    won = {"recall": 1.0, "f1": 2 / 3, "roc_auc": 1.0, "pr_auc": 1.0}
+    alone = [(metric, "logistic", value, 1) for metric, value in won.items()]
     tied = [("precision", model, 0.5, 2) for model in ("logistic", "gbt_shallow")]
     assert_same_rows(run(scoring.best_model_per_metric), alone + tied)
 
