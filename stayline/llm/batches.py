@@ -17,7 +17,7 @@ ROW_BYTES = 256
 
 
 def broadcast(spark: SparkSession, model: object) -> Broadcast:
-    """Send a model of bounded size to every Python worker once, with its code, so executors need no copy of this package."""
+    """Send a model of bounded size to every Python worker once. Its code goes along, which executors may lack."""
 
     class WithCode:
         def __reduce__(self) -> tuple:
@@ -80,6 +80,13 @@ def places_in(sizes: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) - np.repeat(offsets[:-1], sizes)
 
 
+def distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of 32-bit positions, sorted and without repeats."""
+    pairs = np.sort(first.astype(np.int64) << 32 | second)
+    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+    return pairs >> 32, pairs & 0xFFFFFFFF
+
+
 def to_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings end to end, and the offsets of the strings in them."""
     values = values.cast(pa.large_binary())

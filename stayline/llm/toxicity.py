@@ -8,17 +8,20 @@ Spark draws a bounded sample of labelled texts, counts their terms and picks tho
 small models are then fitted on that table. Scoring broadcasts the chain and shuffles nothing.
 """
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from stayline.errors import SourceError
 from stayline.llm import batches
-from stayline.llm.words import Alphabet, unicode_alphabet
+from stayline.llm.words import Words, unicode_alphabet
 from stayline.sources.scratch import checkpoint
 
 # English words typical of each kind of abuse. They tell which kinds a toxic text shows where labels do not.
@@ -40,6 +43,7 @@ MAX_EXAMPLES = 20_000
 MAX_TERMS = 400
 N_FOLDS = 5
 RIDGE = 0.5
+PRIOR_LOG_ODDS = -4.0
 THRESHOLD = 0.5
 
 
@@ -56,16 +60,9 @@ class ToxicityChain:
     term_weights: np.ndarray
     earlier_weights: np.ndarray
 
-    def probabilities(self, texts: pa.Array, alphabet: Alphabet) -> np.ndarray:
+    def probabilities(self, words: Words, n_texts: int) -> np.ndarray:
         """A texts-by-categories matrix."""
-        words = alphabet.words(texts)
-        counts = np.zeros((len(texts), len(self.terms)))
-        for size in (None, *STEM_LENGTHS):
-            wanted = self.terms if size is None else [term[:size] if term[size:] == "-" else "" for term in self.terms]
-            place = words.places_among(wanted, size)
-            row, entry = words.distinct_uses(place >= 0)
-            np.add.at(counts, (row, place[entry]), 1)
-        log_odds = self.intercepts + np.log2(1 + counts) @ self.term_weights
+        log_odds = self.intercepts + np.log2(1 + _term_counts(words, n_texts, self.terms)) @ self.term_weights
         found = np.zeros(log_odds.shape)
         for link in range(len(self.categories)):
             found[:, link] = _sigmoid(log_odds[:, link] + found @ self.earlier_weights[:, link])
@@ -93,12 +90,11 @@ def fit_chain(
     """
     seeds = {name: sorted(set(seed_words.get(name, ()))) for name in categories}
     examples = checkpoint(_examples(docs, labels, seeds, max_examples, n_folds, id_column, text))
-    examples = examples.withColumn("terms", _terms_of("words"))
     terms = sorted({*_telling_terms(examples, len(categories), max_terms)}.union(*seeds.values()))
 
-    known = F.lit(terms).cast("array<string>")
-    places = F.transform(F.filter("terms", lambda term: term.isin(terms)), lambda term: F.array_position(known, term) - 1)
-    table = examples.select("draw", "fold", "targets", places.alias("places")).toArrow().sort_by("draw")
+    # Most texts have none of the terms, so merging equal examples leaves a small table.
+    described = examples.select("fold", "targets", _term_places("text", terms).alias("places"))
+    table = described.groupBy(*described.columns).count().orderBy(*described.columns).limit(max_examples).toArrow()
     targets, places = (table[name].combine_chunks() for name in ("targets", "places"))
     counts = np.zeros((len(table), len(terms)), np.float32)
     np.add.at(counts, (batches.owners_of(places.value_lengths().to_numpy()), places.flatten().to_numpy()), 1)
@@ -107,7 +103,8 @@ def fit_chain(
     pools = np.array([[term in seeds[name] for name in categories] for term in terms], np.float32)
     pooling = np.hstack([np.eye(len(terms), dtype=np.float32), pools.reshape(len(terms), len(categories))])
     targets = targets.flatten().to_numpy().reshape(len(table), len(categories))
-    intercepts, weights, earlier_weights = fit_links(np.log2(1 + counts) @ pooling, targets, table["fold"].to_numpy())
+    folds, copies = table["fold"].to_numpy(), table["count"].to_numpy()
+    intercepts, weights, earlier_weights = fit_links(np.log2(1 + counts) @ pooling, targets, folds, copies)
     return ToxicityChain(tuple(categories), tuple(terms), intercepts, pooling @ weights, earlier_weights)
 
 
@@ -120,7 +117,8 @@ def score(spark: SparkSession, text: Column | str, chain: ToxicityChain) -> Colu
 
     def probabilities(texts: pa.Array) -> pa.Array:
         model, alphabet = shared.value
-        return pa.StructArray.from_arrays(list(model.probabilities(texts, alphabet).T), model.categories)
+        found = model.probabilities(alphabet.words(texts), len(texts))
+        return pa.StructArray.from_arrays(list(found.T), model.categories)
 
     return batches.map_texts(text, probabilities, ", ".join(f"`{name}` double" for name in chain.categories))
 
@@ -130,17 +128,20 @@ def drop_toxic(docs: DataFrame, chain: ToxicityChain, threshold: float = THRESHO
     return docs.where(score(docs.sparkSession, text, chain)[chain.categories[-1]] < threshold)
 
 
-def fit_links(features: np.ndarray, targets: np.ndarray, folds: np.ndarray) -> tuple[np.ndarray, ...]:
+def fit_links(
+    features: np.ndarray, targets: np.ndarray, folds: np.ndarray, copies: np.ndarray | int = 1
+) -> tuple[np.ndarray, ...]:
     """Intercepts, feature weights and weights of earlier probabilities, with one column per link of the chain."""
     (n_rows, n_features), n_links = features.shape, targets.shape[1]
     design = np.hstack([np.ones((n_rows, 1)), features, np.zeros((n_rows, n_links))], dtype=np.float32)
     weights = np.zeros((design.shape[1], n_links))
     for link, target in enumerate(targets.T):
-        weights[:, link] = _logistic_fit(design, target)
+        weights[:, link] = _logistic_fit(design, target, copies)
         if link < n_links - 1:
             unseen = np.zeros(n_rows)
             for held_out in (folds == fold for fold in np.unique(folds)):
-                unseen[held_out] = _sigmoid(design[held_out] @ _logistic_fit(design[~held_out], target[~held_out]))
+                others = _logistic_fit(design, target, copies * ~held_out, start=weights[:, link])
+                unseen[held_out] = _sigmoid(design[held_out] @ others)
             design[:, 1 + n_features + link] = unseen
     return weights[0], weights[1 : 1 + n_features], weights[1 + n_features :]
 
@@ -154,7 +155,7 @@ def _examples(
     id_column: str,
     text: str,
 ) -> DataFrame:
-    """The sampled documents as their distinct `words`, one 0/1 entry of `targets` per category, and a `fold`."""
+    """The sampled documents as their `text`, one 0/1 entry of `targets` per category, and a `fold`."""
     *_, deciding = seeds
     if deciding not in labels.columns:
         raise SourceError(f"The labels lack the column {deciding}")
@@ -163,47 +164,71 @@ def _examples(
     judged = labels.dropna(subset=[id_column, deciding]).groupBy(F.col(id_column).alias("id")).agg(verdicts.alias("is"))
     sample = judged.orderBy(F.xxhash64("id"), "id").limit(max_examples)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text")).join(F.broadcast(sample), "id")
-    texts = texts.groupBy("id", "is").agg(F.max("text").alias("text")).withColumn("words", _distinct_words("text"))
+    texts = texts.groupBy("id", "is").agg(F.max("text").alias("text"))
 
     def target(name: str) -> Column:
-        has_seed = F.arrays_overlap("words", F.lit(list(seeds[name])).cast("array<string>"))
+        any_seed = "|".join(map(re.escape, seeds[name])) or "(?!)"
+        has_seed = F.lower("text").rlike(rf"(?<![\p{{L}}\p{{M}}])(?:{any_seed})(?![\p{{L}}\p{{M}}])")
         applies = F.col("is")[name] if name in given else F.col("is")[deciding] & has_seed
         return F.coalesce(applies.cast("int"), F.lit(0))
 
+    fold = F.pmod(F.xxhash64("text"), F.lit(n_folds))
     return texts.select(
-        F.xxhash64("id").alias("draw"),
-        F.pmod(F.xxhash64("text"), F.lit(n_folds)).alias("fold"),
-        F.array(*map(target, seeds)).alias("targets"),
-        "words",
+        fold.alias("fold"), F.array(*map(target, seeds)).alias("targets"), batches.whole_text("text").alias("text")
     )
 
 
-def _distinct_words(text: str) -> Column:
+def _term_counts(words: Words, n_texts: int, terms: Sequence[str]) -> np.ndarray:
+    """By text and term, the number of distinct words that have the term."""
+    counts = np.zeros((n_texts, len(terms)), np.int32)
+    for size in (None, *STEM_LENGTHS):
+        wanted = terms if size is None else [term[:size] if term[size:] == "-" else "" for term in terms]
+        place = words.places_among(wanted, size)
+        row, entry = words.distinct_uses(place >= 0)
+        np.add.at(counts, (row, place[entry]), 1)
+    return counts
+
+
+def _term_places(text: str, terms: Sequence[str]) -> Column:
+    """`_term_counts` as sorted lists, which repeat a term's place as often as it counts."""
     alphabet = unicode_alphabet()
 
     def listed(texts: pa.Array) -> pa.Array:
-        words = alphabet.words(texts)
-        row, entry = words.distinct_uses()
-        spellings = pa.array(words.spellings(), pa.string())
-        return batches.as_lists(np.searchsorted(row, np.arange(len(texts) + 1)), spellings.take(entry))
+        counts = _term_counts(alphabet.words(texts), len(texts), terms)
+        places = np.nonzero(counts)[1].repeat(counts[counts > 0])
+        return batches.as_lists(batches.offsets_of(counts.sum(axis=1)), places)
 
-    return batches.map_texts(text, listed, "array<string>")
+    return batches.map_texts(text, listed, "array<bigint>")
 
 
-def _terms_of(words: str) -> Column:
-    def stems(size: int) -> Column:
-        long_enough = F.filter(words, lambda word: F.length(word) >= size)
-        return F.transform(long_enough, lambda word: F.concat(F.substring(word, 1, size), F.lit("-")))
-
-    return F.concat(words, *map(stems, STEM_LENGTHS))
+def _term_tallies(words: Words, tallies: np.ndarray) -> Iterator[list[pa.Array | np.ndarray]]:
+    """Every term of some texts, with the column sums of `tallies` over the texts that have it."""
+    spellings, (row, entry) = pa.array(words.spellings(), pa.string()), words.distinct_uses()
+    yield [spellings, *[np.bincount(entry, tally[row]) for tally in tallies.T]]
+    for size in STEM_LENGTHS:
+        stems = pc.utf8_slice_codeunits(spellings, 0, size).dictionary_encode()
+        stem_row, stem = batches.distinct_pairs(row, stems.indices.to_numpy()[entry])
+        is_full = pc.utf8_length(stems.dictionary).to_numpy() == size
+        terms = pc.binary_join_element_wise(stems.dictionary.filter(is_full), "", "-")
+        yield [terms, *[np.bincount(stem, tally[stem_row])[is_full] for tally in tallies.T]]
 
 
 def _telling_terms(examples: DataFrame, n_categories: int, max_terms: int) -> list[str]:
     """The terms whose texts most clearly show some category more often than other texts do."""
-    counts = [F.count("*").alias("n"), *[F.sum(F.col("targets")[k]).alias(f"n_{k}") for k in range(n_categories)]]
-    n_texts, *n_positive = examples.agg(*counts).first()
+    n_texts, *n_positive = examples.agg(
+        F.count("*"), *[F.sum(F.col("targets")[k]) for k in range(n_categories)]
+    ).first()
     if not n_texts:
         return []
+    alphabet, figures = unicode_alphabet(), ["n", *[f"n_{category}" for category in range(n_categories)]]
+    schema = pa.schema({"term": pa.string(), **dict.fromkeys(figures, pa.float64())})
+
+    def tallied(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            tallies = np.insert(batch["targets"].flatten().to_numpy().reshape(-1, n_categories), 0, 1, axis=1)
+            for some in batches.text_slices(batch["text"], 2 * batches.SLICE_BYTES):
+                for columns in _term_tallies(alphabet.words(batch["text"][some]), tallies[some]):
+                    yield pa.record_batch(columns, schema)
 
     def evidence(category: int) -> Column:
         rate, hits = n_positive[category] / n_texts, F.col(f"n_{category}")
@@ -211,21 +236,23 @@ def _telling_terms(examples: DataFrame, n_categories: int, max_terms: int) -> li
         ratio = sum(F.coalesce(seen * F.log(F.try_divide(seen, expected)), F.lit(0)) for seen, expected in cells)
         return F.when(hits > F.col("n") * rate, ratio)
 
-    by_term = examples.withColumn("term", F.explode(F.array_distinct("terms"))).groupBy("term").agg(*counts)
+    by_term = examples.mapInArrow(tallied, from_arrow_schema(schema)).groupBy("term").sum().toDF("term", *figures)
     rated = by_term.select("term", F.greatest(F.lit(0), *map(evidence, range(n_categories))).alias("evidence"))
     best = rated.where(F.col("evidence") > MIN_EVIDENCE).orderBy(F.desc("evidence"), "term").limit(max_terms)
     return [row.term for row in best.collect()]
 
 
-def _logistic_fit(design: np.ndarray, target: np.ndarray) -> np.ndarray:
+def _logistic_fit(
+    design: np.ndarray, target: np.ndarray, copies: np.ndarray | int, start: np.ndarray | None = None
+) -> np.ndarray:
     """Ridge regression by damped Newton steps. The first column is the intercept, whose prior says 'rarely'."""
     prior = np.zeros(design.shape[1])
-    prior[0] = -4.0
-    weights = prior.copy()
+    prior[0] = PRIOR_LOG_ODDS
+    weights = np.copy(prior if start is None else start)
     for _ in range(100):
         fitted = _sigmoid(design @ weights.astype(np.float32))
-        gradient = design.T @ (fitted - target).astype(np.float32) + RIDGE * (weights - prior)
-        scaled = design * np.sqrt(fitted * (1 - fitted))[:, None]
+        gradient = design.T @ (copies * (fitted - target)).astype(np.float32) + RIDGE * (weights - prior)
+        scaled = design * np.sqrt(copies * fitted * (1 - fitted), dtype=np.float32)[:, None]
         step = np.linalg.solve(scaled.T @ scaled + RIDGE * np.eye(len(weights)), gradient)
         longest = np.abs(step).max()
         weights -= step / max(longest, 1)
@@ -235,4 +262,4 @@ def _logistic_fit(design: np.ndarray, target: np.ndarray) -> np.ndarray:
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(log_odds / 2)
+    return 0.5 + 0.5 * np.tanh(log_odds / 2, dtype=np.float64)

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from stayline.llm.batches import from_bytes, offsets_of, to_bytes
+from stayline.llm.batches import distinct_pairs, from_bytes, offsets_of, to_bytes
 
 # Unicode blocks of the widely used scripts, as first and last code point. All other letters count as one script.
 SCRIPT_RANGES = {
@@ -78,9 +78,8 @@ class Words:
 
     def distinct_uses(self, is_wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Rows and entries of all words, or of the wanted distinct ones, with each pair once and in order of rows."""
-        pairs = self.row << 32 | self.entry
-        pairs = np.sort(pairs if is_wanted is None else pairs[is_wanted[self.entry]])
-        return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 2**32)
+        chosen = slice(None) if is_wanted is None else is_wanted[self.entry]
+        return distinct_pairs(self.row[chosen], self.entry[chosen])
 
 
 @dataclass(frozen=True)
