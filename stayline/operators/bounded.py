@@ -33,11 +33,20 @@ def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | S
 
 
 def checked_broadcast(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
-    """The rows, computed once and marked for broadcasting, if they prove few and small enough; else None."""
-    head = frame.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > MAX_BROADCAST_BYTES:
+    """The rows, marked for broadcasting, if they prove few and small enough; else None.
+
+    Tasks measure each row by its length as text, and send only that length for a row over its share of the budget.
+    Such rows are fetched in a second pass, once the total is known to fit; without them the rows are computed once.
+    """
+    size = F.octet_length(F.struct("*").cast("string"))
+    share = MAX_BROADCAST_BYTES // (max_rows + 1)
+    values = [F.when(size <= share, F.col(quoted(name))).alias(f"_{at}") for at, name in enumerate(frame.columns)]
+    head = frame.select(*values, size.alias("size")).limit(max_rows + 1).toArrow()
+    sizes = head["size"].to_numpy()
+    if head.num_rows > max_rows or sizes.sum() > MAX_BROADCAST_BYTES:
         return None
-    return F.broadcast(frame.sparkSession.createDataFrame(head, frame.schema))
+    rows = frame.toArrow() if (sizes > share).any() else head.drop_columns("size").rename_columns(frame.columns)
+    return F.broadcast(frame.sparkSession.createDataFrame(rows, frame.schema))
 
 
 def join_lookup(

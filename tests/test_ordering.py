@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from stayline.errors import SizeLimitError
-from stayline.operators.bounded import collect_bounded, join_lookup, literal_frame
+from stayline.operators import bounded
+from stayline.operators.bounded import checked_broadcast, collect_bounded, join_lookup, literal_frame
 from stayline.operators.ordering import SLICE, SlicedOrder, top_ranked
 from stayline.operators.quantiles import summary_of_groups
 from tests.support import assert_same_rows, by_key, physical_plan
@@ -64,6 +65,25 @@ def test_lookup_join_is_the_same_broadcast_or_salted(spark, skewed, how, max_row
     assert_same_rows(joined, rows.join(lookup, "g", how))
 
 
+@pytest.mark.parametrize(("n_chars", "fits"), [(5, True), (5_000, True), (500_000, False)])
+def test_wide_rows_leave_the_tasks_only_if_they_fit_the_broadcast(spark, monkeypatch, n_chars, fits):
+    rows = [(1, "x" * n_chars), (2, None), (None, "y")]
+    lookup, fetched = literal_frame(spark, rows, "size int, `a.b` string"), []
+    to_arrow = type(lookup).toArrow
+
+    def watched(frame):
+        fetched.append(to_arrow(frame))
+        return fetched[-1]
+
+    monkeypatch.setattr(bounded, "MAX_BROADCAST_BYTES", 10_000)
+    monkeypatch.setattr(type(lookup), "toArrow", watched)
+    small = checked_broadcast(lookup, max_rows=99)
+    assert max(table.nbytes for table in fetched) <= 10_000
+    assert (small is not None) == fits
+    if fits:
+        assert_same_rows(small, lookup)
+
+
 def test_collecting_too_much_is_an_error_not_a_truncation(spark):
     assert len(collect_bounded(spark.range(5), 5, "rows")) == 5
     with pytest.raises(SizeLimitError):
