@@ -9,6 +9,7 @@ from stayline.operators.bounded import literal_frame
 from stayline.plans.audit import run_audit
 from stayline.queries import quality
 from stayline.sources.schemas import RAW_KEYS, RAW_SOURCES
+from stayline.sources.tables import read_raw_tables
 from tests.support import assert_same_rows, by_key, table
 
 STAMP = "01JAN2020:00:00:00.000"
@@ -66,7 +67,7 @@ def test_sketched_overlap_is_close_to_the_exact_one(spark, data_root):
 
 
 def test_the_audit_stores_examples(data_dir, workspace):
-    run_audit(data_dir, workspace)
+    run_audit(read_raw_tables(workspace.spark, data_dir), workspace)
     for source, key in RAW_KEYS.items():
         example = workspace.read(f"audit/examples/repeated_key_{source}")
         assert 2 <= example.count() <= 5 and example.select(*key).distinct().count() == 1
