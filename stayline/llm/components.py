@@ -13,7 +13,7 @@ def stars(edges: DataFrame) -> DataFrame:
 
     The smallest nodes themselves get no row. Large-star and small-star steps (Kiveris et al., 2014) alternate until
     neither moves an edge. They never add edges and need few passes even for long chains. Minima are pre-aggregated
-    and the join on roots is salted, so that a giant component does not meet in one task.
+    and both joins are salted, so that neither a giant component nor the edges of a hub meet in one task.
     """
     while True:
         parents = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lower"))
@@ -22,7 +22,7 @@ def stars(edges: DataFrame) -> DataFrame:
         )
         lowest = lifted.groupBy("node").agg(F.min("root").alias("lowest"), F.max("moved").alias("was_lifted"))
         is_spare = F.col("root") != F.col("lowest")
-        rewired = lifted.join(lowest, "node").groupBy(
+        rewired = salted_join(lifted, lowest, ["node"]).groupBy(
             F.when(is_spare, F.col("root")).otherwise(F.col("node")).alias("node"), F.col("lowest").alias("root")
         )
         marked = checkpoint(rewired.agg(F.max(is_spare | F.col("was_lifted")).alias("moved")))
