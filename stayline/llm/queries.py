@@ -81,9 +81,9 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pack the words of all documents into sequences that hold no source and no near-duplicate cluster twice."""
     documents = read_corpus_table(spark, sf_dir, "documents")
-    clusters = simhash.near_duplicates(documents).groupBy("doc_id").agg(F.min("component_id").alias("cluster"))
-    sized = documents.select("doc_id", "source", packing.word_count("text").alias("n_words"))
-    return packing.pack(sized.join(clusters, "doc_id", "left"), "n_words", cluster="cluster")
+    sketched = documents.select("doc_id", "source", simhash.sketch("text").alias("sketch"))
+    clustered = simhash.with_components(sketched.select("doc_id", "source", "sketch.*"))
+    return packing.pack(clustered, "n_words", cluster="component_id")
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

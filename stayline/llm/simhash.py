@@ -32,7 +32,12 @@ def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Colum
     Words lie between ASCII white space and have A to Z in lower case. Shingles are runs of `shingle_words` words
     joined by spaces, repeats included. A shorter text is one shingle; a null text or one without words gives 0.
     """
-    return batches.map_texts(text, lambda texts: pa.array(_simhashes(texts, shingle_words)), "bigint")
+    return sketch(text, shingle_words)["fingerprint"]
+
+
+def sketch(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
+    """A struct of a text's `fingerprint` and of `n_words`, which the same pass over it gives for nothing."""
+    return batches.map_texts(text, lambda texts: _sketches(texts, shingle_words), "fingerprint bigint, n_words bigint")
 
 
 def near_duplicates(
@@ -48,12 +53,21 @@ def near_duplicates(
     other. Repeated rows stay repeated. A null id links like any other, but names a component only if that has no
     other id. Other columns are ignored.
     """
-    rows = checkpoint(docs.select(F.col(id_column).alias("id"), fingerprint(text, shingle_words).alias("fingerprint")))
-    points = _points_with_roots(rows, F.min("id"), max_distance)
+    fingerprinted = docs.select(id_column, fingerprint(text, shingle_words).alias("fingerprint"))
+    return with_components(fingerprinted, max_distance, id_column)
+
+
+def with_components(fingerprinted: DataFrame, max_distance: int = MAX_DISTANCE, id_column: str = "doc_id") -> DataFrame:
+    """Rows with an id and a non-null `fingerprint`, and the `component_id` of `near_duplicates` added or replaced.
+
+    Their other columns go along, which saves joining them back by id. They are shuffled, so texts should stay behind.
+    """
+    carried = F.struct(*map(quoted, fingerprinted.drop("component_id").columns))
+    rows = checkpoint(fingerprinted.select("fingerprint", carried.alias("row")))
+    points = _points_with_roots(rows, F.min(F.col("row")[id_column]), max_distance)
     names = points.groupBy("root").agg(F.min("first").alias("component_id"))
     named = salted_join(points.drop("first"), names, ["root"]).drop("root")
-    labelled = salted_join(rows, named, ["fingerprint"])
-    return labelled.select(F.col("id").alias(id_column), "fingerprint", "component_id")
+    return salted_join(rows, named, ["fingerprint"]).select("row.*", "component_id")
 
 
 def drop_near_duplicates(
@@ -86,7 +100,7 @@ def _points_with_roots(rows: DataFrame, first: Column, max_distance: int) -> Dat
     return points.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
 
 
-def _simhashes(texts: pa.Array, shingle_words: int) -> np.ndarray:
+def _sketches(texts: pa.Array, shingle_words: int) -> pa.StructArray:
     # Every word is rewritten with exactly one space after it, which makes each shingle a range of bytes.
     data, text_offsets = batches.to_bytes(pc.binary_join_element_wise(pc.ascii_lower(texts).cast(pa.string()), "", " "))
     is_space = (data == SPACE) | ((data >= TAB) & (data <= CARRIAGE_RETURN))
@@ -110,4 +124,5 @@ def _simhashes(texts: pa.Array, shingle_words: int) -> np.ndarray:
     columns = hashes.view(np.uint8).reshape(-1, 8).T
     counts = [np.bincount(row * 256 + byte, minlength=256 * len(texts)).reshape(-1, 256) for byte in columns]
     is_set = 2 * np.hstack([count @ bits_of_byte for count in counts]) > n_shingles[:, None]
-    return np.packbits(is_set, axis=1, bitorder="little").view("<i8").ravel()
+    fingerprints = np.packbits(is_set, axis=1, bitorder="little").view("<i8").ravel()
+    return batches.as_structs(fingerprint=fingerprints, n_words=n_words)
