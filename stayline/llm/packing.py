@@ -4,23 +4,27 @@ Two documents conflict if they have the same source or the same duplicate cluste
 and must not let a model copy one near duplicate from another.
 
 Pieces are dealt into shards of bounded size by a hash, which spreads a dominant source or cluster evenly, and each
-shard is packed by itself. Only ids and lengths are shuffled. The result depends on neither row order nor cores.
+shard is packed by itself. The result depends on neither row order nor cores. `pack` plans the bins and shuffles only
+ids and lengths; `sequences` also fills them with tokens.
 """
 
 import bisect
 import math
 from collections import Counter
-from collections.abc import Hashable, Sequence
+from collections.abc import Callable, Hashable, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from stayline.llm.batches import owners_of
+from stayline.llm.batches import as_lists, offsets_of, owners_of
 from stayline.sources.scratch import checkpoint
 
 CAPACITY = 1024
 PIECES_PER_SHARD = 4096
+SEQUENCE_COLUMNS = ["bin_id", "tokens", "pieces"]
 
 
 def word_count(text: Column | str) -> Column:
@@ -47,37 +51,39 @@ def pack(
     A null source or cluster conflicts with nothing. A document of null, zero or negative length gets one row with
     no tokens and a null bin. Repeated rows and null ids are packed like any other. Other columns are ignored.
     """
-    groups = [F.lit(None).cast("string") if group is None else group for group in (source, cluster)]
-    sized = docs.select(id_column, F.greatest(length, F.lit(0)).cast("bigint"), *groups)
-    sized = checkpoint(sized.toDF("id", "length", "source", "cluster"))
-    starts = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(capacity))
-    n_tokens = F.least(F.col("length") - F.col("start"), F.lit(capacity)).alias("n_tokens")
-    cut = sized.select("*", F.posexplode(starts).alias("piece", "start"))
-    pieces = cut.select("id", "piece", "start", n_tokens, "source", "cluster")
-    n_shards = max(math.ceil(pieces.count() / pieces_per_shard), 1)
-
-    def pack_shard(key: tuple[pa.Scalar], shard: pa.Table) -> pa.Table:
-        shard = shard.drop_columns(["shard", "copies"]).take(owners_of(shard["copies"].to_numpy()))
-        shard = shard.sort_by([("n_tokens", "descending"), *[(name, "ascending") for name in shard.column_names]])
-        places = best_fit(*(shard[name].to_pylist() for name in ("n_tokens", "source", "cluster")), capacity)
-        bin_ids = [number * n_shards + key[0].as_py() for number, _ in places]
-        return shard.append_column("bin_id", [bin_ids]).append_column("bin_offset", [[at for _, at in places]])
-
-    # Equal rows are counted, and their copies shared out evenly over the shards.
-    counted = pieces.where(F.col("n_tokens") > 0).groupBy(*pieces.columns).count()
-    dealt = counted.withColumn("turn", F.explode(F.sequence(F.lit(0), F.least("count", F.lit(n_shards)) - 1))).select(
-        *pieces.columns,
-        ((F.pmod(F.xxhash64(*pieces.columns), F.lit(n_shards)) + F.col("turn")) % n_shards).alias("shard"),
-        F.ceil((F.col("count") - F.col("turn")) / n_shards).alias("copies"),
-    )
+    rows = _stored(docs, id_column, F.greatest(length, F.lit(0)).cast("bigint"), source, cluster)
+    pieces = _pieces(rows, F.col("content"), capacity).drop("content")
     nowhere = dict.fromkeys(["bin_id", "bin_offset"], F.lit(None).cast("bigint"))
     empty = pieces.where(F.col("n_tokens") == 0).withColumns(nowhere)
-    placed = dealt.groupBy("shard").applyInArrow(pack_shard, empty.schema.toNullable()).unionByName(empty)
+    placed = _pack_shards(pieces, capacity, pieces_per_shard, lambda shard: shard, empty.schema).unionByName(empty)
     return placed.select(
         F.col("id").alias(id_column), "piece", "start", "n_tokens", "bin_id", "bin_offset", "source", "cluster"
     )
 
 
+def sequences(
+    docs: DataFrame,
+    tokens: Column | str,
+    capacity: int = CAPACITY,
+    source: Column | str | None = "source",
+    cluster: Column | str | None = None,
+    id_column: str = "doc_id",
+    pieces_per_shard: int = PIECES_PER_SHARD,
+) -> DataFrame:
+    """Pack arrays of tokens by the rules of `pack`. One row per bin: `bin_id`, its unpadded `tokens`, and `pieces`.
+
+    `pieces` lists in order the `id`, `start`, `n_tokens` and `bin_offset` of what the bin holds, which is what an
+    attention mask needs. Null and empty arrays are in no bin, and an empty table gives no bins. Repeated rows and null
+    ids are packed like any other. Other columns are ignored.
+    """
+    pieces = _pieces(_stored(docs, id_column, tokens, source, cluster), F.array_size("content"), capacity)
+    pieces = pieces.withColumn("content", F.slice("content", F.col("start") + 1, "n_tokens"))
+    described = F.struct("id", "start", "n_tokens", F.lit(0).cast("bigint").alias("bin_offset"))
+    schema = pieces.select(F.lit(0).cast("bigint"), "content", F.array(described)).toDF(*SEQUENCE_COLUMNS).schema
+    # Pieces that differ only in their tokens are ordered by a digest of those.
+    return _pack_shards(pieces.withColumn("digest", F.xxhash64("content")), capacity, pieces_per_shard, _filled, schema)
+
+
 def best_fit(
     sizes: Sequence[int], sources: Sequence[Hashable], clusters: Sequence[Hashable], capacity: int
 ) -> list[tuple[int, int]]:
@@ -110,3 +116,49 @@ def _bits(values: Sequence[Hashable]) -> list[int]:
     shared = [value for value, n in Counter(values).items() if n > 1 and value is not None]
     bit = {value: 1 << place for place, value in enumerate(shared)}
     return [bit.get(value, 0) for value in values]
+
+
+def _stored(docs: DataFrame, id_column: str, content: Column | str, *groups: Column | str | None) -> DataFrame:
+    """What packing needs of the documents, computed once although it is both counted and packed."""
+    known = [F.lit(None).cast("string") if group is None else group for group in groups]
+    return checkpoint(docs.select(id_column, content, *known).toDF("id", "content", "source", "cluster"))
+
+
+def _pieces(rows: DataFrame, length: Column, capacity: int) -> DataFrame:
+    length = F.coalesce(length, F.lit(0))
+    starts = F.sequence(F.lit(0), F.greatest(length - 1, F.lit(0)), F.lit(capacity))
+    n_tokens = F.least(length - F.col("start"), F.lit(capacity)).alias("n_tokens")
+    cut = rows.select("*", F.posexplode(starts).alias("piece", "start"))
+    return cut.select("id", "piece", "start", n_tokens, "source", "cluster", "content")
+
+
+def _pack_shards(
+    pieces: DataFrame, capacity: int, pieces_per_shard: int, finish: Callable[[pa.Table], pa.Table], schema: StructType
+) -> DataFrame:
+    """What `finish` makes of each shard of the non-empty pieces, once they have their `bin_id` and `bin_offset`."""
+    n_shards = max(math.ceil(pieces.count() / pieces_per_shard), 1)
+    order = [("n_tokens", "descending"), *[(name, "ascending") for name in pieces.drop("content").columns]]
+
+    def pack_shard(key: tuple[pa.Scalar], shard: pa.Table) -> pa.Table:
+        shard = shard.drop_columns(["shard", "copies"]).take(owners_of(shard["copies"].to_numpy())).sort_by(order)
+        places = best_fit(*(shard[name].to_pylist() for name in ("n_tokens", "source", "cluster")), capacity)
+        bin_ids = [number * n_shards + key[0].as_py() for number, _ in places]
+        return finish(shard.append_column("bin_id", [bin_ids]).append_column("bin_offset", [[at for _, at in places]]))
+
+    # Equal rows are counted, and their copies shared out evenly over the shards.
+    counted = pieces.where(F.col("n_tokens") > 0).groupBy(*pieces.columns).count()
+    dealt = counted.withColumn("turn", F.explode(F.sequence(F.lit(0), F.least("count", F.lit(n_shards)) - 1))).select(
+        *pieces.columns,
+        ((F.pmod(F.xxhash64(*pieces.columns), F.lit(n_shards)) + F.col("turn")) % n_shards).alias("shard"),
+        F.ceil((F.col("count") - F.col("turn")) / n_shards).alias("copies"),
+    )
+    return dealt.groupBy("shard").applyInArrow(pack_shard, schema.toNullable())
+
+
+def _filled(placed: pa.Table) -> pa.Table:
+    """The bins of one shard. They are put together where they were packed, which saves a shuffle of all tokens."""
+    placed = placed.sort_by([("bin_id", "ascending"), ("bin_offset", "ascending")])
+    bounds = np.append(np.flatnonzero(placed["bin_offset"].to_numpy() == 0), len(placed))
+    tokens = as_lists(offsets_of(placed["n_tokens"].to_numpy())[bounds], placed["content"].combine_chunks().flatten())
+    described = placed.select(["id", "start", "n_tokens", "bin_offset"]).to_struct_array().combine_chunks()
+    return pa.table([placed["bin_id"].take(bounds[:-1]), tokens, as_lists(bounds, described)], SEQUENCE_COLUMNS)

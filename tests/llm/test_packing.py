@@ -8,9 +8,10 @@ import pytest
 from stayline.llm import packing, queries
 from stayline.operators.bounded import literal_frame
 from tests.llm.samples import with_clashes
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, by_key
 
 SIZED = "doc_id long, n long, source string, family long"
+TOKENIZED = "doc_id long, ids array<int>, source string, family long"
 
 
 def assert_valid_packing(pieces: list, capacity: int) -> int:
@@ -71,6 +72,30 @@ def test_a_dominant_source_and_cluster_spread_over_the_shards(spark):
     assert_same_rows(packing.pack(docs.repartition(3), "n", 100, cluster="family", pieces_per_shard=500), pieces)
 
 
+def test_sequences_hold_the_tokens_of_their_pieces_in_order(spark):
+    rows = [(1, [1] * 8, "a", 1), (2, [2] * 7, "b", 2), (3, [3] * 6, "c", 3), (4, [4, 5], "a", 2)]
+    found = packing.sequences(literal_frame(spark, rows, TOKENIZED), "ids", 10, cluster="family")
+    expected = [(0, [1] * 8, [1], [0]), (1, [2] * 7, [2], [0]), (2, [3] * 6 + [4, 5], [3, 4], [0, 6])]
+    assert_same_rows(found.select("bin_id", "tokens", "pieces.id", "pieces.bin_offset"), expected)
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_odd_and_very_long_documents_can_be_read_back_from_their_sequences(spark):
+    rows = [(1, list(range(50_003)), "a", 1), (2, [], "a", 1), (3, None, None, None), (4, [7, None], None, 1)]
+    rows += [(None, [1, 2, 3], None, None), (None, [4, 5, 6], None, None)] + [(5, [8, 9], "b", 2)] * 300
+    docs = with_clashes(literal_frame(spark, rows, TOKENIZED))
+    bins, found = packing.sequences(docs, "ids", 100, cluster="family", pieces_per_shard=200).collect(), Counter()
+    for _, tokens, pieces in bins:
+        assert len(tokens) == sum(piece.n_tokens for piece in pieces) <= 100
+        assert [piece.id for piece in pieces].count(5) <= 1
+        found.update((key, start, *tokens[at : at + n_tokens]) for key, start, n_tokens, at in pieces)
+    cut = [(key, start, *ids[start : start + 100]) for key, ids, *_ in rows for start in range(0, len(ids or ()), 100)]
+    assert found == Counter(cut)
+    again = packing.sequences(docs.repartition(3), "ids", 100, cluster="family", pieces_per_shard=200)
+    assert by_key(again, "bin_id") == {row.bin_id: row for row in bins}
+    assert packing.sequences(docs.limit(0), "ids").isEmpty()
+
+
 def test_the_sample_documents_are_packed_whole(spark, each_data_dir):
     pieces, packed = queries.packed_sequences(spark, each_data_dir).collect(), Counter()
     assert_valid_packing(pieces, packing.CAPACITY)
