@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayline.llm.warc_source import FILE_BYTES, HEADERS_SCHEMA, SCHEMA, WarcDataSource
-from stayline.operators.bounded import join_lookup
+from stayline.operators.bounded import checked_broadcast, join_lookup, salted_join
 from stayline.sources import files
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -90,25 +90,44 @@ def page_inventory(records: DataFrame) -> DataFrame:
 
     A response's size and digest are measured on the payload as read. A revisit states those of the full payload.
     """
-
-    def page(record_id: str) -> Column:
-        return F.regexp_extract(record_id, r":([^:]*)>$", 1).try_cast("bigint")
-
     is_revisit = F.col("record_type") == "revisit"
     stated_size = F.regexp_extract("http_head", r"(?im)^content-length:\s*(\d+)", 1).try_cast("bigint")
     stated_digest = F.substring_index("payload_digest", ":", -1)
     return records.where(IS_PAGE).select(
-        page("record_id").alias("page_id"),
+        _page_id("record_id").alias("page_id"),
         F.when(is_revisit, stated_size).otherwise(F.length("payload")).alias("payload_bytes"),
         F.when(is_revisit, stated_digest).otherwise(sha1_base32("payload")).alias("payload_digest"),
         "record_type",
-        page("refers_to").alias("refers_to"),
+        _page_id("refers_to").alias("refers_to"),
         F.col("target_uri").alias("url"),
     )
 
 
+def restored_pages(records: DataFrame) -> DataFrame:
+    """The inverse of `page_records`: `page_id`, `url` and `html` of every response and revisit, repeats included.
+
+    A revisit gets the payload of the response that it refers to: the largest if several have that id, and null if none
+    has. Other records and columns are ignored. The join is salted, since most revisits may refer to one response.
+    """
+    identity = [_page_id("record_id").alias("page_id"), F.col("target_uri").alias("url")]
+    responses = records.where(F.col("record_type") == "response")
+    revisits = records.where(F.col("record_type") == "revisit").select(*identity, "refers_to", "record_id")
+    wanted = revisits.select("refers_to").distinct()
+    few = checked_broadcast(wanted)
+    offered = responses.select(F.col("record_id").alias("refers_to"), "payload")
+    referred = offered.join(wanted if few is None else few, "refers_to", "left_semi")
+    originals = referred.groupBy("refers_to").agg(F.max("payload").alias("payload"))
+    resolved = salted_join(revisits, originals, ["refers_to"], "left").select("page_id", "url", "payload")
+    pages = responses.select(*identity, "payload").union(resolved)
+    return pages.select("page_id", "url", F.col("payload").cast("string").alias("html"))
+
+
 def sha1_base32(content: Column | str) -> Column:
     """The SHA-1 of a value in the base 32 of RFC 4648. Ten hexadecimal digits make eight of its characters."""
     groups = F.regexp_extract_all(F.sha1(content), F.lit(".{10}"), 0)
     digits = F.array_join(F.transform(groups, lambda group: F.lpad(F.conv(group, 16, 32), 8, "0")), "")
     return F.translate(digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+
+
+def _page_id(record_id: str) -> Column:
+    return F.regexp_extract(record_id, r":([^:]*)>$", 1).try_cast("bigint")

@@ -63,6 +63,27 @@ def test_odd_pages_survive_the_round_trip(spark, tmp_path, compression, min_revi
     assert len(contents) > 2 and all(content.startswith(b"WARC/1.1\r\n") for content in plain)
 
 
+def test_pages_are_restored_from_their_archives(spark, tmp_path):
+    texts = [*ODD_TEXTS, *ODD_TEXTS, *["<p>hot</p>"] * 300, *["é" * 1_000_000] * 2]
+    pages = [(key, f"http://a.example/{key}", text) for key, text in enumerate(texts)]
+    pages += [pages[4], pages[-1], (None, "http://b.example/", "x")]
+    warc.write_warc(warc.page_records(literal_frame(spark, pages, PAGES)).coalesce(2), str(tmp_path))
+    restored = warc.restored_pages(warc.read_warc(spark, str(tmp_path)))
+    assert_same_rows(restored, [(key, url, html or "") for key, url, html in pages])
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_revisits_of_absent_and_ambiguous_responses(spark):
+    rows = [("response", "<urn:p:1>", None, b"a"), ("response", "<urn:p:1>", None, b"b"), ("request", None, None, b"c")]
+    rows += [("revisit", "<urn:p:2>", "<urn:p:1>", b""), ("revisit", "<urn:p:3>", "<urn:p:9>", b"")]
+    rows += [("revisit", None, None, None), (None, None, None, None)]
+    records = literal_frame(spark, rows, "record_type string, record_id string, refers_to string, payload binary")
+    records = records.selectExpr("*", "'u' as target_uri", "'extra' as html", "'extra' as url")
+    expected = [(1, "a"), (1, "b"), (2, "b"), (3, None), (None, None)]
+    assert_same_rows(warc.restored_pages(records).drop("url"), expected)
+    assert warc.restored_pages(records.limit(0)).isEmpty()
+
+
 @pytest.mark.parametrize(
     "packed",
     [b"".join, lambda parts: b"".join(map(gzip.compress, parts)), lambda parts: gzip.compress(b"".join(parts))],
