@@ -2,18 +2,40 @@
 
 import argparse
 from collections.abc import Sequence
+from pathlib import Path
 
-from stayline.llm import queries
+from stayline.llm import packing, queries
 from stayline.session import build_session
 from stayline.sources.workspace import Workspace
 
+
+def rule_lines(path: str) -> list[str]:
+    """The lines of a local file that are neither blank nor comments."""
+    lines = map(str.strip, Path(path).read_text(encoding="utf-8").splitlines())
+    return [line for line in lines if line and not line.startswith("#")]
+
+
+# Options by the name of the argument that they set.
+OPTIONS = {
+    "archives": {"required": True, "help": "folder that the WARC files are added to"},
+    "capacity": {"type": int, "default": packing.CAPACITY, "help": "tokens per sequence (%(default)s)"},
+    "model_path": {"help": "SentencePiece model, if not the default one in TOKENIZER_DIR"},
+    "rules": {"type": rule_lines, "required": True, "help": "local file of lines like 'block example.com/ads/'"},
+}
+
+# Every command with its job and its options.
 JOBS = {
-    "neighbours": queries.nearest_vectors,
-    "languages": queries.document_languages,
-    "pack": queries.packed_sequences,
-    "near-duplicates": queries.near_duplicate_groups,
-    "toxicity": queries.toxicity_scores,
-    "licences": queries.document_licences,
+    "archive": (queries.archived_pages, ["archives"]),
+    "urls": (queries.url_verdicts, ["rules"]),
+    "toxicity": (queries.toxicity_scores, []),
+    "languages": (queries.document_languages, []),
+    "licences": (queries.document_licences, []),
+    "near-duplicates": (queries.near_duplicate_groups, []),
+    "fingerprints": (queries.document_anchors, []),
+    "neighbours": (queries.nearest_vectors, []),
+    "tokenize": (queries.document_tokens, ["model_path"]),
+    "pack": (queries.packed_sequences, []),
+    "sequences": (queries.training_sequences, ["model_path", "capacity"]),
 }
 
 
@@ -21,13 +43,16 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job and print where its table lies."""
     parser = argparse.ArgumentParser(prog="python -m stayline.llm", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    for name, job in JOBS.items():
+    for name, (job, options) in JOBS.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.add_argument("--tables", required=True, help="folder of <name>.parquet tables")
         command.add_argument("--workspace", required=True, help="folder for the result")
         command.add_argument("--master", help="Spark master, unless spark-submit names one")
+        for option in options:
+            command.add_argument(f"--{option.replace('_', '-')}", **OPTIONS[option])
     args = parser.parse_args(argv)
 
-    job, workspace = JOBS[args.command], Workspace(build_session(args.master), args.workspace)
-    workspace.write(job.__name__, job(workspace.spark, args.tables))
+    (job, options), workspace = JOBS[args.command], Workspace(build_session(args.master), args.workspace)
+    chosen = {option: getattr(args, option) for option in options}
+    workspace.write(job.__name__, job(workspace.spark, args.tables, **chosen))
     print(workspace.path(job.__name__))

@@ -1,9 +1,12 @@
 """Each corpus operator applied to a whole table of a folder of `<name>.parquet` tables."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayline.llm import known_licences, language, licences, packing, simhash, top_k, toxicity, url_filters, warc
+from stayline.llm.syncmers import anchors
 from stayline.llm.tokenizing import Tokenizer
 from stayline.sources.scratch import scratch_folder
 
@@ -43,9 +46,9 @@ def read_corpus_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
-def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+def archived_pages(spark: SparkSession, sf_dir: str, archives: str | None = None) -> DataFrame:
     """Archive every page as a WARC response or revisit, and list what the archives hold when read back."""
-    folder = scratch_folder(spark, "archives")
+    folder = archives or scratch_folder(spark, "archives")
     warc.write_warc(warc.page_records(read_corpus_table(spark, sf_dir, "pages")), folder)
     return warc.page_inventory(warc.read_warc(spark, folder, where=warc.IS_PAGE))
 
@@ -57,6 +60,12 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     return top_k.top_k(vectors.where(F.col("vec_id") % QUERY_STRIDE == 0), vectors, N_NEIGHBOURS)
 
 
+def document_tokens(spark: SparkSession, sf_dir: str, model_path: str | None = None) -> DataFrame:
+    """The token ids of every document."""
+    tokens = Tokenizer.load(spark, model_path).encode("text")
+    return read_corpus_table(spark, sf_dir, "documents").select("doc_id", tokens.alias("tokens"))
+
+
 def token_digests(spark: SparkSession, sf_dir: str, model_path: str | None = None) -> DataFrame:
     """Encode and decode every document, and give its number of tokens with digests of the ids and the decoded text."""
     coded = Tokenizer.load(spark, model_path).round_trip("text").alias("coded")
@@ -86,6 +95,14 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     return packing.pack(clustered, "n_words", cluster="component_id")
 
 
+def training_sequences(
+    spark: SparkSession, sf_dir: str, model_path: str | None = None, capacity: int = packing.CAPACITY
+) -> DataFrame:
+    """Encode all documents and fill sequences with their token ids, none with a source or a text twice."""
+    documents, tokenizer = read_corpus_table(spark, sf_dir, "documents"), Tokenizer.load(spark, model_path)
+    return packing.sequences(documents, tokenizer.encode("text"), capacity, cluster=F.xxhash64("text"))
+
+
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's SimHash in hexadecimal, and the smallest id that near fingerprints link it to."""
     groups = simhash.near_duplicates(read_corpus_table(spark, sf_dir, "documents"))
@@ -106,7 +123,12 @@ def document_licences(spark: SparkSession, sf_dir: str) -> DataFrame:
     return licences.scan(read_corpus_table(spark, sf_dir, "documents"), known_licences.built_in(spark))
 
 
-def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Allow or block every page by the longest of `URL_RULES` that fits its URL, with the host as it is written."""
+def document_anchors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The positions and hashes of every document's closed syncmers."""
+    return read_corpus_table(spark, sf_dir, "documents").select("doc_id", anchors("text").alias("anchors"))
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str, rules: Iterable[str] = URL_RULES) -> DataFrame:
+    """Allow or block every page by the longest of the rules that fits its URL, with the host as it is written."""
     pages = read_corpus_table(spark, sf_dir, "pages")
-    return url_filters.judge_urls(pages, map(url_filters.Rule.parse, URL_RULES), bare_hosts=False)
+    return url_filters.judge_urls(pages, map(url_filters.Rule.parse, rules), bare_hosts=False)

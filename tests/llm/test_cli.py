@@ -1,15 +1,55 @@
 """The command line of the corpus operators."""
 
+from collections import defaultdict
+
 import pytest
 
-from stayline.llm import cli, queries
+from stayline.llm import cli, queries, warc
 from tests.support import assert_same_rows
 
 
-def test_a_job_stores_its_whole_result_where_it_says(spark, data_root, tmp_path, capsys):
-    tables = f"{data_root}/sf0.001"
-    cli.main(["licences", "--tables", tables, "--workspace", str(tmp_path / "out")])
-    assert_same_rows(spark.read.parquet(capsys.readouterr().out.strip()), queries.document_licences(spark, tables))
+@pytest.fixture
+def tables(data_root) -> str:
+    return f"{data_root}/sf0.001"
+
+
+@pytest.fixture
+def result_of(spark, tables, tmp_path, capsys):
+    def run(*command: str):
+        cli.main([*command, "--tables", tables, "--workspace", str(tmp_path / "out")])
+        return spark.read.parquet(capsys.readouterr().out.strip())
+
+    return run
+
+
+@pytest.mark.parametrize(
+    ("command", "job"), [("licences", queries.document_licences), ("fingerprints", queries.document_anchors)]
+)
+def test_a_job_stores_its_whole_result_where_it_says(spark, tables, result_of, command, job):
+    assert_same_rows(result_of(command), job(spark, tables))
+
+
+def test_the_sequences_hold_every_token_of_every_document(result_of):
+    pieces = defaultdict(dict)
+    for _, tokens, held in result_of("sequences", "--capacity", "256").collect():
+        assert len(tokens) <= 256
+        for key, start, n_tokens, at in held:
+            pieces[key][start] = tokens[at : at + n_tokens]
+    rejoined = {key: [token for start in sorted(parts) for token in parts[start]] for key, parts in pieces.items()}
+    assert rejoined == dict(result_of("tokenize").where("size(tokens) > 0").collect())
+
+
+def test_the_archives_stay_and_hold_every_page(spark, tables, result_of, tmp_path):
+    pages, folder = queries.read_corpus_table(spark, tables, "pages"), str(tmp_path / "crawl")
+    assert result_of("archive", "--archives", folder).count() == pages.count()
+    restored = warc.restored_pages(warc.read_warc(spark, folder))
+    assert_same_rows(restored.drop("url"), pages.drop("url").fillna({"html": ""}))
+
+
+def test_url_rules_come_from_a_file(result_of, tmp_path):
+    (tmp_path / "rules.txt").write_text("# all of one top-level domain\n\nblock com\n")
+    verdicts = result_of("urls", "--rules", str(tmp_path / "rules.txt")).collect()
+    assert {(row.host.endswith(".com"), row.verdict) for row in verdicts} == {(True, "block"), (False, "allow")}
 
 
 def test_a_job_needs_its_folders():
