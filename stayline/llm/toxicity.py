@@ -35,9 +35,12 @@ CATEGORIES = (*SEED_WORDS, "toxic")
 
 # A stem is the beginning of a word, written with a hyphen. It lets the inflected forms of a word share evidence.
 STEM_LENGTHS = (3, 4, 5, 6)
+EMPTY_STEM = "-"
 
-# A term is used if its log-likelihood ratio exceeds this, which about 3 in 100,000 unrelated terms do by chance.
+# A term is used if its log-likelihood ratio rules out chance, and if it raises the odds of a category several times.
+# The second condition keeps out the everyday words of a language in which a category is merely more common.
 MIN_EVIDENCE = 8.0
+MIN_ODDS_RATIO = 4.0
 
 MAX_EXAMPLES = 20_000
 MAX_TERMS = 400
@@ -202,24 +205,22 @@ def _term_places(text: str, terms: Sequence[str]) -> Column:
 
 
 def _term_tallies(words: Words, tallies: np.ndarray) -> Iterator[list[pa.Array | np.ndarray]]:
-    """Every term of some texts, with the column sums of `tallies` over the texts that have it."""
+    """Every term of some texts, with the sums of their `tallies`, once per distinct word that has the term."""
     spellings, (row, entry) = pa.array(words.spellings(), pa.string()), words.distinct_uses()
-    yield [spellings, *[np.bincount(entry, tally[row]) for tally in tallies.T]]
-    for size in STEM_LENGTHS:
+    by_word = [np.bincount(entry, tally[row]) for tally in tallies.T]
+    yield [spellings, *by_word]
+    for size in (0, *STEM_LENGTHS):
         stems = pc.utf8_slice_codeunits(spellings, 0, size).dictionary_encode()
-        stem_row, stem = batches.distinct_pairs(row, stems.indices.to_numpy()[entry])
         is_full = pc.utf8_length(stems.dictionary).to_numpy() == size
         terms = pc.binary_join_element_wise(stems.dictionary.filter(is_full), "", "-")
-        yield [terms, *[np.bincount(stem, tally[stem_row])[is_full] for tally in tallies.T]]
+        yield [terms, *[np.bincount(stems.indices.to_numpy(), sums)[is_full] for sums in by_word]]
 
 
 def _telling_terms(examples: DataFrame, n_categories: int, max_terms: int) -> list[str]:
-    """The terms whose texts most clearly show some category more often than other texts do."""
-    n_texts, *n_positive = examples.agg(
-        F.count("*"), *[F.sum(F.col("targets")[k]) for k in range(n_categories)]
-    ).first()
-    if not n_texts:
-        return []
+    """The terms that are most clearly more common among the words of some category's texts than among all words.
+
+    Counting words, not texts, lets a few examples with many forms of a stem outweigh its stray uses in long texts.
+    """
     alphabet, figures = unicode_alphabet(), ["n", *[f"n_{category}" for category in range(n_categories)]]
     schema = pa.schema({"term": pa.string(), **dict.fromkeys(figures, pa.float64())})
 
@@ -230,16 +231,33 @@ def _telling_terms(examples: DataFrame, n_categories: int, max_terms: int) -> li
                 for columns in _term_tallies(alphabet.words(batch["text"][some]), tallies[some]):
                     yield pa.record_batch(columns, schema)
 
+    summed = examples.mapInArrow(tallied, from_arrow_schema(schema)).groupBy("term").sum()
+    by_term = checkpoint(summed.toDF("term", *figures))
+    all_words = by_term.where(F.col("term") == EMPTY_STEM).first()
+    if all_words is None:
+        return []
+
     def evidence(category: int) -> Column:
-        rate, hits = n_positive[category] / n_texts, F.col(f"n_{category}")
+        rate, hits = all_words[f"n_{category}"] / all_words["n"], F.col(f"n_{category}")
         cells = [(hits, F.col("n") * rate), (F.col("n") - hits, F.col("n") * (1 - rate))]
         ratio = sum(F.coalesce(seen * F.log(F.try_divide(seen, expected)), F.lit(0)) for seen, expected in cells)
-        return F.when(hits > F.col("n") * rate, ratio)
+        return F.when(hits * (1 - rate) > MIN_ODDS_RATIO * rate * (F.col("n") - hits), ratio)
 
-    by_term = examples.mapInArrow(tallied, from_arrow_schema(schema)).groupBy("term").sum().toDF("term", *figures)
     rated = by_term.select("term", F.greatest(F.lit(0), *map(evidence, range(n_categories))).alias("evidence"))
-    best = rated.where(F.col("evidence") > MIN_EVIDENCE).orderBy(F.desc("evidence"), "term").limit(max_terms)
-    return [row.term for row in best.collect()]
+    telling = _without_mere_forms(rated.where(F.col("evidence") > MIN_EVIDENCE))
+    return [row.term for row in telling.orderBy(F.desc("evidence"), "term").limit(max_terms).collect()]
+
+
+def _without_mere_forms(rated: DataFrame) -> DataFrame:
+    """The terms that have at least half the evidence of each of their stems.
+
+    The others are single forms of a stem. They would take weight from it that its unseen forms need, and room from
+    rarer stems.
+    """
+    letters = F.substring_index("term", "-", 1)
+    stems = F.explode(F.array(*[F.concat(F.left(letters, F.lit(size)), F.lit("-")) for size in STEM_LENGTHS]))
+    paired = rated.withColumn("stem", stems).join(rated.toDF("stem", "stem_evidence"), "stem")
+    return rated.join(paired.where(F.col("stem_evidence") > 2 * F.col("evidence")).select("term"), "term", "left_anti")
 
 
 def _logistic_fit(

@@ -62,6 +62,25 @@ def test_given_category_labels_take_the_place_of_seed_words(spark):
     assert np.round(found).tolist() == [[1, 1], [0, 1], [0, 0]]
 
 
+def test_a_few_examples_teach_a_stem_but_not_the_language_around_it(spark):
+    forms = " ".join(f"grokl{ending}" for ending in ("a", "e", "u", "om", "ish", "ers"))
+    texts = [f"{prose(key, 40, 'bb')} {forms * (key < 3)}" for key in range(100)]
+    texts += [f"{prose(key, 40)} {'idiot' * (key < 130)}" for key in range(100, 200)]
+    labels = literal_frame(spark, [(key, int(key < 3 or 100 <= key < 130)) for key in range(200)], LABELS)
+    fitted = toxicity.fit_chain(documents(spark, texts), labels)
+    unseen = [f"{prose(900, 40, 'bb')} grokli groklan grokly", prose(901, 5_000), prose(902, 40, "bb")]
+    assert_same_rows(toxicity.drop_toxic(documents(spark, unseen), fitted).select("doc_id"), [(1,), (2,)])
+
+
+def test_a_stem_stands_for_its_forms(chain):
+    assert {term for term in chain.terms if term.startswith("gro")} == {"gro-", "grok-", "grokl-"}
+
+
+def test_examples_without_words_teach_no_term(spark):
+    fitted = toxicity.fit_chain(documents(spark, [None, "12 ?"]), literal_frame(spark, [(0, 0), (1, 1)], LABELS))
+    assert set(fitted.terms) == set().union(*toxicity.SEED_WORDS.values())
+
+
 def test_without_examples_nothing_is_toxic(spark):
     docs, labels = documents(spark, ["idiot"]), literal_frame(spark, [], LABELS)
     assert toxicity.drop_toxic(docs, toxicity.fit_chain(docs, labels)).count() == 1
@@ -76,3 +95,12 @@ def test_held_out_accuracy_on_the_sample_documents(spark, data_root):
     flagged = (toxicity.score(spark, "text", fitted)["toxic"] >= toxicity.THRESHOLD).cast("int")
     rates = dict(held_out.select("toxic", flagged.alias("flagged")).groupBy("toxic").agg(F.avg("flagged")).collect())
     assert rates[1] > 0.9 and rates[0] < 0.005, rates
+
+
+def test_a_few_hundred_labels_reach_the_languages_without_seed_words(spark, data_root):
+    docs, labels = (queries.read_corpus_table(spark, f"{data_root}/sf0.1", name) for name in ("documents", "labels"))
+    fitted = toxicity.fit_chain(docs, labels.where("doc_id % 4 > 0"), max_examples=500)
+    held_out = docs.where("lang != 'en'").join(labels.where("doc_id % 4 = 0"), "doc_id")
+    flagged = (toxicity.score(spark, "text", fitted)["toxic"] >= toxicity.THRESHOLD).cast("int")
+    rates = dict(held_out.select("toxic", flagged.alias("flagged")).groupBy("toxic").agg(F.avg("flagged")).collect())
+    assert rates[1] > 0.7 and rates[0] < 0.01, rates
