@@ -5,6 +5,10 @@ class StaylineError(Exception):
     """Base class of every error that the library raises itself."""
 
 
+class SettingError(StaylineError):
+    """The session lacks a setting without which a job would lose data."""
+
+
 class SourceError(StaylineError):
     """An input, or a column that it must have, is missing."""
 

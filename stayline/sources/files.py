@@ -24,12 +24,28 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed when the application ends. An existing path is refused."""
-    file_system, location = _locate(spark, path)
-    if file_system.exists(location) or not file_system.mkdirs(location):
-        raise FileExistsError(path)
-    file_system.deleteOnExit(location)
+def names_in(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+    """The names in a folder that start with `prefix`; none if the folder is absent."""
+    file_system, location = _locate(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return [name for entry in entries if (name := entry.getPath().getName()).startswith(prefix)]
+
+
+class OwnFolder:
+    """A folder that this run created, the only kind that the library removes. An existing path is refused."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._file_system, self._location = _locate(spark, path)
+        if self._file_system.exists(self._location) or not self._file_system.mkdirs(self._location):
+            raise FileExistsError(path)
+
+    def remove(self) -> None:
+        """Delete the folder with all that it holds."""
+        self._file_system.delete(self._location, True)
+
+    def remove_at_exit(self) -> None:
+        """Delete the folder when the application ends."""
+        self._file_system.deleteOnExit(self._location)
 
 
 def write_note(spark: SparkSession, path: str, content: Any) -> None:

@@ -1,8 +1,10 @@
 """Upserts into plain Parquet, at a cost that follows the batch and not the table."""
 
-import itertools
-from collections.abc import Sequence
-from dataclasses import dataclass
+import time
+import uuid
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -10,33 +12,53 @@ from pyspark.sql import functions as F
 
 from stayline.errors import SourceError
 from stayline.functions.values import union_all
-from stayline.operators.bounded import rows_with_keys
+from stayline.operators.bounded import literal_frame, rows_with_keys
+from stayline.sources import files
 from stayline.sources.workspace import Workspace
 
 VERSION = "_version"
+PART_PREFIX = "part_"
 MAX_DELTAS = 16
 
 # Deltas are merged with each other until they hold this share of the base's rows, and then into the base.
 REWRITE_SHARE = 0.25
 
+# How long the files of a merged part stay in place for the readers that still use them.
+RETENTION = timedelta(days=1)
+
 
 class Part(NamedTuple):
-    """One write: the folder that it took, the last upsert that it includes, and its number of rows."""
+    """One write: the label of its folder, the last upsert that it includes, and its number of rows."""
 
-    slot: int
+    label: str
     version: int
     n_rows: int
 
+    @property
+    def folder(self) -> str:
+        """The name of its folder within the table."""
+        return f"{PART_PREFIX}{self.label}"
+
+
+class Manifest(NamedTuple):
+    """The state after `number` commits: the parts in use, and since which second each other folder is unused."""
+
+    number: int
+    parts: Sequence[Part]
+    retired: Mapping[str, float]
+
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per non-null key, written by one job at a time.
+    """A table with one row per non-null key, written by one job at a time and read by any number.
 
     It consists of a base and a few deltas, each sorted by key. An upsert adds one delta, and reading resolves the keys
     that occur in deltas: the row that is greatest in the `precedence` columns wins, then that of the later upsert.
 
-    A write counts once the manifest lists it, and goes to a folder that the manifest does not list. So readers never
-    see half of one, and a stopped upsert leaves nothing to repair. Folders of merged parts are used again.
+    Every write goes to a new folder that never changes again, and counts once the manifest lists it. So readers never
+    see half of one, and a stopped upsert leaves nothing to repair. A frame from `read` keeps showing the rows of that
+    moment for at least `retention`, whatever is written meanwhile. After that time, a commit removes the unused
+    folders that this object wrote. Those of earlier runs are never removed; `folders` tells which of them may go.
     """
 
     workspace: Workspace
@@ -44,10 +66,12 @@ class KeyedTable:
     key: Sequence[str]
     precedence: Sequence[str] = ()
     max_deltas: int = MAX_DELTAS
+    retention: timedelta = RETENTION
+    _written: dict[str, files.OwnFolder] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def version(self) -> int:
         """The number of finished upserts."""
-        return max((part.version for part in self._manifest()[1]), default=0)
+        return max((part.version for part in self._manifest().parts), default=0)
 
     def read(self) -> DataFrame:
         """All current rows."""
@@ -70,40 +94,65 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Add rows with unique keys. The first upsert makes the base."""
-        if len(self._manifest()[1]) > self.max_deltas:
+        if len(self._manifest().parts) > self.max_deltas:
             base, *deltas = self._parts()
             is_worth_rewriting = sum(delta.n_rows for delta in deltas) >= REWRITE_SHARE * base.n_rows
             self._merge_parts(n_kept=0 if is_worth_rewriting else 1)
         version = self.version() + 1
-        self._commit(self._manifest()[1], rows.withColumn(VERSION, F.lit(version).cast("bigint")), version)
+        self._commit(self._manifest().parts, rows.withColumn(VERSION, F.lit(version).cast("bigint")), version)
 
     def compact(self) -> None:
         """Rewrite the table as a base without deltas."""
         self._merge_parts(n_kept=0)
 
+    def folders(self) -> DataFrame:
+        """Every folder's `path` and `state`: 'live', 'retained' for readers, or 'expired' and safe to delete."""
+        manifest = self._manifest()
+        rows = [(self._path(part.folder), "live", part.version, part.n_rows) for part in manifest.parts]
+        for folder, since in self._unused(manifest.parts, manifest.retired).items():
+            rows.append((self._path(folder), "expired" if self._has_expired(since) else "retained", None, None))
+        return literal_frame(self.workspace.spark, rows, "path string, state string, version long, n_rows long")
+
     def _merge_parts(self, n_kept: int) -> None:
         parts = self._parts()
         self._commit(parts[:n_kept], self._resolved(union_all(map(self._rows, parts[n_kept:]))), parts[-1].version)
 
-    def _commit(self, kept: list[Part], rows: DataFrame, version: int) -> None:
-        number, listed = self._manifest()
-        slot = next(slot for slot in itertools.count() if slot not in [part.slot for part in listed])
-        n_rows = self.workspace.write(f"{self.name}/part_{slot}", rows.orderBy(*self.key)).count()
+    def _commit(self, kept: Sequence[Part], rows: DataFrame, version: int) -> None:
+        last, part = self._manifest(), Part(f"{version}_{uuid.uuid4().hex[:12]}", version, 0)
+        self._written[part.folder] = files.OwnFolder(self.workspace.spark, self._path(part.folder))
+        stored = self.workspace.write(f"{self.name}/{part.folder}", rows.orderBy(*self.key))
+        parts = [*kept, part._replace(n_rows=stored.count())]
+
+        for folder, since in last.retired.items():
+            if folder in self._written and self._has_expired(since):
+                self._written.pop(folder).remove()
         # Two manifest files take turns, so that the last one stays whole while the next is written.
-        manifest = {"number": number + 1, "parts": [*kept, Part(slot, version, n_rows)]}
-        self.workspace.write_note(f"{self.name}/manifest_{number % 2}.json", manifest)
+        manifest = Manifest(last.number + 1, parts, self._unused(parts, last.retired))
+        self.workspace.write_note(f"{self.name}/manifest_{last.number % 2}.json", manifest._asdict())
+
+    def _unused(self, parts: Sequence[Part], retired: Mapping[str, float]) -> dict[str, float]:
+        """The folders outside `parts`, those of stopped writes included, and when they were first seen unused."""
+        present = set(files.names_in(self.workspace.spark, self.workspace.path(self.name), PART_PREFIX))
+        return {folder: retired.get(folder, time.time()) for folder in present - {part.folder for part in parts}}
 
-    def _manifest(self) -> tuple[int, list[Part]]:
+    def _has_expired(self, since: float) -> bool:
+        return time.time() - since >= self.retention.total_seconds()
+
+    def _manifest(self) -> Manifest:
         notes = filter(None, (self.workspace.read_note(f"{self.name}/manifest_{turn}.json") for turn in (0, 1)))
-        return max(((note["number"], [Part(*part) for part in note["parts"]]) for note in notes), default=(0, []))
+        note = max(notes, key=lambda note: note["number"], default={"number": 0, "parts": []})
+        return Manifest(note["number"], [Part(*part) for part in note["parts"]], note.get("retired", {}))
 
-    def _parts(self) -> list[Part]:
-        if parts := self._manifest()[1]:
+    def _parts(self) -> Sequence[Part]:
+        if parts := self._manifest().parts:
             return parts
         raise SourceError(f"No table at {self.workspace.path(self.name)}; run the job that writes it first.")
 
+    def _path(self, folder: str) -> str:
+        return self.workspace.path(f"{self.name}/{folder}")
+
     def _rows(self, part: Part) -> DataFrame:
-        return self.workspace.read(f"{self.name}/part_{part.slot}")
+        return self.workspace.read(f"{self.name}/{part.folder}")
 
     def _resolved(self, rows: DataFrame) -> DataFrame:
         order = dict.fromkeys([*self.precedence, VERSION, *rows.drop(*self.key).columns])

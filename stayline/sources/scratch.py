@@ -5,6 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stayline.errors import SettingError
 from stayline.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -20,10 +21,24 @@ def shared_folder(spark: SparkSession) -> str:
         if configured and not (current or "").startswith(files.qualified(spark, configured)):
             context.setCheckpointDir(configured)
         elif current is None:
-            context.setCheckpointDir(_new_folder(spark, spark.conf.get("spark.sql.warehouse.dir"), "stayline-scratch"))
+            context.setCheckpointDir(_new_folder(spark, lasting_folder(spark), "stayline-scratch"))
     return context.getCheckpointDir()
 
 
+def lasting_folder(spark: SparkSession) -> str:
+    """A folder that every executor reaches and that outlives the application, by default the warehouse.
+
+    On a cluster, a warehouse on a local disk is another folder on every machine. There `spark.checkpoint.dir` takes its
+    place, and must be set.
+    """
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if spark.sparkContext.master.startswith("local") or not files.qualified(spark, warehouse).startswith("file:"):
+        return warehouse
+    if configured := spark.conf.get(CHECKPOINT_SETTING, None):
+        return configured
+    raise SettingError(f"{warehouse} is local to each machine; set {CHECKPOINT_SETTING} to a folder that all share")
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty shared folder that lasts as long as the application."""
     return _new_folder(spark, shared_folder(spark), purpose)
@@ -34,7 +49,7 @@ def application_folder(spark: SparkSession, name: str) -> str:
     path = f"{shared_folder(spark)}/{name}"
     with _setup:
         if not files.exists(spark, path):
-            files.make_temporary_folder(spark, path)
+            files.OwnFolder(spark, path).remove_at_exit()
     return path
 
 
@@ -46,5 +61,5 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 def _new_folder(spark: SparkSession, parent: str, purpose: str) -> str:
     path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
-    files.make_temporary_folder(spark, path)
+    files.OwnFolder(spark, path).remove_at_exit()
     return path
