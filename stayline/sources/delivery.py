@@ -10,9 +10,9 @@ from pyspark.sql.types import IntegralType, StructField, StructType
 
 from stayline.errors import SourceError
 from stayline.functions.values import quoted, with_plain_nulls
-from stayline.operators.bounded import collect_bounded
 from stayline.session import concurrently
 from stayline.sources import files
+from stayline.sources.records import SpanningRecords
 from stayline.sources.schemas import RAW_SOURCES, SCHEMAS, TEXT, struct_of
 
 # RFC 4180 quoting. Spark's defaults would treat backslashes as escapes and trim text on writing.
@@ -24,10 +24,10 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+STRICT_DIALECT = {**CSV_DIALECT, "mode": "FAILFAST", "enforceSchema": "false"}
 
 # The sources with free text, in which a quoted value may span lines.
 FREE_TEXT_SOURCES = ("churn_status", "sociodemo")
-MAX_MULTILINE_FILES = 100_000
 
 
 @dataclass(frozen=True)
@@ -60,13 +60,14 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool
     Columns are matched by header name in any order or case, and undeclared ones follow as text. A
     missing path or column stops the read, as does a value that does not fit its type.
 
-    A file with a line break inside a quoted value cannot be split between tasks. With `multiline`, one extra scan
-    finds those files, and all others are still split. Without it, such a row is malformed and stops the read.
+    With `multiline`, one extra scan finds the line breaks inside quoted values, so that files with such values are
+    split between tasks like any other. Without it, such a row is malformed and stops the read.
     """
     if not files.exists(spark, path):
         raise SourceError(f"No source at {path}")
     line_end = _line_end(spark, path)
-    options = {**CSV_DIALECT, **line_end, "mode": "FAILFAST", "enforceSchema": False}
+    # Naming a plain line feed keeps carriage returns inside quotes intact. Other line ends are left to Spark.
+    options = {**STRICT_DIALECT, **({"lineSep": line_end} if line_end == "\n" else {})}
     header = spark.read.options(**options).csv(path).columns
 
     spelling = {name.lower(): name for name in header}
@@ -79,9 +80,13 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool
         return reader.options(**options, multiLine=whole_files).csv(path)
 
     rows = texts(False)
-    if multiline and (unsplittable := _multiline_files(spark, path, line_end)):
-        is_listed = F.col("_metadata.file_path").isin(unsplittable)
-        rows = rows.where(~is_listed).union(texts(True).where(is_listed))
+    if multiline:
+        spanning, file = SpanningRecords.find(spark, path, line_end[-1]), F.col("_metadata.file_path")
+        rows = rows.where(~file.isin(*spanning.splittable, *spanning.irregular))
+        if spanning.splittable:
+            rows = rows.union(_parsed(spanning.records(), header))
+        if spanning.irregular:
+            rows = rows.union(texts(True).where(file.isin(spanning.irregular)))
     return with_plain_nulls(rows.select(*typed, *map(quoted, spelling.values())))
 
 
@@ -116,14 +121,18 @@ def _as_declared(name: str, field: StructField) -> Column:
     return F.when(text.isNotNull(), F.coalesce(plain.try_cast(field.dataType), complaint)).alias(field.name)
 
 
-def _line_end(spark: SparkSession, path: str) -> dict[str, str]:
-    """Naming the line end keeps carriage returns inside quotes intact. Other line ends are left to Spark."""
-    first_line = spark.read.text(path, lineSep="\n").first()
-    return {"lineSep": "\n"} if first_line is not None and "\r" not in first_line.value else {}
+def _parsed(records: DataFrame, header: Sequence[str]) -> DataFrame:
+    """The fields of whole records as text columns. A file whose header differs stops the read."""
+    fields = F.from_csv("text", struct_of(**dict.fromkeys(header, TEXT)).toDDL(), STRICT_DIALECT)
+    is_expected = F.lower(F.to_csv(fields)) == F.lower(F.to_csv(F.struct(*map(F.lit, header))))
+    complaint = F.raise_error(f"The header of a file is not {list(header)}")
+    is_data = F.when(~F.col("is_header"), True).when(is_expected, False).otherwise(complaint)
+    return records.where(is_data).select(fields.alias("fields")).select("fields.*")
 
 
-def _multiline_files(spark: SparkSession, path: str, line_end: Mapping[str, str]) -> list[str]:
-    """The files with a quoted line break, which leaves a line with an odd number of quotes."""
-    quoting = spark.read.options(**line_end).text(path).where(F.col("value").contains('"'))
-    broken = quoting.where(F.regexp_count("value", F.lit('"')) % 2 == 1).select("_metadata.file_path").distinct()
-    return [row.file_path for row in collect_bounded(broken, MAX_MULTILINE_FILES, "files with quoted line breaks")]
+def _line_end(spark: SparkSession, path: str) -> str:
+    """How the first line ends: in a line feed, a carriage return, or both."""
+    first = spark.read.text(path, lineSep="\n").first()
+    if first is None or "\r" not in first.value:
+        return "\n"
+    return "\r" if "\r" in first.value[:-1] else "\r\n"

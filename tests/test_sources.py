@@ -1,20 +1,27 @@
 """CSV deliveries, the workspace and upserts."""
 
-from datetime import date
+import csv
+import io
+import random
+from dataclasses import replace
+from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from stayline.errors import SourceError
+from stayline.errors import SettingError, SourceError
 from stayline.functions.values import with_plain_nulls
 from stayline.operators.audit import value_profile
 from stayline.operators.bounded import literal_frame
 from stayline.sources.delivery import read_csv, read_delivery, write_csv, write_delivery
 from stayline.sources.keyed import KeyedTable
+from stayline.sources.records import SpanningRecords
 from stayline.sources.schemas import SCHEMAS
-from stayline.sources.scratch import CHECKPOINT_SETTING, scratch_folder
+from stayline.sources.scratch import CHECKPOINT_SETTING, lasting_folder, scratch_folder
 from stayline.sources.tables import read_raw_tables
 from stayline.sources.workspace import Workspace
 from tests.support import assert_same_rows, file_times, physical_plan, sql_result, table
@@ -75,6 +82,81 @@ def test_one_file_with_a_quoted_line_break_leaves_the_others_splittable(spark, t
         read_csv(spark, str(tmp_path / "odd one.csv"), SCHEMAS["data_bundle"], multiline=False).collect()
 
 
+@pytest.fixture
+def small_blocks(spark):
+    """Cut even small files into many blocks, and their lines into many batches."""
+    settings = {
+        "spark.sql.files.maxPartitionBytes": "2000",
+        "spark.sql.files.maxPartitionNum": "6",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
+def notes_schema() -> StructType:
+    return StructType.fromDDL("id long, note string, other string")
+
+
+def write_notes(path: Path, rows: list[tuple], line_end: str = "\n") -> str:
+    text = io.StringIO()
+    csv.writer(text, lineterminator=line_end, quoting=csv.QUOTE_NONNUMERIC).writerows([notes_schema().names, *rows])
+    path.write_bytes(text.getvalue().encode())
+    return str(path)
+
+
+@pytest.mark.usefixtures("small_blocks")
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_records_that_span_lines_and_blocks_are_read_whole(spark, tmp_path, line_end):
+    pieces, choose = ["a", "é", ",", '"', '""', "\n", "\n\n", "\r\n", "\r", " ", '","', "id,note,other"], random.Random(1)
+    rows = [(key, *("".join(choose.choices(pieces, k=choose.randint(1, 9))) for _ in "ab")) for key in range(1_500)]
+    # One value covers several whole blocks and looks like records inside.
+    rows[700] = (700, '1,x,y\n2,"z",w\n' * 900, "end")
+    write_notes(tmp_path / "first.csv", rows[:1_000], line_end)
+    write_notes(tmp_path / "second.csv", rows[1_000:], line_end)
+    found = SpanningRecords.find(spark, str(tmp_path), line_end[-1])
+    assert len(found.splittable) == 2 and found.has_crossing_records and not found.irregular
+    assert_same_rows(read_csv(spark, str(tmp_path), notes_schema()), rows)
+
+
+def test_one_large_file_with_quoted_line_breaks_is_read_by_several_tasks(spark, tmp_path):
+    rows = [(key, f"line {key}\nand the next", "x") for key in range(300_000)]
+    found = read_csv(spark, write_notes(tmp_path / "notes.csv", rows), notes_schema())
+    per_task = found.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("id"), F.sum(F.length("note"))).collect()
+    _, counts, id_totals, lengths = zip(*per_task)
+    assert max(counts) < 150_000 and sum(counts) == 300_000
+    assert (sum(id_totals), sum(lengths)) == (sum(range(300_000)), sum(len(note) for _, note, _ in rows))
+
+
+@pytest.mark.usefixtures("small_blocks")
+def test_blocks_stay_as_they_were_when_the_file_was_scanned(spark, tmp_path):
+    rows = [(key, "a\nb\nc\nd", "x") for key in range(1_000)]
+    found = read_csv(spark, write_notes(tmp_path / "notes.csv", rows), notes_schema())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "777")
+    assert_same_rows(found, rows)
+
+
+@pytest.mark.parametrize("note", ["plain", "two\nlines"])
+def test_quotes_inside_unquoted_values_are_not_taken_for_open_records(spark, tmp_path, note):
+    (tmp_path / "notes.csv").write_text(f'id,note,other\n1,disk 5",x\n2,"{note}",y\n3,3" tape,z\n')
+    found = SpanningRecords.find(spark, str(tmp_path))
+    assert not found.splittable and len(found.irregular) == ("\n" in note)
+    expected = [(1, 'disk 5"', "x"), (2, note, "y"), (3, '3" tape', "z")]
+    assert_same_rows(read_csv(spark, str(tmp_path), notes_schema()), expected)
+
+
+def test_a_bad_record_or_header_stops_the_read_of_files_with_line_breaks(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('\nid,note,other\n1,"a\nb",x\n\n')
+    assert_same_rows(read_csv(spark, str(tmp_path), notes_schema()), [(1, "a\nb", "x")])
+    for text, complaint in (('id,other,note\n2,"a\nb",x\n', "header"), ('id,note,other\n2,"a\nb",x,y\n', "MALFORMED")):
+        (tmp_path / "b.csv").write_text(text)
+        with pytest.raises((Py4JJavaError, SparkRuntimeException), match=complaint):
+            read_csv(spark, str(tmp_path), notes_schema()).collect()
+
+
 def test_missing_source_missing_column_and_bad_value_stop_the_read(spark, tmp_path):
     path = tmp_path / "bundles.csv"
     with pytest.raises(SourceError, match="No source"):
@@ -136,6 +218,18 @@ def test_scratch_space_lies_under_the_warehouse_unless_a_folder_is_set(spark, tm
     assert first != second and first.startswith(f"file:{tmp_path}/{'shared' if is_set else 'warehouse'}/")
 
 
+def test_a_local_default_folder_is_refused_on_a_cluster(spark, tmp_path, monkeypatch):
+    # Stand-ins for the master, the settings and the checkpoint folder of a session that has just started.
+    settings = {"spark.sql.warehouse.dir": str(tmp_path / "warehouse")}
+    monkeypatch.setattr(type(spark.conf), "get", staticmethod(settings.get))
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    with pytest.raises(SettingError, match=CHECKPOINT_SETTING):
+        scratch_folder(spark, "a")
+    settings[CHECKPOINT_SETTING] = str(tmp_path / "mounted")
+    assert lasting_folder(spark) == str(tmp_path / "mounted")
+
+
 def versioned(spark, start: int, stop: int, step: int, value: int):
     return spark.range(start, stop, step).withColumn("v", F.lit(value))
 
@@ -143,9 +237,10 @@ def versioned(spark, start: int, stop: int, step: int, value: int):
 def test_an_upsert_leaves_the_base_alone_and_a_lookup_reaches_the_scan(spark, workspace):
     keyed = KeyedTable(workspace, "t", ["id"])
     keyed.upsert(versioned(spark, 0, 200_000, 1, 0))
-    base_files = file_times(workspace.path("t/part_0"))
+    base_files = file_times(keyed.folders().first().path)
     keyed.upsert(versioned(spark, 0, 200_000, 100, 1))
-    assert file_times(workspace.path("t/part_0")) == base_files and workspace.read("t/part_1").count() == 2_000
+    base, delta = keyed.folders().collect()
+    assert base_files and file_times(base.path) == base_files and spark.read.parquet(delta.path).count() == 2_000
     assert_same_rows(keyed.read().groupBy("v").count(), [(0, 198_000), (1, 2_000)])
 
     former, current = keyed.changes_since(1)
@@ -178,3 +273,33 @@ def test_an_upsert_that_stopped_while_committing_is_invisible(spark, workspace,
     assert_same_rows(keyed.read(), [(key, 1) for key in range(10)])
     keyed.upsert(versioned(spark, 5, 20, 1, 2))
     assert_same_rows(keyed.read(), [(key, 1 if key < 5 else 2) for key in range(20)])
+
+
+def folder_states(keyed: KeyedTable) -> list[str]:
+    folders = keyed.folders().collect()
+    assert sorted(row.path for row in folders) == sorted(map(str, Path(keyed.workspace.path(keyed.name)).glob("part_*")))
+    return sorted(row.state for row in folders)
+
+
+def test_a_frame_keeps_its_rows_through_later_upserts_and_compactions(spark, workspace):
+    keyed, frames = KeyedTable(workspace, "t", ["id"], max_deltas=1), []
+    for value in range(4):
+        keyed.upsert(versioned(spark, 0, 10, 1, value))
+        frames.append(keyed.read())
+    keyed.compact()
+    for value, frame in enumerate(frames):
+        assert_same_rows(frame, [(key, value) for key in range(10)])
+    assert folder_states(keyed) == ["live"] + ["retained"] * 6
+
+
+def test_only_expired_folders_of_the_same_run_are_removed(spark, workspace):
+    earlier_run = KeyedTable(workspace, "t", ["id"], retention=timedelta(0))
+    earlier_run.upsert(versioned(spark, 0, 10, 1, 0))
+    keyed = replace(earlier_run)
+    keyed.upsert(versioned(spark, 0, 5, 1, 1))
+    inherited, own = (Path(row.path) for row in keyed.folders().collect())
+    keyed.compact()
+    assert folder_states(keyed) == ["expired", "expired", "live"]
+    keyed.upsert(versioned(spark, 0, 2, 1, 2))
+    assert inherited.exists() and not own.exists() and folder_states(keyed) == ["expired", "live", "live"]
+    assert_same_rows(keyed.read(), enumerate([2, 2, 1, 1, 1, 0, 0, 0, 0, 0]))
