@@ -16,6 +16,10 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 MAX_PUSHED_IDS = 10_000
 SALTS = 1024
 
+# Keys with at least this many rows are salted, but only the largest so many of them.
+HOT_KEY_ROWS, MAX_HOT_KEYS = 10_000, 10_000
+HOT_KEY_SAMPLE = 0.01
+
 
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a frame that must be small. More than `limit` rows is an error, never a truncation."""
@@ -61,13 +65,20 @@ def join_lookup(
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """A shuffle join that spreads the differing rows of a hot key over many tasks.
+    """A shuffle join that spreads the rows of a hot key over many tasks; all other keys are joined plainly.
 
-    A lookup row is copied only for the salts that its key really has, so rare keys cost nothing extra.
+    A sample of the keys shows which are hot. It decides where rows meet, never which do. The salt includes the
+    row's input partition, so exact copies part as well.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS)))
-    copies = lookup.join(salted.select(*keys, "_salt").distinct(), list(keys))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    key_hash = F.xxhash64(*[F.col(quoted(name)).try_cast(rows.schema[name].dataType) for name in keys])
+    sampled = rows.select(key_hash.alias("key")).sample(HOT_KEY_SAMPLE, seed=0).groupBy("key").count()
+    largest = sampled.where(F.col("count") >= HOT_KEY_ROWS * HOT_KEY_SAMPLE).orderBy(F.desc("count"), "key")
+    if not (hot := [row.key for row in largest.take(MAX_HOT_KEYS)]):
+        return rows.join(lookup, list(keys), how)
+    is_hot = key_hash.isin(hot)
+    salt = F.when(is_hot, F.pmod(F.hash(F.spark_partition_id(), *map(quoted, rows.columns)), F.lit(SALTS))).otherwise(0)
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))))
+    return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def rows_with_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -14,16 +14,13 @@ from pyspark.sql import functions as F
 
 from stayline.domain import BUNDLE_REVENUE, PANEL_KEY, SUBSCRIBER_KEY
 from stayline.errors import ValidationError
-from stayline.operators.bounded import SALTS, checked_broadcast
+from stayline.operators.bounded import HOT_KEY_ROWS, MAX_HOT_KEYS, SALTS, checked_broadcast
 
 MAIN, EXTRA = "main", "extra"
 
 # Cleaned columns that neither reach the merged tables nor make two rows differ.
 UNMERGED_COLUMNS = ("msisdn", "period_id")
 
-# The quarantine salts the keys with at least this many rows, but only the largest so many of them.
-HOT_KEY_ROWS, MAX_HOT_KEYS = 10_000, 10_000
-
 
 def fingerprint(columns: Sequence[str]) -> Column:
     """A 64-bit hash of the values and of which are null.

@@ -57,7 +57,8 @@ def test_top_rows_are_cut_before_the_shuffle(spark, skewed):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 @pytest.mark.parametrize("max_rows", [1, 100])
-def test_lookup_join_is_the_same_broadcast_or_salted(spark, skewed, how, max_rows):
+def test_lookup_join_is_the_same_broadcast_or_salted(spark, skewed, monkeypatch, how, max_rows):
+    monkeypatch.setattr(bounded, "HOT_KEY_ROWS", len(skewed) // 4)
     rows = spark.createDataFrame(skewed)
     lookup = literal_frame(spark, [("hot", 1), ("rare", 2), ("unused", 3)], "g string, extra int")
     joined = join_lookup(rows, lookup, ["g"], how, max_rows)
@@ -65,6 +66,16 @@ def test_lookup_join_is_the_same_broadcast_or_salted(spark, skewed, how, max_row
     assert_same_rows(joined, rows.join(lookup, "g", how))
 
 
+@pytest.mark.usefixtures("no_broadcasts", "many_partitions")
+def test_only_hot_keys_are_salted_and_their_exact_copies_spread(spark):
+    lookup = spark.range(50_000).selectExpr("int(id) as key", "-id as extra")
+    assert "_salt" not in physical_plan(bounded.salted_join(spark.range(50_000).toDF("key"), lookup, ["key"]))
+    copies = spark.range(0, 64_000, 1, 32).selectExpr("if(id % 2 = 0, 7, id) as key")
+    joined = bounded.salted_join(copies, lookup, ["key"], "left").withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(joined) == 64_000 and (joined["extra"] == -joined["key"]).sum() == 32_000 + 25_000
+    assert joined[joined["key"] == 7].groupby("task").size().max() < 12_000
+
+
 @pytest.mark.parametrize(("n_chars", "fits"), [(5, True), (5_000, True), (500_000, False)])
 def test_wide_rows_leave_the_tasks_only_if_they_fit_the_broadcast(spark, monkeypatch, n_chars, fits):
     rows = [(1, "x" * n_chars), (2, None), (None, "y")]
