@@ -49,6 +49,16 @@ class BoostingSettings:
     min_leaf_rows: int = 1
     max_leaves: int | None = None
 
+    @property
+    def depth_limit(self) -> int:
+        """The depth that no tree exceeds."""
+        return MLLIB_MAX_DEPTH if self.max_depth == UNLIMITED_DEPTH else self.max_depth
+
+    @property
+    def n_levels(self) -> int:
+        """The most tree levels that a fit grows, each of which is a pass over the rows."""
+        return self.n_trees * min(self.depth_limit, self.max_leaves or self.depth_limit)
+
 
 # Seven levels give the main model at most 128 leaves, which may then be as small as the data allows.
 BOOSTING_PRESETS = {GBT_SHALLOW: BoostingSettings(), GBT_DEEP: BoostingSettings(max_depth=7, min_leaf_rows=20)}
@@ -146,7 +156,7 @@ def fit_boosted(train: TrainingSet, settings: BoostingSettings, seed: int = SEED
         featuresCol=VECTOR,
         labelCol=LABEL,
         maxIter=settings.n_trees,
-        maxDepth=MLLIB_MAX_DEPTH if settings.max_depth == UNLIMITED_DEPTH else settings.max_depth,
+        maxDepth=settings.depth_limit,
         stepSize=settings.learning_rate,
         subsamplingRate=settings.row_share,
         featureSubsetStrategy="all" if settings.column_share == 1 else str(settings.column_share),

@@ -47,6 +47,13 @@ def draw_settings(grid: Grid, n_draws: int = N_DRAWS, seed: int = SEED) -> list[
     return [BoostingSettings(**dict(zip(grid, point))) for point in drawn]
 
 
+def held_out_scores(name: str, learner: Learner, rest: TrainingSet, held_out: DataFrame) -> DataFrame:
+    """The (label, model, p) of the held-out rows after learning from the rest. A single label predicts itself."""
+    if not rest.has_both_labels:
+        return held_out.select(LABEL, F.lit(name).alias("model"), F.lit(float(rest.sizes[1] > 0)).alias("p"))
+    return score({name: learner(rest)}, held_out, keep=[LABEL])
+
+
 def cross_validate(
     train: DataFrame,
     candidates: Mapping[str, tuple[str, Learner]],
@@ -57,8 +64,8 @@ def cross_validate(
     """Each candidate's metrics, averaged over the stratified folds where they are defined.
 
     A candidate is a balancing method and a learner. Each fold is balanced once per method and shared by
-    the learners, and all held-out scores are evaluated together. Training rows with a single label predict
-    that label. `reach_share` is that of the neighbour search in every fold.
+    the learners, and all held-out scores are evaluated together. `reach_share` is that of the neighbour search in
+    every fold.
     """
     methods = sorted({method for method, _ in candidates.values()})
     if unknown := set(methods) - {NO_BALANCING, SMOTE_NC}:
@@ -73,17 +80,13 @@ def cross_validate(
     tasks = list(itertools.product(methods, range(n_folds)))
     training_sets = dict(zip(tasks, concurrently(spark, training_set, tasks)))
 
-    def held_out_scores(task: tuple[str, int]) -> DataFrame:
+    def fold_scores(task: tuple[str, int]) -> DataFrame:
         name, fold = task
         (method, learner), held_out = candidates[name], folded.where(F.col("fold") == fold)
-        rest = training_sets[method, fold]
-        if not rest.has_both_labels:
-            return held_out.select(
-                "fold", LABEL, F.lit(name).alias("model"), F.lit(float(rest.sizes[1] > 0)).alias("p")
-            )
-        return checkpoint(score({name: learner(rest)}, held_out, keep=["fold", LABEL]))
-
-    scores = union_all(concurrently(spark, held_out_scores, itertools.product(candidates, range(n_folds))))
+        scored = held_out_scores(name, learner, training_sets[method, fold], held_out)
+        return checkpoint(scored.withColumn("fold", F.lit(fold)))
+
+    scores = union_all(concurrently(spark, fold_scores, itertools.product(candidates, range(n_folds))))
     per_fold = classification_metrics(score_steps(scores, by=["model", "fold"]))
     means = [F.avg(name).alias(name) for name in METRICS]
     return per_fold.groupBy(F.col("model").alias("candidate")).agg(F.sum("n_rows").alias("n_evaluated"), *means)

@@ -4,22 +4,19 @@ A version is a digest of the training rows, the settings and the seed. A fit is
 loaded exactly as long as all three are unchanged, and every score and report can name the fit behind it.
 """
 
-import hashlib
-import json
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stayline.domain import ENSEMBLE, ENSEMBLE_MEMBERS, LOGISTIC, SEED
 from stayline.errors import ModelError, SourceError
 from stayline.models.classifiers import BOOSTING_PRESETS, BoostingSettings, TrainingSet, fit_boosted, fit_logistic
 from stayline.models.terms import feature_columns
 from stayline.operators.bounded import literal_frame
-from stayline.operators.merging import fingerprint
 from stayline.plans.datasets import PREPARATION_NOTE
+from stayline.plans.ledger import recipe_digest, rows_digest
 from stayline.session import concurrently
 from stayline.sources.workspace import Workspace
 
@@ -110,15 +107,14 @@ def _inputs(workspace: Workspace) -> dict:
     inputs = {"preparation": workspace.read_note(PREPARATION_NOTE)}
     if workspace.has(TRAINING_ROWS):
         rows = workspace.read(TRAINING_ROWS)
-        total = rows.agg(F.sum(fingerprint(rows.columns).cast("decimal(38, 0)"))).first()[0]
-        inputs |= {"features": feature_columns(rows), "rows": str(total)}
+        inputs |= {"features": feature_columns(rows), "rows": rows_digest(rows)}
     return inputs
 
 
 def _version(name: str, recipe: Mapping) -> str:
     # The preparation reaches a fit only through the training rows.
     decisive = {key: value for key, value in recipe.items() if key != "preparation"}
-    return f"{name}-{hashlib.sha256(json.dumps(decisive, sort_keys=True).encode()).hexdigest()[:16]}"
+    return f"{name}-{recipe_digest(decisive)[:16]}"
 
 
 def _current_note(name: str) -> str:
