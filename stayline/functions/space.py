@@ -1,6 +1,7 @@
 """The NumPy side of the neighbour search: cutting space into cells, and searching inside one task."""
 
-from collections.abc import Iterator
+import itertools
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from typing import Self
 
@@ -41,6 +42,18 @@ class Cells:
 
         return cls(split(points), count)
 
+    def refined(self, finer: Mapping[int, Self]) -> Self:
+        """The partition in which some cells are cut further, each by a partition of its own; numbered anew."""
+        numbers = itertools.count()
+
+        def copy(node: int | tuple, grafts: Mapping[int, Self]) -> int | tuple:
+            if isinstance(node, int):
+                return copy(grafts[node].root, {}) if node in grafts else next(numbers)
+            dimension, cut, lower, upper = node
+            return dimension, cut, copy(lower, grafts), copy(upper, grafts)
+
+        return type(self)(copy(self.root, finer), next(numbers))
+
     def within(self, points: np.ndarray, reach: np.ndarray, share: float = 1.0) -> Iterator[tuple[int, np.ndarray]]:
         """Each cell with the positions of the points that lie in it or within a `share` of their squared `reach`."""
         pending = [(self.root, np.arange(len(points)), np.zeros(len(points)), {})]

@@ -2,17 +2,19 @@
 
 1. Of rows with equal features only the k + 1 smallest ids can be anyone's neighbour. The others stay out
    of the search and inherit the result of the last of those.
-2. A bounded sample cuts the feature space into regions of about equal size. All rows are then counted, and a
-   region that proves too full is dealt into several cells.
+2. A bounded sample cuts the feature space into regions of about equal size. All rows are then counted, and each
+   region that proves too full is cut again from a sample of its own, until none is. A region that no cut can part,
+   because its rows differ only in text, is dealt into several cells.
 3. Each row searches its own cell. Its k-th neighbour there bounds how far the true ones can be.
 4. It visits the other cells within that reach, and the results are merged. A cell with very many
    visitors is served by several tasks.
 """
 
+import json
 import math
 import statistics
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import astuple, dataclass
 from typing import Self
 
 import numpy as np
@@ -23,12 +25,12 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from stayline.domain import ID, SEED
-from stayline.errors import ValidationError
+from stayline.errors import SizeLimitError, ValidationError
 from stayline.functions.batches import columns_as_matrix, lists_by_row
 from stayline.functions.draws import uniform_draw
 from stayline.functions.space import TIE_DECIMALS, Cells, Points, nearest_pairs, widen
 from stayline.models.terms import numeric_features, text_features
-from stayline.operators.bounded import join_lookup
+from stayline.operators.bounded import collect_bounded, join_lookup
 from stayline.operators.ordering import top_ranked
 from stayline.session import part_count
 from stayline.sources.scratch import checkpoint
@@ -40,10 +42,12 @@ APPROXIMATE_REACH = 0.5
 
 # Cells are meant to hold between these numbers of rows, and a region with over twice the larger one is too full.
 MIN_CELL_ROWS, MAX_CELL_ROWS = 1_024, 32_768
-MAX_REGIONS = 16_384
-SAMPLE_ROWS_PER_REGION = 64
 MAX_TASK_VISITS = 200_000
 
+# One sample is drawn for at most this many regions, and the layout that travels to the tasks has at most so many cells.
+MAX_REGIONS, MAX_CELLS = 16_384, 1_000_000
+SAMPLE_ROWS_PER_REGION = 64
+
 _PAIR = "neighbour_id long, squared double"
 
 
@@ -67,7 +71,7 @@ def nearest_neighbours(
     points = searched.drop("_copy")
     cells = _Layout.of(points, space, seed, cell_rows)
 
-    settled = points.mapInArrow(lambda batches: _settle(batches, space, cells), f"{points.schema.toDDL()}, _cell int")
+    settled = _settled(points, space, cells)
     home_schema = f"{settled.schema.toDDL()}, _found array<struct<{_PAIR}>>, _reach double, _visits array<int>"
     # A search costs far more than its rows' bytes suggest, so every cell gets a task of its own.
     by_cell = settled.repartitionById(cells.count, "_cell").groupBy("_cell")
@@ -133,20 +137,23 @@ class _Layout:
     @classmethod
     def of(cls, points: DataFrame, space: _Space, seed: int, cell_rows: int | None) -> Self:
         least, most = cell_rows or MIN_CELL_ROWS, cell_rows or MAX_CELL_ROWS
+        if space.n_rows > MAX_CELLS * most:
+            raise SizeLimitError(f"{space.n_rows:,} rows need more than {MAX_CELLS:,} cells; choose larger ones")
         regions, n_regions = Cells(root=0, count=1), min(part_count(space.n_rows, least, most), MAX_REGIONS)
         if n_regions > 1 and space.numeric:
             is_drawn = uniform_draw(seed, "cells", ID) < n_regions * SAMPLE_ROWS_PER_REGION / space.n_rows
-            sample = points.where(is_drawn).select(ID, *space.numeric).toArrow().sort_by(ID)
-            regions = Cells.around(columns_as_matrix(sample, space.numeric), SAMPLE_ROWS_PER_REGION * 3 // 2)
-
-        undivided, n_cells = cls(regions, np.arange(regions.count + 1)), np.ones(regions.count, int)
-        if space.n_rows > 2 * most:
-            settled = points.mapInArrow(
-                lambda rows: _settle(rows, space, undivided), f"{points.schema.toDDL()}, _cell int"
-            )
-            for region, n_rows in settled.groupBy("_cell").count().where(F.col("count") > 2 * most).collect():
-                n_cells[region] = math.ceil(n_rows / most)
-        return cls(regions, np.append(0, n_cells.cumsum()))
+            regions = _cut_around(points.where(is_drawn).select(ID, *space.numeric).toArrow(), space)
+
+        overfull = _overfull(points, space, regions, 2 * most)
+        while overfull and (finer := _cut_again(points, space, regions, overfull, most, seed)):
+            regions = regions.refined(finer)
+            overfull = _overfull(points, space, regions, 2 * most)
+        n_cells = [math.ceil(overfull.get(region, 1) / most) for region in range(regions.count)]
+        return cls(regions, np.cumsum([0, *n_cells]))
+
+    @classmethod
+    def undivided(cls, regions: Cells) -> Self:
+        return cls(regions, np.arange(regions.count + 1))
 
     @property
     def count(self) -> int:
@@ -162,10 +169,49 @@ class _Layout:
             yield from ((cell, members) for cell in range(self.firsts[region], self.firsts[region + 1]))
 
 
-def _settle(batches: Iterator[pa.RecordBatch], space: _Space, cells: _Layout) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        home = cells.locate(batch[ID].to_numpy(), columns_as_matrix(batch, space.numeric))
-        yield batch.append_column("_cell", pa.array(home))
+def _settled(points: DataFrame, space: _Space, cells: _Layout) -> DataFrame:
+    """The rows with the `_cell` that they lie in."""
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            home = cells.locate(batch[ID].to_numpy(), columns_as_matrix(batch, space.numeric))
+            yield batch.append_column("_cell", pa.array(home))
+
+    return points.mapInArrow(settle, f"{points.schema.toDDL()}, _cell int")
+
+
+def _cut_around(sample: pa.Table, space: _Space) -> Cells:
+    return Cells.around(columns_as_matrix(sample.sort_by(ID), space.numeric), SAMPLE_ROWS_PER_REGION * 3 // 2)
+
+
+def _overfull(points: DataFrame, space: _Space, regions: Cells, limit: int) -> dict[int, int]:
+    """The number of rows of each region that has more than `limit`."""
+    if space.n_rows <= limit:
+        return {}
+    sizes = _settled(points.select(ID, *space.numeric), space, _Layout.undivided(regions)).groupBy("_cell").count()
+    return dict(collect_bounded(sizes.where(F.col("count") > limit), MAX_CELLS, "overfull regions"))
+
+
+def _cut_again(
+    points: DataFrame, space: _Space, regions: Cells, overfull: Mapping[int, int], cell_rows: int, seed: int
+) -> dict[int, Cells]:
+    """A finer partition of each overfull region that has one. A task cuts it from that region's bounded sample."""
+    rates = np.zeros(regions.count)
+    for region, n_rows in overfull.items():
+        rates[region] = min(math.ceil(n_rows / cell_rows), MAX_REGIONS) * SAMPLE_ROWS_PER_REGION / n_rows
+
+    @F.arrow_udf("double")
+    def rate(region: pa.Array) -> pa.Array:
+        return pa.array(rates[region.to_numpy()])
+
+    def cut(sample: pa.Table) -> pa.Table:
+        return pa.table({"region": sample["_cell"][:1], "cells": [json.dumps(astuple(_cut_around(sample, space)))]})
+
+    drawn = points.select(ID, *space.numeric, uniform_draw(seed, f"cells of {regions.count}", ID).alias("_draw"))
+    located = _settled(drawn.where(F.col("_draw") < rates.max()), space, _Layout.undivided(regions))
+    cuts = located.where(F.col("_draw") < rate("_cell")).groupBy("_cell").applyInArrow(cut, "region int, cells string")
+    finer = {region: Cells(*json.loads(cells)) for region, cells in collect_bounded(cuts, len(overfull), "regions")}
+    return {region: cells for region, cells in finer.items() if cells.count > 1}
 
 
 def _search_home(home: pa.Table, space: _Space, cells: _Layout) -> pa.Table:

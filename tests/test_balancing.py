@@ -61,7 +61,7 @@ def test_the_search_is_exact(spark, n_rows, cell_rows):
     assert_same_rows(found, all_pairs_neighbours(rows))
 
 
-def test_regions_that_prove_too_full_are_dealt_into_several_cells(spark, monkeypatch):
+def test_regions_that_prove_too_full_are_divided_further(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "MAX_REGIONS", 2)
     rows, search_home = awkward_rows(1_500), neighbours._search_home
 
@@ -74,6 +74,27 @@ def test_regions_that_prove_too_full_are_dealt_into_several_cells(spark, monkeyp
     assert_same_rows(nearest_neighbours(as_frame(spark, rows), cell_rows=100), all_pairs_neighbours(rows))
 
 
+def test_visits_per_row_do_not_grow_when_one_sample_is_too_small(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "MAX_REGIONS", 8)
+    visit_cells, visits = neighbours._visit_cells, []
+
+    def counted(at_home, space, cells, task_visits):
+        visits.append((cells.count, at_home.selectExpr("avg(size(_visits))").first()[0]))
+        return visit_cells(at_home, space, cells, task_visits)
+
+    monkeypatch.setattr(neighbours, "_visit_cells", counted)
+    plane = np.random.default_rng(0).random((6_000, 2))
+    rows = pd.DataFrame({"subscriber_id": range(6_000), "x": 100 * plane[:, 0], "y": 100 * plane[:, 1]})
+    assert_same_rows(nearest_neighbours(as_frame(spark, rows), cell_rows=150), all_pairs_neighbours(rows))
+    [(n_cells, mean_visits)] = visits
+    assert n_cells > 24 and mean_visits < 1
+
+
+def test_rows_that_differ_only_in_text_are_dealt_into_cells(spark):
+    rows = pd.DataFrame({"subscriber_id": range(320), "x": [0.0] * 300 + list(range(20)), "text": map(str, range(320))})
+    assert_same_rows(nearest_neighbours(as_frame(spark, rows), cell_rows=80), all_pairs_neighbours(rows))
+
+
 def test_a_partly_missing_feature_is_refused(spark):
     with pytest.raises(ValidationError, match="fill them"):
         nearest_neighbours(literal_frame(spark, [(1, 1.0), (2, None)], "subscriber_id long, x double"))
