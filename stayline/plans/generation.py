@@ -7,15 +7,17 @@ with the credential from their environment and returns a function from a prompt
 import math
 import os
 import time
+from collections import deque
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import Protocol
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayline.operators.bounded import literal_frame, salted_join
-from stayline.plans.figures import report
+from stayline.plans.figures import logger, report
 from stayline.sources.workspace import Workspace
 
 Connect = Callable[[str | None], Callable[[str, int], str]]
@@ -23,14 +25,25 @@ Connect = Callable[[str | None], Callable[[str, int], str]]
 CREDENTIAL_VARIABLE = "STAYLINE_GENERATOR_KEY"
 ANSWERS = "generated_texts"
 ANSWER_SCHEMA = "prompt_key string, answer string, error string"
+BLANK, UNREACHABLE = "blank answer", "unreachable"
 
-# Pauses double for this many failures in a row. After that a task goes on asking without waiting.
-MAX_PAUSES = 6
+
+class Clock(Protocol):
+    """The part of the `time` module that retries depend on."""
+
+    def monotonic(self) -> float: ...
+
+    def sleep(self, seconds: float, /) -> None: ...
 
 
 @dataclass(frozen=True)
 class HostedModel:
-    """How to reach a model, and how hard to try. At most `n_connections` requests are in flight."""
+    """How to reach a model, and how hard to try. At most `n_connections` requests are in flight.
+
+    An exception among `refusals` means that the service rejects that one prompt, which is then left to the next of
+    `n_passes`. Any other means that the service may be down: the task connects anew after a pause, which doubles from
+    `first_pause` to `max_pause` seconds, until the service has not replied for `outage_budget` seconds.
+    """
 
     connect: Connect
     n_connections: int = 8
@@ -38,44 +51,64 @@ class HostedModel:
     n_passes: int = 3
     first_pause: float = 1.0
     chunk_prompts: int = 10_000
+    max_pause: float = 60.0
+    outage_budget: float = 3_600.0
+    refusals: tuple[type[Exception], ...] = (ValueError, LookupError)
+    clock: Clock = time
 
     def ask_all(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Send every prompt of a task once. Of an error only the kind is kept, since its text may quote a request."""
-        complete, failures = None, 0
-        for batch in batches:
-            results = []
-            for key, prompt in zip(batch["prompt_key"], batch["prompt"]):
-                try:
-                    complete = complete or self.connect(os.environ.get(CREDENTIAL_VARIABLE))
-                    answer = complete(prompt, self.max_tokens)
-                    error = None if answer.strip() else "blank answer"
-                except Exception as failure:
-                    error = type(failure).__name__
-                results.append((key, None if error else answer, error))
-                failures = failures + 1 if error else 0
-                if 0 < failures <= MAX_PAUSES:
-                    time.sleep(self.first_pause * 2 ** (failures - 1))
-            yield pd.DataFrame(results, columns=["prompt_key", "answer", "error"])
+        """Send a task's share of a chunk. Of an error only the kind is kept, since its text may quote a request."""
+        waiting = deque(pair for batch in batches for pair in zip(batch["prompt_key"], batch["prompt"]))
+        yield pd.DataFrame(self._replies(waiting), columns=["prompt_key", "answer", "error"])
+
+    def _replies(self, waiting: deque[tuple[str, str]]) -> Iterator[tuple[str, str | None, str | None]]:
+        complete, pause, last_reply = None, self.first_pause, self.clock.monotonic()
+        while waiting:
+            key, prompt = waiting[0]
+            try:
+                complete = complete or self.connect(os.environ.get(CREDENTIAL_VARIABLE))
+                reply = self._ask(complete, prompt)
+            except Exception as failure:
+                if self.clock.monotonic() - last_reply >= self.outage_budget:
+                    yield from ((key, None, f"{UNREACHABLE}: {type(failure).__name__}") for key, _ in waiting)
+                    return
+                self.clock.sleep(pause)
+                # The next attempt takes another prompt, so that one which breaks the service holds up no others.
+                waiting.rotate(-1)
+                complete, pause = None, min(2 * pause, self.max_pause)
+            else:
+                waiting.popleft()
+                pause, last_reply = self.first_pause, self.clock.monotonic()
+                yield key, *reply
+
+    def _ask(self, complete: Callable[[str, int], str], prompt: str) -> tuple[str | None, str | None]:
+        try:
+            answer = complete(prompt, self.max_tokens)
+        except self.refusals as refusal:
+            return None, type(refusal).__name__
+        return (answer, None) if answer and answer.strip() else (None, BLANK)
 
 
 def generate_texts(workspace: Workspace, prompts: DataFrame, model: HostedModel) -> DataFrame:
     """Add the model's `answer` to every row with a `prompt`; null where the service gave none.
 
-    Every pass sends all prompts that are still unanswered, so an outage skips none. Equal prompts are sent once.
-    Answers are stored chunk by chunk, and neither a later pass nor a later run asks for them again.
+    Equal prompts are sent once. Answers are stored chunk by chunk, and neither a later pass nor a later run asks for
+    them again. An outage within the model's budget delays prompts but skips none. If a whole chunk goes without a reply
+    for longer, sending ends with a warning, and the next run takes up what is left.
     """
     keyed = prompts.withColumn("prompt_key", F.sha2("prompt", 256))
-    staging = Workspace.temporary(workspace.spark, "prompts")
     if not workspace.has(ANSWERS):
         workspace.append(ANSWERS, literal_frame(workspace.spark, [], ANSWER_SCHEMA))
+    if not _send(workspace, keyed.select("prompt_key", "prompt").dropna().distinct(), model):
+        logger.warning("The hosted model gave no reply for %g seconds; run the job again later", model.outage_budget)
+    return salted_join(keyed, _answered(workspace), ["prompt_key"], "left").drop("prompt_key")
 
-    def answered() -> DataFrame:
-        given = workspace.read(ANSWERS).dropna(subset="answer")
-        return given.groupBy("prompt_key").agg(F.min("answer").alias("answer"))
 
-    waiting = keyed.select("prompt_key", "prompt").dropna().distinct()
+def _send(workspace: Workspace, waiting: DataFrame, model: HostedModel) -> bool:
+    """Send what is unanswered, pass by pass. Returns whether the service stayed reachable."""
+    staging = Workspace.temporary(workspace.spark, "prompts")
     for pass_no in range(1, model.n_passes + 1):
-        waiting = waiting.join(answered(), "prompt_key", "left_anti")
+        waiting = waiting.join(_answered(workspace), "prompt_key", "left_anti")
         if not (n_waiting := waiting.count()):
             break
         report("text generation", {"pass_no": pass_no, "n_unanswered": n_waiting})
@@ -84,5 +117,12 @@ def generate_texts(workspace: Workspace, prompts: DataFrame, model: HostedModel)
         waiting = staging.write(f"pass_{pass_no}", waiting.withColumn("chunk", chunk), ["chunk"])
         for chunk_no in range(n_chunks):
             requests = waiting.where(F.col("chunk") == chunk_no).repartition(model.n_connections, "prompt_key")
-            workspace.append(ANSWERS, requests.mapInPandas(model.ask_all, ANSWER_SCHEMA))
-    return salted_join(keyed, answered(), ["prompt_key"], "left").drop("prompt_key")
+            replies = staging.write(f"replies_{pass_no}_{chunk_no}", requests.mapInPandas(model.ask_all, ANSWER_SCHEMA))
+            workspace.append(ANSWERS, replies)
+            if replies.agg(F.bool_and(F.coalesce(F.col("error").startswith(UNREACHABLE), F.lit(False)))).first()[0]:
+                return False
+    return True
+
+
+def _answered(workspace: Workspace) -> DataFrame:
+    return workspace.read(ANSWERS).dropna(subset="answer").groupBy("prompt_key").agg(F.min("answer").alias("answer"))

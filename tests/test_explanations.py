@@ -5,6 +5,7 @@ import sys
 from decimal import Decimal
 from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 
 from stayline.errors import ModelError
@@ -153,6 +154,58 @@ def test_a_service_that_recovers_answers_every_prompt(spark, workspace, tmp_path
     assert log.stat().st_size == 1_050
 
 
+def model_with_outage(start: float, seconds: float, **options) -> HostedModel:
+    """A stand-in service on a clock of its own, made up for these tests. The outage also breaks open connections."""
+    clock = SimpleNamespace(now=0.0, pauses=[])
+    clock.monotonic = lambda: clock.now
+
+    def sleep(pause: float) -> None:
+        clock.pauses.append(pause)
+        clock.now += pause
+
+    def connect(_):
+        opened = clock.now
+
+        def complete(prompt: str, _) -> str:
+            clock.now += 0.5
+            if prompt == "poison" or (clock.now > start and opened < start + seconds):
+                raise ConnectionError
+            return prompt.upper()
+
+        return complete
+
+    clock.sleep = sleep
+    return HostedModel(connect, clock=clock, **options)
+
+
+def replies(model: HostedModel, prompts: list[str]) -> pd.DataFrame:
+    return pd.concat(model.ask_all([pd.DataFrame({"prompt_key": prompts, "prompt": prompts})])).set_index("prompt_key")
+
+
+@pytest.mark.parametrize(("n_prompts", "start"), [(1, 0), (1_000, 0), (1_000, 20)])
+def test_a_ten_minute_outage_leaves_no_prompt_unsent(spark, workspace, n_prompts, start):
+    prompts = spark.range(n_prompts).selectExpr("concat('p', id) as prompt")
+    found = generate_texts(workspace, prompts, model_with_outage(start, 600, n_passes=1))
+    assert_same_rows(found, [(f"p{key}", f"P{key}") for key in range(n_prompts)])
+
+
+def test_pauses_are_capped_and_end_with_the_budget():
+    model = model_with_outage(1, 1e9, max_pause=8, outage_budget=100)
+    assert replies(model, ["a", "b", "c", "d"])["error"].tolist() == [None] * 2 + ["unreachable: ConnectionError"] * 2
+    assert model.clock.pauses[:5] == [1, 2, 4, 8, 8] and 100 <= model.clock.now <= 110
+
+
+def test_a_prompt_that_breaks_the_service_holds_up_no_other():
+    assert replies(model_with_outage(1e9, 0), ["poison", "a"])["answer"].to_dict() == {"a": "A", "poison": None}
+
+
+def test_a_lasting_outage_ends_the_sending_and_the_next_run_finishes(spark, workspace, caplog):
+    prompts = spark.range(40).selectExpr("concat('p', id) as prompt")
+    assert generate_texts(workspace, prompts, model_with_outage(0, 1e9, chunk_prompts=20)).dropna().isEmpty()
+    assert "no reply for 3600 seconds" in caplog.text and workspace.read(ANSWERS).count() < 40
+    assert generate_texts(workspace, prompts, model_with_outage(1e9, 0)).dropna().count() == 40
+
+
 def test_without_a_generator_the_phrase_book_explains_every_flagged_subscriber(spark, data_dir):
     flagged = {row["subscriber_id"] for row in sql_result("risk_tiers", data_dir).to_pylist() if row["is_flagged"]}
     narrated = [row for row in sql_result("narratives", data_dir).to_pylist() if row["subscriber_id"] in flagged]
