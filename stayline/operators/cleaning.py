@@ -88,11 +88,10 @@ def clean_usage(monthly_agg: DataFrame, *carry: Column) -> DataFrame:
     )
 
 
-def clean_bundles(data_bundle: DataFrame) -> DataFrame:
-    """Bundle purchases with a parsed period and finite revenue."""
-    return data_bundle.select(
-        ID, parse_period("periode").alias(PERIOD), finite_or_null(F.col(BUNDLE_REVENUE)).alias(BUNDLE_REVENUE)
-    )
+def clean_bundles(data_bundle: DataFrame, *carry: Column) -> DataFrame:
+    """Bundle purchases with a parsed period and finite revenue. `carry` adds columns computed from the raw values."""
+    revenue = finite_or_null(F.col(BUNDLE_REVENUE)).alias(BUNDLE_REVENUE)
+    return data_bundle.select(ID, parse_period("periode").alias(PERIOD), revenue, *carry)
 
 
 def exceeds_limit(measure: str) -> Column:
@@ -102,27 +101,28 @@ def exceeds_limit(measure: str) -> Column:
 
 def count_changes(source: str, raw: DataFrame) -> dict[str, int]:
     """How many rows a raw source has, how many its cleaning keeps, and how many values it nulls or recodes in those."""
-    is_kept = F.lit(True)
+    is_kept = F.col(ID).isNotNull() if source in ("sociodemo", "churn_status") else F.lit(True)
+    counts = [F.count_if(is_kept & changed).alias(name) for name, changed in changes(source).items()]
+    return raw.agg(F.count("*").alias("n_read"), F.count_if(is_kept).alias("n_cleaned"), *counts).first().asDict()
+
+
+def changes(source: str) -> dict[str, Column]:
+    """For each kind of value that cleaning nulls or recodes in a source, whether a raw row holds one."""
     if source == "sociodemo":
-        age, is_kept = F.col("age"), F.col(ID).isNotNull()
-        changes = {
-            "age_nulled": ~F.isnan(age) & ~age.between(MIN_AGE, MAX_AGE),
+        return {
+            "age_nulled": ~F.isnan("age") & ~F.col("age").between(MIN_AGE, MAX_AGE),
             "customer_language_recoded": F.col("customer_language") == MISSPELT_LANGUAGE,
         }
-    elif source == "churn_status":
-        is_kept = F.col(ID).isNotNull()
-        changes = {f"{name}_unparsed": _fails(name, parse_timestamp) for name in LIFECYCLE_DATES}
-        changes["churn_date_unparsed"] &= has_churned(F.col("churn"))
-        changes["churn_date_cleared"] = ~has_churned(F.col("churn")) & (F.col("churn_date") != "")
-    elif source == "monthly_agg":
-        changes = {f"{name}_above_limit": exceeds_limit(name) for name in USAGE_LIMITS}
-        changes["period_id_unparsed"] = _fails("period_id", parse_period)
-    elif source == "data_bundle":
-        changes = {"periode_unparsed": _fails("periode", parse_period)}
-    else:
-        raise ValueError(f"Unknown source {source!r}")
-    counts = [F.count_if(is_kept & changed).alias(name) for name, changed in changes.items()]
-    return raw.agg(F.count("*").alias("n_read"), F.count_if(is_kept).alias("n_cleaned"), *counts).first().asDict()
+    if source == "churn_status":
+        unparsed = {f"{name}_unparsed": _fails(name, parse_timestamp) for name in LIFECYCLE_DATES}
+        unparsed["churn_date_unparsed"] &= has_churned(F.col("churn"))
+        return {**unparsed, "churn_date_cleared": ~has_churned(F.col("churn")) & (F.col("churn_date") != "")}
+    if source == "monthly_agg":
+        above_limit = {f"{name}_above_limit": exceeds_limit(name) for name in USAGE_LIMITS}
+        return {**above_limit, "period_id_unparsed": _fails("period_id", parse_period)}
+    if source == "data_bundle":
+        return {"periode_unparsed": _fails("periode", parse_period)}
+    raise ValueError(f"Unknown source {source!r}")
 
 
 def _text(name: str) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayline.domain import ID, OUTCOME, PANEL_KEY, PERIOD, SUBSCRIBER_KEY
+from stayline.functions.values import record
 from stayline.operators import cleaning, merging
 from stayline.operators.bounded import literal_frame
 from stayline.operators.merging import EXTRA, MAIN
@@ -47,22 +48,39 @@ SUBSCRIBERS = MergedTable(
 )
 PANEL = MergedTable("monthly_usage", {MAIN: "monthly_agg", EXTRA: "data_bundle"}, PANEL_KEY, partition_by=(PERIOD,))
 
-# The cleaned rows behind the panel are kept by month and load, so that later loads can be merged into it. The note
-# says that they are complete. It lies inside the panel's folder, so overwriting the panel takes it away.
+# The cleaned rows behind the panel are kept by month and load, so that later loads can be merged into it. Two folders
+# take turns, so that a merge which fails leaves the history in use whole. The note names that one. It lies inside the
+# panel's folder, so overwriting the panel takes it away.
 LOAD, FIRST_LOAD = "load_name", "full merge"
+HISTORIES = ("loads", "loads_next")
 LOADS_NOTE = f"{PANEL.name}/_has_loads.json"
 
+CHANGES = "_changes"
+
 
 def run_merge(delivery: Delivery, workspace: Workspace, strict: bool = False, keep_loads: bool = True) -> DataFrame:
     """Clean, validate and join the four sources, and return an account of every source's rows.
 
-    Rows whose key has differing versions go to `quarantine/`. With `strict`, any repeated key stops the
-    job instead. Nothing in the workspace changes until both tables have passed validation. With `keep_loads`,
-    the cleaned monthly rows start a new history under `loads/`, from which the panel can be refreshed.
+    Rows whose key has differing versions go to `quarantine/`. With `strict`, any repeated key stops the job instead,
+    before anything is written to the workspace. No table in use changes until both new ones have passed validation.
+    With `keep_loads`, the cleaned monthly rows start a new history, from which the panel can be refreshed.
     """
-    spark, tables = workspace.spark, (SUBSCRIBERS, PANEL)
-    raw = parse_delivery(spark, delivery)
-    sources = dict(zip(raw, concurrently(spark, lambda name: _clean(name, raw[name]), raw)))
+    spark, tables, monthly = workspace.spark, (SUBSCRIBERS, PANEL), PANEL.sources.values()
+    delivered, scratch = read_delivery(spark, delivery), Workspace.temporary(spark, "parsed")
+    history = next(folder for folder in HISTORIES if folder != history_in_use(workspace))
+    # The new history doubles as the parsed copy of the largest sources, unless nothing may be written yet.
+    staging = workspace if keep_loads and not strict else scratch
+
+    def clean(name: str) -> _CleanedSource:
+        if name in monthly:
+            source = _stage_load(name, delivered[name], staging, history)
+        else:
+            raw = scratch.write(name, delivered[name])
+            source = _CleanedSource(CLEANERS[name](raw), cleaning.count_changes(name, raw))
+        report(name, source.counts)
+        return source
+
+    sources = dict(zip(delivered, concurrently(spark, clean, delivered)))
 
     def validate(table: MergedTable) -> DataFrame:
         matched = checkpoint(merging.match_keys(*[sources[name].rows for name in table.sources.values()], table.key))
@@ -73,14 +91,20 @@ def run_merge(delivery: Delivery, workspace: Workspace, strict: bool = False, ke
 
     validated = list(zip(tables, concurrently(spark, validate, tables)))
     accounts = concurrently(spark, lambda pair: _publish(*pair, sources, workspace), validated)
+    if keep_loads and staging is scratch:
+        workspace.write_all(history, {n: partial(scratch.read, f"{history}/{n}") for n in monthly}, [PERIOD, LOAD])
     if keep_loads:
-        loads = {name: partial(as_load, sources[name].rows, FIRST_LOAD) for name in PANEL.sources.values()}
-        workspace.write_all("loads", loads, [PERIOD, LOAD])
-        workspace.write_note(LOADS_NOTE, True)
+        workspace.write_note(LOADS_NOTE, history)
     workspace.write_note("merge/cleaning_counts.json", {name: source.counts for name, source in sources.items()})
     return workspace.write("merge/accounts", literal_frame(spark, sum(accounts, []), ACCOUNT_SCHEMA))
 
 
+def history_in_use(workspace: Workspace) -> str | None:
+    """The folder with the loads behind the stored panel; None if they were not kept."""
+    noted = workspace.read_note(LOADS_NOTE)
+    return noted and (noted if noted in HISTORIES else HISTORIES[0])
+
+
 def as_load(cleaned: DataFrame, load_name: str) -> DataFrame:
     """Cleaned monthly rows as the history of loads keeps them."""
     return cleaned.drop(*merging.UNMERGED_COLUMNS).withColumn(LOAD, F.lit(load_name))
@@ -97,10 +121,14 @@ class _CleanedSource(NamedTuple):
     counts: Mapping[str, int]
 
 
-def _clean(name: str, raw: DataFrame) -> _CleanedSource:
-    counts = cleaning.count_changes(name, raw)
-    report(name, counts)
-    return _CleanedSource(CLEANERS[name](raw), counts)
+def _stage_load(name: str, raw: DataFrame, staging: Workspace, history: str) -> _CleanedSource:
+    """Parse and clean a monthly source in one pass. Flags that are stored with each row say what was changed in it."""
+    changes = record(**cleaning.changes(name)).alias(CHANGES)
+    stored = staging.write(f"{history}/{name}", as_load(CLEANERS[name](raw, changes), FIRST_LOAD), [PERIOD, LOAD])
+    flags = stored.select(f"{CHANGES}.*")
+    n_rows, *n_changed = flags.agg(F.count("*"), *map(F.count_if, flags.columns)).first()
+    counts = {"n_read": n_rows, "n_cleaned": n_rows, **dict(zip(flags.columns, n_changed))}
+    return _CleanedSource(stored.drop(CHANGES, LOAD), counts)
 
 
 def _publish(
