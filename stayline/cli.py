@@ -20,10 +20,14 @@ from stayline.operators.sampling import N_FOLDS, SAMPLE_SIZE, TEST_SHARE
 from stayline.plans import audit, datasets, end_to_end, merge, panel_refresh, reports, scores, studies, training, tuning
 from stayline.plans.figures import logger
 from stayline.plans.fits import Presets
+from stayline.plans.out_of_time import run_out_of_time
+from stayline.plans.rankings import run_importance_agreement
+from stayline.plans.recalibration import correct_scores, run_recalibration
 from stayline.plans.risk_list import run_risk_list
 from stayline.session import build_session
 from stayline.sources import files
 from stayline.sources.delivery import FREE_TEXT_SOURCES, Delivery
+from stayline.sources.keyed import KeyedTable
 from stayline.sources.schemas import RAW_SOURCES, SCHEMAS
 from stayline.sources.tables import read_raw_tables, read_table
 from stayline.sources.workspace import Workspace
@@ -60,6 +64,10 @@ OPTIONS = {
     "--draws": {"type": int, "default": N_DRAWS, "help": "settings to try per model"},
     "--folds": {"type": int, "default": N_FOLDS, "help": "cross-validation folds"},
     "--grid": {"help": "JSON file of {model: {setting: [values]}} to search instead of the default grids"},
+    "--ledger": {"help": "folder of the search's finished fits, if not tuning/ledger in the workspace"},
+    "--max-fits": {"type": int, "help": "stop after this many fits; a later run goes on from there"},
+    "--forest-trees": {"type": int, "default": FOREST_TREES, "help": "trees of the random forest"},
+    "--train-date": {"type": date.fromisoformat, "required": True, "help": "earlier snapshot date to learn from"},
     "--trees": {"type": int, "help": "trees per boosted model, instead of the presets' 500"},
     "--sample-size": {"type": int, "default": SAMPLE_SIZE, "help": "subscribers shown one by one"},
     "--table": {"required": True, "help": "name of the workspace table to read"},
@@ -121,6 +129,11 @@ def _delivery(args: Args) -> Delivery:
     return Delivery({**in_folder, **named}, tuple(args.multiline))
 
 
+def _scores(workspace: Workspace, args: Args) -> DataFrame:
+    current = scores.score_table(workspace)
+    return current.read() if args.table == current.name else workspace.read(args.table)
+
+
 def _reach_share(args: Args) -> float:
     return APPROXIMATE_REACH if args.approximate else 1.0
 
@@ -212,13 +225,27 @@ def _balance(workspace: Workspace, args: Args) -> DataFrame:
     return datasets.run_balancing(workspace, args.side_reports, reach_share=_reach_share(args))
 
 
-@_command("tune", "--draws", "--folds", "--grid", "--approximate")
+@_command("importance", "--forest-trees")
+def _importance(workspace: Workspace, args: Args) -> DataFrame:
+    """Rank the features in three ways and measure how far the rankings agree."""
+    return run_importance_agreement(workspace, args.forest_trees)
+
+
+@_command("tune", "--draws", "--folds", "--grid", "--approximate", "--ledger", "--max-fits")
 def _tune(workspace: Workspace, args: Args) -> DataFrame:
-    """Search settings for the boosted models; training picks up the best."""
+    """Search settings for the boosted models, or resume that search; training picks up the best."""
     grids = files.read_note(workspace.spark, args.grid) if args.grid else SEARCH_GRIDS
     if not grids:
         raise StaylineError(f"{args.grid} holds no grid")
-    return tuning.run_tuning(workspace, args.draws, args.folds, grids, reach_share=_reach_share(args))
+    options = {"reach_share": _reach_share(args), "ledger_folder": args.ledger, "max_fits": args.max_fits}
+    return tuning.run_tuning(workspace, args.draws, args.folds, grids, **options)
+
+
+@_command("out-of-time", "--train-date", *_SNAPSHOT_FLAGS, "--trees")
+def _out_of_time(workspace: Workspace, args: Args) -> DataFrame:
+    """Train the main model on an earlier date and measure it on the snapshot date."""
+    later = SnapshotSpec(args.date, args.window_days, args.horizon_days)
+    return run_out_of_time(workspace, replace(later, day=args.train_date), later, _presets(args) or BOOSTING_PRESETS)
 
 
 @_command("train", "--trees")
@@ -250,7 +277,19 @@ def _score(workspace: Workspace, args: Args) -> DataFrame:
 @_command("thresholds", "--table")
 def _thresholds(workspace: Workspace, args: Args) -> DataFrame:
     """Check calibration and choose thresholds on a table of scores, such as scores or current_scores."""
-    return scores.run_threshold_study(workspace, workspace.read(args.table))
+    return scores.run_threshold_study(workspace, _scores(workspace, args))
+
+
+@_command("recalibrate", "--table", "--test-share")
+def _recalibrate(workspace: Workspace, args: Args) -> DataFrame:
+    """Learn and store the corrections that turn a table of labelled scores into probabilities."""
+    return run_recalibration(workspace, _scores(workspace, args), args.test_share)
+
+
+@_command("correct-scores", "--table")
+def _correct_scores(workspace: Workspace, args: Args) -> DataFrame:
+    """Apply the stored corrections to a table of scores, and store it under corrected/."""
+    return workspace.write(f"corrected/{args.table}", correct_scores(workspace, _scores(workspace, args)))
 
 
 @_command("risk-report", "--wording", "--trees", "--sample-size")
@@ -274,6 +313,14 @@ def _upsert_scores(workspace: Workspace, args: Args) -> DataFrame:
     return scores.upsert_delivery(scores.score_table(workspace), args.delivery_no, log)
 
 
+@_command("parts", "--table")
+def _parts(workspace: Workspace, args: Args) -> DataFrame:
+    """List the folders of an upserted table, such as current_scores, and say which are safe to delete."""
+    folders = KeyedTable(workspace, args.table, key=()).folders()
+    workspace.write_csv(f"parts/{args.table}", folders)
+    return folders
+
+
 @_command("stream-usage", "--inbox", "--interval")
 def _stream_usage(workspace: Workspace, args: Args) -> DataFrame:
     """Clean and store usage files as they arrive."""

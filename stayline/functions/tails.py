@@ -1,4 +1,4 @@
-"""Tail probabilities for the test statistics of the survival analysis."""
+"""Tail probabilities of test statistics."""
 
 import math
 
@@ -20,3 +20,14 @@ def chi_square_tail(statistic: float, degrees: int) -> float:
     powers = (step + odd / 2 for step in range(degrees // 2))
     series = math.fsum(math.exp(power * math.log(half) - half - math.lgamma(power + 1)) for power in powers)
     return min(1.0, series + (math.erfc(math.sqrt(half)) if odd else 0.0))
+
+
+def student_two_sided_tail(t: float, degrees: int) -> float:
+    """The chance that Student's variable lies further from 0 than `t` (Abramowitz and Stegun 26.7.3 and 26.7.4)."""
+    angle, odd = math.atan(abs(t) / math.sqrt(degrees)), degrees % 2
+    series, term = 0.0, math.cos(angle) ** odd
+    for power in range(odd, degrees - 1, 2):
+        series += term
+        term *= math.cos(angle) ** 2 * (power + 1) / (power + 2)
+    within = math.sin(angle) * series
+    return max(0.0, 1 - (2 / math.pi * (angle + within) if odd else within))

@@ -124,6 +124,15 @@ def leak_free_recency(population: DataFrame, usage: DataFrame, spec: SnapshotSpe
     )
 
 
+def leak_free_snapshot(subscribers: DataFrame, panel: DataFrame, spec: SnapshotSpec) -> DataFrame:
+    """`snapshot` with `safe_days` as its `days_since_last_call`, so that no feature depends on later usage or calls."""
+    # Calls before this month give the same recency as none, so older months are never read.
+    recent = panel.where(F.col(PERIOD) >= (spec.day - timedelta(spec.silence_days)).replace(day=1))
+    safe = leak_free_recency(active_population(subscribers, spec), recent, spec).select(ID, "safe_days")
+    rows = snapshot(subscribers, panel, spec).join(safe, ID)
+    return rows.withColumn("days_since_last_call", F.col("safe_days")).drop("safe_days")
+
+
 def _days_since_last_call(spec: SnapshotSpec) -> Column:
     last_call, now = F.col("last_call_date"), midnight(spec.day)
     days = F.least(F.when(last_call < now, elapsed_days(last_call, now)), F.lit(spec.silence_days))

@@ -5,7 +5,7 @@ depend on row order, files or the size of the cluster. The rows must have unique
 """
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stayline.domain import ID, LABEL, SEED, SPLIT
 from stayline.functions.draws import draw_key
-from stayline.operators.bounded import collect_bounded
+from stayline.operators.bounded import collect_bounded, join_lookup
 from stayline.operators.ordering import SlicedOrder, top_ranked
 
 TRAIN, TEST = "train", "test"
@@ -72,12 +72,29 @@ def drawn_first(rows: DataFrame, quotas: Quotas, seed: int | str) -> Column:
 
 def stratified_split(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """Add `split`, 'train' or 'test', with exact quotas that give both sides the same class mix."""
-    if not 0 <= test_share <= 1:
-        raise ValueError(f"The test share must lie between 0 and 1, not {test_share}")
+    _require_share(test_share)
     is_test = drawn_first(rows, lambda sizes: proportional_quotas(sizes, test_share), seed)
     return rows.withColumn(SPLIT, F.when(is_test, TEST).otherwise(TRAIN))
 
 
+def stratified_split_by(
+    rows: DataFrame, by: Sequence[str], test_share: float = TEST_SHARE, seed: int = SEED
+) -> DataFrame:
+    """`stratified_split` within each of any number of groups with non-null `by` values, such as models."""
+    _require_share(test_share)
+    share, group = Fraction(str(test_share)), Window.partitionBy(*by)
+    classes = rows.groupBy(*by, LABEL).agg(F.count("*").cast("decimal(19, 0)").alias("size"))
+    shares = (
+        classes.withColumn("n", F.sum("size").over(group))
+        .withColumn("wanted", F.expr(f"({share.numerator} * n + {share.denominator - 1}) div {share.denominator}"))
+        .withColumn("whole", F.expr("wanted * size div n"))
+    )
+    by_remainder = F.row_number().over(group.orderBy(F.expr("wanted * size % n").desc(), LABEL))
+    quota = F.col("whole") + (by_remainder <= F.col("wanted") - F.sum("whole").over(group)).cast("int")
+    placed = join_lookup(_in_draw_order(rows, by, seed), shares.select(*by, LABEL, quota.alias("_quota")), [*by, LABEL])
+    return placed.select(*rows.columns, F.when(F.col("_place") <= F.col("_quota"), TEST).otherwise(TRAIN).alias(SPLIT))
+
+
 def side(split_rows: DataFrame, name: str) -> DataFrame:
     """The train or the test rows of a split table."""
     return split_rows.where(F.col(SPLIT) == name).drop(SPLIT)
@@ -87,12 +104,22 @@ def stratified_folds(rows: DataFrame, n_folds: int = N_FOLDS, seed: int = SEED)
     """Add `fold`: each label's rows are dealt out in draw order, so fold sizes differ by at most one."""
     if n_folds < 2:
         raise ValueError("Cross-validation needs at least two folds")
-    drawn = rows.withColumn("_draw", draw_key(F.col(ID), seed))
-    ordered = SlicedOrder.by_prefix(drawn, [LABEL], ["_draw", ID], F.substring("_draw", 1, PREFIX_DIGITS))
     fold = ((F.col("_place") - 1) % n_folds).cast("int")
-    return ordered.with_rank("_place").result().select(*rows.columns, fold.alias("fold"))
+    return _in_draw_order(rows, [], seed).select(*rows.columns, fold.alias("fold"))
 
 
 def fixed_sample(rows: DataFrame, size: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
     """The first `size` rows in draw order with their `draw_no`. A smaller sample starts a larger one."""
     return top_ranked(rows, [], [draw_key(F.col(ID), seed), ID], size, "draw_no")
+
+
+def _in_draw_order(rows: DataFrame, by: Sequence[str], seed: int) -> DataFrame:
+    """Add `_place`, the row's position from 1 among those of its group and label."""
+    drawn = rows.withColumn("_draw", draw_key(F.col(ID), seed))
+    ordered = SlicedOrder.by_prefix(drawn, [*by, LABEL], ["_draw", ID], F.substring("_draw", 1, PREFIX_DIGITS))
+    return ordered.with_rank("_place").result()
+
+
+def _require_share(test_share: float) -> None:
+    if not 0 <= test_share <= 1:
+        raise ValueError(f"The test share must lie between 0 and 1, not {test_share}")

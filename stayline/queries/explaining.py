@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from stayline.domain import DECISION_THRESHOLD, ID
 from stayline.errors import ModelError
-from stayline.operators import attributions, explanations, risk
+from stayline.operators import attributions, dependence, explanations, risk
 from stayline.plans.figures import logger
 from stayline.plans.generation import HostedModel, generate_texts
 from stayline.queries.inputs import Inputs
-from stayline.sources.scratch import checkpoint
+from stayline.sources.scratch import checkpoint, lasting_folder
 from stayline.sources.workspace import Workspace
 
 # The session setting that names a `connect` function for hosted text generation, as `module:function`.
@@ -34,6 +34,11 @@ def global_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return attributions.global_drivers(checkpoint(data.attributions.drop("value_num", "value_str")), data.catalogue)
 
 
+def attribution_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each tenth of a feature's values, or each of its levels, moves the risk."""
+    return dependence.attribution_dependence(checkpoint(Inputs(spark, data_dir).attributions.drop(ID, "n_columns")))
+
+
 def top_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six strongest factors behind every explained score."""
     data = Inputs(spark, data_dir)
@@ -92,7 +97,7 @@ def generated_explanations(
         logger.warning("%s is not set, so all explanations come from the phrase book", GENERATOR_SETTING)
         written = prompts.withColumn("answer", F.lit(None).cast("string"))
     else:
-        store = answers or Workspace(spark, f"{spark.conf.get('spark.sql.warehouse.dir')}/stayline")
+        store = answers or Workspace(spark, f"{lasting_folder(spark)}/stayline")
         written = generate_texts(store, prompts, model)
     narrated = explanations.narratives(flagged, described, _phrases(data)).select(ID, "explanation")
     return written.join(narrated, ID).join(flagged.select(ID, "p"), ID).select(

@@ -5,26 +5,33 @@ has already fitted on the same rows with the same settings loads that fit.
 """
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayline.domain import ENSEMBLE_MEMBERS, ID
+from stayline.domain import ENSEMBLE_MEMBERS, ID, LABEL, SNAPSHOT_DATE
 from stayline.functions.values import union_all
 from stayline.models import importance, validation
 from stayline.models.classifiers import BOOSTING_PRESETS, TrainingSet, as_linear_model, fit_logistic
 from stayline.models.linear import LinearModel, probability
 from stayline.models.trees import tree_models
-from stayline.operators.bounded import literal_frame
+from stayline.operators.bounded import join_lookup, literal_frame
+from stayline.operators.features import SnapshotSpec
 from stayline.operators.ordering import top_ranked
 from stayline.operators.sampling import N_FOLDS, SAMPLE_SIZE
-from stayline.plans import reports, training, tuning
+from stayline.plans import out_of_time, rankings, reports, training, tuning
 from stayline.plans.fits import Presets
+from stayline.plans.merge import PANEL, SUBSCRIBERS
 from stayline.queries.inputs import Inputs
+from stayline.sources.scratch import application_folder
 from stayline.sources.workspace import Workspace
 
 STORED_LINEAR = "stored_linear"
 
+# The last first of a month whose 90-day labels are known on the default snapshot date.
+EARLIER_DATE = date(2024, 9, 1)
+
 
 def forest_importance(spark: SparkSession, data_dir: str, n_trees: int = importance.FOREST_TREES) -> DataFrame:
     """The selected features by permutation and impurity importance in a class-balanced forest."""
@@ -36,6 +43,12 @@ def coefficient_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return importance.coefficient_importance(TrainingSet.of(Inputs(spark, data_dir).train_selected))
 
 
+def importance_agreement(spark: SparkSession, data_dir: str, n_trees: int = importance.FOREST_TREES) -> DataFrame:
+    """How far the rankings by impurity, permutation and logistic coefficients agree, pair by pair."""
+    data = Inputs(spark, data_dir)
+    return rankings.run_importance_agreement(data.workspace("rankings", {"train": data.train}), n_trees)
+
+
 def balancing_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cross-validated logistic probe with and without oversampling."""
     return validation.balancing_comparison(Inputs(spark, data_dir).train_selected)
@@ -55,19 +68,50 @@ def tune_boosted_models(
     n_draws: int = validation.N_DRAWS,
     n_folds: int = N_FOLDS,
     grids: Mapping[str, validation.Grid] = validation.SEARCH_GRIDS,
+    ledger_folder: str | None = None,
 ) -> DataFrame:
-    """A random search over both boosted models, with the best settings refitted and tested."""
-    data = Inputs(spark, data_dir)
-    workspace = data.workspace("tuning", {"train_selected": data.train_selected, "test_selected": data.test_selected})
-    return tuning.run_tuning(workspace, n_draws, n_folds, grids)
+    """A random search over both boosted models, with the best settings refitted and tested; one row per draw.
+
+    It makes no fit that the ledger already holds. The default ledger lasts as long as the application.
+    """
+    folder = ledger_folder or application_folder(spark, "search")
+    return tuning.run_tuning(_tuning_workspace(Inputs(spark, data_dir)), n_draws, n_folds, grids, ledger_folder=folder)
 
 
 def short_boosted_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A trial of `tune_boosted_models`, whose 302 fits take hours: two draws, two folds and a tenth of the trees."""
-    grids = {
-        name: {**grid, "n_trees": [n // 10 for n in grid["n_trees"]]} for name, grid in validation.SEARCH_GRIDS.items()
-    }
-    return tune_boosted_models(spark, data_dir, n_draws=2, n_folds=2, grids=grids)
+    """The first two draws of `tune_boosted_models` on two folds, each with all its trees: 10 fits in place of 302."""
+    return tune_boosted_models(spark, data_dir, n_draws=2, n_folds=2)
+
+
+def resumable_search(
+    spark: SparkSession,
+    data_dir: str,
+    n_draws: int = validation.N_DRAWS,
+    n_folds: int = N_FOLDS,
+    grids: Mapping[str, validation.Grid] = validation.SEARCH_GRIDS,
+    ledger_folder: str | None = None,
+    max_fits: int | None = None,
+) -> DataFrame:
+    """Continue the search by up to `max_fits` fits, and return its ledger: one row per finished draw and fold."""
+    workspace, folder = _tuning_workspace(Inputs(spark, data_dir)), ledger_folder or application_folder(spark, "search")
+    tuning.run_tuning(workspace, n_draws, n_folds, grids, ledger_folder=folder, max_fits=max_fits)
+    return workspace.read(tuning.TRIALS).drop("seconds")
+
+
+def out_of_time_validation(
+    spark: SparkSession,
+    data_dir: str,
+    earlier: date = EARLIER_DATE,
+    later: date = SnapshotSpec.day,
+    presets: Presets = BOOSTING_PRESETS,
+) -> DataFrame:
+    """The scores of a main model that learned on the earlier date without seeing its future, on both dates."""
+    data = Inputs(spark, data_dir)
+    workspace = data.workspace("validation", {SUBSCRIBERS.name: data.subscribers, PANEL.name: data.panel})
+    metrics = out_of_time.run_out_of_time(workspace, SnapshotSpec(earlier), SnapshotSpec(later), presets)
+    by_date = metrics.select(SNAPSHOT_DATE, "n_trees", "roc_auc", "pr_auc")
+    rows = join_lookup(workspace.read(out_of_time.SCORES), by_date, [SNAPSHOT_DATE])
+    return rows.select(SNAPSHOT_DATE, ID, LABEL, "in_train", "n_trees", "numerics", "p", "roc_auc", "pr_auc")
 
 
 def train_and_compare_models(spark: SparkSession, data_dir: str, presets: Presets = BOOSTING_PRESETS) -> DataFrame:
@@ -148,3 +192,7 @@ def linear_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _training_workspace(data: Inputs) -> Workspace:
     return data.workspace("training", {"train_balanced": data.train_balanced, "test_selected": data.test_selected})
+
+
+def _tuning_workspace(data: Inputs) -> Workspace:
+    return data.workspace("tuning", {"train_selected": data.train_selected, "test_selected": data.test_selected})

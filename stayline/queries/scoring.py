@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayline.domain import DECISION_THRESHOLD, ENSEMBLE_MEMBERS, ID
+from stayline.domain import DECISION_THRESHOLD, ENSEMBLE_MEMBERS, ID, SPLIT
 from stayline.operators import evaluation, risk, voting
+from stayline.operators.bounded import join_lookup
 from stayline.operators.ordering import SlicedOrder
+from stayline.plans import recalibration
 from stayline.plans.scores import run_threshold_study
 from stayline.queries.inputs import Inputs
 from stayline.sources.scratch import checkpoint
@@ -48,6 +50,21 @@ def calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.calibration(Inputs(spark, data_dir).scores)
 
 
+def recalibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every score as a churn probability, with its model's Brier score on held-out rows before and after."""
+    workspace = Workspace.temporary(spark, "recalibration")
+    gains = recalibration.run_recalibration(workspace, Inputs(spark, data_dir).scores)
+    rows = join_lookup(workspace.read(recalibration.SCORES), gains, ["model"])
+    return rows.select(ID, "model", SPLIT, "p", "calibrated_p", "brier_before", "brier_after")
+
+
+def score_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored corrections behind `recalibrate_scores`: each range of scores with the churn rate it stands for."""
+    workspace = Workspace.temporary(spark, "recalibration")
+    recalibration.run_recalibration(workspace, Inputs(spark, data_dir).scores)
+    return workspace.read(recalibration.CORRECTIONS)
+
+
 def confusion_cost(spark: SparkSession, data_dir: str, threshold: float = DECISION_THRESHOLD) -> DataFrame:
     """Every model's confusion counts and cost at the working threshold."""
     return evaluation.confusion_at(Inputs(spark, data_dir).scores, threshold)

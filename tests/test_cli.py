@@ -61,7 +61,12 @@ def test_modelling(run, workspace, delivery, tables, tmp_path):
     run("split", "--test-share", 0.25)
     run("select", "--no-side-reports")
     run("balance", "--no-side-reports", "--approximate")
-    run("tune", "--folds", 2, "--grid", tmp_path / "grid.json")
+    run("importance", "--forest-trees", 3)
+    search = ("tune", "--folds", 2, "--grid", tmp_path / "grid.json", "--ledger", tmp_path / "ledger")
+    run(*search, "--max-fits", 1)
+    run(*search)
+    assert_same_rows(workspace.read("tuning/trials").select("fold", "run_no"), [(0, 1), (1, 2)])
+    run("out-of-time", "--train-date", "2024-10-01", status=1)
     run("train", "--trees", 1)
     assert_same_rows(workspace.read("model_metrics").select("n_trees"), [(None,), (None,), (1,), (2,)])
     run("score", "--table", "test")
@@ -95,3 +100,8 @@ def test_keeping_tables_current(run, workspace, delivery, tables, tmp_path):
     run("stream-tiers", "--inbox", tmp_path / "backtest_scores")
     n_counted = sum(row.n_subscribers for row in tier_counts(workspace).collect())
     assert n_counted == sql_result("current_scores", tables).num_rows
+    run("recalibrate", "--table", "current_scores")
+    run("correct-scores", "--table", "current_scores")
+    corrected = workspace.read("corrected/current_scores").select("subscriber_id", "model", "calibrated_p")
+    assert_same_rows(corrected, sql_result("recalibrate_scores", tables).select(corrected.columns))
+    run("parts", "--table", "current_scores")
