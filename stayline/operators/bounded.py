@@ -44,7 +44,10 @@ def checked_broadcast(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     """
     size = F.octet_length(F.struct("*").cast("string"))
     share = MAX_BROADCAST_BYTES // (max_rows + 1)
-    values = [F.when(size <= share, F.col(quoted(name))).alias(f"_{at}") for at, name in enumerate(frame.columns)]
+    values = [
+        F.when(size <= share, F.col(quoted(field.name)).cast(field.dataType)).alias(f"_{at}")
+        for at, field in enumerate(frame.schema.toNullable())
+    ]
     head = frame.select(*values, size.alias("size")).limit(max_rows + 1).toArrow()
     sizes = head["size"].to_numpy()
     if head.num_rows > max_rows or sizes.sum() > MAX_BROADCAST_BYTES:

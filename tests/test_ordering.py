@@ -95,6 +95,11 @@ def test_wide_rows_leave_the_tasks_only_if_they_fit_the_broadcast(spark, monkeyp
         assert_same_rows(small, lookup)
 
 
+def test_wide_structs_with_required_fields_can_be_broadcast(spark):
+    lookup = spark.range(3).selectExpr("struct(id, repeat('x', 1000) as text) as pair")
+    assert_same_rows(checked_broadcast(lookup), lookup)
+
+
 def test_collecting_too_much_is_an_error_not_a_truncation(spark):
     assert len(collect_bounded(spark.range(5), 5, "rows")) == 5
     with pytest.raises(SizeLimitError):
