@@ -1,10 +1,15 @@
 """Texts for the tests. All of them are made up, including the abusive and the deliberately corrupted ones."""
 
+import os
 import random
 
+import duckdb
+import pyarrow as pa
+import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayline.llm.tokenizing import DEFAULT_MODEL_FILE
 from stayline.operators.bounded import literal_frame
 
 DOCUMENTS = "doc_id long, text string"
@@ -54,3 +59,17 @@ def with_clashes(frame: DataFrame) -> DataFrame:
 def column_values(frame: DataFrame, column) -> list:
     """The values of an expression, by document id."""
     return [value for _, value in sorted(frame.select("doc_id", column).collect(), key=lambda row: row[0])]
+
+
+def corpus_sql(sql: str, folder: str) -> pa.Table:
+    """The result of a DuckDB statement over the documents and embeddings of a folder."""
+    with duckdb.connect() as connection:
+        for name in ("documents", "embeddings"):
+            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        return pa.table(connection.sql(sql))
+
+
+def token_counts(texts: list[str | None]) -> list[int]:
+    """The lengths of texts under the default model, as the sentencepiece library encodes them."""
+    library = sentencepiece.SentencePieceProcessor(f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_MODEL_FILE}")
+    return [len(library.encode(text or "")) for text in texts]
