@@ -1,39 +1,33 @@
 """Exact top-k search by inner product, with the no-random-access algorithm of Fagin, Lotem and Naor.
 
-Every component of the vectors is a list sorted by value. A positive weight wants a list from its top and a negative
-one from its bottom, so the lists are read from both ends inwards. A value not yet read lies between the two
-cursors, which bounds every score from below and above. Reading stops for a query once no outsider's upper bound
-reaches the lower bounds of its k leaders; only then are the leaders' vectors looked up for their final scores.
+Every component of the vectors is a list of (candidate, value). Weights have either sign, so a list is sorted by
+falling magnitude. A value not yet read is no larger than the next one in its list, which bounds every score from
+below and above. Reading stops for a query once no outsider's upper bound reaches the lower bounds of its k leaders;
+only then are the leaders' vectors looked up for their final scores.
 
-Candidates and queries are both cut into blocks of bounded size, and Spark searches each pair of blocks as one
-group. Neither side is broadcast or has to fit on one machine.
+Candidates are dealt into shards of bounded size. Each shard's lists are sorted once, and all queries stream past them.
 """
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayline.llm import batches
+from stayline.llm import vectors
 from stayline.operators.ordering import top_ranked
-from stayline.session import task_count, together
+from stayline.sources.scratch import checkpoint
 
-# Components in a block of vectors, at most and, where there are enough, at least.
-MAX_BLOCK_VALUES = 2**21
-MIN_BLOCK_VALUES = 2**16
+# The shares of every list after which the bounds are compared. Dense vectors seldom separate before the first.
+DEPTHS = (3 / 4, 15 / 16, 63 / 64, 1)
 
+# So many queries read the lists together, and their contending pairs are updated in runs of so many components.
 QUERIES_PER_PASS = 32
-HITS = pa.schema(dict.fromkeys(["query_id", "id", "score"], pa.int64()))
-
+UPDATE_VALUES = 2**19
 
-def quantised(vector: Column | str, scale: int = 256) -> Column:
-    """Each component x as floor(scale * x); null if the vector is null or has a null or non-finite component."""
-    is_finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < math.inf))
-    return F.when(is_finite, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
+HITS = pa.schema(dict.fromkeys(["query_id", "id", "score"], pa.int64()))
 
 
 def top_k(
@@ -43,129 +37,116 @@ def top_k(
     id_column: str = "vec_id",
     vector: str = "vector",
     skip_own_id: bool = True,
-    max_block_values: int = MAX_BLOCK_VALUES,
+    max_block_values: int = vectors.MAX_SHARD_VALUES,
 ) -> DataFrame:
     """Each query's `k` best candidates, or all if there are fewer: `query_id`, `rank` from 1, the id and `score`.
 
     Both tables hold an integer id and an array of integers; other columns are ignored. Ties go to the smaller id.
     Rows with a null id, vector or component take no part, and of rows that share an id the largest vector counts.
-    Components that a shorter vector lacks are 0. Scores are exact, but stop at the ends of the bigint range.
+    Components that a shorter vector lacks are 0. Scores are exact, but stop at the ends of the bigint range. If either
+    table is empty, so is the result.
     """
-    spark = queries.sparkSession
-    queries, candidates = (_usable(side, id_column, vector) for side in (queries, candidates))
-    extent = [F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))]
-    sizes = together(spark, queries.agg(*extent).first, candidates.agg(*extent).first)
-    width = max(longest for _, longest in sizes)
-    n_blocks = max(math.ceil(sizes[0][0] * width / max_block_values), 1)
-    n_shards = task_count(spark, sizes[1][0] * width, MIN_BLOCK_VALUES, max_block_values)
-
-    def tiled(side: DataFrame, own: str, n_own: int, other: str, n_other: int):
-        placed = side.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(n_own)))
-        copies = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1).cast("bigint"))))
-        return copies.repartition(n_blocks * n_shards, "block", "shard").groupBy("block", "shard")
-
-    def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        return search_block(asked, offered, k, skip_own_id)
-
-    tiles = tiled(queries, "block", n_blocks, "shard", n_shards).cogroup(
-        tiled(candidates, "shard", n_shards, "block", n_blocks)
-    )
-    hits = tiles.applyInArrow(search, "query_id bigint, id bigint, score bigint")
+
+    def index(shard: pa.Table) -> vectors.Search:
+        return ShardSearch(shard, max(k, 1), skip_own_id).hits
+
+    candidates = checkpoint(vectors.usable(candidates, id_column, vector))
+    n_shards = vectors.shard_count(candidates, max_block_values)
+    asked = vectors.to_all_shards(vectors.usable(queries, id_column, vector), n_shards)
+    hits = vectors.search_shards(asked, vectors.to_one_shard(candidates, n_shards), n_shards, index, HITS)
     best = top_ranked(hits, ["query_id"], [F.desc("score"), "id"], k)
     return best.select("query_id", "rank", F.col("id").alias(id_column), "score")
 
 
-class SortedLists:
-    """One list of (candidate, value) per component, and what reading them has shown of every candidate so far.
+class Stretch(NamedTuple):
+    """One run down all lists: its `entries` by candidate and list, what is `unread` after it, and how large that is."""
 
-    A value lies within `slack` of `centre`. Both are kept doubled, so that they stay whole numbers.
-    """
+    entries: np.ndarray
+    unread: np.ndarray
+    frontier: np.ndarray
+
+
+class SortedLists:
+    """The lists of one shard, cut into the stretches in which they are read."""
 
-    def __init__(self, vectors: np.ndarray):
-        self._candidates = np.argsort(vectors, axis=0)
-        self._values = np.take_along_axis(vectors, self._candidates, axis=0)
-        self._is_unread = np.ones(vectors.shape, bool)
-        self._low, self._high = 0, len(vectors)
-        self.centre, self.slack = np.zeros_like(vectors), np.zeros_like(vectors)
-
-    def read_on(self) -> None:
-        """Read half of what is left of every list, a quarter from each end."""
-        step = math.ceil((self._high - self._low) / 4)
-        for entries in (slice(self._low, self._low + step), slice(self._high - step, self._high)):
-            seen = self._candidates[entries], np.arange(self._values.shape[1])
-            self.centre[seen], self.slack[seen], self._is_unread[seen] = 2 * self._values[entries], 0, False
-        self._low, self._high = self._low + step, self._high - step
-        if self._low < self._high:
-            floor, ceiling = self._values[self._low - 1], self._values[self._high]
-            np.copyto(self.centre, ceiling + floor, where=self._is_unread)
-            np.copyto(self.slack, ceiling - floor, where=self._is_unread)
-
-
-@dataclass
-class Race:
-    """Some queries whose leaders are not certain yet, and the candidates that may still qualify for one of them."""
-
-    queries: np.ndarray
-    contenders: np.ndarray
-
-    def settle(self, lists: SortedLists, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Update the bounds, and hand out (query, leader) pairs of the queries that no outsider can enter any more."""
-        # Scaling makes room to subtract a candidate's position, so that bounds also decide ties.
-        scaled = weights[self.queries] * len(lists.centre)
-        centre = scaled @ lists.centre[self.contenders].T - self.contenders
-        slack = np.abs(scaled) @ lists.slack[self.contenders].T
-        kth_lower_bound = np.partition(centre - slack, -k, axis=1)[:, [-k]]
-        may_qualify = centre + slack >= kth_lower_bound
-
-        is_settled = may_qualify.sum(axis=1) == k
-        query, leader = np.nonzero(may_qualify[is_settled])
-        settled = self.queries[is_settled][query], self.contenders[leader]
-        self.queries, self.contenders = self.queries[~is_settled], self.contenders[may_qualify[~is_settled].any(axis=0)]
-        return settled
+    def __init__(self, matrix: np.ndarray):
+        values, lists = matrix.astype(float), np.arange(matrix.shape[1])
+        candidates = np.argsort(-np.abs(values.T), axis=1).T
+        self.norms, self.stretches = vectors.norms(matrix), []
+        start, unread = 0, np.ones(values.shape)
+        for stop in sorted({int(np.ceil(depth * len(values))) for depth in DEPTHS}):
+            seen, entries, unread = (candidates[start:stop], lists), np.zeros(values.shape), unread.copy()
+            entries[seen], unread[seen] = values[seen], 0
+            frontier = np.abs(values[candidates[stop], lists]) if stop < len(values) else np.zeros(len(lists))
+            self.stretches.append(Stretch(entries, unread, frontier))
+            start = stop
 
 
 def leaders(weights: np.ndarray, lists: SortedLists, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Positions of queries and of their `k` best candidates, reading the lists no further than some query needs."""
-    groups = np.array_split(np.arange(len(weights)), math.ceil(len(weights) / QUERIES_PER_PASS))
-    races = [Race(group, np.arange(len(lists.centre), dtype=np.int32)) for group in groups]
-    while races:
-        lists.read_on()
-        yield from (race.settle(lists, weights, k) for race in races)
-        races = [race for race in races if len(race.queries)]
-
-
-def search_block(queries: pa.Table, candidates: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
-    """At least the `k` best candidates of one block for each query of another."""
-    if not len(queries) or not len(candidates) or k < 1:
-        return HITS.empty_table()
-    candidates = candidates.sort_by("id")
-    weights, vectors = _exact_matrices(queries["vector"], candidates["vector"])
-    found = leaders(weights, SortedLists(vectors), min(k + skip_own_id, len(vectors)))
-
-    hits, limits = [], np.iinfo(np.int64)
-    query_ids, ids = queries["id"].to_numpy(), candidates["id"].to_numpy()
-    for query, leader in found:
-        scores = (weights[query] * vectors[leader]).sum(axis=1).clip(limits.min, limits.max).astype(np.int64)
-        is_other = query_ids[query] != ids[leader]
-        hits.append(pa.table([query_ids[query], ids[leader], scores], HITS).filter(is_other | (not skip_own_id)))
-    return pa.concat_tables(hits).combine_chunks()
-
-
-def _exact_matrices(*sides: pa.ChunkedArray) -> list[np.ndarray]:
-    """Vectors as rows of equal width: doubles where no bound can exceed 53 bits, else Python's integers."""
-    columns = [side.combine_chunks() for side in sides]
-    lengths = [column.value_lengths().to_numpy() for column in columns]
-    width = max(1, *(int(sizes.max()) for sizes in lengths))
-    matrices, largest_bound = [], 8 * width * len(columns[-1])
-    for column, sizes in zip(columns, lengths):
-        matrix = np.zeros((len(column), width), np.int64)
-        matrix[batches.owners_of(sizes), batches.places_in(sizes)] = column.flatten().to_numpy()
-        largest_bound *= max(int(matrix.max()), -int(matrix.min()), 1)
-        matrices.append(matrix)
-    return [matrix.astype(np.float64 if largest_bound < 2**53 else object) for matrix in matrices]
-
-
-def _usable(side: DataFrame, id_column: str, vector: str) -> DataFrame:
-    rows = side.select(F.col(id_column).cast("bigint").alias("id"), F.col(vector).cast("array<bigint>").alias("vector"))
-    whole = rows.where(F.col("id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
-    return whole.groupBy("id").agg(F.max("vector").alias("vector"))
+    """After each stretch that is read, the positions of the queries that it settles and of their `k` leaders.
+
+    Candidates whose bounds still overlap with those of the leaders at the end of the lists are handed out too.
+    """
+    weights, (first, *later) = weights.astype(float), lists.stretches
+    lengths, sums = vectors.norms(weights), weights @ first.entries.T
+    slack = (np.abs(weights) * first.frontier) @ first.unread.T
+    if lengths.max() * lists.norms.max() >= vectors.EXACT_IN_DOUBLES:
+        slack += _rounding_error(np.outer(lengths, lists.norms), weights.shape[1])
+    query, candidate = np.nonzero(_may_qualify(sums - slack, sums + slack, k))
+    sums = sums[query, candidate]
+
+    # From here on only the contending pairs are kept, and only newly read entries are added to their sums.
+    for stretch in later:
+        is_settled = np.bincount(query)[query] <= k
+        yield query[is_settled], candidate[is_settled]
+        query, candidate, sums = query[~is_settled], candidate[~is_settled], sums[~is_settled]
+        if not len(query):
+            return
+        slack = _rounding_error(lengths[query] * lists.norms[candidate], weights.shape[1])
+        for run in np.array_split(np.arange(len(query)), len(query) * weights.shape[1] // UPDATE_VALUES + 1):
+            own = weights[query[run]]
+            sums[run] += np.vecdot(own, stretch.entries[candidate[run]])
+            slack[run] += (np.abs(own) * stretch.unread[candidate[run]]) @ stretch.frontier
+        order, rank = vectors.ranks_within(query, sums - slack, candidate)
+        last_leader = order[np.arange(len(order)) - rank + k - 1]
+        lead = (sums + slack) - (sums - slack)[last_leader]
+        stays = (lead > 0) | ((lead == 0) & (candidate <= candidate[last_leader]))
+        query, candidate, sums = query[stays], candidate[stays], sums[stays]
+    yield query, candidate
+
+
+class ShardSearch:
+    """The candidates of one shard in order of id, ready for any number of queries."""
+
+    def __init__(self, candidates: pa.Table, k: int, skip_own_id: bool):
+        matrix = vectors.as_matrix(candidates["vector"])
+        ranking = vectors.first_copies(matrix, k + skip_own_id)
+        self._ids, self._matrix = candidates["id"].to_numpy()[ranking], matrix[ranking]
+        self._lists = SortedLists(self._matrix)
+        self._k, self._skip_own_id = min(k + skip_own_id, len(ranking)), skip_own_id
+
+    def hits(self, queries: pa.Table) -> pa.Table:
+        """At least the best k of this shard for each query, with their final scores."""
+        weights, found = vectors.as_matrix(queries["vector"], self._matrix.shape[1]), []
+        for start in range(0, len(weights), QUERIES_PER_PASS):
+            some = weights[start : start + QUERIES_PER_PASS]
+            found += [(start + query, leader) for query, leader in leaders(some, self._lists, self._k)]
+        query, leader = np.concatenate(found, axis=1)
+        query_ids, ids = queries["id"].to_numpy()[query], self._ids[leader]
+        hits = pa.table([query_ids, ids, vectors.exact_scores(weights[query], self._matrix[leader])], HITS)
+        return hits.filter(query_ids != ids) if self._skip_own_id else hits
+
+
+def _may_qualify(lower: np.ndarray, upper: np.ndarray, k: int) -> np.ndarray:
+    """By query and candidate: whether it could still rank. One that can at best tie must come before the k-th."""
+    kth = np.partition(lower, -k, axis=1)[:, [-k]]
+    contends = upper >= kth
+    crowded = np.flatnonzero(np.count_nonzero(upper == kth, axis=1) > k)
+    is_safe = lower[crowded] >= kth[crowded]
+    contends[crowded] &= (upper[crowded] > kth[crowded]) | (is_safe.cumsum(axis=1) - is_safe < k)
+    return contends
+
+
+def _rounding_error(norm_products: np.ndarray, width: int) -> np.ndarray:
+    """How far a bound in doubles can be off; not at all while every sum stays a whole number below 2^53."""
+    return np.where(norm_products < vectors.EXACT_IN_DOUBLES, 0, norm_products * (width + 8) * 2.0**-51)

@@ -3,9 +3,11 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from stayline.llm import queries, top_k
+from stayline.llm.vectors import quantised
 from stayline.operators.bounded import literal_frame
 from tests.llm.samples import with_clashes
 from tests.support import assert_same_rows, assert_scalable_plan
@@ -26,9 +28,9 @@ def every_pair(vectors: dict[int, list[int]], query_ids: list[int], k: int) -> l
 def test_leaders_are_exact_also_among_ties(n_rows, spread):
     random, k = np.random.default_rng(n_rows), min(3, n_rows)
     weights, vectors = (random.integers(-spread, spread + 1, (size, 6)).astype(float) for size in (70, n_rows))
-    pairs = {pair for found in top_k.leaders(weights, top_k.SortedLists(vectors), k) for pair in zip(*found)}
+    pairs = [pair for found in top_k.leaders(weights, top_k.SortedLists(vectors), k) for pair in zip(*found)]
     best = np.argsort(-weights @ vectors.T, axis=1, kind="stable")[:, :k]
-    assert pairs == {(query, leader) for query, row in enumerate(best) for leader in row}
+    assert sorted(pairs) == sorted((query, leader) for query, row in enumerate(best) for leader in row)
 
 
 def test_reading_stops_once_no_outsider_can_qualify():
@@ -36,7 +38,34 @@ def test_reading_stops_once_no_outsider_can_qualify():
     vectors[77] = [90, -90, 90, 90]
     lists = top_k.SortedLists(vectors)
     ((_, leader),) = top_k.leaders(np.array([[1.0, -1, 1, 1]]), lists, 1)
-    assert leader.tolist() == [77] and np.count_nonzero(lists.slack) == vectors.size / 2
+    assert leader.tolist() == [77] and lists.stretches[0].unread.sum() == vectors.size / 4
+
+
+@pytest.mark.parametrize("large", [256_000, 2**40, 2**55])
+def test_a_large_component_widens_only_the_bounds_of_its_own_pairs(large):
+    matrix = np.random.default_rng(4).integers(-50, 51, (2_000, 16))
+    matrix[3, 0] = matrix[1_500, 5] = large
+    rows = pa.table({"id": range(2_000), "vector": matrix.tolist()})
+    hits = top_k.ShardSearch(rows, 5, skip_own_id=True).hits(rows[:40]).to_pandas()
+    best = hits.sort_values(["query_id", "score", "id"], ascending=[True, False, True]).groupby("query_id").head(5)
+    expected = every_pair(dict(enumerate(matrix.tolist())), list(range(40)), 5)
+    assert best.to_numpy().tolist() == [[query, key, score] for query, _, key, score in expected]
+    assert hits[hits["query_id"] != 3].groupby("query_id").size().max() <= 6
+
+
+def test_each_shard_is_sorted_once_however_many_queries_pass(spark, tmp_path, monkeypatch):
+    log, sorted_lists = tmp_path / "sorts", top_k.SortedLists
+
+    def logged(matrix):
+        with log.open("a") as file:
+            file.write(f"{len(matrix)}\n")
+        return sorted_lists(matrix)
+
+    monkeypatch.setattr(top_k, "SortedLists", logged)
+    rows = spark.range(25_000).selectExpr("id as vec_id", "array(id, -id % 7) as vector")
+    assert top_k.top_k(rows, rows.where("vec_id < 90"), 1, max_block_values=1_000).count() == 25_000
+    sizes = list(map(int, log.read_text().split()))
+    assert len(sizes) == 3 and sum(sizes) == 90
 
 
 def test_many_blocks_and_a_third_of_equal_vectors(spark):
@@ -61,7 +90,7 @@ def test_odd_vectors(spark):
 
 def test_quantisation_rounds_down_and_refuses_what_is_not_finite(spark):
     rows = [([0.999, -0.001],), ([math.nan],), ([-math.inf],), ([1.0, None],), (None,)]
-    found = literal_frame(spark, rows, "v array<float>").select(top_k.quantised("v"))
+    found = literal_frame(spark, rows, "v array<float>").select(quantised("v"))
     assert_same_rows(found, [([255, -1],), *[(None,)] * 4])
 
 
