@@ -1,74 +1,63 @@
 """Toxicity scores from a classifier chain.
 
-The chain holds one logistic model per category. Each sees the terms of a text, which are its words and their stems,
-and the probabilities of all earlier categories. It is trained on out-of-fold probabilities, so it trusts them only
-as far as they hold on unseen texts.
+The chain holds one logistic model per category. Each sees the terms of a text and the probabilities of all earlier
+categories. It is trained on out-of-fold probabilities, so it trusts them only as far as they hold on unseen texts.
 
-Spark draws a bounded sample of labelled texts, counts their terms and picks those that go with a category; the
-small models are then fitted on that table. Scoring broadcasts the chain and shuffles nothing.
+Everything is learned from the labels, in whatever languages they cover; there are no word lists. So the chain knows
+no kind of abuse that the labelled texts lack, and no harmless use of a word that they use only abusively.
+
+Spark draws a bounded sample of labelled texts, counts their terms and picks those that go with a label; the small
+models are then fitted on that table. Scoring broadcasts the chain and shuffles nothing.
 """
 
-import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from stayline.errors import SourceError
 from stayline.llm import batches
-from stayline.llm.words import Words, unicode_alphabet
+from stayline.llm.chains import SparseRows, fit_links, sigmoid
+from stayline.llm.terms import MAX_TERMS, Vocabulary, telling_terms
+from stayline.llm.words import unicode_alphabet
 from stayline.sources.scratch import checkpoint
 
-# English words typical of each kind of abuse. They tell which kinds a toxic text shows where labels do not.
-SEED_WORDS = {
-    "insult": ("dumb", "fool", "idiot", "idiots", "imbecile", "jerk", "loser", "losers", "moron", "morons", "stupid"),
-    "contempt": ("disgusting", "filth", "garbage", "parasite", "pathetic", "scum", "trash", "vermin", "worthless"),
-    "obscenity": ("asshole", "bastard", "bitch", "bullshit", "crap", "fuck", "fucking", "shit"),
-    "threat": ("kill", "murder", "shoot", "stab", "strangle"),
-}
-CATEGORIES = (*SEED_WORDS, "toxic")
-
-# A stem is the beginning of a word, written with a hyphen. It lets the inflected forms of a word share evidence.
-STEM_LENGTHS = (3, 4, 5, 6)
-EMPTY_STEM = "-"
-
-# A term is used if its log-likelihood ratio rules out chance, and if it raises the odds of a category several times.
-# The second condition keeps out the everyday words of a language in which a category is merely more common.
-MIN_EVIDENCE = 8.0
-MIN_ODDS_RATIO = 4.0
+CATEGORIES = (*(f"kind_{number}" for number in range(1, 7)), "toxic")
 
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 400
 N_FOLDS = 5
-RIDGE = 0.5
-PRIOR_LOG_ODDS = -4.0
 THRESHOLD = 0.5
 
+# The toxic texts that it takes to found a kind, and for a term to share in its kind's weight.
+MIN_KIND_EXAMPLES = 3
+MIN_SHARING_EXAMPLES = 20
+
 
 @dataclass(frozen=True)
 class ToxicityChain:
     """A category's log-odds are its intercept plus the weighted terms of a text and earlier probabilities.
 
-    A term enters as log2(1 + n), where n is the number of the text's distinct words that have it.
+    A term enters as log2(1 + n), where n is the number of the text's distinct words or pairs that have it. A category
+    that had no examples has the intercept NaN. `kinds` lists the terms of each category that was found in the data.
     """
 
     categories: tuple[str, ...]
     terms: tuple[str, ...]
+    kinds: Mapping[str, Sequence[str]]
     intercepts: np.ndarray
     term_weights: np.ndarray
     earlier_weights: np.ndarray
 
-    def probabilities(self, words: Words, n_texts: int) -> np.ndarray:
+    def probabilities(self, features: SparseRows) -> np.ndarray:
         """A texts-by-categories matrix."""
-        log_odds = self.intercepts + np.log2(1 + _term_counts(words, n_texts, self.terms)) @ self.term_weights
-        found = np.zeros(log_odds.shape)
-        for link in range(len(self.categories)):
-            found[:, link] = _sigmoid(log_odds[:, link] + found @ self.earlier_weights[:, link])
+        found = np.zeros((features.shape[0], len(self.categories)))
+        for link, intercept in enumerate(self.intercepts):
+            earlier = np.nan_to_num(found) @ self.earlier_weights[:, link]
+            found[:, link] = sigmoid(intercept + features.times(self.term_weights[:, link]) + earlier)
         return found
 
 
@@ -76,7 +65,6 @@ def fit_chain(
     docs: DataFrame,
     labels: DataFrame,
     categories: Sequence[str] = CATEGORIES,
-    seed_words: Mapping[str, Sequence[str]] = SEED_WORDS,
     max_examples: int = MAX_EXAMPLES,
     max_terms: int = MAX_TERMS,
     n_folds: int = N_FOLDS,
@@ -86,198 +74,110 @@ def fit_chain(
     """Learn `categories` in their order, from up to `max_examples` labelled documents chosen by a hash of the id.
 
     `labels` holds the id and a 0/1 column for the last category, which decides. An earlier category without a column
-    is taken to apply where the last one does and the text has one of its `seed_words`.
+    is found in the data, the commonest first: it is a group of terms that toxic texts use together, and applies to the
+    toxic texts that use one. Every telling term is kept; more than `max_terms` is an error.
 
-    Rows with a null id or deciding label teach nothing; other null labels read as 0, and of an id's differing labels
-    the higher counts. Copies of a text share a fold. Without examples, every probability is near 0.
+    Labels of absent documents and rows with a null id or deciding label play no role. Other null labels read as 0, and
+    of an id's differing labels the higher counts. Copies of a text share a fold. Empty tables teach no category.
     """
-    seeds = {name: sorted(set(seed_words.get(name, ()))) for name in categories}
-    examples = checkpoint(_examples(docs, labels, seeds, max_examples, n_folds, id_column, text))
-    terms = sorted({*_telling_terms(examples, len(categories), max_terms)}.union(*seeds.values()))
+    if categories[-1] not in labels.columns:
+        raise SourceError(f"The labels lack the column {categories[-1]}")
+    given = [name for name in categories if name in labels.columns]
+    examples = checkpoint(_examples(docs, labels, given, max_examples, n_folds, id_column, text))
+    terms = telling_terms(examples, len(given), max_terms)
 
     # Most texts have none of the terms, so merging equal examples leaves a small table.
-    described = examples.select("fold", "targets", _term_places("text", terms).alias("places"))
+    described = examples.select("fold", "targets", _term_places("text", Vocabulary(terms)).alias("places"))
     table = described.groupBy(*described.columns).count().orderBy(*described.columns).limit(max_examples).toArrow()
-    targets, places = (table[name].combine_chunks() for name in ("targets", "places"))
-    counts = np.zeros((len(table), len(terms)), np.float32)
-    np.add.at(counts, (batches.owners_of(places.value_lengths().to_numpy()), places.flatten().to_numpy()), 1)
-
-    # The seed words of a category also share one weight, so that rare ones profit from the examples of the others.
-    pools = np.array([[term in seeds[name] for name in categories] for term in terms], np.float32)
-    pooling = np.hstack([np.eye(len(terms), dtype=np.float32), pools.reshape(len(terms), len(categories))])
-    targets = targets.flatten().to_numpy().reshape(len(table), len(categories))
-    folds, copies = table["fold"].to_numpy(), table["count"].to_numpy()
-    intercepts, weights, earlier_weights = fit_links(np.log2(1 + counts) @ pooling, targets, folds, copies)
-    return ToxicityChain(tuple(categories), tuple(terms), intercepts, pooling @ weights, earlier_weights)
+    labelled, places = (table[name].combine_chunks() for name in ("targets", "places"))
+    rows, copies = batches.owners_of(places.value_lengths().to_numpy()), table["count"].to_numpy()
+    features = _features(rows, places.flatten().to_numpy(), (len(table), len(terms)))
+    targets = dict(zip(given, labelled.flatten().to_numpy().reshape(len(table), len(given)).T))
+
+    unlabelled, toxic = [name for name in categories if name not in given], copies * targets[given[-1]]
+    groups = _group_terms(features, toxic, terms, len(unlabelled))
+    kinds = {name: list(compress(terms, group)) for name, group in zip(unlabelled, groups) if group.any()}
+    targets |= {name: (toxic > 0) & (features.times(group) > 0) for name, group in zip(unlabelled, groups)}
+
+    # Toxic texts hold several terms each, so none alone would seem decisive. A shared weight makes up for that. Terms
+    # with few examples stay out of it, since they may have been picked by chance.
+    sharing = groups & (features.column_sums(toxic, power=0) >= MIN_SHARING_EXAMPLES)
+    shared = SparseRows.of(np.reshape(list(map(features.times, sharing)), (len(sharing), len(table))).T)
+    in_order = np.column_stack([targets[name] for name in categories])
+    intercepts, weights, earlier = fit_links(features.beside(shared), in_order, table["fold"].to_numpy(), copies)
+    term_weights = weights[: len(terms)] + sharing.T @ weights[len(terms) :]
+    return ToxicityChain(tuple(categories), tuple(terms), kinds, intercepts, term_weights, earlier)
 
 
 def score(spark: SparkSession, text: Column | str, chain: ToxicityChain) -> Column:
-    """A struct with the probability of every category, from all words of a text. Null counts as empty.
+    """A struct with the probability of every category, or null for one that had no examples. A null text is empty.
 
-    A word counts once, so neither repeating it nor padding the text with harmless words changes the result.
+    All words of a text are read, each once, so neither repeating one nor padding the text changes the result.
     """
-    shared = batches.broadcast(spark, (chain, unicode_alphabet()))
+    shared = batches.broadcast(spark, (chain, Vocabulary(chain.terms), unicode_alphabet()))
 
     def probabilities(texts: pa.Array) -> pa.Array:
-        model, alphabet = shared.value
-        found = model.probabilities(alphabet.words(texts), len(texts))
-        return pa.StructArray.from_arrays(list(found.T), model.categories)
+        model, vocabulary, alphabet = shared.value
+        found = model.probabilities(_features(*vocabulary.uses(alphabet.words(texts)), (len(texts), len(model.terms))))
+        return pa.StructArray.from_arrays([pa.array(p, mask=np.isnan(p)) for p in found.T], model.categories)
 
     return batches.map_texts(text, probabilities, ", ".join(f"`{name}` double" for name in chain.categories))
 
 
+def is_toxic(p: Column, threshold: float = THRESHOLD) -> Column:
+    """Whether a probability reaches the threshold; false for null."""
+    return F.coalesce(p >= threshold, F.lit(False))
+
+
 def drop_toxic(docs: DataFrame, chain: ToxicityChain, threshold: float = THRESHOLD, text: str = "text") -> DataFrame:
-    """The rows, unchanged and repeats included, whose last category has a probability below `threshold`."""
-    return docs.where(score(docs.sparkSession, text, chain)[chain.categories[-1]] < threshold)
-
-
-def fit_links(
-    features: np.ndarray, targets: np.ndarray, folds: np.ndarray, copies: np.ndarray | int = 1
-) -> tuple[np.ndarray, ...]:
-    """Intercepts, feature weights and weights of earlier probabilities, with one column per link of the chain."""
-    (n_rows, n_features), n_links = features.shape, targets.shape[1]
-    design = np.hstack([np.ones((n_rows, 1)), features, np.zeros((n_rows, n_links))], dtype=np.float32)
-    weights = np.zeros((design.shape[1], n_links))
-    for link, target in enumerate(targets.T):
-        weights[:, link] = _logistic_fit(design, target, copies)
-        if link < n_links - 1:
-            unseen = np.zeros(n_rows)
-            for held_out in (folds == fold for fold in np.unique(folds)):
-                others = _logistic_fit(design, target, copies * ~held_out, start=weights[:, link])
-                unseen[held_out] = _sigmoid(design[held_out] @ others)
-            design[:, 1 + n_features + link] = unseen
-    return weights[0], weights[1 : 1 + n_features], weights[1 + n_features :]
+    """The rows, unchanged and repeats included, that the last category does not find toxic; none of an empty table."""
+    return docs.where(~is_toxic(score(docs.sparkSession, text, chain)[chain.categories[-1]], threshold))
 
 
 def _examples(
-    docs: DataFrame,
-    labels: DataFrame,
-    seeds: Mapping[str, Sequence[str]],
-    max_examples: int,
-    n_folds: int,
-    id_column: str,
-    text: str,
+    docs: DataFrame, labels: DataFrame, given: Sequence[str], max_examples: int, n_folds: int, id_column: str, text: str
 ) -> DataFrame:
-    """The sampled documents as their `text`, one 0/1 entry of `targets` per category, and a `fold`."""
-    *_, deciding = seeds
-    if deciding not in labels.columns:
-        raise SourceError(f"The labels lack the column {deciding}")
-    given = [name for name in seeds if name in labels.columns]
-    verdicts = F.struct(*[F.max(F.col(name).cast("int") > 0).alias(name) for name in given])
-    judged = labels.dropna(subset=[id_column, deciding]).groupBy(F.col(id_column).alias("id")).agg(verdicts.alias("is"))
-    sample = judged.orderBy(F.xxhash64("id"), "id").limit(max_examples)
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text")).join(F.broadcast(sample), "id")
-    texts = texts.groupBy("id", "is").agg(F.max("text").alias("text"))
-
-    def target(name: str) -> Column:
-        any_seed = "|".join(map(re.escape, seeds[name])) or "(?!)"
-        has_seed = F.lower("text").rlike(rf"(?<![\p{{L}}\p{{M}}])(?:{any_seed})(?![\p{{L}}\p{{M}}])")
-        applies = F.col("is")[name] if name in given else F.col("is")[deciding] & has_seed
-        return F.coalesce(applies.cast("int"), F.lit(0))
-
-    fold = F.pmod(F.xxhash64("text"), F.lit(n_folds))
-    return texts.select(
-        fold.alias("fold"), F.array(*map(target, seeds)).alias("targets"), batches.whole_text("text").alias("text")
-    )
-
-
-def _term_counts(words: Words, n_texts: int, terms: Sequence[str]) -> np.ndarray:
-    """By text and term, the number of distinct words that have the term."""
-    counts = np.zeros((n_texts, len(terms)), np.int32)
-    for size in (None, *STEM_LENGTHS):
-        wanted = terms if size is None else [term[:size] if term[size:] == "-" else "" for term in terms]
-        place = words.places_among(wanted, size)
-        row, entry = words.distinct_uses(place >= 0)
-        np.add.at(counts, (row, place[entry]), 1)
-    return counts
-
-
-def _term_places(text: str, terms: Sequence[str]) -> Column:
-    """`_term_counts` as sorted lists, which repeat a term's place as often as it counts."""
+    """The sampled documents as their `text`, one 0/1 entry of `targets` per given label, and a `fold`."""
+    texts = docs.select(F.col(id_column).alias("id"), batches.whole_text(text).alias("text"))
+    targets = F.array(*[F.coalesce(F.max(F.col(name).cast("int") > 0).cast("int"), F.lit(0)) for name in given])
+    judged = labels.dropna(subset=given[-1]).groupBy(F.col(id_column).alias("id")).agg(targets.alias("targets"))
+    present = judged.join(texts.select("id").distinct(), "id", "left_semi")
+    sample = present.orderBy(F.xxhash64("id"), "id").limit(max_examples)
+    drawn = texts.join(F.broadcast(sample), "id").groupBy("id", "targets").agg(F.max("text").alias("text"))
+    return drawn.select(F.pmod(F.xxhash64("text"), F.lit(n_folds)).alias("fold"), "targets", "text")
+
+
+def _term_places(text: str, vocabulary: Vocabulary) -> Column:
+    """The places of a text's terms in ascending order, each as often as it counts."""
     alphabet = unicode_alphabet()
 
     def listed(texts: pa.Array) -> pa.Array:
-        counts = _term_counts(alphabet.words(texts), len(texts), terms)
-        places = np.nonzero(counts)[1].repeat(counts[counts > 0])
-        return batches.as_lists(batches.offsets_of(counts.sum(axis=1)), places)
+        row, place = vocabulary.uses(alphabet.words(texts))
+        offsets = batches.offsets_of(np.bincount(row, minlength=len(texts)))
+        return batches.as_lists(offsets, place[np.lexsort((place, row))])
 
     return batches.map_texts(text, listed, "array<bigint>")
 
 
-def _term_tallies(words: Words, tallies: np.ndarray) -> Iterator[list[pa.Array | np.ndarray]]:
-    """Every term of some texts, with the sums of their `tallies`, once per distinct word that has the term."""
-    spellings, (row, entry) = pa.array(words.spellings(), pa.string()), words.distinct_uses()
-    by_word = [np.bincount(entry, tally[row]) for tally in tallies.T]
-    yield [spellings, *by_word]
-    for size in (0, *STEM_LENGTHS):
-        stems = pc.utf8_slice_codeunits(spellings, 0, size).dictionary_encode()
-        is_full = pc.utf8_length(stems.dictionary).to_numpy() == size
-        terms = pc.binary_join_element_wise(stems.dictionary.filter(is_full), "", "-")
-        yield [terms, *[np.bincount(stems.indices.to_numpy(), sums)[is_full] for sums in by_word]]
+def _features(row: np.ndarray, place: np.ndarray, shape: tuple[int, int]) -> SparseRows:
+    cells, counts = np.unique(row.astype(np.int64) << 32 | place, return_counts=True)
+    return SparseRows(cells >> 32, cells & 0xFFFFFFFF, np.log2(1 + counts), shape)
 
 
-def _telling_terms(examples: DataFrame, n_categories: int, max_terms: int) -> list[str]:
-    """The terms that are most clearly more common among the words of some category's texts than among all words.
+def _group_terms(features: SparseRows, toxic: np.ndarray, terms: Sequence[str], n_groups: int) -> np.ndarray:
+    """By group and term, whether the word or stem belongs to it. `toxic` counts the toxic texts behind each row.
 
-    Counting words, not texts, lets a few examples with many forms of a stem outweigh its stray uses in long texts.
+    A group starts from the term that is in the most toxic texts which no group covers yet, and takes all terms that
+    occur with that one more often than chance has it. The last group also takes those that are left.
     """
-    alphabet, figures = unicode_alphabet(), ["n", *[f"n_{category}" for category in range(n_categories)]]
-    schema = pa.schema({"term": pa.string(), **dict.fromkeys(figures, pa.float64())})
-
-    def tallied(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
-            tallies = np.insert(batch["targets"].flatten().to_numpy().reshape(-1, n_categories), 0, 1, axis=1)
-            for some in batches.text_slices(batch["text"], 2 * batches.SLICE_BYTES):
-                for columns in _term_tallies(alphabet.words(batch["text"][some]), tallies[some]):
-                    yield pa.record_batch(columns, schema)
-
-    summed = examples.mapInArrow(tallied, from_arrow_schema(schema)).groupBy("term").sum()
-    by_term = checkpoint(summed.toDF("term", *figures))
-    all_words = by_term.where(F.col("term") == EMPTY_STEM).first()
-    if all_words is None:
-        return []
-
-    def evidence(category: int) -> Column:
-        rate, hits = all_words[f"n_{category}"] / all_words["n"], F.col(f"n_{category}")
-        cells = [(hits, F.col("n") * rate), (F.col("n") - hits, F.col("n") * (1 - rate))]
-        ratio = sum(F.coalesce(seen * F.log(F.try_divide(seen, expected)), F.lit(0)) for seen, expected in cells)
-        return F.when(hits * (1 - rate) > MIN_ODDS_RATIO * rate * (F.col("n") - hits), ratio)
-
-    rated = by_term.select("term", F.greatest(F.lit(0), *map(evidence, range(n_categories))).alias("evidence"))
-    telling = _without_mere_forms(rated.where(F.col("evidence") > MIN_EVIDENCE))
-    return [row.term for row in telling.orderBy(F.desc("evidence"), "term").limit(max_terms).collect()]
-
-
-def _without_mere_forms(rated: DataFrame) -> DataFrame:
-    """The terms that have at least half the evidence of each of their stems.
-
-    The others are single forms of a stem. They would take weight from it that its unseen forms need, and room from
-    rarer stems.
-    """
-    letters = F.substring_index("term", "-", 1)
-    stems = F.explode(F.array(*[F.concat(F.left(letters, F.lit(size)), F.lit("-")) for size in STEM_LENGTHS]))
-    paired = rated.withColumn("stem", stems).join(rated.toDF("stem", "stem_evidence"), "stem")
-    return rated.join(paired.where(F.col("stem_evidence") > 2 * F.col("evidence")).select("term"), "term", "left_anti")
-
-
-def _logistic_fit(
-    design: np.ndarray, target: np.ndarray, copies: np.ndarray | int, start: np.ndarray | None = None
-) -> np.ndarray:
-    """Ridge regression by damped Newton steps. The first column is the intercept, whose prior says 'rarely'."""
-    prior = np.zeros(design.shape[1])
-    prior[0] = PRIOR_LOG_ODDS
-    weights = np.copy(prior if start is None else start)
-    for _ in range(100):
-        fitted = _sigmoid(design @ weights.astype(np.float32))
-        gradient = design.T @ (copies * (fitted - target)).astype(np.float32) + RIDGE * (weights - prior)
-        scaled = design * np.sqrt(copies * fitted * (1 - fitted), dtype=np.float32)[:, None]
-        step = np.linalg.solve(scaled.T @ scaled + RIDGE * np.eye(len(weights)), gradient)
-        longest = np.abs(step).max()
-        weights -= step / max(longest, 1)
-        if longest < 1e-3:
+    groups, uses = np.zeros((n_groups, len(terms)), bool), features.column_sums(toxic, power=0)
+    is_free, uncovered = (uses > 0) & np.array([" " not in term for term in terms], bool), toxic
+    for group in groups:
+        coverage = features.column_sums(uncovered, power=0) * is_free
+        if coverage.max(initial=0) < MIN_KIND_EXAMPLES:
             break
-    return weights
-
-
-def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(log_odds / 2, dtype=np.float64)
+        with_seed = toxic * (features.times(np.arange(len(terms)) == coverage.argmax()) > 0)
+        group[:] = is_free & (features.column_sums(with_seed, power=0) * toxic.sum() >= uses * with_seed.sum())
+        is_free, uncovered = is_free & ~group, uncovered * (features.times(group) == 0)
+    groups[np.flatnonzero(groups.any(axis=1))[-1:]] |= is_free
+    return groups

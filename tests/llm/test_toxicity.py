@@ -1,11 +1,16 @@
 """The classifier chain. The abusive words and texts are made up for these tests."""
 
+import math
+import re
+from collections import Counter
+from itertools import pairwise
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stayline.errors import SourceError
-from stayline.llm import queries, toxicity
+from stayline.errors import SizeLimitError, SourceError
+from stayline.llm import chains, queries, toxicity
 from stayline.operators.bounded import literal_frame
 from tests.llm.samples import ODD_TEXTS, column_values, documents, prose, with_clashes
 from tests.support import assert_same_rows
@@ -15,18 +20,70 @@ ABUSE = ["you IDIOT!", "such trash", "grokla", "grokle", "groklu"]
 
 
 @pytest.fixture(scope="module")
-def chain(spark) -> toxicity.ToxicityChain:
+def examples(spark) -> tuple:
     texts = [f"{prose(key, 30)} {ABUSE[key % 5] if key % 4 == 0 else ''}" for key in range(400)] + [None]
     labels = [(key, int(key % 4 == 0)) for key in range(400)] + [(0, 0), (1, None), (None, 1), (400, 0), (999, 1)]
     docs = documents(spark, texts)
-    return toxicity.fit_chain(docs.union(docs.limit(9)), with_clashes(literal_frame(spark, labels, LABELS)))
+    return docs.union(docs.limit(9)), with_clashes(literal_frame(spark, labels, LABELS))
+
+
+@pytest.fixture(scope="module")
+def chain(examples) -> toxicity.ToxicityChain:
+    return toxicity.fit_chain(*examples)
+
+
+def link_by_link(chain: toxicity.ToxicityChain, text: str | None) -> list[float | None]:
+    """The chain's probabilities for one text, in plain Python."""
+    words = re.findall(r"[^\W\d_]+", (text or "").lower())
+    stems = [f"{word[:size]}-" for word in set(words) for size in (3, 4, 5, 6) if len(word) >= size]
+    counts, found = Counter([*set(words), *stems, *map(" ".join, set(pairwise(words)))]), []
+    for intercept, weights, earlier in zip(chain.intercepts, chain.term_weights.T, chain.earlier_weights.T):
+        log_odds = intercept + sum(weight * math.log2(1 + counts[term]) for term, weight in zip(chain.terms, weights))
+        log_odds += sum(weight * (p or 0) for weight, p in zip(earlier, found))
+        found.append(None if math.isnan(log_odds) else 1 / (1 + math.exp(-log_odds)))
+    return found
 
 
 def test_kinds_of_abuse_and_unseen_forms_of_a_learned_word(spark, chain):
-    texts = [f"{prose(900, 30)} {ending}" for ending in ("Idiot.", "trash", "groklom", "")]
-    found = column_values(documents(spark, texts), toxicity.score(spark, "text", chain))
-    flags = [{name for name, p in row.asDict().items() if p > 0.5} for row in found]
-    assert flags == [{"insult", "toxic"}, {"contempt", "toxic"}, {"toxic"}, set()]
+    texts = [f"{prose(900, 30)} {ending}" for ending in ("You idiot.", "Such trash", "groklom", "")]
+    found = [row.asDict() for row in column_values(documents(spark, texts), toxicity.score(spark, "text", chain))]
+    kind_of = {term: name for name, terms in chain.kinds.items() for term in terms}
+    kinds = [kind_of[term] for term in ("idiot", "trash", "grokl-")]
+    assert sorted(kinds) == list(chain.kinds) == ["kind_1", "kind_2", "kind_3"] and kinds[2] == "kind_1"
+    assert [{name for name, p in row.items() if (p or 0) > 0.5} for row in found] == [*({k, "toxic"} for k in kinds), set()]
+    assert all([name for name, p in row.items() if p is None] == ["kind_4", "kind_5", "kind_6"] for row in found)
+
+
+def test_the_company_of_a_word_decides(spark):
+    # Both uses have the same words, so only their order can tell them apart.
+    uses = ["collector you garbage", "garbage collector you", *["you collector"] * 10]
+    texts = [f"{prose(key, 10)} {uses[key % 12]} {prose(-key, 10)}" for key in range(480)]
+    labels = literal_frame(spark, [(key, int(key % 12 == 0)) for key in range(480)], LABELS)
+    fitted = toxicity.fit_chain(documents(spark, texts), labels)
+    unseen = ["The garbage collector frees memory.", "Go away, you garbage!", "garbage", "collector"]
+    found = column_values(documents(spark, unseen).coalesce(1), toxicity.score(spark, "text", fitted))
+    assert found[0].toxic < 0.1 and found[1].toxic > 0.9
+    assert [list(row) for row in found] == [pytest.approx(link_by_link(fitted, text)) for text in unseen]
+
+
+def test_labels_of_absent_documents_change_nothing_and_no_term_is_dropped(spark, examples):
+    docs, labels = examples
+    absent = with_clashes(spark.range(1_000, 50_000).selectExpr("id as doc_id", "int(id % 2) as toxic"))
+    first, second = (toxicity.fit_chain(docs, table, max_examples=300) for table in (labels, labels.union(absent)))
+    assert first.terms == second.terms and len(first.terms) > 10
+    np.testing.assert_array_equal(first.term_weights, second.term_weights)
+    with pytest.raises(SizeLimitError):
+        toxicity.fit_chain(docs, labels, max_terms=10)
+
+
+def test_the_scores_of_the_sample_documents_equal_a_plain_chain(spark, data_dir):
+    docs, labels = (queries.read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    fitted, expected = toxicity.fit_chain(docs, labels), []
+    for doc in docs.collect():
+        *kinds, overall = link_by_link(fitted, doc.text)
+        expected.append((doc.doc_id, overall >= 0.5, overall, *kinds))
+    assert_same_rows(queries.toxicity_scores(spark, data_dir), expected)
+    assert fitted.earlier_weights[:, -1].any()
 
 
 def test_the_filter_reads_whole_texts_and_keeps_odd_ones(spark, chain):
@@ -41,18 +98,24 @@ def test_a_later_link_learns_from_probabilities_of_models_that_never_saw_the_row
     random = np.random.default_rng(1)
     features, folds = random.normal(size=(200, 30)), np.arange(200) % 4
     targets = (features[:, :2] + random.normal(size=(200, 1)) > 0).astype(int)
-    intercepts, weights, earlier = toxicity.fit_links(features, targets, folds)
+    intercepts, weights, earlier = chains.fit_links(chains.SparseRows.of(features), targets, folds)
+
+    def descend(design: np.ndarray, target: np.ndarray) -> np.ndarray:
+        fitted = prior = np.append(chains.PRIOR_LOG_ODDS, np.zeros(design.shape[1] - 1))
+        for _ in range(5_000):
+            errors = 1 / (1 + np.exp(-design @ fitted)) - target
+            fitted = fitted - 0.01 * (design.T @ errors + chains.RIDGE * (fitted - prior))
+        return fitted
 
-    unseen = np.zeros(200)
+    design, unseen = np.column_stack([np.ones(200), features]), np.zeros(200)
     for held_out in (folds == fold for fold in range(4)):
-        intercept, own, _ = toxicity.fit_links(features[~held_out], targets[~held_out, :1], folds[~held_out])
-        unseen[held_out] = 1 / (1 + np.exp(-intercept - features[held_out] @ own[:, 0]))
-    intercept, own, _ = toxicity.fit_links(np.column_stack([features, unseen]), targets[:, 1:], folds)
-    np.testing.assert_allclose([intercepts[1], *weights[:, 1], earlier[0, 1]], [*intercept, *own[:, 0]], atol=1e-3)
+        unseen[held_out] = 1 / (1 + np.exp(-design[held_out] @ descend(design[~held_out], targets[~held_out, 0])))
+    expected = descend(np.column_stack([design, unseen]), targets[:, 1])
+    np.testing.assert_allclose([intercepts[1], *weights[:, 1], earlier[0, 1]], expected, atol=1e-3)
     assert not np.tril(earlier).any()
 
 
-def test_given_category_labels_take_the_place_of_seed_words(spark):
+def test_given_category_labels_take_the_place_of_found_kinds(spark):
     docs = documents(spark, [("zork", "blip", "fine")[key % 3] for key in range(90)])
     labels = [(key, key % 3 == 0, key % 3 < 2) for key in range(90)]
     fitted = toxicity.fit_chain(
@@ -78,7 +141,7 @@ def test_a_stem_stands_for_its_forms(chain):
 
 def test_examples_without_words_teach_no_term(spark):
     fitted = toxicity.fit_chain(documents(spark, [None, "12 ?"]), literal_frame(spark, [(0, 0), (1, 1)], LABELS))
-    assert set(fitted.terms) == set().union(*toxicity.SEED_WORDS.values())
+    assert not fitted.terms and not fitted.kinds
 
 
 def test_without_examples_nothing_is_toxic(spark):
@@ -97,7 +160,7 @@ def test_held_out_accuracy_on_the_sample_documents(spark, data_root):
     assert rates[1] > 0.9 and rates[0] < 0.005, rates
 
 
-def test_a_few_hundred_labels_reach_the_languages_without_seed_words(spark, data_root):
+def test_a_few_hundred_labels_reach_the_rarer_languages(spark, data_root):
     docs, labels = (queries.read_corpus_table(spark, f"{data_root}/sf0.1", name) for name in ("documents", "labels"))
     fitted = toxicity.fit_chain(docs, labels.where("doc_id % 4 > 0"), max_examples=500)
     held_out = docs.where("lang != 'en'").join(labels.where("doc_id % 4 = 0"), "doc_id")
