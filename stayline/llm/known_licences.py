@@ -10,21 +10,6 @@ from stayline.operators.bounded import literal_frame
 
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
-# Canonical digests of the long standard licences, by SPDX id. The short ones lie as text in `licence_texts`.
-LONG_TEXT_DIGESTS = {
-    "Apache-2.0": "6143bef1d1029e4b1164eb0883da072914e5829c61c7fe5315220d8aab1a5ee6",
-    "CC0-1.0": "06e7a72726f77ea1bb6cde2266878eb83b45a3cff7fe529cb8d9b9f4a9e52188",
-    "GFDL-1.2": "091d3d8b9fecc67ae1858f4c2d21c09ef1757c90b3919f795c6e8ff6e83f8019",
-    "GFDL-1.3": "02c039ff6013ec01dc618dc26d1a2106e605e7a23bdcda805cc1b3543d57ba83",
-    "GPL-2.0": "a74f1eeb28b124d61f4b41d1dfdae0bbf57f0626948953dde2fcf7105aed65f5",
-    "GPL-3.0": "f1c58b3b6ae9cddab1a787a6f5d9a6d65b0f1b47d5d7e0bef0ec522397af3f00",
-    "LGPL-2.0": "29707cf9e35d2c823e79cc5767a98cd6b33ca3b39982078cfb16747790f527f6",
-    "LGPL-2.1": "9399a25c7bf3d1056abba0b7bd3666aa103743270f45e1eff943cf42f74c2e3f",
-    "LGPL-3.0": "9da940a5cdd0ef8c6da67bf24cbe851115f32bfcb87aa56b7dec93a85f943e6d",
-    "MPL-1.1": "a7dad95978f506c642d3935585e0a33d63e1b2284ee8a87044178d7029154dc4",
-    "MPL-2.0": "b203b68ce18fc8813145291e137d23b974d9d04de13b0366be0bb4431a2d1cb1",
-}
-
 # How notices put it, around the name of a licence.
 NOTICE_SUBJECTS = ("", "This work is", "This software is", "This project is", "This file is", "Text is", "Content is")
 NOTICE_VERBS = ("licensed under", "released under", "distributed under", "available under")
@@ -45,12 +30,10 @@ CREATIVE_COMMONS_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoD
 
 
 def built_in(spark: SparkSession) -> DataFrame:
-    """Digests of the commonest licence texts, and of the usual ways to name a licence in one line."""
+    """Digests of the standard texts in `licence_texts`, and of the usual ways to name a licence in one line."""
     folder, schema = resources.files(__package__) / "licence_texts", "licence string, text string"
     texts = [(file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")) for file in folder.iterdir()]
-    digests = [(licence, "text", digest) for licence, digest in LONG_TEXT_DIGESTS.items()]
-    found = catalogue(literal_frame(spark, texts, schema), literal_frame(spark, _notices(), schema))
-    return found.union(literal_frame(spark, digests, found.schema))
+    return catalogue(literal_frame(spark, texts, schema), literal_frame(spark, _notices(), schema))
 
 
 def from_folder(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Licence scans by canonical digest, in built-in Spark functions only.
 
 A text is reduced to what matters legally, in the spirit of the SPDX matching guidelines: no case, spacing,
-punctuation, bullets or copyright lines, and one spelling per word. The digest of the entire text then finds
-licence files, and the digests of its lines find notices such as "Released under the MIT License". Both are
-hash-joined to a catalogue, so no text is shuffled and the cost does not grow with the number of licences.
+punctuation, bullets, copyright statements or holders' names, and one spelling per word. The digest of the entire
+text then finds licence files, and the digests of its lines find notices such as "Released under the MIT License".
+Both are hash-joined to a catalogue, so no text is shuffled and the cost does not grow with the number of licences.
 """
 
 import itertools
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayline.errors import SizeLimitError
+from stayline.llm.expressions import let
 from stayline.operators.bounded import MAX_BROADCAST_ROWS, checked_broadcast
 
 # Spellings that licences use interchangeably, each with the one that stands for both.
@@ -49,21 +50,43 @@ EQUIVALENT_SPELLINGS = {
     "wilful": "willful",
 }
 
-# A copyright line, in lower case. It needs a sign, a year or a placeholder for one, so that a
-# sentence wrapped just before the words "copyright notice" is kept.
-COPYRIGHT_LINE = r"^[^\p{L}\p{N}]*(?:copyright[\s:]*+(?:\(c\)|©|[0-9]{4}|[\[<{])|©|\(c\)\s*+[0-9]{4})"
+# Words that grant, restrict or open a sentence about terms. No holder's name is taken to run across one.
+TERMS_WORDS = (
+    "all", "any", "are", "available", "cannot", "commercial", "confidential", "consent", "distributed", "do", "everyone",
+    "except", "forbidden", "internal", "is", "licen[cs]e[ds]?", "may", "must", "no", "non", "noncommercial", "not",
+    "only", "permission", "prohibited", "proprietary", "provided", "redistribution", "released", "resale", "restricted",
+    "rights", "see", "shall", "spdx", "subject", "this", "unauthori[sz]ed", "under", "unless", "use", "without", "you",
+)
+MAX_STATEMENT_WORDS = 16
+
+# A copyright statement, in lower case. It opens with a sign, a year or a placeholder for one, so that the words
+# "copyright notice" are none. Years and names follow up to the end of the line or the sentence, which an initial does
+# not end and a further "and" or <address> continues. A reservation of rights right after it is captured.
+_OPENING = r"(?:copyright[ \t:]*+(?=\(c\)|©|[0-9]{4}|[\[<{])|©|\(c\)(?=[ \t]*+[0-9]{4}))"
+_NAME_PART = rf"[ \t]*+(?![^\p{{L}}\p{{N}}\s<]*+(?:{'|'.join(TERMS_WORDS)})(?![\p{{L}}\p{{N}}]))\S++"
+_GOES_ON = r"(?:(?<![.;!])|(?<=[ .]\p{L}\.)|(?=[ \t]++(?:and\s|<)))"
+COPYRIGHT_STATEMENT = (
+    rf"{_OPENING}(?:{_NAME_PART}{_GOES_ON}){{0,{MAX_STATEMENT_WORDS - 1}}}+(?:{_NAME_PART})?+"
+    r"([ \t]*+all rights reserved\.)?"
+)
+
+# The canonical words before and after the places where short licences name their holder.
+HOLDER_PLACES = (("neitherthenameof", "northenames"), ("isprovidedby", "asis"), ("innoeventshall", "beliable"))
+MAX_HOLDER_CHARS = 80
+
+# What follows this heading is advice on applying the licence, which copies often leave out.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 
 CLAUSE_NUMBER = r"(?m)^[ \t]*[0-9]{1,2}[.)]\s"
 LINE_BREAK = r"[\n\r]+"
 WORD = r"[\p{L}\p{N}]+"
 
-# Canonical lines that may accompany any licence without being part of its terms: its title, and this reservation.
-RESERVATION = "allrightsreserved"
-TITLE = r"^(?:the)?(?:mit|isc|bsd[0-9]clause)license(?:mit|isc)?$"
+# What may surround any licence in canonical form without being part of its terms: its title, and a reservation.
+FRAME = r"\A(?:(?:the)?(?:mit|isc|bsd[0-9]clause)license(?:mit|isc)?|allrightsreserved){1,50}+|allrightsreserved\z"
 
 
 def canonical_lines(text: Column | str) -> Column:
-    """The lines of a text but its copyright lines, each as its respelled words without anything between them."""
+    """The lines of a text, each as its respelled words run together. A copyright statement reads as a line break."""
     spellings = F.create_map(*map(F.lit, itertools.chain.from_iterable(EQUIVALENT_SPELLINGS.items())))
 
     def canonical(line: Column) -> Column:
@@ -71,21 +94,28 @@ def canonical_lines(text: Column | str) -> Column:
         respelled = F.transform(words, lambda w: F.when(w.isin(*EQUIVALENT_SPELLINGS), spellings[w]).otherwise(w))
         return F.array_join(respelled, "")
 
-    lines = F.split(F.replace(F.lower(F.coalesce(text, F.lit(""))), F.lit("&"), F.lit(" and ")), LINE_BREAK)
-    return F.transform(F.filter(lines, lambda line: ~line.rlike(COPYRIGHT_LINE)), canonical)
+    plain = F.replace(F.lower(F.coalesce(text, F.lit(""))), F.lit("&"), F.lit(" and "))
+    return F.transform(F.split(F.regexp_replace(plain, COPYRIGHT_STATEMENT, "\n$1\n"), LINE_BREAK), canonical)
 
 
 def text_digest(lines: Column | str) -> Column:
-    """The SHA-256 of an entire text, given its canonical lines. It is the same wherever the lines were wrapped."""
-    return F.sha2(F.array_join(F.filter(lines, lambda line: (line != RESERVATION) & ~line.rlike(TITLE)), ""), 256)
+    """The SHA-256 of an entire text, given its canonical lines. It is the same wherever the terms were wrapped."""
+    terms = F.regexp_replace(F.array_join(lines, ""), FRAME, "")
+    for before, after in HOLDER_PLACES:
+        terms = _without_holder(terms, before, after)
+    return F.sha2(terms, 256)
 
 
 def catalogue(texts: DataFrame, notices: DataFrame | None = None) -> DataFrame:
     """Known digests (`licence`, `scope`, `digest`) of full texts and one-line notices, given as (`licence`, `text`).
 
-    A full text is also listed without its clause numbers, which copies often turn into bullets.
+    A full text is also listed without what follows the end of its terms, and without its clause numbers, which copies
+    often turn into bullets.
     """
-    variants = texts.withColumn("text", F.explode(F.array("text", F.regexp_replace("text", CLAUSE_NUMBER, ""))))
+    bare = F.substring_index("text", END_OF_TERMS, 1)
+    lengths = [F.col("text"), bare, F.left("text", F.length(bare) + len(END_OF_TERMS))]
+    forms = F.array(*lengths, *[F.regexp_replace(form, CLAUSE_NUMBER, "") for form in lengths])
+    variants = texts.withColumn("text", F.explode(F.array_distinct(forms)))
     parts = variants.select(
         "licence", F.lit("text").alias("scope"), text_digest(canonical_lines("text")).alias("digest")
     )
@@ -98,10 +128,10 @@ def catalogue(texts: DataFrame, notices: DataFrame | None = None) -> DataFrame:
 def scan(docs: DataFrame, known: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document: the id, the `digest` of its entire text, its `licence`, all `licences` found, and their `scope`.
 
-    `scope` is `text` if the entire text is a known licence, else `line` if a line is a known notice. `licence` is
-    the match of the entire text, or else the first by name. Without a match, as for null and empty texts, both are
-    null and `licences` is empty. Rows with the same id, null or not, and the same canonical text give one row.
-    Other columns are ignored. A catalogue too large to broadcast is an error.
+    `scope` is `text` if the entire text is a known licence, else `line` if a line is a known notice. `licences` are
+    the matches of that scope, and `licence` is the first by name. Without a match, as for null and empty texts, both
+    are null and `licences` is empty. Rows with the same id, null or not, and the same canonical text give one row, and
+    an empty table gives none. Other columns are ignored. A catalogue too large to broadcast is an error.
     """
     lookup = checked_broadcast(known.select("scope", "digest", "licence").distinct())
     if lookup is None:
@@ -118,14 +148,15 @@ def scan(docs: DataFrame, known: DataFrame, id_column: str = "doc_id", text: str
         }
     )
     matched = keyed.join(lookup, ["scope", "digest"], "left").where(is_whole | F.col("licence").isNotNull())
+    entire, named = (F.array_sort(F.collect_set(F.when(scope, F.col("licence")))) for scope in (is_whole, ~is_whole))
     found = matched.groupBy("id", "whole").agg(
-        F.array_min(F.collect_set(F.when(is_whole, F.col("licence")))).alias("entire"),
-        F.array_sort(F.collect_set("licence")).alias("licences"),
-    )
-    return found.select(
-        F.col("id").alias(id_column),
-        F.col("whole").alias("digest"),
-        F.coalesce("entire", F.get("licences", 0)).alias("licence"),
-        "licences",
-        F.when(F.col("entire").isNotNull(), "text").when(F.size("licences") > 0, "line").alias("scope"),
+        F.when(F.size(entire) > 0, entire).otherwise(named).alias("licences"),
+        F.when(F.size(entire) > 0, "text").when(F.size(named) > 0, "line").alias("scope"),
     )
+    described = [F.col("whole").alias("digest"), F.get("licences", 0).alias("licence"), "licences", "scope"]
+    return found.select(F.col("id").alias(id_column), *described)
+
+
+def _without_holder(terms: Column, before: str, after: str) -> Column:
+    named = f"{before}.{{1,{MAX_HOLDER_CHARS}}}?{after}"
+    return let(terms, lambda t: F.when(t.contains(before), F.regexp_replace(t, named, before + after)).otherwise(t))

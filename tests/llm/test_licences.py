@@ -1,5 +1,6 @@
 """What a licence text may differ in and still be recognised. Holders and years are made up for these tests."""
 
+import hashlib
 import re
 import textwrap
 from importlib import resources
@@ -41,6 +42,68 @@ def test_harmless_changes_keep_a_licence_and_others_do_not(spark, known):
     assert len({row.digest for row in found.values()}) == 5
 
 
+def test_only_the_copyright_statement_of_a_line_is_ignored(spark, known):
+    terms, apache = standard_text("MIT").split("\n\n", 2)[2], standard_text("Apache-2.0")
+    named = re.sub(r"(?i)the copyright holders?", "the Regents", standard_text("BSD-3-Clause").split("\n\n", 2)[2])
+    cases = {
+        f"Copyright 2024 Acme. Commercial use is forbidden.\n{terms}": [],
+        f"Copyright 2024 Acme. Selling copies voids these terms.\n{terms}": [],
+        f"Copyright 2024 Acme (non-commercial use only)\n{terms}": [],
+        f"MIT License Copyright (c) 2020 J. R. Foo {' '.join(terms.split())}": ["MIT"],
+        f"Copyright 2019-2024 Acme, Inc. and contributors <no-reply@acme.example>\n{terms}": ["MIT"],
+        "Copyright (c) 2020 Foo. Licensed under the MIT License.": ["MIT"],
+        "Copyright 2024 Acme Inc. All rights reserved.": [known_licences.ALL_RIGHTS_RESERVED],
+        "© Acme. All rights reserved. Released under MIT": [known_licences.ALL_RIGHTS_RESERVED, "MIT"],
+        f"Copyright (c) The Regents of a University.\nAll rights reserved.\n\n{named}": ["BSD-3-Clause"],
+        apache[: apache.index("APPENDIX")]: ["Apache-2.0"],
+        apache[: apache.index("END OF TERMS")]: ["Apache-2.0"],
+        apache.replace("[yyyy] [name of copyright owner]", "2031 Nobody Ltd."): ["Apache-2.0"],
+        apache[: apache.index("9. Accepting")]: [],
+    }
+    found = licences.scan(documents(spark, list(cases)), known)
+    assert_same_rows(found.select("doc_id", "licences"), enumerate(cases.values()))
+
+
+def without_statement(line: str) -> str:
+    opening = re.search(r"copyright[ :]*(?=\(c\)|©|\d{4}|[\[<{])|©|\(c\)(?= *\d{4})", line)
+    if not opening:
+        return line
+    rest = line[opening.end() :].split()
+    for _ in range(licences.MAX_STATEMENT_WORDS):
+        if not rest or any(re.match(rf"[^\w<]*{word}\b", rest[0]) for word in licences.TERMS_WORDS):
+            break
+        part = rest.pop(0)
+        goes_on = re.search(r"(^|\.)[a-z]\.$", part) or (rest and (rest[0] == "and" or rest[0][0] == "<"))
+        if part[-1] in ".;!" and not goes_on:
+            break
+    return f"{line[: opening.start()]} {without_statement(' '.join(rest))}"
+
+
+def plain_digest(text: str | None) -> str:
+    """The digest of an entire text, word by word in plain Python."""
+    lines = re.split("[\r\n]", (text or "").lower().replace("&", " and "))
+    words = [word for line in lines for word in re.findall(r"[^\W_]+", without_statement(line))]
+    terms = "".join(licences.EQUIVALENT_SPELLINGS.get(word, word) for word in words)
+    for title in ("mitlicense", "isclicense", "bsd2clauselicense", "bsd3clauselicense", "allrightsreserved"):
+        terms = terms.removeprefix(title)
+    for before, after in licences.HOLDER_PLACES:
+        head, *tails = terms.split(before)
+        tails = [tail[tail.find(after) :] if 0 < tail.find(after) <= 80 else tail for tail in tails]
+        terms = before.join([head, *tails])
+    return hashlib.sha256(terms.removesuffix("allrightsreserved").encode()).hexdigest()
+
+
+def test_every_shipped_licence_and_sample_document_has_the_plain_digest(spark, known, data_dir):
+    names = sorted(file.name[:-4] for file in (resources.files("stayline.llm") / "licence_texts").iterdir())
+    found = licences.scan(documents(spark, list(map(standard_text, names))), known).drop("licences")
+    assert len(names) == 15
+    assert_same_rows(found, [(at, plain_digest(standard_text(name)), name, "text") for at, name in enumerate(names)])
+
+    docs = queries.read_corpus_table(spark, data_dir, "documents").collect()
+    digests = queries.document_licences(spark, data_dir).select("doc_id", "digest")
+    assert_same_rows(digests, [(doc.doc_id, plain_digest(doc.text)) for doc in docs])
+
+
 def test_notices_are_whole_lines_anywhere_in_a_text(spark, known):
     texts = [
         f"{prose(1, 100_000)}\n# Released under the MIT licence!\nLicensed under CC BY-NC 4.0.\nReleased under MIT",
@@ -74,6 +137,7 @@ def test_the_long_licences_that_the_system_ships(spark, known):
     names = {
         "Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2.1": "LGPL-2.1", "MPL-2.0": "MPL-2.0"
     }
+    names["BSD"] = "BSD-3-Clause"
     docs = documents(spark, [(SYSTEM_LICENCES / name).read_text() for name in names])
     assert_same_rows(
         licences.scan(docs, known).where("scope = 'text'").select("doc_id", "licence"), enumerate(names.values())
