@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayline.llm import batches
+from stayline.llm.viterbi import best_paths
 from stayline.llm.words import N_SCRIPTS, Alphabet, Words, unicode_alphabet
 from stayline.operators.bounded import collect_bounded, literal_frame
 from stayline.operators.ordering import top_ranked
@@ -99,7 +100,8 @@ def identify(
     Spans run from `start` up to `end`, in code points from 0. A language's score is the share of the text's letters
     in its spans, each weighted by the model's confidence in the span. Letters of a script that no language uses
     join the span around them and count for none. Ties go to the first language by name. A null text, a text
-    without letters, and any text under a model without languages give `und`, 0 and no spans.
+    without letters, and any text under a model without languages give `und`, 0 and no spans. A text is labelled
+    whole, in time that follows its length and with about 45 times its size in the Python worker's memory.
     """
     shared = batches.broadcast(spark, (model, unicode_alphabet()))
     slice_bytes = 8 * batches.SLICE_BYTES // max(len(model.languages), 4)
@@ -122,31 +124,6 @@ def keep_languages(
     return docs.where(is_wanted & (found["score"] >= min_score))
 
 
-def best_paths(scores: np.ndarray, lengths: np.ndarray, switch_penalty: float) -> np.ndarray:
-    """Viterbi labels of many sequences at once. `scores` has a row per step, for one sequence after the other."""
-    # Steps are regrouped by time, longest sequence first, so that the sequences still running are a leading block.
-    rank = np.argsort(np.argsort(-lengths, kind="stable"))
-    time = batches.places_in(lengths)
-    offsets = batches.offsets_of(np.bincount(time))
-    slot = offsets[time] + np.repeat(rank, lengths)
-    totals = np.empty(scores.shape[::-1], scores.dtype)
-    totals[:, slot] = scores.T
-
-    steps = list(zip(offsets[:-2].tolist(), offsets[1:-1].tolist(), offsets[2:].tolist()))
-    stays = np.zeros(totals.shape, bool)
-    for earlier, start, stop in steps:
-        before = totals[:, earlier : earlier + stop - start]
-        behind = before - before.max(axis=0)
-        stays[:, start:stop] = behind >= -switch_penalty
-        totals[:, start:stop] += np.maximum(behind, -switch_penalty)
-
-    labels, slots = totals.argmax(axis=0), np.arange(len(slot))
-    for earlier, start, stop in reversed(steps):
-        current = labels[start:stop]
-        np.copyto(labels[earlier : earlier + stop - start], current, where=stays[current, slots[start:stop]])
-    return labels[slot]
-
-
 def _label(texts: pa.Array, model: LanguageModel, alphabet: Alphabet, switch_penalty: float) -> pa.Array:
     words, n_texts, n_languages = alphabet.words(texts), len(texts), len(model.languages)
     names = pa.array([*model.languages, UNDETERMINED])

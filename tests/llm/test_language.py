@@ -1,13 +1,14 @@
 """Words, Viterbi paths, spans and held-out accuracy."""
 
 import itertools
+import time
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from stayline.llm import language, queries
+from stayline.llm import language, queries, viterbi
 from stayline.llm.words import unicode_alphabet
 from stayline.operators.bounded import literal_frame
 from tests.llm.samples import ODD_TEXTS, SYLLABLES, column_values, documents, prose, with_clashes
@@ -31,13 +32,15 @@ def test_words_end_at_other_characters_scripts_and_texts():
     ]
 
 
+@pytest.mark.parametrize("block_steps", [1, 2, 4, 512])
 @pytest.mark.parametrize("penalty", [0.0, 1.5, 100.0])
-def test_paths_are_as_good_as_the_best_of_all(penalty):
+def test_paths_are_as_good_as_the_best_of_all(penalty, block_steps):
     lengths = np.array([3, 0, 6, 1, 6, 4])
     scores = np.random.default_rng(3).normal(size=(lengths.sum(), 3))
     scores[4, :2] = -np.inf
     cuts = lengths.cumsum()[:-1]
-    for steps, labels in zip(np.split(scores, cuts), np.split(language.best_paths(scores, lengths, penalty), cuts)):
+    found = viterbi.best_paths(scores, lengths, penalty, block_steps)
+    for steps, labels in zip(np.split(scores, cuts), np.split(found, cuts)):
 
         def worth(path, steps=steps) -> float:
             return sum(steps[range(len(path)), path]) - penalty * np.count_nonzero(np.diff(path))
@@ -46,6 +49,50 @@ def test_paths_are_as_good_as_the_best_of_all(penalty):
         assert worth(list(labels)) == pytest.approx(max(worth(list(path)) for path in paths))
 
 
+def best_total(scores: np.ndarray) -> float:
+    """The worth of the best path, word by word in plain Python."""
+    totals = [0.0] * scores.shape[1]
+    for step in scores.tolist():
+        switching = max(totals) - language.SWITCH_PENALTY
+        totals = [max(total, switching) + score for total, score in zip(totals, step)]
+    return max(totals)
+
+
+def test_one_long_sequence_is_exact_and_costs_little_more_than_its_parts():
+    random = np.random.default_rng(5)
+    scores = random.integers(-5, 1, (400_000, 4)).astype(np.float32)
+    scores[100_000:105_000] = 0
+
+    def seconds(lengths: list[int]) -> float:
+        start = time.thread_time()
+        viterbi.best_paths(scores, np.array(lengths), language.SWITCH_PENALTY)
+        return time.thread_time() - start
+
+    assert min(seconds([400_000]) for _ in range(3)) < 3 * min(seconds([1_000] * 400) for _ in range(3))
+    labels = viterbi.best_paths(scores, np.array([400_000]), language.SWITCH_PENALTY)
+    n_switches = np.count_nonzero(np.diff(labels))
+    assert scores[range(400_000), labels].sum(dtype=float) - language.SWITCH_PENALTY * n_switches == best_total(scores)
+    assert len(set(labels[100_000:105_000])) == 1
+
+
+def test_the_spans_of_the_sample_documents_are_best_paths(spark, each_data_dir):
+    docs, alphabet = queries.read_corpus_table(spark, each_data_dir, "documents"), unicode_alphabet()
+    learned = language.fit_languages(docs.where("crc32(string(doc_id)) % 5 > 0"))
+    found = by_key(queries.document_languages(spark, each_data_dir), "doc_id")
+    for doc in docs.where(docs.text.rlike(r"\p{L}")).collect():
+        words, row = alphabet.words(pa.array([doc.text])), found[doc.doc_id]
+        scores, is_known = learned.word_scores(words, alphabet)
+        worth, support = -language.SWITCH_PENALTY * (len(row.spans) - 1), dict.fromkeys(learned.languages, 0.0)
+        for start, end, lang in row.spans:
+            inside = (words.start >= start) & (words.start < end)
+            totals = scores[inside].sum(axis=0, dtype=float)
+            own = totals[learned.languages.index(lang)]
+            worth += own
+            support[lang] += words.length[inside & is_known].sum() / np.exp(totals - own).sum() / words.length.sum()
+        assert worth == pytest.approx(best_total(scores), abs=1e-2)
+        assert (row.lang_pred, row.score) == (max(support, key=support.get), pytest.approx(max(support.values())))
+
+
 def test_mixed_texts_get_spans_and_single_words_do_not(spark, model):
     parts = [prose(50, 30, "aa"), prose(51, 60, "bb"), prose(52, 1, "cc"), prose(53, 10, "aa")]
     loan = f"{prose(54, 20, 'aa')} {prose(55, 1, 'bb')} {prose(56, 20, 'aa')}"
