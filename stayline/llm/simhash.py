@@ -15,6 +15,7 @@ from stayline.functions.values import quoted
 from stayline.llm import batches
 from stayline.llm.components import stars
 from stayline.llm.hamming import spanning_links
+from stayline.llm.sifting import sift
 from stayline.operators.bounded import salted_join
 from stayline.operators.ordering import top_ranked
 from stayline.sources.scratch import checkpoint
@@ -22,6 +23,7 @@ from stayline.sources.scratch import checkpoint
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 HASH_SEED = 42
+SKETCH_FIELDS = "fingerprint bigint, n_words bigint, least_hash bigint"
 
 SPACE, TAB, CARRIAGE_RETURN = 0x20, 0x09, 0x0D
 
@@ -31,13 +33,17 @@ def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Colum
 
     Words lie between ASCII white space and have A to Z in lower case. Shingles are runs of `shingle_words` words
     joined by spaces, repeats included. A shorter text is one shingle; a null text or one without words gives 0.
+    A text is hashed whole, with about 30 times its size in the Python worker's memory.
     """
     return sketch(text, shingle_words)["fingerprint"]
 
 
 def sketch(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
-    """A struct of a text's `fingerprint` and of `n_words`, which the same pass over it gives for nothing."""
-    return batches.map_texts(text, lambda texts: _sketches(texts, shingle_words), "fingerprint bigint, n_words bigint")
+    """A struct of a text's `fingerprint` and of what the same pass gives for nothing: `n_words` and `least_hash`.
+
+    Two texts have the same least shingle hash with a chance equal to the Jaccard similarity of their shingles.
+    """
+    return batches.map_texts(text, lambda texts: sketches(texts, shingle_words), SKETCH_FIELDS)
 
 
 def near_duplicates(
@@ -51,7 +57,7 @@ def near_duplicates(
 
     Fingerprints link at `max_distance` or fewer differing bits, and links chain. Null and empty texts link with each
     other. Repeated rows stay repeated. A null id links like any other, but names a component only if that has no
-    other id. Other columns are ignored.
+    other id. Other columns are ignored, and an empty table gives no rows.
     """
     fingerprinted = docs.select(id_column, fingerprint(text, shingle_words).alias("fingerprint"))
     return with_components(fingerprinted, max_distance, id_column)
@@ -79,18 +85,22 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one unchanged row of each component of `near_duplicates`: the one with the smallest id, nulls last.
 
-    Between rows with the same id, a hash of the text and then of the other columns decides.
+    Between rows with the same id, a hash of the text and then of the other columns decides. An empty table gives no
+    rows. The choice is made on ids and fingerprints; only the texts of kept rows that occur repeatedly are shuffled.
     """
     identity = F.struct(
         F.isnull(id_column).alias("is_unnamed"), F.col(id_column).alias("id"), F.xxhash64(text).alias("h")
     )
     rows = docs.select(identity.alias("identity"), fingerprint(text, shingle_words).alias("fingerprint"))
-    key, rank = (f"{name}{'_' * max(map(len, docs.columns))}" for name in ("key", "rank"))
-    keepers = _points_with_roots(rows, F.min("identity"), max_distance).groupBy("root").agg(F.min("first").alias(key))
+    rows = checkpoint(rows.groupBy("identity", "fingerprint").count())
+    components = _points_with_roots(rows, F.min("identity"), max_distance).groupBy("root")
+    decided = rows.join(components.agg(F.min("first").alias("identity")), "identity", "left")
+    fates = checkpoint(decided.selectExpr("identity", "if(root is null, 0, count) as n_kept"))
+    single, repeated = (sift(docs, identity, fates.selectExpr("identity", f"n_kept {test}")) for test in ("= 1", "> 1"))
 
     rest = F.xxhash64(F.to_json(F.struct(*[quoted(name) for name in docs.columns if name != text])))
-    single = top_ranked(docs.withColumn(key, identity), [key], [rest], 1, rank)
-    return single.join(keepers, key, "left_semi").select(*map(quoted, docs.columns))
+    copies = repeated.select(F.struct(*map(quoted, docs.columns)), identity, rest).toDF("row", "identity", "rest")
+    return single.union(top_ranked(copies, ["identity"], ["rest"], 1).select("row.*"))
 
 
 def _points_with_roots(rows: DataFrame, first: Column, max_distance: int) -> DataFrame:
@@ -100,7 +110,8 @@ def _points_with_roots(rows: DataFrame, first: Column, max_distance: int) -> Dat
     return points.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
 
 
-def _sketches(texts: pa.Array, shingle_words: int) -> pa.StructArray:
+def sketches(texts: pa.Array, shingle_words: int = SHINGLE_WORDS) -> pa.StructArray:
+    """The kernel of `sketch`."""
     # Every word is rewritten with exactly one space after it, which makes each shingle a range of bytes.
     data, text_offsets = batches.to_bytes(pc.binary_join_element_wise(pc.ascii_lower(texts).cast(pa.string()), "", " "))
     is_space = (data == SPACE) | ((data >= TAB) & (data <= CARRIAGE_RETURN))
@@ -125,4 +136,6 @@ def _sketches(texts: pa.Array, shingle_words: int) -> pa.StructArray:
     counts = [np.bincount(row * 256 + byte, minlength=256 * len(texts)).reshape(-1, 256) for byte in columns]
     is_set = 2 * np.hstack([count @ bits_of_byte for count in counts]) > n_shingles[:, None]
     fingerprints = np.packbits(is_set, axis=1, bitorder="little").view("<i8").ravel()
-    return batches.as_structs(fingerprint=fingerprints, n_words=n_words)
+    least = np.zeros(len(texts), np.int64)
+    least[n_words > 0] = np.minimum.reduceat(hashes.view("<i8"), batches.offsets_of(n_shingles)[:-1][n_words > 0])
+    return batches.as_structs(fingerprint=fingerprints, n_words=n_words, least_hash=least)

@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayline.llm.sifting import sift
 from stayline.llm.warc_source import FILE_BYTES, HEADERS_SCHEMA, SCHEMA, WarcDataSource
 from stayline.operators.bounded import checked_broadcast, join_lookup, salted_join
 from stayline.sources import files
+from stayline.sources.scratch import checkpoint
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "
@@ -58,30 +60,36 @@ def page_records(
     Of pages with equal payloads of at least `min_revisit_bytes`, the one with the largest id is a `response`; the
     others are `revisit` records that refer to it and hold only the HTTP head. Null HTML is the empty payload and a
     null URL is `about:blank`. Repeated rows give repeated records. A page without an id gets a random record id and
-    is never referred to. Other columns are ignored.
+    is never referred to. Other columns are ignored, and an empty table gives no records.
 
-    Digests are pre-aggregated, and only those that repeat are joined back: by broadcast if they prove few, else salted.
+    Pages are read twice. The first pass stores ids, sizes and digests, from which the revisits are decided and made.
+    The second sifts out the pages that stay responses, so payloads are not shuffled.
     """
     payload = F.coalesce(html, F.lit("")).cast("binary")
     rows = pages.select(F.col(id_column).alias("id"), F.col(url).alias("url"), payload.alias("payload"))
-    rows = rows.withColumn("content", F.unhex(F.sha2("payload", 256)))
-    groups = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("content")
+    key, measures = F.struct("id", F.xxhash64("payload")), {"size": F.length("payload"), "sha1": F.sha1("payload")}
+    digests = rows.withColumns({**measures, "key": key, "content": F.unhex(F.sha2("payload", 256))})
+    digests = checkpoint(digests.drop("payload"))
+
+    groups = digests.where(F.col("size") >= min_revisit_bytes).groupBy("content")
     originals = groups.agg(F.max("id").alias("original"), F.count("*").alias("n")).where(F.col("n") > 1).drop("n")
+    fates = checkpoint(join_lookup(digests, originals, ["content"], "left").drop("content"))
     is_revisit = F.col("original").isNotNull() & ~F.col("original").eqNullSafe(F.col("id"))
+    responses = sift(rows, key, fates.select("key", ~is_revisit)).withColumns(measures)
 
     def record_id(page: str) -> Column:
         return F.concat(F.lit(f"<urn:{collection}:"), F.url_encode(F.col(page).cast("string")), F.lit(">"))
 
-    return join_lookup(rows, originals, ["content"], "left").select(
+    return responses.unionByName(fates.where(is_revisit), allowMissingColumns=True).select(
         F.when(is_revisit, "revisit").otherwise("response").alias("record_type"),
         record_id("id").alias("record_id"),
         F.make_valid_utf8(F.coalesce("url", F.lit(UNKNOWN_URL))).alias("target_uri"),
         F.lit("application/http; msgtype=response").alias("content_type"),
-        F.concat(F.lit("sha1:"), sha1_base32("payload")).alias("payload_digest"),
-        F.when(is_revisit, record_id("original")).alias("refers_to"),
+        F.concat(F.lit("sha1:"), _base32("sha1")).alias("payload_digest"),
+        record_id("original").alias("refers_to"),
         F.when(is_revisit, F.create_map(F.lit("WARC-Profile"), F.lit(REVISIT_PROFILE))).alias("headers"),
-        F.concat(F.lit(HTTP_HEAD), F.length("payload").cast("string")).alias("http_head"),
-        F.when(~is_revisit, F.col("payload")).alias("payload"),
+        F.concat(F.lit(HTTP_HEAD), F.col("size").cast("string")).alias("http_head"),
+        "payload",
     )
 
 
@@ -123,8 +131,13 @@ def restored_pages(records: DataFrame) -> DataFrame:
 
 
 def sha1_base32(content: Column | str) -> Column:
-    """The SHA-1 of a value in the base 32 of RFC 4648. Ten hexadecimal digits make eight of its characters."""
-    groups = F.regexp_extract_all(F.sha1(content), F.lit(".{10}"), 0)
+    """The SHA-1 of a value in the base 32 of RFC 4648."""
+    return _base32(F.sha1(content))
+
+
+def _base32(hexadecimal: Column | str) -> Column:
+    # Ten hexadecimal digits make eight characters.
+    groups = F.regexp_extract_all(hexadecimal, F.lit(".{10}"), 0)
     digits = F.array_join(F.transform(groups, lambda group: F.lpad(F.conv(group, 16, 32), 8, "0")), "")
     return F.translate(digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
