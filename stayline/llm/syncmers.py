@@ -5,11 +5,11 @@ its last. Unlike a minimiser, that depends on nothing outside the k-mer, so a pa
 stands. About 2 / (k - s + 1) of all k-mers are anchors, and every passage of 2k - s - 1 words holds one.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stayline.llm.expressions import let
+
 K_WORDS = 5
 S_WORDS = 2
 
@@ -41,7 +41,7 @@ def anchors(text: Column | str, k: int = K_WORDS, s: int = S_WORDS) -> Column:
 
     def syncmers(words: Column) -> Column:
         inner = run_hashes(words, starts_of_runs(words, s), s)
-        return _let(inner, lambda known: F.filter(starts_of_runs(words, k), lambda start: is_closed(known, start)))
+        return let(inner, lambda known: F.filter(starts_of_runs(words, k), lambda start: is_closed(known, start)))
 
     def described(words: Column, positions: Column) -> Column:
         return (
@@ -51,9 +51,9 @@ def anchors(text: Column | str, k: int = K_WORDS, s: int = S_WORDS) -> Column:
         )
 
     spelled = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), 0)
-    return _let(
+    return let(
         F.transform(spelled, lambda word: F.xxhash64(word)),
-        lambda words: _let(F.when(F.size(words) >= k, syncmers(words)), lambda found: described(words, found)),
+        lambda words: let(F.when(F.size(words) >= k, syncmers(words)), lambda found: described(words, found)),
     )
 
 
@@ -110,8 +110,3 @@ def _anchors(positions: Column, hashes: Column) -> Column:
 def _jaccard(left: Column, right: Column) -> Column:
     n_shared, n_either = F.size(F.array_intersect(left, right)), F.size(F.array_union(left, right))
     return F.coalesce(F.try_divide(n_shared, n_either), F.lit(1.0))
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body` of `value`, which is computed once. Spark would otherwise compute it anew for every array element."""
-    return F.get(F.transform(F.array(value), body), 0)
