@@ -19,6 +19,7 @@ def rule_lines(path: str) -> list[str]:
 OPTIONS = {
     "archives": {"required": True, "help": "folder that the WARC files are added to"},
     "capacity": {"type": int, "default": packing.CAPACITY, "help": "tokens per sequence (%(default)s)"},
+    "manifest": {"required": True, "help": "folder of the Merkle manifest"},
     "model_path": {"help": "SentencePiece model, if not the default one in TOKENIZER_DIR"},
     "rules": {"type": rule_lines, "required": True, "help": "local file of lines like 'block example.com/ads/'"},
 }
@@ -26,15 +27,19 @@ OPTIONS = {
 # Every command with its job and its options.
 JOBS = {
     "archive": (queries.archived_pages, ["archives"]),
-    "urls": (queries.url_verdicts, ["rules"]),
+    "urls": (queries.filtered_urls, ["rules"]),
     "toxicity": (queries.toxicity_scores, []),
     "languages": (queries.document_languages, []),
     "licences": (queries.document_licences, []),
     "near-duplicates": (queries.near_duplicate_groups, []),
     "fingerprints": (queries.document_anchors, []),
     "neighbours": (queries.nearest_vectors, []),
+    "negatives": (queries.hard_negatives, []),
+    "quality": (queries.document_quality, []),
+    "manifest": (queries.document_proofs, ["manifest"]),
+    "verify": (queries.verified_documents, ["manifest"]),
     "tokenize": (queries.document_tokens, ["model_path"]),
-    "pack": (queries.packed_sequences, []),
+    "pack": (queries.packed_sequences, ["model_path", "capacity"]),
     "sequences": (queries.training_sequences, ["model_path", "capacity"]),
 }
 

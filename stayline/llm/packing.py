@@ -19,7 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stayline.llm.batches import as_lists, offsets_of, owners_of
+from stayline.llm.batches import as_lists, map_texts, offsets_of, owners_of
+from stayline.llm.simhash import SKETCH_FIELDS, sketches
+from stayline.llm.tokenizing import Tokenizer
 from stayline.sources.scratch import checkpoint
 
 CAPACITY = 1024
@@ -27,9 +29,15 @@ PIECES_PER_SHARD = 4096
 SEQUENCE_COLUMNS = ["bin_id", "tokens", "pieces"]
 
 
-def word_count(text: Column | str) -> Column:
-    """The number of words between ASCII white space, as a length where no tokenizer is at hand."""
-    return F.regexp_count(text, F.lit(r"\S+"))
+def measured(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Each row's `doc_id` and `source`, with its text's `n_tokens` and sketch from one visit to the Python worker."""
+
+    def measure(texts: pa.Array) -> pa.StructArray:
+        sketched = pa.RecordBatch.from_struct_array(sketches(texts))
+        return sketched.append_column("n_tokens", tokenizer.counts(texts)).to_struct_array()
+
+    measures = map_texts("text", measure, f"{SKETCH_FIELDS}, n_tokens int")
+    return docs.select("doc_id", "source", measures.alias("measures")).select("doc_id", "source", "measures.*")
 
 
 def pack(
@@ -49,7 +57,8 @@ def pack(
     the older bin on a tie. Bin ids are unique but not consecutive.
 
     A null source or cluster conflicts with nothing. A document of null, zero or negative length gets one row with
-    no tokens and a null bin. Repeated rows and null ids are packed like any other. Other columns are ignored.
+    no tokens and a null bin. Repeated rows and null ids are packed like any other. Other columns are ignored, and
+    an empty table gives no rows.
     """
     rows = _stored(docs, id_column, F.greatest(length, F.lit(0)).cast("bigint"), source, cluster)
     pieces = _pieces(rows, F.col("content"), capacity).drop("content")

@@ -5,10 +5,25 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayline.llm import known_licences, language, licences, packing, simhash, top_k, toxicity, url_filters, warc
+from stayline.llm import (
+    known_licences,
+    language,
+    licences,
+    merkle,
+    negatives,
+    packing,
+    quality,
+    simhash,
+    top_k,
+    toxicity,
+    url_filters,
+    warc,
+)
 from stayline.llm.syncmers import anchors
 from stayline.llm.tokenizing import Tokenizer
+from stayline.llm.vectors import quantised
 from stayline.sources.scratch import scratch_folder
+from stayline.sources.workspace import Workspace
 
 URL_RULES = (
     "allow com/",
@@ -39,6 +54,8 @@ GROUP BY page_id, host, path
 QUERY_STRIDE = 50
 N_NEIGHBOURS = 5
 N_LANGUAGE_FOLDS = 5
+ANCHOR_STRIDE = 100
+QUALITY_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 def read_corpus_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -56,7 +73,7 @@ def archived_pages(spark: SparkSession, sf_dir: str, archives: str | None = None
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the largest inner product after quantisation."""
     embeddings = read_corpus_table(spark, sf_dir, "embeddings")
-    vectors = embeddings.select("vec_id", top_k.quantised("embedding").alias("vector"))
+    vectors = embeddings.select("vec_id", quantised("embedding").alias("vector"))
     return top_k.top_k(vectors.where(F.col("vec_id") % QUERY_STRIDE == 0), vectors, N_NEIGHBOURS)
 
 
@@ -87,12 +104,13 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return labelled.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.spans")
 
 
-def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Pack the words of all documents into sequences that hold no source and no near-duplicate cluster twice."""
-    documents = read_corpus_table(spark, sf_dir, "documents")
-    sketched = documents.select("doc_id", "source", simhash.sketch("text").alias("sketch"))
-    clustered = simhash.with_components(sketched.select("doc_id", "source", "sketch.*"))
-    return packing.pack(clustered, "n_words", cluster="component_id")
+def packed_sequences(
+    spark: SparkSession, sf_dir: str, model_path: str | None = None, capacity: int = packing.CAPACITY
+) -> DataFrame:
+    """Plan sequences for the tokens of all documents, none with a source or a near-duplicate cluster twice."""
+    measured = packing.measured(read_corpus_table(spark, sf_dir, "documents"), Tokenizer.load(spark, model_path))
+    clustered = simhash.with_components(measured.select("doc_id", "source", "n_tokens", "fingerprint"))
+    return packing.pack(clustered, "n_tokens", capacity, cluster="component_id")
 
 
 def training_sequences(
@@ -115,7 +133,7 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     chain = toxicity.fit_chain(documents, read_corpus_table(spark, sf_dir, "labels"))
     *kinds, overall = (F.col("p")[name].alias(f"p_{name}") for name in chain.categories)
     scored = documents.select("doc_id", toxicity.score(spark, "text", chain).alias("p"))
-    return scored.select("doc_id", (overall >= toxicity.THRESHOLD).alias("is_toxic"), overall.alias("score"), *kinds)
+    return scored.select("doc_id", toxicity.is_toxic(overall).alias("is_toxic"), overall.alias("score"), *kinds)
 
 
 def document_licences(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -132,3 +150,40 @@ def url_verdicts(spark: SparkSession, sf_dir: str, rules: Iterable[str] = URL_RU
     """Allow or block every page by the longest of the rules that fits its URL, with the host as it is written."""
     pages = read_corpus_table(spark, sf_dir, "pages")
     return url_filters.judge_urls(pages, map(url_filters.Rule.parse, rules), bare_hosts=False)
+
+
+def filtered_urls(spark: SparkSession, sf_dir: str, rules: Iterable[str]) -> DataFrame:
+    """Allow or block every page by the longest rule that fits its URL, whatever credentials or port that names."""
+    return url_filters.judge_urls(read_corpus_table(spark, sf_dir, "pages"), map(url_filters.Rule.parse, rules))
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's basic measures, whether it is too short or repetitive, and whether all quality rules keep it."""
+    documents = read_corpus_table(spark, sf_dir, "documents")
+    judged = quality.Cascade.calibrate(documents, reported=QUALITY_MEASURES).judge(documents)
+    base_failed = quality.TOO_SHORT.rejects(judged) | quality.REPEATED_WORDS.rejects(judged)
+    return judged.select("doc_id", *QUALITY_MEASURES, base_failed.alias("base_failed"), "kept")
+
+
+def document_proofs(spark: SparkSession, sf_dir: str, manifest: str) -> DataFrame:
+    """Store a Merkle manifest of the documents, and give each the proof that it belongs to the dataset."""
+    built = merkle.Manifest.build(read_corpus_table(spark, sf_dir, "documents"))
+    built.save(Workspace(spark, manifest))
+    return built.proofs()
+
+
+def verified_documents(spark: SparkSession, sf_dir: str, manifest: str) -> DataFrame:
+    """Whether each document is still as a stored manifest recorded it."""
+    stored = merkle.Manifest.load(Workspace(spark, manifest))
+    return stored.verify(read_corpus_table(spark, sf_dir, "documents")).drop("proof")
+
+
+def hard_negatives(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every hundredth embedding, its five best positives with ten hard negatives each."""
+    return embedding_triplets(read_corpus_table(spark, sf_dir, "embeddings"))
+
+
+def embedding_triplets(embeddings: DataFrame) -> DataFrame:
+    """`hard_negatives` of any table of (vec_id, embedding, label), scored after quantisation."""
+    rows = embeddings.select("vec_id", quantised("embedding").alias("vector"), "label")
+    return negatives.mine(rows.where(F.col("vec_id") % ANCHOR_STRIDE == 0), rows)

@@ -60,6 +60,10 @@ class Tokenizer:
         codec = self._codec
         return batches.map_texts(text, lambda texts: codec.value.encode(texts), "array<int>")
 
+    def counts(self, texts: pa.Array) -> pa.Array:
+        """The number of ids of each text, for kernels that measure texts inside a task."""
+        return self._codec.value.encode(texts).value_lengths()
+
     def decode(self, ids: Column | str) -> Column:
         """The text of a list of ids; a null list gives the empty text.
 

@@ -112,7 +112,8 @@ def judge_urls(
 
     Hosts are compared with A to Z in lower case, paths as they are. With `bare_hosts`, a host loses its credentials,
     port and final dot, none of which should get a URL past a rule. A null URL, or one without `://`, has an empty
-    host and path. Where no rule fits, `rule` is null and the verdict is `default`. Other columns are ignored.
+    host and path. Where no rule fits, `rule` is null and the verdict is `default`. Other columns are ignored,
+    and an empty table gives no rows.
     """
     trie = broadcast(pages.sparkSession, RuleTrie(rules))
 

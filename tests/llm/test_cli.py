@@ -5,6 +5,7 @@ from collections import defaultdict
 import pytest
 
 from stayline.llm import cli, queries, warc
+from stayline.operators.bounded import literal_frame
 from tests.support import assert_same_rows
 
 
@@ -52,6 +53,21 @@ def test_url_rules_come_from_a_file(result_of, tmp_path):
     assert {(row.host.endswith(".com"), row.verdict) for row in verdicts} == {(True, "block"), (False, "allow")}
 
 
+def test_no_spelling_of_a_host_gets_past_the_url_command(spark, tmp_path, capsys):
+    # Addresses and the user name are made up for this test.
+    urls = [f"https://{host}/ads/x" for host in ("example.com:443", "u@example.com", "example.com.", "EXAMPLE.com")]
+    literal_frame(spark, enumerate(urls), "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    (tmp_path / "rules.txt").write_text("block example.com/ads/")
+    cli.main(["urls", f"--rules={tmp_path}/rules.txt", f"--tables={tmp_path}", f"--workspace={tmp_path}/out"])
+    assert_same_rows(spark.read.parquet(capsys.readouterr().out.strip()).select("verdict"), [("block",)] * 4)
+
+
 def test_a_job_needs_its_folders():
     with pytest.raises(SystemExit):
         cli.main(["licences"])
+
+
+def test_documents_verify_against_their_stored_manifest(result_of, tmp_path):
+    proofs = result_of("manifest", "--manifest", str(tmp_path / "manifest"))
+    verdicts = result_of("verify", "--manifest", str(tmp_path / "manifest"))
+    assert_same_rows(verdicts.where("verified").select("doc_id", "leaf", "subroot", "root"), proofs.drop("proof"))

@@ -7,7 +7,7 @@ import pytest
 
 from stayline.llm import packing, queries
 from stayline.operators.bounded import literal_frame
-from tests.llm.samples import with_clashes
+from tests.llm.samples import token_counts, with_clashes
 from tests.support import assert_same_rows, by_key
 
 SIZED = "doc_id long, n long, source string, family long"
@@ -102,4 +102,29 @@ def test_the_sample_documents_are_packed_whole(spark, each_data_dir):
     for piece in pieces:
         packed[piece.doc_id] += piece.n_tokens
     docs = queries.read_corpus_table(spark, each_data_dir, "documents").collect()
-    assert dict(packed) == {doc.doc_id: len((doc.text or "").encode().split()) for doc in docs}
+    lengths = token_counts([doc.text for doc in docs])
+    assert dict(packed) == {doc.doc_id: length for doc, length in zip(docs, lengths)}
+
+    clusters = dict(queries.near_duplicate_groups(spark, each_data_dir).drop("fingerprint").collect())
+    cut = [
+        (min(length - start, packing.CAPACITY), doc.doc_id, start, {doc.source, clusters[doc.doc_id]} - {None})
+        for doc, length in zip(docs, lengths)
+        for start in range(0, length, packing.CAPACITY)
+    ]
+    loads, holds, expected = [0] * len(cut), [set() for _ in cut], set()
+    for size, key, start, marks in sorted(cut, key=lambda piece: (-piece[0], *piece[1:3])):
+        fitting = (at for at, load in enumerate(loads) if load + size <= packing.CAPACITY and not holds[at] & marks)
+        best = max(fitting, key=loads.__getitem__)
+        expected.add((key, start, best, loads[best]))
+        loads[best] += size
+        holds[best] |= marks
+    assert {(row.doc_id, row.start, row.bin_id, row.bin_offset) for row in pieces if row.n_tokens} == expected
+
+
+def test_shards_cost_less_than_one_bin_in_a_hundred(spark):
+    docs = spark.range(16_000).selectExpr("id as doc_id", "1 + pmod(hash(id), 700) as n", "id % 20 as source")
+
+    def n_bins(pieces_per_shard: int) -> int:
+        return packing.pack(docs, "n", pieces_per_shard=pieces_per_shard).select("bin_id").distinct().count()
+
+    assert n_bins(packing.PIECES_PER_SHARD) < 1.01 * n_bins(16_000)

@@ -5,7 +5,7 @@ import pytest
 import corpus_pipeline
 from stayline.llm import packing
 from stayline.operators.bounded import literal_frame
-from tests.llm.samples import prose, with_clashes
+from tests.llm.samples import prose, token_counts, with_clashes
 from tests.llm.test_packing import assert_valid_packing
 
 DOCUMENTS = "doc_id long, text string, lang string, source string"
@@ -37,7 +37,13 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder, worksp
         assert sorted(workspace.read(name).collect()) == sorted(expected.collect())
         assert workspace.read(name).columns == expected.columns
     assert_valid_packing(pieces, packing.CAPACITY)
-    assert sum(piece.n_tokens for piece in pieces) == 60 * 200 + 30_000
+    assert sum(piece.n_tokens for piece in pieces) == sum(token_counts([text for _, text, *_ in clean]))
+
+
+def test_loose_copies_that_are_left_share_no_sequence(spark):
+    docs = [(key, f"{prose(1, 30)} {prose(key, 1)}", "aa", f"s{key}") for key in range(3)]
+    pieces = corpus_pipeline.pack_sequences(spark, literal_frame(spark, docs, DOCUMENTS), "").collect()
+    assert sum(piece.n_tokens for piece in pieces) < packing.CAPACITY and len({row.bin_id for row in pieces}) == 3
 
 
 def test_an_empty_corpus(spark, folder):
