@@ -1,4 +1,4 @@
-"""From raw documents to packed training sequences: toxicity, language, near duplicates, packing.
+"""From raw documents to a plan of training sequences: toxicity, language, near duplicates, packing.
 
 Every stage takes all that the stage before it kept. Its result is written as Parquet to the shared folder and read
 back, so a lost executor never repeats more than its own tasks. The filtering stages return their input's columns
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stayline.llm import language, packing, simhash, toxicity
 from stayline.llm.queries import read_corpus_table
+from stayline.llm.tokenizing import Tokenizer
 from stayline.sources.workspace import Workspace
 
 
@@ -30,8 +31,11 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of a document its place in a sequence that holds no source and no text twice."""
-    return packing.pack(docs, packing.word_count("text"), cluster=F.xxhash64("text"))
+    """Give every piece of a document's tokens its place in a sequence that holds no source twice.
+
+    Texts with the same least shingle hash are kept apart too, which most of the looser copies that are left have.
+    """
+    return packing.pack(packing.measured(docs, Tokenizer.load(spark)), "n_tokens", cluster="least_hash")
 
 
 STAGES = [
