@@ -52,10 +52,11 @@ EQUIVALENT_SPELLINGS = {
 
 # Words that grant, restrict or open a sentence about terms. No holder's name is taken to run across one.
 TERMS_WORDS = (
-    "all", "any", "are", "available", "cannot", "commercial", "confidential", "consent", "distributed", "do", "everyone",
-    "except", "forbidden", "internal", "is", "licen[cs]e[ds]?", "may", "must", "no", "non", "noncommercial", "not",
-    "only", "permission", "prohibited", "proprietary", "provided", "redistribution", "released", "resale", "restricted",
-    "rights", "see", "shall", "spdx", "subject", "this", "unauthori[sz]ed", "under", "unless", "use", "without", "you",
+    "all", "any", "are", "available", "cannot", "commercial", "confidential", "consent", "distributed", "do",
+    "everyone", "except", "forbidden", "internal", "is", "licen[cs]e[ds]?", "may", "must", "no", "non",
+    "noncommercial", "not", "only", "permission", "prohibited", "proprietary", "provided", "redistribution",
+    "released", "resale", "restricted", "rights", "see", "shall", "spdx", "subject", "this", "unauthori[sz]ed",
+    "under", "unless", "use", "without", "you",
 )
 MAX_STATEMENT_WORDS = 16
 

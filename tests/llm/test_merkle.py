@@ -56,8 +56,8 @@ def rows_in_groups(sizes: dict) -> list[tuple]:
 @pytest.mark.usefixtures("many_partitions")
 @pytest.mark.parametrize("spec", [TreeSpec(), TreeSpec(arity=3, block_levels=2)], ids=["wide", "deep"])
 def test_proofs_at_the_edges_of_runs_blocks_and_tiers(spark, spec):
-    sizes = {None: 9, "": 1, "a": 2, "B": 8, "é": 64, "￮": 65, "🧠": 81, "de": 82, "en": 512, "fr": 513, "hot": 1_100}
-    rows = rows_in_groups(sizes)
+    sizes = {None: 9, "": 1, "a": 2, "B": 8, "é": 64, "\uffee": 65, "🧠": 81, "de": 82, "en": 512, "fr": 513}
+    rows = rows_in_groups(sizes | {"hot": 1_100})
     manifest = Manifest.build(with_clashes(literal_frame(spark, rows, DOCUMENTS)), spec)
     assert_scalable_plan(manifest.proofs())
     assert_same_rows(manifest.proofs(), expected_proofs(rows, spec.arity))
@@ -73,7 +73,8 @@ def test_odd_rows_verify_and_changed_or_unknown_ones_do_not(spark, workspace):
     manifest = Manifest.load(workspace)
     assert_same_rows(manifest.proofs(), expected_proofs(rows))
 
-    wrong = [(0, None, "x", None, ""), (4, "other", "y", 1, "Same id"), (None, "t", None, 0, ""), (99, "s", "x", 1, "new")]
+    wrong = [(0, None, "x", None, ""), (4, "other", "y", 1, "Same id")]
+    wrong += [(None, "t", None, 0, ""), (99, "s", "x", 1, "new")]
     found = manifest.verify(with_clashes(literal_frame(spark, rows + wrong, DOCUMENTS)))
     expected = [(row[0], row in rows, row[0] == 99) for row in rows + wrong]
     assert_same_rows(found.selectExpr("doc_id", "verified", "folded_root is null"), expected)

@@ -61,7 +61,8 @@ def test_windows_get_exactly_their_best_points(width, noise, leaf_points):
     expected = []
     for anchor, slot in np.ndindex(lows.shape):
         ranked = np.argsort(-scores[anchor], kind="stable")
-        inside = [at for at in ranked if (anchor + at) % 3 and lows[anchor, slot] <= scores[anchor, at] <= highs[anchor, slot]]
+        low, high = lows[anchor, slot], highs[anchor, slot]
+        inside = [at for at in ranked if (anchor + at) % 3 and low <= scores[anchor, at] <= high]
         expected += [(anchor, slot, at, scores[anchor, at]) for at in inside[:4]]
     assert list(zip(*windows.found())) == expected
 

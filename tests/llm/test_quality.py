@@ -29,7 +29,7 @@ def measures(text: str | None) -> tuple[int, ...]:
 
 
 def test_measures_of_odd_random_and_very_long_texts(spark):
-    draw, parts = random.Random(1), ["a", "b", "A", "é#", "🧠", " ", " ", " ", "\n", "\r\n", "\x0b", " ", "\x85"]
+    draw, parts = random.Random(1), ["a", "b", "A", "é#", "🧠", " ", " ", " ", "\n", "\r\n", "\x0b", "\u00a0", "\x85"]
     texts = [*ODD_TEXTS, "a a a", "a a a a", "ab c d a bc d", "x\nx\r\nx\n \n \nx"]
     texts += ["".join(draw.choices(parts, k=draw.randint(1, 120))) for _ in range(300)]
     # Among so many windows some differ although their 32-bit hashes agree.
@@ -57,14 +57,14 @@ def test_each_rule_rejects_its_own_kind_of_text(spark):
 
 
 def test_rules_are_ordered_by_new_rejections_per_cost(spark):
-    def ending_in(digits: str):
+    def starting_with(digits: str):
         return lambda text: text.whole.rlike(f"^[{digits}]")
 
     rules = [
         Rule("never", lambda text: F.lit(None).cast("boolean")),
-        Rule("slow", lambda text: (text["n_repeat_words"] >= 0) & ending_in("0-7")(text)),
-        Rule("covered", ending_in("0")),
-        Rule("quick", ending_in("0-6")),
+        Rule("slow", lambda text: (text["n_repeat_words"] >= 0) & starting_with("0-7")(text)),
+        Rule("covered", starting_with("0")),
+        Rule("quick", starting_with("0-6")),
     ]
     docs = documents(spark, [f"{key % 10} {prose(key, 3_000)}"[: 20 if key % 10 < 7 else None] for key in range(1_500)])
     stages = Cascade.calibrate(docs, rules).stages
@@ -98,6 +98,7 @@ def test_the_sample_documents_match_their_statement_without_python_or_shuffle(sp
 
 
 def test_verdicts_agree_with_the_quality_labels(spark, data_dir):
-    judged = queries.document_quality(spark, data_dir).join(queries.read_corpus_table(spark, data_dir, "labels"), "doc_id")
+    labels = queries.read_corpus_table(spark, data_dir, "labels")
+    judged = queries.document_quality(spark, data_dir).join(labels, "doc_id")
     kept = dict(judged.where("n_words >= 50").groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.99 and kept[0] < 0.2, kept

@@ -14,7 +14,8 @@ def test_odd_and_repeated_rows_are_paired_in_a_circle(spark):
     rows = [*enumerate([*ODD_TEXTS, prose(1, 50_000)]), *((key, prose(key, 30)) for key in range(100, 500))]
     rows += [rows[-1], rows[-1], (300, "same id"), (None, "no id")]
     docs = with_clashes(literal_frame(spark, rows, DOCUMENTS)).withColumns(dict.fromkeys(["slice", "own"], F.lit(1)))
-    ordered = sorted(((key, text or "") for key, text in rows), key=lambda row: (row[0] is None, -(row[0] or 0), row[1]))
+    ordered = [(key, text or "") for key, text in rows]
+    ordered.sort(key=lambda row: (row[0] is None, -(row[0] or 0), row[1]))
     expected = [
         (key, len(text), hashlib.sha256(following.encode()).hexdigest(), True)
         for (key, text), (_, following) in zip(ordered, ordered[1:] + ordered[:1])

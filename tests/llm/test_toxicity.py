@@ -50,7 +50,8 @@ def test_kinds_of_abuse_and_unseen_forms_of_a_learned_word(spark, chain):
     kind_of = {term: name for name, terms in chain.kinds.items() for term in terms}
     kinds = [kind_of[term] for term in ("idiot", "trash", "grokl-")]
     assert sorted(kinds) == list(chain.kinds) == ["kind_1", "kind_2", "kind_3"] and kinds[2] == "kind_1"
-    assert [{name for name, p in row.items() if (p or 0) > 0.5} for row in found] == [*({k, "toxic"} for k in kinds), set()]
+    flags = [{name for name, p in row.items() if (p or 0) > 0.5} for row in found]
+    assert flags == [*({kind, "toxic"} for kind in kinds), set()]
     assert all([name for name, p in row.items() if p is None] == ["kind_4", "kind_5", "kind_6"] for row in found)
 
 
