@@ -111,7 +111,8 @@ def write_notes(path: Path, rows: list[tuple], line_end: str = "\n") -> str:
 @pytest.mark.usefixtures("small_blocks")
 @pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
 def test_records_that_span_lines_and_blocks_are_read_whole(spark, tmp_path, line_end):
-    pieces, choose = ["a", "é", ",", '"', '""', "\n", "\n\n", "\r\n", "\r", " ", '","', "id,note,other"], random.Random(1)
+    choose = random.Random(1)
+    pieces = ["a", "é", ",", '"', '""', "\n", "\n\n", "\r\n", "\r", " ", '","', "id,note,other"]
     rows = [(key, *("".join(choose.choices(pieces, k=choose.randint(1, 9))) for _ in "ab")) for key in range(1_500)]
     # One value covers several whole blocks and looks like records inside.
     rows[700] = (700, '1,x,y\n2,"z",w\n' * 900, "end")
@@ -276,8 +277,8 @@ def test_an_upsert_that_stopped_while_committing_is_invisible(spark, workspace,
 
 
 def folder_states(keyed: KeyedTable) -> list[str]:
-    folders = keyed.folders().collect()
-    assert sorted(row.path for row in folders) == sorted(map(str, Path(keyed.workspace.path(keyed.name)).glob("part_*")))
+    folders, on_disk = keyed.folders().collect(), Path(keyed.workspace.path(keyed.name)).glob("part_*")
+    assert sorted(row.path for row in folders) == sorted(map(str, on_disk))
     return sorted(row.state for row in folders)
 
 

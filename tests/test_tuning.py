@@ -97,7 +97,8 @@ def test_scores_are_reused_only_for_the_same_rows_settings_and_folds(spark, tmp_
     workspace = prepared(spark, tmp_path)
 
     def n_reused(n_folds: int = 2, grids: dict = GRIDS, **options) -> int:
-        tuning.run_tuning(workspace, 3, n_folds, grids, ledger_folder=searched.path(tuning.LEDGER), max_fits=0, **options)
+        options["ledger_folder"] = searched.path(tuning.LEDGER)
+        tuning.run_tuning(workspace, 3, n_folds, grids, max_fits=0, **options)
         return workspace.read(tuning.TRIALS).count()
 
     assert [n_reused(n_folds=3), n_reused(seed=1), n_reused(reach_share=0.5)] == [0, 0, 0]

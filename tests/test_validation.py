@@ -118,8 +118,8 @@ def test_a_model_of_september_holds_in_december_and_owes_nothing_to_later_data(d
     assert scores["p"].between(0, 1).all() and not workspace.has("train")
 
     late_leavers_stay = F.expr("if(churn_date > timestamp_ntz'2024-12-01', null, churn_date)")
-    changed = data.subscribers.withColumns({"churn_date": late_leavers_stay, "last_call_date": F.col("first_call_date")})
-    workspace.write("subscriber_static", changed)
+    changes = {"churn_date": late_leavers_stay, "last_call_date": F.col("first_call_date")}
+    workspace.write("subscriber_static", data.subscribers.withColumns(changes))
     workspace.write("monthly_usage", data.panel.where(F.col("period_date") < SEPTEMBER.day))
     again = by_key(out_of_time.run_out_of_time(workspace, SEPTEMBER, DECEMBER, SMALL_PRESETS), "snapshot_date")
     assert again[SEPTEMBER.day].model_version == metrics[SEPTEMBER.day].model_version
@@ -153,7 +153,8 @@ def test_rankings_are_stored_and_compared_pair_by_pair(data, workspace):
     assert sorted(pairs) == [("coefficient", "impurity"), ("coefficient", "permutation"), ("impurity", "permutation")]
     assert "n_periods_observed" in values.index and values["impurity"].sum() == pytest.approx(1)
     for (first, second), row in pairs.items():
-        assert (row.terms, row.values_1, row.values_2) == (list(values.index), list(values[first]), list(values[second]))
+        assert row.terms == list(values.index)
+        assert (row.values_1, row.values_2) == (list(values[first]), list(values[second]))
         assert row.spearman == pytest.approx(values.corr("spearman").at[first, second]) and 0 <= row.p_value <= 1
         assert row.shared_top == sorted(set(values[first].nlargest(5).index) & set(values[second].nlargest(5).index))
     assert not workspace.has("train_selected")
