@@ -7,7 +7,6 @@ as much as one document there, however large it is.
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +14,7 @@ from stayline.functions.values import quoted
 from stayline.llm import batches
 from stayline.llm.components import stars
 from stayline.llm.hamming import spanning_links
+from stayline.llm.hashing import xxh64_of_ranges
 from stayline.llm.sifting import sift
 from stayline.operators.bounded import salted_join
 from stayline.operators.ordering import top_ranked
@@ -126,9 +126,7 @@ def sketches(texts: pa.Array, shingle_words: int = SHINGLE_WORDS) -> pa.StructAr
     start = first_word[row] + batches.places_in(n_shingles)
     stop = np.minimum(start + shingle_words, first_word[row + 1])
 
-    content, digest = spaced.tobytes(), xxhash.xxh64_intdigest
-    ranges = zip(word_offsets[start].tolist(), (word_offsets[stop] - 1).tolist())
-    hashes = np.array([digest(content[a:b], HASH_SEED) for a, b in ranges], "<u8")
+    hashes = xxh64_of_ranges(spaced.tobytes(), word_offsets[start], word_offsets[stop] - 1, HASH_SEED)
 
     # Counting byte values first takes 8 passes over the hashes in place of 64.
     bits_of_byte = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)

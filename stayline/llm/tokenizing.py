@@ -12,8 +12,8 @@ and each distinct segment is searched once.
 import itertools
 import math
 import os
-from collections.abc import Iterator, Sequence
-from functools import lru_cache
+from collections.abc import Callable, Iterator, Sequence
+from functools import cached_property, lru_cache, partial
 from pathlib import Path
 from typing import Self
 
@@ -62,7 +62,7 @@ class Tokenizer:
 
     def counts(self, texts: pa.Array) -> pa.Array:
         """The number of ids of each text, for kernels that measure texts inside a task."""
-        return self._codec.value.encode(texts).value_lengths()
+        return self._codec.value.count(texts)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of a list of ids; a null list gives the empty text.
@@ -101,7 +101,7 @@ class BacktrackingSearch:
             self._matcher.add_word(piece)
         self._matcher.make_automaton()
         self._next_shorter = {piece: self._longest_prefix(piece) for piece in scores if len(piece) > 1}
-        self._is_compatible = lru_cache(CACHE_ENTRIES)(self._survives_merging)
+        self._is_compatible = lru_cache(CACHE_ENTRIES)(partial(self._survives_merging, scores))
 
     def pieces(self, text: str) -> list[str]:
         """The one sequence of pieces that spells the text and in which all neighbours are compatible."""
@@ -130,9 +130,10 @@ class BacktrackingSearch:
     def _longest_prefix(self, piece: str) -> str:
         return next((piece[:size] for size in range(len(piece) - 1, 1, -1) if piece[:size] in self._scores), piece[0])
 
-    def _survives_merging(self, left: str, right: str) -> bool:
+    @staticmethod
+    def _survives_merging(scores: dict[str, float], left: str, right: str) -> bool:
         """Whether merging the characters of two pieces gives them back. `left` is empty at the start of a text."""
-        score, never, parts = self._scores.get, -math.inf, list(left + right)
+        score, never, parts = scores.get, -math.inf, list(left + right)
         gains = [score(first + second, never) for first, second in itertools.pairwise(parts)]
         while gains and (best := max(gains)) > never:
             at = gains.index(best)
@@ -145,6 +146,24 @@ class BacktrackingSearch:
         return parts == ([left, right] if left else [right])
 
 
+class SegmentCounts(dict):
+    """The number of ids of any segment. Recent ones are remembered, at a fraction of the memory that their ids take."""
+
+    def __init__(self, search: BacktrackingSearch, known: frozenset[str]):
+        self._pieces, self._known = search.pieces, known
+
+    def __missing__(self, segment: bytes) -> int:
+        pieces = self._pieces(segment.decode())
+        count = len(pieces)
+        if not self._known.issuperset(pieces):
+            count += sum(len(piece.encode()) - 1 for piece in pieces if piece not in self._known)
+        if len(self) >= 2 * CACHE_ENTRIES:
+            self.clear()
+        if len(segment) <= CACHED_SEGMENT_BYTES:
+            self[segment] = count
+        return count
+
+
 class PieceCodec:
     """Encodes and decodes Arrow arrays inside a Python worker. Only the model travels; the tables are rebuilt there."""
 
@@ -155,7 +174,7 @@ class PieceCodec:
         self._surfaces = [self._surface(piece, kind) for piece, kind in zip(model.pieces, model.kinds)]
         self._byte_ids = {self._surfaces[number][0]: number for number in np.flatnonzero(self._kinds == BYTE).tolist()}
         self._search = BacktrackingSearch({piece: model.scores[number] for piece, number in self._ids.items()})
-        self._remembered_ids = lru_cache(CACHE_ENTRIES)(self._segment_ids)
+        self._counts = SegmentCounts(self._search, frozenset(self._ids))
 
         # The second half holds each piece as it reads at the start of a text, without the space that encoding adds.
         strips = (self._kinds == NORMAL) & model.adds_leading_space
@@ -173,6 +192,22 @@ class PieceCodec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
+        segments, firsts = self._segments(texts)
+        distinct = [
+            self._remembered_ids(segment) if len(segment) <= CACHED_SEGMENT_BYTES else self._segment_ids(segment)
+            for segment in segments.dictionary.to_numpy(zero_copy_only=False)
+        ]
+        ids = pa.array(distinct, pa.list_(pa.int32())).take(segments.indices)
+        return batches.as_lists(ids.offsets.to_numpy()[firsts], ids.values)
+
+    def count(self, texts: pa.Array) -> pa.Array:
+        """The number of ids of each text."""
+        segments, firsts = self._segments(texts)
+        distinct = np.fromiter(map(self._counts.__getitem__, segments.dictionary.to_numpy(zero_copy_only=False)), int)
+        return pa.array(np.diff(batches.offsets_of(distinct[segments.indices.to_numpy()])[firsts]), pa.int32())
+
+    def _segments(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The texts cut wherever no piece can reach across, and the offsets of the texts among those segments."""
         texts = pc.replace_substring(texts, SPACE_MARK, " ")
         if self._model.adds_leading_space:
             texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
@@ -181,14 +216,11 @@ class PieceCodec:
         is_cut[1:-1] = self._may_cut.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
+        return batches.from_bytes(data, cuts).dictionary_encode(), np.searchsorted(cuts, text_offsets)
 
-        segments = batches.from_bytes(data, cuts).dictionary_encode()
-        distinct = [
-            self._remembered_ids(segment) if len(segment) <= CACHED_SEGMENT_BYTES else self._segment_ids(segment)
-            for segment in segments.dictionary.to_numpy(zero_copy_only=False)
-        ]
-        ids = pa.array(distinct, pa.list_(pa.int32())).take(segments.indices)
-        return batches.as_lists(ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)], ids.values)
+    @cached_property
+    def _remembered_ids(self) -> Callable[[bytes], tuple[int, ...]]:
+        return lru_cache(CACHE_ENTRIES)(self._segment_ids)
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""

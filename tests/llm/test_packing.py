@@ -6,8 +6,9 @@ from collections import Counter, defaultdict
 import pytest
 
 from stayline.llm import packing, queries
+from stayline.llm.tokenizing import Tokenizer
 from stayline.operators.bounded import literal_frame
-from tests.llm.samples import token_counts, with_clashes
+from tests.llm.samples import ODD_TEXTS, documents, prose, token_counts, with_clashes
 from tests.support import assert_same_rows, by_key
 
 SIZED = "doc_id long, n long, source string, family long"
@@ -128,3 +129,9 @@ def test_shards_cost_less_than_one_bin_in_a_hundred(spark):
         return packing.pack(docs, "n", pieces_per_shard=pieces_per_shard).select("bin_id").distinct().count()
 
     assert n_bins(packing.PIECES_PER_SHARD) < 1.01 * n_bins(16_000)
+
+
+def test_odd_and_very_long_texts_are_measured_as_the_library_encodes_them(spark):
+    texts = [*ODD_TEXTS, prose(1, 100_000), "ka" * 5_000]
+    found = packing.measured(documents(spark, texts).selectExpr("*", "'s' as source"), Tokenizer.load(spark))
+    assert_same_rows(found.select("doc_id", "n_tokens"), enumerate(token_counts(texts)))
