@@ -12,7 +12,7 @@ and each distinct segment is searched once.
 import itertools
 import math
 import os
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from functools import cached_property, lru_cache, partial
 from pathlib import Path
 from typing import Self
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from stayline.errors import SizeLimitError
 from stayline.llm import batches
+from stayline.llm.piece_counts import PieceCounter
 from stayline.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
 
 DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
@@ -101,7 +102,7 @@ class BacktrackingSearch:
             self._matcher.add_word(piece)
         self._matcher.make_automaton()
         self._next_shorter = {piece: self._longest_prefix(piece) for piece in scores if len(piece) > 1}
-        self._is_compatible = lru_cache(CACHE_ENTRIES)(partial(self._survives_merging, scores))
+        self.is_compatible = lru_cache(CACHE_ENTRIES)(partial(self._survives_merging, scores))
 
     def pieces(self, text: str) -> list[str]:
         """The one sequence of pieces that spells the text and in which all neighbours are compatible."""
@@ -120,7 +121,7 @@ class BacktrackingSearch:
                 failed[position >> 3] |= 1 << (position & 7)
                 position -= len(chosen[-1])
                 piece = self._next_shorter.get(chosen.pop(), "")
-            elif not failed[end >> 3] >> (end & 7) & 1 and self._is_compatible(chosen[-1], piece):
+            elif not failed[end >> 3] >> (end & 7) & 1 and self.is_compatible(chosen[-1], piece):
                 chosen.append(piece)
                 position, piece = end, None
             else:
@@ -146,22 +147,26 @@ class BacktrackingSearch:
         return parts == ([left, right] if left else [right])
 
 
-class SegmentCounts(dict):
-    """The number of ids of any segment. Recent ones are remembered, at a fraction of the memory that their ids take."""
+class SegmentCounts:
+    """The number of ids of segments. Recent ones are remembered, at a fraction of the memory that their ids take."""
 
-    def __init__(self, search: BacktrackingSearch, known: frozenset[str]):
-        self._pieces, self._known = search.pieces, known
+    def __init__(self, search: BacktrackingSearch, known: Collection[str]):
+        self._search, self._known = search, known
+        self._counter, self._remembered = PieceCounter(known, search.is_compatible), {}
 
-    def __missing__(self, segment: bytes) -> int:
-        pieces = self._pieces(segment.decode())
-        count = len(pieces)
-        if not self._known.issuperset(pieces):
-            count += sum(len(piece.encode()) - 1 for piece in pieces if piece not in self._known)
-        if len(self) >= 2 * CACHE_ENTRIES:
-            self.clear()
-        if len(segment) <= CACHED_SEGMENT_BYTES:
-            self[segment] = count
-        return count
+    def of(self, segments: pa.Array) -> np.ndarray:
+        """Short new segments are searched together; long ones and those that need byte pieces, one by one."""
+        values = segments.to_numpy(zero_copy_only=False)
+        counts = np.fromiter(map(self._remembered.get, values, itertools.repeat(0)), int)
+        new = np.flatnonzero((counts == 0) & (pc.binary_length(segments).to_numpy() <= CACHED_SEGMENT_BYTES))
+        counts[new] = self._counter.counts(list(map(bytes.decode, values[new])))
+        for at in np.flatnonzero(counts == 0):
+            pieces = self._search.pieces(values[at].decode())
+            counts[at] = sum(1 if piece in self._known else len(piece.encode()) for piece in pieces)
+        if len(self._remembered) >= 2 * CACHE_ENTRIES:
+            self._remembered.clear()
+        self._remembered.update(zip(values[new], counts[new].tolist()))
+        return counts
 
 
 class PieceCodec:
@@ -174,7 +179,6 @@ class PieceCodec:
         self._surfaces = [self._surface(piece, kind) for piece, kind in zip(model.pieces, model.kinds)]
         self._byte_ids = {self._surfaces[number][0]: number for number in np.flatnonzero(self._kinds == BYTE).tolist()}
         self._search = BacktrackingSearch({piece: model.scores[number] for piece, number in self._ids.items()})
-        self._counts = SegmentCounts(self._search, frozenset(self._ids))
 
         # The second half holds each piece as it reads at the start of a text, without the space that encoding adds.
         strips = (self._kinds == NORMAL) & model.adds_leading_space
@@ -203,8 +207,8 @@ class PieceCodec:
     def count(self, texts: pa.Array) -> pa.Array:
         """The number of ids of each text."""
         segments, firsts = self._segments(texts)
-        distinct = np.fromiter(map(self._counts.__getitem__, segments.dictionary.to_numpy(zero_copy_only=False)), int)
-        return pa.array(np.diff(batches.offsets_of(distinct[segments.indices.to_numpy()])[firsts]), pa.int32())
+        counts = self._counts.of(segments.dictionary)[segments.indices.to_numpy()]
+        return pa.array(np.diff(batches.offsets_of(counts)[firsts]), pa.int32())
 
     def _segments(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The texts cut wherever no piece can reach across, and the offsets of the texts among those segments."""
@@ -218,6 +222,10 @@ class PieceCodec:
         cuts = np.flatnonzero(is_cut)
         return batches.from_bytes(data, cuts).dictionary_encode(), np.searchsorted(cuts, text_offsets)
 
+    @cached_property
+    def _counts(self) -> SegmentCounts:
+        return SegmentCounts(self._search, self._ids)
+
     @cached_property
     def _remembered_ids(self) -> Callable[[bytes], tuple[int, ...]]:
         return lru_cache(CACHE_ENTRIES)(self._segment_ids)
