@@ -7,7 +7,10 @@ from dataclasses import replace
 from datetime import date, timedelta
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
@@ -17,9 +20,9 @@ from stayline.errors import SettingError, SourceError
 from stayline.functions.values import with_plain_nulls
 from stayline.operators.audit import value_profile
 from stayline.operators.bounded import literal_frame
-from stayline.sources.delivery import read_csv, read_delivery, write_csv, write_delivery
+from stayline.sources.delivery import STRICT_DIALECT, read_csv, read_delivery, write_csv, write_delivery
 from stayline.sources.keyed import KeyedTable
-from stayline.sources.records import SpanningRecords
+from stayline.sources.records import SpanningRecords, open_after
 from stayline.sources.schemas import SCHEMAS
 from stayline.sources.scratch import CHECKPOINT_SETTING, lasting_folder, scratch_folder
 from stayline.sources.tables import read_raw_tables
@@ -144,11 +147,58 @@ def test_blocks_stay_as_they_were_when_the_file_was_scanned(spark, tmp_path):
 def test_quotes_inside_unquoted_values_are_not_taken_for_open_records(spark, tmp_path, note):
     (tmp_path / "notes.csv").write_text(f'id,note,other\n1,disk 5",x\n2,"{note}",y\n3,3" tape,z\n')
     found = SpanningRecords.find(spark, str(tmp_path))
-    assert not found.splittable and len(found.irregular) == ("\n" in note)
+    assert not found.irregular and len(found.splittable) == ("\n" in note)
     expected = [(1, 'disk 5"', "x"), (2, note, "y"), (3, '3" tape', "z")]
     assert_same_rows(read_csv(spark, str(tmp_path), notes_schema()), expected)
 
 
+@given(st.lists(st.tuples(st.booleans(), st.booleans()), min_size=1), st.booleans())
+@settings(deadline=None)
+def test_the_scan_of_line_endings_equals_reading_line_by_line(endings, starts_open):
+    expected = [starts_open]
+    for opens, keeps_open in endings:
+        expected.append(keeps_open if expected[-1] else opens)
+    lines = pa.record_batch(list(zip(*endings)), ["opens", "keeps_open"])
+    assert open_after(lines, starts_open).tolist() == expected[1:]
+
+
+def read_whole_files(spark, path: Path):
+    reader = spark.read.schema(notes_schema()).options(**STRICT_DIALECT, multiLine=True, lineSep="\n")
+    return reader.csv(str(path))
+
+
+@pytest.mark.usefixtures("small_blocks")
+@pytest.mark.parametrize("seed", [1, 2])
+def test_stray_quotes_beside_quoted_line_breaks_are_read_as_from_the_top(spark, tmp_path, seed):
+    # Deliberately sloppy quoting, made up for this test.
+    fields = ["plain", 'disk 5"', '3" by 4"', 'a""b', ' "padded', '"a,b"', '"say ""hi"""', '"two\nlines"', '"\n"']
+    fields += ['",\n,"', '"a""\n""b"', '"\n\n""\n"', '"closed"late', '"closed" late', '"a\nb"c"d', '"a\nb" ']
+    choose = random.Random(seed)
+    for name in "ab":
+        lines = [f"{key},{choose.choice(fields)},{choose.choice(fields)}\n" for key in range(1_500)]
+        lines[900] = '900,"' + "no quote in whole blocks\n" * 400 + '",7"\n'
+        (tmp_path / f"{name}.csv").write_text("".join(["id,note,other\n", *lines]))
+    found = SpanningRecords.find(spark, str(tmp_path))
+    assert len(found.splittable) == 2 and found.has_crossing_records and not found.irregular
+    assert_same_rows(read_csv(spark, str(tmp_path), notes_schema()), read_whole_files(spark, tmp_path))
+
+
+def test_one_large_file_with_stray_quotes_and_line_breaks_is_read_by_several_tasks(spark, tmp_path):
+    lines = (f'{key},"line\n{key}",{key}" disk\n' for key in range(300_000))
+    (tmp_path / "notes.csv").write_text("".join(["id,note,other\n", *lines]))
+    is_whole = F.expr("""note = concat('line\\n', id) and other = concat(id, '" disk')""")
+    rows = read_csv(spark, str(tmp_path), notes_schema())
+    _, counts, id_totals = zip(*rows.groupBy(F.spark_partition_id()).agg(F.count_if(is_whole), F.sum("id")).collect())
+    assert max(counts) < 150_000 and sum(counts) == 300_000 and sum(id_totals) == sum(range(300_000))
+
+
+@pytest.mark.parametrize("last", ['2,x,"never closed\n', "2,x,\uffff\n"])
+def test_irregular_files_are_left_to_the_parser_of_whole_files(spark, tmp_path, last):
+    (tmp_path / "notes.csv").write_text('id,note,other\n1,"a\nb",x\n' + last)
+    assert len(SpanningRecords.find(spark, str(tmp_path)).irregular) == 1
+    assert_same_rows(read_csv(spark, str(tmp_path), notes_schema()), read_whole_files(spark, tmp_path))
+
+
 def test_a_bad_record_or_header_stops_the_read_of_files_with_line_breaks(spark, tmp_path):
     (tmp_path / "a.csv").write_text('\nid,note,other\n1,"a\nb",x\n\n')
     assert_same_rows(read_csv(spark, str(tmp_path), notes_schema()), [(1, "a\nb", "x")])
