@@ -5,7 +5,7 @@ and must not let a model copy one near duplicate from another.
 
 Pieces are dealt into shards of bounded size by a hash, which spreads a dominant source or cluster evenly, and each
 shard is packed by itself. The result depends on neither row order nor cores. `pack` plans the bins and shuffles only
-ids and lengths; `sequences` also fills them with tokens.
+ids and lengths; `sequences` also fills them with tokens, which it stores once and shuffles once.
 """
 
 import bisect
@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stayline.llm.batches import as_lists, map_texts, offsets_of, owners_of
+from stayline.llm.sifting import sift
 from stayline.llm.simhash import SKETCH_FIELDS, sketches
 from stayline.llm.tokenizing import Tokenizer
 from stayline.sources.scratch import checkpoint
+from stayline.sources.workspace import Workspace
 
 CAPACITY = 1024
 PIECES_PER_SHARD = 4096
@@ -60,12 +62,13 @@ def pack(
     no tokens and a null bin. Repeated rows and null ids are packed like any other. Other columns are ignored, and
     an empty table gives no rows.
     """
-    rows = _stored(docs, id_column, F.greatest(length, F.lit(0)).cast("bigint"), source, cluster)
+    rows = checkpoint(_needed(docs, id_column, F.greatest(length, F.lit(0)).cast("bigint"), source, cluster))
     pieces = _pieces(rows, F.col("content"), capacity).drop("content")
     nowhere = dict.fromkeys(["bin_id", "bin_offset"], F.lit(None).cast("bigint"))
     empty = pieces.where(F.col("n_tokens") == 0).withColumns(nowhere)
-    placed = _pack_shards(pieces, capacity, pieces_per_shard, lambda shard: shard, empty.schema).unionByName(empty)
-    return placed.select(
+    counted = pieces.where(F.col("n_tokens") > 0).groupBy(*pieces.columns).count()
+    placed = _pack_shards(counted, capacity, _n_shards(pieces, pieces_per_shard), lambda shard: shard, empty.schema)
+    return placed.unionByName(empty).select(
         F.col("id").alias(id_column), "piece", "start", "n_tokens", "bin_id", "bin_offset", "source", "cluster"
     )
 
@@ -85,12 +88,15 @@ def sequences(
     attention mask needs. Null and empty arrays are in no bin, and an empty table gives no bins. Repeated rows and null
     ids are packed like any other. Other columns are ignored.
     """
-    pieces = _pieces(_stored(docs, id_column, tokens, source, cluster), F.array_size("content"), capacity)
+    pieces = _pieces(_needed(docs, id_column, tokens, source, cluster), F.array_size("content"), capacity)
     pieces = pieces.withColumn("content", F.slice("content", F.col("start") + 1, "n_tokens"))
     described = F.struct("id", "start", "n_tokens", F.lit(0).cast("bigint").alias("bin_offset"))
     schema = pieces.select(F.lit(0).cast("bigint"), "content", F.array(described)).toDF(*SEQUENCE_COLUMNS).schema
     # Pieces that differ only in their tokens are ordered by a digest of those.
-    return _pack_shards(pieces.withColumn("digest", F.xxhash64("content")), capacity, pieces_per_shard, _filled, schema)
+    pieces = pieces.withColumn("digest", F.xxhash64("content"))
+    # Parquet keeps a token in as many bits as the vocabulary needs; a checkpoint would take 32.
+    stored = Workspace.temporary(docs.sparkSession, "packing").write("pieces", pieces)
+    return _pack_shards(_counted_by_digest(stored), capacity, _n_shards(stored, pieces_per_shard), _filled, schema)
 
 
 def best_fit(
@@ -127,10 +133,10 @@ def _bits(values: Sequence[Hashable]) -> list[int]:
     return [bit.get(value, 0) for value in values]
 
 
-def _stored(docs: DataFrame, id_column: str, content: Column | str, *groups: Column | str | None) -> DataFrame:
-    """What packing needs of the documents, computed once although it is both counted and packed."""
+def _needed(docs: DataFrame, id_column: str, content: Column | str, *groups: Column | str | None) -> DataFrame:
+    """What packing needs of the documents."""
     known = [F.lit(None).cast("string") if group is None else group for group in groups]
-    return checkpoint(docs.select(id_column, content, *known).toDF("id", "content", "source", "cluster"))
+    return docs.select(id_column, content, *known).toDF("id", "content", "source", "cluster")
 
 
 def _pieces(rows: DataFrame, length: Column, capacity: int) -> DataFrame:
@@ -141,12 +147,24 @@ def _pieces(rows: DataFrame, length: Column, capacity: int) -> DataFrame:
     return cut.select("id", "piece", "start", n_tokens, "source", "cluster", "content")
 
 
+def _n_shards(pieces: DataFrame, pieces_per_shard: int) -> int:
+    return max(math.ceil(pieces.count() / pieces_per_shard), 1)
+
+
+def _counted_by_digest(pieces: DataFrame) -> DataFrame:
+    """The distinct non-empty pieces with their `count`. Only those whose digest repeats are shuffled with tokens."""
+    pieces, identity = pieces.where(F.col("n_tokens") > 0), F.xxhash64(*pieces.drop("content").columns)
+    counts = checkpoint(pieces.groupBy(identity.alias("identity")).count())
+    single, repeated = (sift(pieces, identity, counts.selectExpr("identity", f"count {n}")) for n in ("= 1", "> 1"))
+    return single.withColumn("count", F.lit(1)).union(repeated.groupBy(*pieces.columns).count())
+
+
 def _pack_shards(
-    pieces: DataFrame, capacity: int, pieces_per_shard: int, finish: Callable[[pa.Table], pa.Table], schema: StructType
+    counted: DataFrame, capacity: int, n_shards: int, finish: Callable[[pa.Table], pa.Table], schema: StructType
 ) -> DataFrame:
-    """What `finish` makes of each shard of the non-empty pieces, once they have their `bin_id` and `bin_offset`."""
-    n_shards = max(math.ceil(pieces.count() / pieces_per_shard), 1)
-    order = [("n_tokens", "descending"), *[(name, "ascending") for name in pieces.drop("content").columns]]
+    """What `finish` makes of each shard of the counted pieces, once they have their `bin_id` and `bin_offset`."""
+    columns = counted.drop("count").columns
+    order = [("n_tokens", "descending"), *[(name, "ascending") for name in columns if name != "content"]]
 
     def pack_shard(key: tuple[pa.Scalar], shard: pa.Table) -> pa.Table:
         shard = shard.drop_columns(["shard", "copies"]).take(owners_of(shard["copies"].to_numpy())).sort_by(order)
@@ -154,11 +172,10 @@ def _pack_shards(
         bin_ids = [number * n_shards + key[0].as_py() for number, _ in places]
         return finish(shard.append_column("bin_id", [bin_ids]).append_column("bin_offset", [[at for _, at in places]]))
 
-    # Equal rows are counted, and their copies shared out evenly over the shards.
-    counted = pieces.where(F.col("n_tokens") > 0).groupBy(*pieces.columns).count()
+    # The copies of equal rows are shared out evenly over the shards.
     dealt = counted.withColumn("turn", F.explode(F.sequence(F.lit(0), F.least("count", F.lit(n_shards)) - 1))).select(
-        *pieces.columns,
-        ((F.pmod(F.xxhash64(*pieces.columns), F.lit(n_shards)) + F.col("turn")) % n_shards).alias("shard"),
+        *columns,
+        ((F.pmod(F.xxhash64(*columns), F.lit(n_shards)) + F.col("turn")) % n_shards).alias("shard"),
         F.ceil((F.col("count") - F.col("turn")) / n_shards).alias("copies"),
     )
     return dealt.groupBy("shard").applyInArrow(pack_shard, schema.toNullable())

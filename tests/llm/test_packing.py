@@ -9,7 +9,7 @@ from stayline.llm import packing, queries
 from stayline.llm.tokenizing import Tokenizer
 from stayline.operators.bounded import literal_frame
 from tests.llm.samples import ODD_TEXTS, documents, prose, token_counts, with_clashes
-from tests.support import assert_same_rows, by_key
+from tests.support import assert_same_rows, by_key, physical_plan
 
 SIZED = "doc_id long, n long, source string, family long"
 TOKENIZED = "doc_id long, ids array<int>, source string, family long"
@@ -97,6 +97,14 @@ def test_odd_and_very_long_documents_can_be_read_back_from_their_sequences(spark
     assert packing.sequences(docs.limit(0), "ids").isEmpty()
 
 
+@pytest.mark.parametrize(("n_distinct", "n_shuffles"), [(500, 1), (490, 2)])
+def test_only_the_tokens_of_repeated_rows_are_shuffled_twice(spark, n_distinct, n_shuffles):
+    docs = spark.range(500).selectExpr(f"id % {n_distinct} as doc_id", "sequence(1, 30) as ids")
+    found = packing.sequences(docs, "ids", 100, source=None, pieces_per_shard=200)
+    assert physical_plan(found).count("Arguments: hashpartitioning") == n_shuffles
+    assert sum(len(row.tokens) for row in found.collect()) == 500 * 30
+
+
 def test_the_sample_documents_are_packed_whole(spark, each_data_dir):
     pieces, packed = queries.packed_sequences(spark, each_data_dir).collect(), Counter()
     assert_valid_packing(pieces, packing.CAPACITY)
