@@ -66,6 +66,7 @@ OPTIONS = {
     "--grid": {"help": "JSON file of {model: {setting: [values]}} to search instead of the default grids"},
     "--ledger": {"help": "folder of the search's finished fits, if not tuning/ledger in the workspace"},
     "--max-fits": {"type": int, "help": "stop after this many fits; a later run goes on from there"},
+    "--keep-share": {"type": float, "default": 1.0, "help": "share of the draws, the best, that go on after each fold"},
     "--forest-trees": {"type": int, "default": FOREST_TREES, "help": "trees of the random forest"},
     "--train-date": {"type": date.fromisoformat, "required": True, "help": "earlier snapshot date to learn from"},
     "--trees": {"type": int, "help": "trees per boosted model, instead of the presets' 500"},
@@ -231,14 +232,14 @@ def _importance(workspace: Workspace, args: Args) -> DataFrame:
     return run_importance_agreement(workspace, args.forest_trees)
 
 
-@_command("tune", "--draws", "--folds", "--grid", "--approximate", "--ledger", "--max-fits")
+@_command("tune", "--draws", "--folds", "--grid", "--approximate", "--ledger", "--max-fits", "--keep-share")
 def _tune(workspace: Workspace, args: Args) -> DataFrame:
     """Search settings for the boosted models, or resume that search; training picks up the best."""
     grids = files.read_note(workspace.spark, args.grid) if args.grid else SEARCH_GRIDS
     if not grids:
         raise StaylineError(f"{args.grid} holds no grid")
     options = {"reach_share": _reach_share(args), "ledger_folder": args.ledger, "max_fits": args.max_fits}
-    return tuning.run_tuning(workspace, args.draws, args.folds, grids, **options)
+    return tuning.run_tuning(workspace, args.draws, args.folds, grids, keep_share=args.keep_share, **options)
 
 
 @_command("out-of-time", "--train-date", *_SNAPSHOT_FLAGS, "--trees")

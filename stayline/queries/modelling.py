@@ -91,10 +91,15 @@ def resumable_search(
     grids: Mapping[str, validation.Grid] = validation.SEARCH_GRIDS,
     ledger_folder: str | None = None,
     max_fits: int | None = None,
+    keep_share: float = 1.0,
 ) -> DataFrame:
-    """Continue the search by up to `max_fits` fits, and return its ledger: one row per finished draw and fold."""
+    """Continue the search by up to `max_fits` fits, and return its ledger: one row per finished draw and fold.
+
+    With a `keep_share` below 1, only that share of the draws goes on after each fold.
+    """
     workspace, folder = _tuning_workspace(Inputs(spark, data_dir)), ledger_folder or application_folder(spark, "search")
-    tuning.run_tuning(workspace, n_draws, n_folds, grids, ledger_folder=folder, max_fits=max_fits)
+    options = {"ledger_folder": folder, "max_fits": max_fits, "keep_share": keep_share}
+    tuning.run_tuning(workspace, n_draws, n_folds, grids, **options)
     return workspace.read(tuning.TRIALS).drop("seconds")
 
 

@@ -1,5 +1,6 @@
 """The settings search: what its ledger holds, and that no stop or rerun repeats or misuses a fit."""
 
+import random
 from pathlib import Path
 
 import numpy as np
@@ -131,6 +132,35 @@ def test_the_default_search_plans_300_fits_with_the_drawn_trees_and_two_refits(s
     assert earliest_largest.keys() == SEARCH_GRIDS.keys()
 
 
+def test_a_race_gives_further_folds_to_the_leaders_and_a_full_search_reuses_its_fits(spark, tmp_path, monkeypatch):
+    made = []
+
+    # A stand-in for fitting, with made-up scores.
+    def record(trials, trial, *_):
+        made.append(trial)
+        pr_auc = random.Random(repr(trial)).random()
+        figures = dict.fromkeys([*tuning.METRICS, "seconds"], pr_auc) | {"n_rows": 1, "n_positive": 1, "n_fitted": 1}
+        trials.ledger.record(trials._recipe(trial), figures)
+
+    monkeypatch.setattr(tuning._Trials, "_fit", record)
+    monkeypatch.setattr(tuning._Trials, "_balance", lambda *_: None)
+    workspace = prepared(spark, tmp_path)
+    assert tuning.run_tuning(workspace, max_fits=70, keep_share=0.5).where("is_best").isEmpty() and len(made) == 70
+    draws = tuning.run_tuning(workspace, keep_share=0.5)
+    assert len(made) == 118 + 2 and draws.where("cv_pr_auc is not null").count() == 4
+
+    for _, rows in workspace.read(tuning.TRIALS).toPandas().groupby("model"):
+        scores = rows.pivot(index="draw_no", columns="fold", values="pr_auc")
+        going_on = [set(scores[fold].dropna().index) for fold in range(1, 5)] + [set(rows["draw_no"][rows["is_best"]])]
+        for fold, n_kept in enumerate([15, 8, 4, 2, 1]):
+            assert going_on[fold] == set(scores.loc[:, :fold].dropna().mean(axis=1).nlargest(n_kept).index)
+
+    tuning.run_tuning(workspace)
+    assert len(made) == len(set(made)) and workspace.read(tuning.TRIALS).count() == 300
+    with pytest.raises(ValueError, match="share of draws"):
+        tuning.run_tuning(workspace, keep_share=0)
+
+
 def test_an_entry_that_was_cut_short_counts_as_absent(workspace):
     ledger = Ledger.start_run(workspace)
     ledger.record({"a": 1, "b": 2}, {"score": 0.5})
