@@ -16,10 +16,11 @@ from stayline.models.validation import N_DRAWS, SEARCH_GRIDS
 from stayline.operators.cleaning import clean_bundles
 from stayline.operators.features import SnapshotSpec
 from stayline.operators.neighbours import APPROXIMATE_REACH
-from stayline.operators.sampling import N_FOLDS, SAMPLE_SIZE, TEST_SHARE
+from stayline.operators.sampling import N_FOLDS, SAMPLE_SIZE, TEST_SHARE, TRAIN
 from stayline.plans import audit, datasets, end_to_end, merge, panel_refresh, reports, scores, studies, training, tuning
 from stayline.plans.figures import logger
 from stayline.plans.fits import Presets
+from stayline.plans.monitoring import run_drift
 from stayline.plans.out_of_time import run_out_of_time
 from stayline.plans.rankings import run_importance_agreement
 from stayline.plans.recalibration import correct_scores, run_recalibration
@@ -269,6 +270,12 @@ def _risk_list(workspace: Workspace, args: Args) -> DataFrame:
     return run_risk_list(_delivery(args), spec, trained, output)
 
 
+@_command("drift", "--model", "--table")
+def _drift(workspace: Workspace, args: Args) -> DataFrame:
+    """Compare the features of a table of snapshot rows with those that a model was trained on."""
+    return run_drift(workspace, Workspace(workspace.spark, args.model).read(TRAIN), workspace.read(args.table))
+
+
 @_command("score", "--table")
 def _score(workspace: Workspace, args: Args) -> DataFrame:
     """Score a table of snapshot rows, such as snapshot or test, with the saved models."""

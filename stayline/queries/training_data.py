@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayline.domain import ID, LABEL, SPLIT
+from stayline.domain import ID, LABEL, SNAPSHOT_DATE, SPLIT
 from stayline.models.encoding import DesignEncoder
 from stayline.models.importance import FOREST_TREES
 from stayline.models.preparation import Preparation
@@ -16,6 +16,7 @@ from stayline.operators.neighbours import APPROXIMATE_REACH, nearest_neighbours
 from stayline.plans import datasets
 from stayline.plans.figures import report
 from stayline.plans.merge import PANEL, SUBSCRIBERS
+from stayline.plans.monitoring import run_drift
 from stayline.queries.inputs import Inputs
 
 BACKFILL = tuple(features.SnapshotSpec(date(2024, month, 1), window_days=180) for month in (10, 11, 12))
@@ -59,6 +60,19 @@ def snapshot_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return datasets.run_backfill(workspace, BACKFILL)
 
 
+def feature_drift(
+    spark: SparkSession,
+    data_dir: str,
+    earlier: features.SnapshotSpec = BACKFILL[0],
+    later: features.SnapshotSpec = BACKFILL[-1],
+) -> DataFrame:
+    """How far each feature moved between two snapshot dates, as a population stability index."""
+    data = Inputs(spark, data_dir)
+    workspace = data.workspace("drift", {SUBSCRIBERS.name: data.subscribers, PANEL.name: data.panel})
+    snapshots = datasets.run_backfill(workspace, [earlier, later])
+    return run_drift(workspace, *(snapshots.where(F.col(SNAPSHOT_DATE) == spec.day) for spec in (earlier, later)))
+
+
 def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the snapshot's stratified 70/30 split and return every subscriber's side."""
     data = Inputs(spark, data_dir)
