@@ -26,6 +26,9 @@ CSV_DIALECT = {
 }
 STRICT_DIALECT = {**CSV_DIALECT, "mode": "FAILFAST", "enforceSchema": "false"}
 
+# `from_csv` takes the noncharacter U+FFFF for the end of a record, so it passes the parser as an escape sequence.
+ESCAPES = {"\ufffe": "\ufffe0", "\uffff": "\ufffe1"}
+
 # The sources with free text, in which a quoted value may span lines.
 FREE_TEXT_SOURCES = ("churn_status", "sociodemo")
 
@@ -61,7 +64,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool
     missing path or column stops the read, as does a value that does not fit its type.
 
     With `multiline`, one extra scan finds the line breaks inside quoted values, so that files with such values are
-    split between tasks like any other. Without it, such a row is malformed and stops the read.
+    split between tasks like any other. A quote that is never closed, as in a file that was cut short, then stops the
+    read instead of swallowing the rows after it. Without `multiline`, a row that spans lines is malformed.
     """
     if not files.exists(spark, path):
         raise SourceError(f"No source at {path}")
@@ -75,18 +79,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool
         raise SourceError(f"{path} lacks the required columns {absent}")
     typed = [_as_declared(spelling.pop(field.name.lower()), field) for field in schema]
 
-    def texts(whole_files: bool) -> DataFrame:
-        reader = spark.read.schema(struct_of(**dict.fromkeys(header, TEXT)))
-        return reader.options(**options, multiLine=whole_files).csv(path)
-
-    rows = texts(False)
-    if multiline:
-        spanning, file = SpanningRecords.find(spark, path, line_end[-1]), F.col("_metadata.file_path")
-        rows = rows.where(~file.isin(*spanning.splittable, *spanning.irregular))
-        if spanning.splittable:
-            rows = rows.union(_parsed(spanning.records(), header))
-        if spanning.irregular:
-            rows = rows.union(texts(True).where(file.isin(spanning.irregular)))
+    rows = spark.read.schema(struct_of(**dict.fromkeys(header, TEXT))).options(**options).csv(path)
+    if multiline and (spanning := SpanningRecords.find(spark, path, line_end[-1])).files:
+        rows = rows.where(~F.col("_metadata.file_path").isin(spanning.files)).union(_parsed(spanning.records(), header))
     return with_plain_nulls(rows.select(*typed, *map(quoted, spelling.values())))
 
 
@@ -123,11 +118,24 @@ def _as_declared(name: str, field: StructField) -> Column:
 
 def _parsed(records: DataFrame, header: Sequence[str]) -> DataFrame:
     """The fields of whole records as text columns. A file whose header differs stops the read."""
-    fields = F.from_csv("text", struct_of(**dict.fromkeys(header, TEXT)).toDDL(), STRICT_DIALECT)
-    is_expected = F.lower(F.to_csv(fields)) == F.lower(F.to_csv(F.struct(*map(F.lit, header))))
+    fields = F.from_csv(_escaped(F.col("text")), struct_of(**dict.fromkeys(header, TEXT)).toDDL(), STRICT_DIALECT)
+    is_expected = F.lower(F.to_csv(fields)) == F.lower(F.to_csv(F.struct(*[_escaped(F.lit(name)) for name in header])))
     complaint = F.raise_error(f"The header of a file is not {list(header)}")
     is_data = F.when(~F.col("is_header"), True).when(is_expected, False).otherwise(complaint)
-    return records.where(is_data).select(fields.alias("fields")).select("fields.*")
+    parsed = records.where(is_data).select(fields.alias("fields"))
+    return parsed.select(*[_unescaped(F.col("fields")[name]).alias(name) for name in header])
+
+
+def _escaped(text: Column) -> Column:
+    for character, escape in ESCAPES.items():
+        text = F.replace(text, F.lit(character), F.lit(escape))
+    return text
+
+
+def _unescaped(text: Column) -> Column:
+    for character, escape in reversed(ESCAPES.items()):
+        text = F.replace(text, F.lit(escape), F.lit(character))
+    return text
 
 
 def _line_end(spark: SparkSession, path: str) -> str:

@@ -1,8 +1,10 @@
 """Input tables kept as Parquet, one `<name>.parquet` file or folder each."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stayline.sources.schemas import RAW_SOURCES, SCHEMAS
+from stayline.sources.workspace import Workspace
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -13,3 +15,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_raw_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The four raw sources with whatever columns their files hold, so that an audit sees all of them."""
     return {name: spark.read.parquet(f"{folder}/{name}.parquet") for name in RAW_SOURCES}
+
+
+def spread(table: DataFrame, min_task_rows: int) -> DataFrame:
+    """The rows of a stored table, laid out so that costly work on each of them uses the cores.
+
+    A Parquet row group is read by one task, and many tools write a whole table as one. If at least twice as many tasks
+    could get `min_task_rows` each, the rows are dealt into that many files in the shared folder. Merely repartitioning
+    would not do, because Spark moves filters in front of that. A table of many files is returned without being read.
+    """
+    spark = table.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if 2 * len(table.inputFiles()) > cores:
+        return table
+    splits = table.select(F.spark_partition_id().alias("split"))
+    n_rows, n_busy = splits.agg(F.count("*"), F.count_distinct("split")).first()
+    n_tasks = min(cores, n_rows // min_task_rows)
+    if n_tasks < 2 * max(n_busy, 1):
+        return table
+    return Workspace.temporary(spark, "spread").write("rows", table.repartition(n_tasks))

@@ -25,7 +25,7 @@ from stayline.sources.keyed import KeyedTable
 from stayline.sources.records import SpanningRecords, open_after
 from stayline.sources.schemas import SCHEMAS
 from stayline.sources.scratch import CHECKPOINT_SETTING, lasting_folder, scratch_folder
-from stayline.sources.tables import read_raw_tables
+from stayline.sources.tables import read_raw_tables, spread
 from stayline.sources.workspace import Workspace
 from tests.support import assert_same_rows, file_times, physical_plan, sql_result, table
 
@@ -122,7 +122,7 @@ def test_records_that_span_lines_and_blocks_are_read_whole(spark, tmp_path, line
     write_notes(tmp_path / "first.csv", rows[:1_000], line_end)
     write_notes(tmp_path / "second.csv", rows[1_000:], line_end)
     found = SpanningRecords.find(spark, str(tmp_path), line_end[-1])
-    assert len(found.splittable) == 2 and found.has_crossing_records and not found.irregular
+    assert len(found.files) == 2 and found.has_crossing_records
     assert_same_rows(read_csv(spark, str(tmp_path), notes_schema()), rows)
 
 
@@ -147,7 +147,7 @@ def test_blocks_stay_as_they_were_when_the_file_was_scanned(spark, tmp_path):
 def test_quotes_inside_unquoted_values_are_not_taken_for_open_records(spark, tmp_path, note):
     (tmp_path / "notes.csv").write_text(f'id,note,other\n1,disk 5",x\n2,"{note}",y\n3,3" tape,z\n')
     found = SpanningRecords.find(spark, str(tmp_path))
-    assert not found.irregular and len(found.splittable) == ("\n" in note)
+    assert len(found.files) == ("\n" in note)
     expected = [(1, 'disk 5"', "x"), (2, note, "y"), (3, '3" tape', "z")]
     assert_same_rows(read_csv(spark, str(tmp_path), notes_schema()), expected)
 
@@ -179,7 +179,7 @@ def test_stray_quotes_beside_quoted_line_breaks_are_read_as_from_the_top(spark,
         lines[900] = '900,"' + "no quote in whole blocks\n" * 400 + '",7"\n'
         (tmp_path / f"{name}.csv").write_text("".join(["id,note,other\n", *lines]))
     found = SpanningRecords.find(spark, str(tmp_path))
-    assert len(found.splittable) == 2 and found.has_crossing_records and not found.irregular
+    assert len(found.files) == 2 and found.has_crossing_records
     assert_same_rows(read_csv(spark, str(tmp_path), notes_schema()), read_whole_files(spark, tmp_path))
 
 
@@ -192,11 +192,34 @@ def test_one_large_file_with_stray_quotes_and_line_breaks_is_read_by_several_tas
     assert max(counts) < 150_000 and sum(counts) == 300_000 and sum(id_totals) == sum(range(300_000))
 
 
-@pytest.mark.parametrize("last", ['2,x,"never closed\n', "2,x,\uffff\n"])
-def test_irregular_files_are_left_to_the_parser_of_whole_files(spark, tmp_path, last):
-    (tmp_path / "notes.csv").write_text('id,note,other\n1,"a\nb",x\n' + last)
-    assert len(SpanningRecords.find(spark, str(tmp_path)).irregular) == 1
-    assert_same_rows(read_csv(spark, str(tmp_path), notes_schema()), read_whole_files(spark, tmp_path))
+@pytest.mark.usefixtures("small_blocks")
+def test_noncharacters_beside_line_breaks_survive_in_several_tasks(spark, tmp_path):
+    choose = random.Random(0)
+    texts = ["".join(choose.choices('\uffff\ufffe01\n",', k=6)) for _ in range(1_000)]
+    rows = list(zip(range(1_000), texts, reversed(texts)))
+    found = read_csv(spark, write_notes(tmp_path / "notes.csv", rows), notes_schema())
+    assert_same_rows(found, rows)
+    assert found.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 500
+
+
+@pytest.mark.usefixtures("small_blocks")
+@pytest.mark.parametrize("n_later_rows", [0, 1_000])
+def test_a_file_that_ends_inside_a_quoted_value_stops_the_read(spark, tmp_path, n_later_rows):
+    # A deliberately damaged file, made up for this test.
+    (tmp_path / "notes.csv").write_text('id,note,other\n1,"a\nb",x\n2,x,"never closed' + "\n3,x,y" * n_later_rows)
+    with pytest.raises(SourceError, match="notes.csv ends inside a quoted value"):
+        read_csv(spark, str(tmp_path), notes_schema())
+
+
+@pytest.mark.usefixtures("small_blocks")
+def test_a_record_beyond_the_size_limit_stops_the_read_before_a_task_gets_it(spark, tmp_path, monkeypatch):
+    rows = [(key, "line\n" * (4_000 if key == 500 else 2), "x") for key in range(3_000)]
+    path = write_notes(tmp_path / "notes.csv", rows)
+    monkeypatch.setattr("stayline.sources.records.MAX_RECORD_BYTES", 21_000)
+    assert_same_rows(read_csv(spark, path, notes_schema()), rows)
+    monkeypatch.setattr("stayline.sources.records.MAX_RECORD_BYTES", 15_000)
+    with pytest.raises(SourceError, match="one record covers bytes"):
+        read_csv(spark, path, notes_schema())
 
 
 def test_a_bad_record_or_header_stops_the_read_of_files_with_line_breaks(spark, tmp_path):
@@ -230,6 +253,31 @@ def test_numbers_as_other_tools_write_them(spark, tmp_path):
     assert_same_rows(read_csv(spark, str(path), SCHEMAS["data_bundle"]), expected)
 
 
+def test_a_table_of_one_row_group_is_spread_over_the_cores_even_behind_a_filter(spark, workspace):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(0, 100 * cores, 1, 1).selectExpr("id div 2 as id", "nullif(id % 3, 0) as split")
+    found = spread(workspace.write("rows", rows), min_task_rows=100)
+    assert_same_rows(found, rows)
+    assert found.where("id % 2 = 0").select(F.spark_partition_id()).distinct().count() > cores / 2
+
+
+@pytest.mark.parametrize(("n_rows", "n_files"), [(0, 1), (199, 1), (100_000, None)])
+def test_small_and_well_divided_tables_are_not_copied(spark, workspace, n_rows, n_files):
+    stored = workspace.write("rows", spark.range(0, n_rows, 1, n_files))
+    assert spread(stored, min_task_rows=100) is stored
+
+
+def test_one_file_of_many_row_groups_is_not_copied(spark, tmp_path):
+    rows = spark.range(0, 200_000, 1, 1).select(F.xxhash64("id").alias("value"))
+    rows.write.option("parquet.block.size", 4_096).parquet(str(tmp_path / "rows"))
+    stored = spark.read.parquet(str(tmp_path / "rows"))
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        assert spread(stored, min_task_rows=100) is stored
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
 def test_partitioned_tables_keep_their_schema_even_when_empty(spark, workspace):
     rows = literal_frame(spark, [(date(2024, 7, 1), 1), (None, 2)], "month date, x int")
     assert_same_rows(workspace.write("t", rows, ["month"]), rows)
