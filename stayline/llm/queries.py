@@ -23,6 +23,7 @@ from stayline.llm.syncmers import anchors
 from stayline.llm.tokenizing import Tokenizer
 from stayline.llm.vectors import quantised
 from stayline.sources.scratch import scratch_folder
+from stayline.sources.tables import spread
 from stayline.sources.workspace import Workspace
 
 URL_RULES = (
@@ -57,12 +58,20 @@ N_LANGUAGE_FOLDS = 5
 ANCHOR_STRIDE = 100
 QUALITY_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
+# With fewer documents, a task spends more time on setting up its models than on its texts.
+MIN_TASK_DOCUMENTS = 1_000
+
 
 def read_corpus_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     """One of `documents`, `labels`, `embeddings` and `pages`."""
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """`documents` for work on every word, which uses all cores even if the table was stored in one piece."""
+    return spread(read_corpus_table(spark, sf_dir, "documents"), MIN_TASK_DOCUMENTS)
+
+
 def archived_pages(spark: SparkSession, sf_dir: str, archives: str | None = None) -> DataFrame:
     """Archive every page as a WARC response or revisit, and list what the archives hold when read back."""
     folder = archives or scratch_folder(spark, "archives")
@@ -80,13 +89,13 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, sf_dir: str, model_path: str | None = None) -> DataFrame:
     """The token ids of every document."""
     tokens = Tokenizer.load(spark, model_path).encode("text")
-    return read_corpus_table(spark, sf_dir, "documents").select("doc_id", tokens.alias("tokens"))
+    return read_documents(spark, sf_dir).select("doc_id", tokens.alias("tokens"))
 
 
 def token_digests(spark: SparkSession, sf_dir: str, model_path: str | None = None) -> DataFrame:
     """Encode and decode every document, and give its number of tokens with digests of the ids and the decoded text."""
     coded = Tokenizer.load(spark, model_path).round_trip("text").alias("coded")
-    documents = read_corpus_table(spark, sf_dir, "documents").select("doc_id", coded)
+    documents = read_documents(spark, sf_dir).select("doc_id", coded)
     return documents.select(
         "doc_id",
         F.size("coded.ids").cast("bigint").alias("n_tokens"),
@@ -98,7 +107,7 @@ def token_digests(spark: SparkSession, sf_dir: str, model_path: str | None = Non
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The language and language spans of every document, learned without the fifth that is `held_out`."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % N_LANGUAGE_FOLDS == 0
-    documents = read_corpus_table(spark, sf_dir, "documents")
+    documents = read_documents(spark, sf_dir)
     found = language.identify(spark, "text", language.fit_languages(documents.where(~held_out)))
     labelled = documents.select("doc_id", held_out.alias("held_out"), found.alias("found"))
     return labelled.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.spans")
@@ -108,7 +117,7 @@ def packed_sequences(
     spark: SparkSession, sf_dir: str, model_path: str | None = None, capacity: int = packing.CAPACITY
 ) -> DataFrame:
     """Plan sequences for the tokens of all documents, none with a source or a near-duplicate cluster twice."""
-    measured = packing.measured(read_corpus_table(spark, sf_dir, "documents"), Tokenizer.load(spark, model_path))
+    measured = packing.measured(read_documents(spark, sf_dir), Tokenizer.load(spark, model_path))
     clustered = simhash.with_components(measured.select("doc_id", "source", "n_tokens", "fingerprint"))
     return packing.pack(clustered, "n_tokens", capacity, cluster="component_id")
 
@@ -117,19 +126,19 @@ def training_sequences(
     spark: SparkSession, sf_dir: str, model_path: str | None = None, capacity: int = packing.CAPACITY
 ) -> DataFrame:
     """Encode all documents and fill sequences with their token ids, none with a source or a text twice."""
-    documents, tokenizer = read_corpus_table(spark, sf_dir, "documents"), Tokenizer.load(spark, model_path)
+    documents, tokenizer = read_documents(spark, sf_dir), Tokenizer.load(spark, model_path)
     return packing.sequences(documents, tokenizer.encode("text"), capacity, cluster=F.xxhash64("text"))
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's SimHash in hexadecimal, and the smallest id that near fingerprints link it to."""
-    groups = simhash.near_duplicates(read_corpus_table(spark, sf_dir, "documents"))
+    groups = simhash.near_duplicates(read_documents(spark, sf_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether every document is toxic, with that probability as `score` and the probability of each kind of abuse."""
-    documents = read_corpus_table(spark, sf_dir, "documents")
+    documents = read_documents(spark, sf_dir)
     chain = toxicity.fit_chain(documents, read_corpus_table(spark, sf_dir, "labels"))
     *kinds, overall = (F.col("p")[name].alias(f"p_{name}") for name in chain.categories)
     scored = documents.select("doc_id", toxicity.score(spark, "text", chain).alias("p"))
@@ -138,12 +147,12 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_licences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The known licences that every document is, or names in a line."""
-    return licences.scan(read_corpus_table(spark, sf_dir, "documents"), known_licences.built_in(spark))
+    return licences.scan(read_documents(spark, sf_dir), known_licences.built_in(spark))
 
 
 def document_anchors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The positions and hashes of every document's closed syncmers."""
-    return read_corpus_table(spark, sf_dir, "documents").select("doc_id", anchors("text").alias("anchors"))
+    return read_documents(spark, sf_dir).select("doc_id", anchors("text").alias("anchors"))
 
 
 def url_verdicts(spark: SparkSession, sf_dir: str, rules: Iterable[str] = URL_RULES) -> DataFrame:
@@ -159,7 +168,7 @@ def filtered_urls(spark: SparkSession, sf_dir: str, rules: Iterable[str]) -> Dat
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's basic measures, whether it is too short or repetitive, and whether all quality rules keep it."""
-    documents = read_corpus_table(spark, sf_dir, "documents")
+    documents = read_documents(spark, sf_dir)
     judged = quality.Cascade.calibrate(documents, reported=QUALITY_MEASURES).judge(documents)
     base_failed = quality.TOO_SHORT.rejects(judged) | quality.REPEATED_WORDS.rejects(judged)
     return judged.select("doc_id", *QUALITY_MEASURES, base_failed.alias("base_failed"), "kept")
