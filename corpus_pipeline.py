@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayline.llm import language, packing, simhash, toxicity
-from stayline.llm.queries import read_corpus_table
+from stayline.llm.queries import read_corpus_table, read_documents
 from stayline.llm.tokenizing import Tokenizer
 from stayline.sources.workspace import Workspace
 
@@ -49,7 +49,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Apply all stages to the folder's `documents`. Their tables stay in `workspace`, if one is given."""
     workspace = workspace or Workspace.temporary(spark, "corpus")
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = workspace.write(name, stage(spark, docs, sf_dir))
     return docs
