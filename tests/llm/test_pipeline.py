@@ -3,7 +3,7 @@
 import pytest
 
 import corpus_pipeline
-from stayline.llm import packing
+from stayline.llm import packing, queries
 from stayline.operators.bounded import literal_frame
 from tests.llm.samples import prose, token_counts, with_clashes
 from tests.llm.test_packing import assert_valid_packing
@@ -40,6 +40,16 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder, worksp
     assert sum(piece.n_tokens for piece in pieces) == sum(token_counts([text for _, text, *_ in clean]))
 
 
+def test_a_corpus_in_few_files_is_spread_over_the_cores_with_the_same_result(spark, folder, workspace, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    docs = [(key, prose(key % 70, 50), "aa", f"s{key % 5}") for key in range(80)]
+    tables = folder(docs, [(key, 0) for key in range(40)])
+    as_stored = corpus_pipeline.run(spark, tables).collect()
+    monkeypatch.setattr(queries, "MIN_TASK_DOCUMENTS", 10)
+    assert sorted(corpus_pipeline.run(spark, tables, workspace).collect()) == sorted(as_stored)
+    assert 2 * len(workspace.read("language_id").inputFiles()) > min(cores, 8)
+
+
 def test_loose_copies_that_are_left_share_no_sequence(spark):
     docs = [(key, f"{prose(1, 30)} {prose(key, 1)}", "aa", f"s{key}") for key in range(3)]
     pieces = corpus_pipeline.pack_sequences(spark, literal_frame(spark, docs, DOCUMENTS), "").collect()
