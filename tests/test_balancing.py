@@ -195,6 +195,21 @@ def test_no_held_out_row_shapes_its_fold(spark):
     assert sorted(seen, key=str) == [({0.0}, {0: 25, 1: 25}), ({1.0}, {0: 25, 1: 25})]
 
 
+def test_oversampling_reads_the_majority_rows_three_times(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    rows = spark.range(0, 60, 1, 2).selectExpr("id as subscriber_id", "id as x", "int(id % 6 = 0) as label")
+    balanced = balancing.oversample(rows.mapInArrow(counted, rows.schema)).collect()
+    assert Counter(row.label for row in balanced) == {0: 50, 1: 50}
+    # Once each to count the classes, to pick out the minority and to return the real rows.
+    assert n_read.value == 3 * 60
+
+
 def test_the_approximate_reach_applies_in_every_fold(spark, monkeypatch):
     shares = []
 
