@@ -111,3 +111,10 @@ def test_features_that_are_not_finite_stop_a_large_fit(train, large):
     rows = train.rows.withColumn("y", F.expr("if(subscriber_id = 5, double('NaN'), y)"))
     with pytest.raises(ValidationError):
         fit_boosted(TrainingSet(rows, train.sizes), SETTINGS)
+
+
+def test_a_fit_of_very_many_levels_grows_staggered_on_few_rows(train, monkeypatch):
+    assert BoostingSettings(n_trees=700).n_levels > classifiers.MAX_MLLIB_LEVELS >= BoostingSettings().n_levels
+    monkeypatch.setattr(classifiers, "MAX_MLLIB_LEVELS", 3)
+    model = fit_boosted(train, BoostingSettings(n_trees=2, max_depth=2))
+    assert isinstance(model.stages[-1], boosting.BoostedTrees) and classifiers.tree_count(model) == 2
