@@ -12,7 +12,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from stayline.errors import ModelError, ValidationError
-from stayline.models import classifiers, importance
+from stayline.models import classifiers, importance, trees
 from stayline.models.classifiers import BoostingSettings, TrainingSet
 from stayline.models.encoding import DesignEncoder
 from stayline.models.linear import LinearModel
@@ -218,6 +218,15 @@ def test_tree_attributions_equal_shapley_values_over_all_coalitions(spark):
     assert_same_rows(model.margins(rows), margins)
 
 
+def test_looked_up_attributions_equal_those_worked_out_row_by_row(spark, monkeypatch):
+    model = TreeModel.from_nodes(random_trees(n_trees=3, depth=trees.MAX_TABLED_DEPTH))
+    numbers = [f"nullif(pmod(hash(id, '{name}'), 5), 4) as {name}" for name in "wxyz"]
+    rows = spark.range(300).selectExpr("id as subscriber_id", *numbers, "array('a', 'b', 'c', null)[int(id % 4)] as g")
+    looked_up = model.attributions(rows).toArrow()
+    monkeypatch.setattr(trees, "MAX_TABLED_DEPTH", 0)
+    assert_same_rows(model.attributions(rows), looked_up)
+
+
 def test_attributions_of_the_stored_trees_add_up_to_their_margins(spark, each_data_dir):
     values = modelling.tree_attributions(spark, each_data_dir).groupBy("subscriber_id", "model")
     margins = modelling.stored_model_scoring(spark, each_data_dir).where("model != 'stored_linear'").drop("p")
