@@ -66,3 +66,39 @@ def test_groves_make_up_the_whole_forest(train, groves):
     assert len({grove.getSeed() for grove in groves}) == 3
     each = [tree.featureImportances.toArray() for grove in groves for tree in grove.trees]
     np.testing.assert_allclose(shares, np.mean(each, axis=0), atol=1e-12)
+
+
+@pytest.fixture
+def large(monkeypatch) -> None:
+    """Treat every training set as too large for MLlib."""
+    monkeypatch.setattr(forest, "MAX_MLLIB_ROWS", 0)
+    monkeypatch.setattr(RandomForestClassifier, "fit", lambda *_: pytest.fail("grown by MLlib"))
+
+
+def test_a_large_forest_finds_a_planted_signal_on_any_number_of_cores(spark, train, large, monkeypatch):
+    found = by_key(importance.forest_importance(train, n_trees=6), "term")
+    assert found["signal"].rank == 1 and found["signal"].permutation_importance == pytest.approx(0.42, abs=0.04)
+    assert found["signal"].rf_importance == pytest.approx(1)
+    assert (found["noise"].rf_importance, found["noise"].permutation_importance) == (0, 0)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    assert by_key(importance.forest_importance(train, n_trees=6), "term") == found
+
+
+def test_without_a_bootstrap_a_tree_from_histograms_is_mllibs(spark, monkeypatch):
+    columns = ["id as subscriber_id", "pmod(hash(id, 1), 20) as x", "pmod(hash(id, 2), 12) as y"]
+    label = "int(x + y + pmod(hash(id, 3), 30) > 36) as label"
+    rows = spark.range(0, 3_000, numPartitions=3).selectExpr(*columns, label)
+    noisy, design = TrainingSet(rows, dict(rows.groupBy("label").count().collect())), DesignEncoder().fit(rows)
+    learner = RandomForestClassifier(numTrees=1, maxDepth=4, bootstrap=False, weightCol="weight")
+    expected = learner.fit(design.transform(rows).withColumn("weight", noisy.class_weight()))
+    monkeypatch.setattr(forest, "MAX_MLLIB_ROWS", 0)
+    monkeypatch.setattr(forest, "FOREST_DEPTH", 4)
+    monkeypatch.setattr(forest, "BOOTSTRAP_COUNTS", np.ones_like(forest.BOOTSTRAP_COUNTS))
+    trees, shares = forest.fit_forest(noisy, design, n_trees=1, seed=42)
+    np.testing.assert_allclose(shares, expected.featureImportances.toArray(), atol=1e-9)
+    values = np.array([row[0] for row in rows.select(design.values()).collect()])
+    assert (forest.decisions(trees, values) == forest.decisions(forest.voting_trees(spark, expected), values)).all()
+
+
+def test_bootstrap_counts_have_the_mean_and_variance_of_draws_with_replacement():
+    assert (forest.BOOTSTRAP_COUNTS.mean(), forest.BOOTSTRAP_COUNTS.var()) == pytest.approx((1, 1), abs=1e-3)
