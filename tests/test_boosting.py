@@ -1,6 +1,7 @@
 """Staggered boosting, which takes over from MLlib on large training sets."""
 
 import uuid
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -118,3 +119,39 @@ def test_a_fit_of_very_many_levels_grows_staggered_on_few_rows(train, monkeypatc
     monkeypatch.setattr(classifiers, "MAX_MLLIB_LEVELS", 3)
     model = fit_boosted(train, BoostingSettings(n_trees=2, max_depth=2))
     assert isinstance(model.stages[-1], boosting.BoostedTrees) and classifiers.tree_count(model) == 2
+
+
+def staggered_saplings(n_bins: int = 32) -> tuple[boosting.Boosting, list[histograms.Sapling], histograms.Block]:
+    """Saplings of depth 7 down to 0 over random rows, the deeper ones with closed leaves."""
+    plan = boosting.Boosting(8, 10, 2, n_bins, [False, True, False], 1, n_trees=8, learning_rate=0.1, row_share=1.0)
+    random, growing = np.random.default_rng(2), []
+    bins = random.integers(n_bins, size=(3, 4_000), dtype=np.min_scalar_type(n_bins - 1))
+    block = histograms.Block((0, 0), bins, random.random(4_000) < bins.mean(axis=0) / n_bins)
+    for number in range(8):
+        growing = [histograms.deepened(sapling, sums_row_by_row(sapling, block, n_bins), plan) for sapling in growing]
+        growing.append(histograms.new_sapling(number, plan))
+    return plan, growing, block
+
+
+def sums_row_by_row(sapling: histograms.Sapling, block: histograms.Block, n_bins: int) -> np.ndarray:
+    tree, goes_right = sapling.tree, sapling.tree.goes_right().tolist()
+    sums = np.zeros((len(tree.left), len(block.bins), n_bins), complex)
+    for row, label in zip(block.bins.T.tolist(), block.labels.tolist()):
+        node = 0
+        while tree.left[node] != node:
+            node = tree.left[node] + goes_right[node][row[tree.feature[node]]]
+        for feature, number in enumerate(row):
+            sums[node, feature, number] += label - 0.5 + 1j
+    return sums[sapling.open_leaves[:, None], sapling.candidates].ravel()
+
+
+@pytest.mark.parametrize(("n_bins", "most_passes"), [(32, 4), (256, 8), (1_000, 8)])
+def test_saplings_share_passes_over_the_rows_and_get_their_own_sums(monkeypatch, n_bins, most_passes):
+    plan, growing, block = staggered_saplings(n_bins)
+    expected = np.concatenate([sums_row_by_row(sapling, block, n_bins) for sapling in growing])
+    with monkeypatch.context() as patched:
+        patched.setattr(np, "add", add := Mock(wraps=np.add))
+        parts = list(boosting._residual_sums([], growing, plan, [block]))
+    n_nodes = len(growing[0].tree.left)
+    np.testing.assert_array_equal(histograms.added(parts, n_nodes + len(expected))[n_nodes:], expected)
+    assert add.at.call_count <= 1 + most_passes * len(block.bins)
