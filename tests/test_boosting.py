@@ -1,5 +1,6 @@
 """Staggered boosting, which takes over from MLlib on large training sets."""
 
+import gc
 import uuid
 from unittest.mock import Mock
 
@@ -155,3 +156,16 @@ def test_saplings_share_passes_over_the_rows_and_get_their_own_sums(monkeypatch,
     n_nodes = len(growing[0].tree.left)
     np.testing.assert_array_equal(histograms.added(parts, n_nodes + len(expected))[n_nodes:], expected)
     assert add.at.call_count <= 1 + most_passes * len(block.bins)
+
+
+def test_a_task_leaves_little_for_the_garbage_collection_after_it():
+    plan, growing, block = staggered_saplings()
+    gc.unfreeze()
+    n_before = len(gc.get_objects())
+    try:
+        list(boosting._residual_sums([], growing, plan, [block]))
+        n_set_aside = gc.get_freeze_count()
+        list(boosting._residual_sums([], growing, plan, [block]))
+        assert len(gc.get_objects()) < n_before / 10 and gc.get_freeze_count() <= n_set_aside
+    finally:
+        gc.unfreeze()
