@@ -1,11 +1,14 @@
 """Growing a forest in groves, and its decisions for rows with one replaced value."""
 
+import pickle
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 
-from stayline.models import forest, importance
+from stayline.models import forest, histograms, importance
 from stayline.models.classifiers import TrainingSet
 from stayline.models.encoding import DesignEncoder
 from stayline.operators.bounded import literal_frame
@@ -100,5 +103,24 @@ def test_without_a_bootstrap_a_tree_from_histograms_is_mllibs(spark, monkeypatch
     assert (forest.decisions(trees, values) == forest.decisions(forest.voting_trees(spark, expected), values)).all()
 
 
+def test_trees_over_bins_decide_as_over_values(spark, large):
+    columns = ["id as subscriber_id", "hash(id, 1) % 50 as x", "hash(id, 2) % 9 as y", "pmod(hash(id), 2) as label"]
+    noisy = TrainingSet.of(spark.range(600).selectExpr(*columns))
+    trees, _ = forest.fit_forest(noisy, DesignEncoder().fit(noisy.rows), n_trees=4, seed=42)
+    limits = np.concatenate([tree.threshold for tree in trees])
+    edges = np.concatenate([limits, np.nextafter(limits, np.inf), [np.nan, np.inf, -np.inf] * 20])
+    own, lent = np.random.default_rng(3).choice(edges, (2, 500, 2))
+    binned, cuts = forest.over_bins(trees, 2)
+    found = forest.swapped_decisions(binned, *(histograms.bin_numbers(values, cuts).T for values in (own, lent)))
+    np.testing.assert_equal(found, forest.swapped_decisions(trees, own, lent))
+    assert binned[0].threshold.itemsize == 1
+
+
+def test_a_large_forest_is_broadcast_without_naming_the_package(spark, train, large, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "broadcast", broadcast := Mock(wraps=spark.sparkContext.broadcast))
+    importance.forest_importance(train, n_trees=2)
+    assert broadcast.called and b"stayline" not in pickle.dumps([call.args for call in broadcast.call_args_list])
+
+
 def test_bootstrap_counts_have_the_mean_and_variance_of_draws_with_replacement():
     assert (forest.BOOTSTRAP_COUNTS.mean(), forest.BOOTSTRAP_COUNTS.var()) == pytest.approx((1, 1), abs=1e-3)
