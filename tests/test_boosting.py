@@ -1,11 +1,13 @@
 """Staggered boosting, which takes over from MLlib on large training sets."""
 
 import gc
+import pickle
 import uuid
 from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
@@ -169,3 +171,17 @@ def test_a_task_leaves_little_for_the_garbage_collection_after_it():
         assert len(gc.get_objects()) < n_before / 10 and gc.get_freeze_count() <= n_set_aside
     finally:
         gc.unfreeze()
+
+
+def test_the_code_is_serialised_once_and_the_trees_travel_without_it(spark, train, large, monkeypatch):
+    serialised, reduce = [], cloudpickle.Pickler.reducer_override
+
+    def note_and_reduce(pickler, value):
+        serialised.append(value is boosting._residual_sums)
+        return reduce(pickler, value)
+
+    monkeypatch.setattr(cloudpickle.Pickler, "reducer_override", note_and_reduce)
+    monkeypatch.setattr(spark.sparkContext, "broadcast", broadcast := Mock(wraps=spark.sparkContext.broadcast))
+    fit_boosted(train, BoostingSettings(n_trees=10, max_depth=2))
+    assert sum(serialised) == 1
+    assert b"stayline" not in pickle.dumps(broadcast.call_args.args)
