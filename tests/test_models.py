@@ -3,9 +3,11 @@
 import itertools
 import math
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import Observation
@@ -227,6 +229,21 @@ def test_looked_up_attributions_equal_those_worked_out_row_by_row(spark, monkeyp
     assert_same_rows(model.attributions(rows), looked_up)
 
 
+def worked_out_sizes(n_rows: int, monkeypatch) -> list[int]:
+    """Check attributions under two trees and a lone leaf, and list for how many cases each step made them."""
+    model, random = TreeModel.from_nodes(random_trees(n_trees=3, depth=8)), np.random.default_rng(5)
+    columns = {name: random.choice([0.0, 1.0, 2.0, 3.0, None], n_rows) for name in "wxyz"}
+    batch = pa.record_batch({**columns, "g": random.choice(["a", "b", "c", None], n_rows)})
+    monkeypatch.setattr(trees, "_leaf_effects", effects := Mock(wraps=trees._leaf_effects))
+    found = trees._tabled_shapley_values(model, batch, model.features)
+    np.testing.assert_allclose(found, trees._shapley_values(model, batch, model.features), rtol=0, atol=1e-12)
+    return [call.args[1].shape[1] for call in effects.call_args_list]
+
+
+def test_all_leaves_of_a_tree_are_tabled_in_one_step(monkeypatch):
+    assert worked_out_sizes(1_000, monkeypatch) == [256] * 2
+
+
 def test_attributions_of_the_stored_trees_add_up_to_their_margins(spark, each_data_dir):
     values = modelling.tree_attributions(spark, each_data_dir).groupBy("subscriber_id", "model")
     margins = modelling.stored_model_scoring(spark, each_data_dir).where("model != 'stored_linear'").drop("p")
