@@ -244,6 +244,10 @@ def test_all_leaves_of_a_tree_are_tabled_in_one_step(monkeypatch):
     assert worked_out_sizes(1_000, monkeypatch) == [256] * 2
 
 
+def test_a_small_sample_is_explained_without_full_tables(monkeypatch):
+    assert worked_out_sizes(50, monkeypatch) == [50] * 2
+
+
 def test_attributions_of_the_stored_trees_add_up_to_their_margins(spark, each_data_dir):
     values = modelling.tree_attributions(spark, each_data_dir).groupBy("subscriber_id", "model")
     margins = modelling.stored_model_scoring(spark, each_data_dir).where("model != 'stored_linear'").drop("p")
