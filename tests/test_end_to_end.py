@@ -2,6 +2,7 @@
 
 import json
 import logging
+import threading
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -14,7 +15,7 @@ from stayline.errors import ModelError, SourceError, ValidationError
 from stayline.models.classifiers import BOOSTING_PRESETS
 from stayline.operators import evaluation
 from stayline.operators.features import SnapshotSpec, snapshot
-from stayline.plans import datasets, fits, training, tuning
+from stayline.plans import datasets, fits, risk_list, training, tuning
 from stayline.plans.end_to_end import STAGES, RunSettings, run_stages, stored_outputs
 from stayline.plans.panel_refresh import merge_load
 from stayline.plans.risk_list import run_risk_list
@@ -187,6 +188,22 @@ def test_a_new_delivery_is_scored_as_the_saved_model_scores_its_snapshot(finishe
         training.run_scoring(finished, later.drop("tenure_days"))
 
 
+def test_a_delivery_is_merged_while_its_model_is_trained(finished, settings, workspace, monkeypatch):
+    spec, both_running, merge = SnapshotSpec(date(2025, 2, 1)), threading.Barrier(2, timeout=60), risk_list.run_merge
+    expected = run_risk_list(settings.delivery, spec, finished, workspace).drop("numerics", "top_impacts").toArrow()
+
+    def merge_meanwhile(*arguments, **options):
+        both_running.wait()
+        return merge(*arguments, **options)
+
+    def train() -> Workspace:
+        both_running.wait()
+        return finished
+
+    monkeypatch.setattr(risk_list, "run_merge", merge_meanwhile)
+    assert_same_rows(run_risk_list(settings.delivery, spec, train, workspace).select(expected.schema.names), expected)
+
+
 def test_the_risk_report(finished, data_dir):
     overview, customers = finished.read_json("risk_report/overview").first(), finished.read_json(
         "risk_report/customers"
